@@ -2,6 +2,7 @@
 
 CAR_KEY = ["race_id", "driver_id"]
 TEAM_KEY = ["race_id", "constructor_id"]
+ENTRY = ["race_id", "driver_id", "constructor_id"]
 
 # The model inputs, in model order. "std" stands for championship standings.
 FEATURES = [

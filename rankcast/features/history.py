@@ -44,11 +44,11 @@ def _car_finishes(results: DataFrame) -> DataFrame:
     return results.withColumns({"place_sum": F.col("position_order").cast("bigint"), "place_count": known})
 
 
-def finishes_by_race(results: DataFrame, entrant: Entrant) -> DataFrame:
+def finishes_by_race(results: DataFrame, entrant: Entrant, *race_columns: str) -> DataFrame:
     """One row per race and entrant, with the sum and number of the known places of its cars."""
     if entrant is DRIVER:
         return _car_finishes(results)
-    return results.groupBy(entrant.key).agg(
+    return results.groupBy(*entrant.key, *race_columns).agg(
         F.count("*").alias("cars"),
         F.sum("position_order").alias("place_sum"),
         F.count("position_order").alias("place_count"),
@@ -101,4 +101,4 @@ def _history(
     if standings is not None:
         kept = kept_standings(standings, entrant.id)
         finishes = attach(finishes, kept, entrant.key, "left") if by_car else finishes.join(kept, entrant.key, "left")
-    return timeline.slices([entrant.id], by_car).look_back(timeline.dated(finishes), length, going_in)
+    return timeline.slices(entrant.id, by_car).look_back(timeline.dated(finishes), length, going_in)

@@ -7,7 +7,7 @@ entrants concerned are windowed, from a few races before the first one that is a
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from rankcast.domain import CAR_KEY, FEATURES, FORM_RACES, TEAM_KEY
+from rankcast.domain import CAR_KEY, ENTRY, FEATURES, FORM_RACES, TEAM_KEY
 from rankcast.features.history import CONSTRUCTOR, DRIVER, Entrant, finishes_by_race
 from rankcast.features.timeline import RACE_ORDER, Timeline, kept_standings
 from rankcast.operators.joins import attach, matching
@@ -19,17 +19,16 @@ from rankcast.sources.tables import RaceTables
 
 def upcoming_features(tables: RaceTables, starting_grids: DataFrame) -> DataFrame:
     """The seven features, null where unknown, of every entered car. Starts are never history."""
-    timeline = Timeline.of(tables.races, tables.results)
-    cars = look_up_features(latest(starting_grids, CAR_KEY, "start_id"), timeline, tables)
-    return cars.select(*CAR_KEY, "constructor_id", *FEATURES)
+    timeline = Timeline.of(tables.races, tables.results).planned_with(starting_grids)
+    cars = materialize(timeline.dated(latest(starting_grids, CAR_KEY, "start_id")))
+    return look_up_features(cars, timeline, tables).select(*ENTRY, *FEATURES)
 
 
 def look_up_features(cars: DataFrame, timeline: Timeline, tables: RaceTables) -> DataFrame:
-    """Add the calendar and the six history features to `cars`, one row per race and driver.
+    """Add the six history features to `cars`, a stored table of dated rows, one per race and driver.
 
     Results come from `timeline` and standings from `tables`.
     """
-    cars = materialize(timeline.dated(cars))
     drivers, teams = concurrently(
         cars.sparkSession,
         [
@@ -40,22 +39,18 @@ def look_up_features(cars: DataFrame, timeline: Timeline, tables: RaceTables) ->
     return cars.join(drivers, CAR_KEY).join(teams, TEAM_KEY)
 
 
-def first_races(cars: DataFrame, entrant: Entrant) -> DataFrame:
-    """Each entrant of the dated `cars`, with the `first_race` among them."""
-    return cars.groupBy(entrant.id).agg(F.min(F.struct(*RACE_ORDER)).alias("first_race"))
-
-
-def finishes_around(timeline: Timeline, entrant: Entrant, firsts: DataFrame) -> DataFrame:
-    """The races of the entrants in `firsts`; `is_early` marks those before their first race there."""
-    finishes = timeline.dated(attach(finishes_by_race(timeline.results, entrant), firsts, [entrant.id]))
-    return finishes.withColumn("is_early", F.struct(*RACE_ORDER) < F.col("first_race"))
+def results_around(cars: DataFrame, timeline: Timeline, entrant: Entrant) -> DataFrame:
+    """The dated results of the entrants of `cars`; `is_early` marks those before their first race there."""
+    firsts = cars.groupBy(entrant.id).agg(F.min(F.struct(*RACE_ORDER)).alias("first_race"))
+    results = timeline.dated(attach(timeline.results, firsts, [entrant.id]))
+    return results.withColumn("is_early", F.struct(*RACE_ORDER) < F.col("first_race"))
 
 
 def _look_up(cars: DataFrame, timeline: Timeline, entrant: Entrant, standings: DataFrame) -> DataFrame:
-    firsts = materialize(first_races(cars, entrant))
+    finishes = finishes_by_race(results_around(cars, timeline, entrant), entrant, "race_day", "is_early")
     # An entrant's early races form one group, of which the last few stay. Each later race is its own.
     groups = [entrant.id, F.when(~F.col("is_early"), F.col("race_id"))]
-    history = last_rows(finishes_around(timeline, entrant, firsts), groups, RACE_ORDER, FORM_RACES).select(
+    history = last_rows(finishes, groups, RACE_ORDER, FORM_RACES).select(
         entrant.id, *RACE_ORDER, F.struct("race_id", "place_sum", "place_count").alias("finish")
     )
     questions = cars.select(entrant.id, *RACE_ORDER).distinct()
@@ -69,7 +64,7 @@ def _look_up(cars: DataFrame, timeline: Timeline, entrant: Entrant, standings: D
         return sum(F.coalesce(F.col("previous")[step][field], F.lit(0)) for step in range(FORM_RACES))
 
     answers = (
-        timeline.slices([entrant.id], also=cars)
+        timeline.slices(entrant.id)
         .look_back(rows, FORM_RACES, previous_finishes, counted="raced")
         .where(~F.col("raced"))
         .select(
@@ -78,7 +73,8 @@ def _look_up(cars: DataFrame, timeline: Timeline, entrant: Entrant, standings: D
             F.col("previous")[0]["race_id"].alias("previous_race_id"),
         )
     )
-    after_race = kept_standings(matching(standings, firsts, [entrant.id]), entrant.id).select(
+    entrants = cars.select(entrant.id).distinct()
+    after_race = kept_standings(matching(standings, entrants, [entrant.id]), entrant.id).select(
         F.col("race_id").alias("previous_race_id"),
         entrant.id,
         F.col("points").alias(entrant.points),

@@ -6,11 +6,11 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankcast.domain import CAR_KEY, FIRST_SEASON, FORM_RACES
+from rankcast.domain import CAR_KEY, ENTRY, FIRST_SEASON, FORM_RACES
 from rankcast.features.history import CONSTRUCTOR, DRIVER, Entrant
-from rankcast.features.lookup import finishes_around, first_races, look_up_features
+from rankcast.features.lookup import look_up_features, results_around
 from rankcast.features.table import build_features, complete_rows
-from rankcast.features.timeline import RACE_ORDER, Timeline
+from rankcast.features.timeline import RACE_ORDER, Timeline, kept_results
 from rankcast.functions.numbers import differs
 from rankcast.ingest.corrections import apply_corrections
 from rankcast.operators.joins import attach, matching
@@ -20,7 +20,6 @@ from rankcast.sources.schemas import FEATURE_TABLE
 from rankcast.sources.storage import materialize
 from rankcast.sources.tables import RaceTables
 
-ENTRY = [*CAR_KEY, "constructor_id"]
 _RESULT = [*ENTRY, "grid", "position_order"]
 
 
@@ -41,7 +40,7 @@ def append_seasons(tables: RaceTables, path: str, from_season: int) -> None:
     """Add the seasons from `from_season` on. No feature of an earlier season is computed or written."""
     timeline = Timeline.of(tables.races, tables.results)
     new_races = tables.races.where(F.col("season") >= from_season)
-    cars = Timeline.of(new_races, matching(tables.results, new_races, ["race_id"])).results.select(_RESULT)
+    cars = materialize(timeline.dated(kept_results(matching(tables.results, new_races, ["race_id"])).select(_RESULT)))
     write_seasons(complete_rows(look_up_features(cars, timeline, tables), from_season), path)
 
 
@@ -79,12 +78,13 @@ def repair(
     every changed result, both as it was and as it is.
     """
     touched = materialize(timeline.dated(touched))
+    timeline = timeline.planned_with(touched)
     drivers, teams = concurrently(
         table.spark, [lambda: _reach(touched, timeline, DRIVER), lambda: _reach(touched, timeline, CONSTRUCTOR)]
     )
     marked = attach(timeline.results, drivers.withColumn("by_driver", F.lit(True)), DRIVER.key, "left")
     marked = attach(marked, teams.withColumn("by_team", F.lit(True)), CONSTRUCTOR.key, "left")
-    stale = materialize(marked.where(F.col("by_driver") | F.col("by_team")).select(_RESULT))
+    stale = materialize(timeline.dated(marked.where(F.col("by_driver") | F.col("by_team")).select(_RESULT)))
 
     old = matching(table.read(version - 1), stale.select(CAR_KEY).union(touched.select(CAR_KEY)), CAR_KEY)
     new = complete_rows(look_up_features(stale, timeline, tables), first_season)
@@ -95,14 +95,14 @@ def repair(
 
 def _reach(touched: DataFrame, timeline: Timeline, entrant: Entrant) -> DataFrame:
     """The entrants' races that a change can affect: the touched ones and the few after each."""
-    races = finishes_around(timeline, entrant, first_races(touched, entrant)).where(~F.col("is_early"))
+    races = results_around(touched, timeline, entrant).where(~F.col("is_early"))
     rows = (
         races.select(entrant.id, *RACE_ORDER, F.lit(False).alias("is_touched"))
         .union(touched.select(entrant.id, *RACE_ORDER, F.lit(True)))
         .groupBy(entrant.id, *RACE_ORDER)
         .agg(F.max("is_touched").alias("is_touched"))
     )
-    flagged = timeline.slices([entrant.id], also=touched).look_back(
+    flagged = timeline.slices(entrant.id).look_back(
         rows, FORM_RACES, lambda window: {"in_reach": F.max("is_touched").over(window.rowsBetween(-FORM_RACES, 0))}
     )
     return materialize(flagged.where("in_reach").select(entrant.key))

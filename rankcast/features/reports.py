@@ -1,17 +1,19 @@
 """Reports on how the features come about and what they are worth."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from rankcast.domain import FEATURES, FIRST_SEASON, FIRST_TEST_SEASON, LABEL, TEAM_KEY
 from rankcast.features.history import CONSTRUCTOR, DRIVER, constructor_history, constructor_history_by_car
-from rankcast.features.timeline import Timeline
+from rankcast.features.timeline import RACE_ORDER, Timeline
 from rankcast.functions.numbers import correlation, differs
 from rankcast.functions.racing import podium_label, split_side
 from rankcast.operators.profiles import long_form
 from rankcast.operators.ranking import roc_auc
+from rankcast.sources.tables import small_table
 
 
 def dropped_rows(candidates: DataFrame, first_season: int = FIRST_SEASON) -> DataFrame:
@@ -59,7 +61,7 @@ def compare_form_lengths(
 ) -> DataFrame:
     """How well driver form foretells the next finish, per length and least number of known places.
 
-    All variants share one window and one aggregate. By default the hold-out seasons are left unseen.
+    All variants share one window. By default the hold-out seasons are left unseen.
     """
 
     def forms(window: WindowSpec) -> dict[str, Column]:
@@ -69,20 +71,25 @@ def compare_form_lengths(
             for name, aggregate in [("form", F.avg), ("places", F.count)]
         }
 
-    def figures(length: int, minimum: int) -> Column:
-        usable = (F.col(f"places_{length}") >= minimum) & F.isnotnull("position_order")
-        form, finish = F.when(usable, F.col(f"form_{length}")), F.when(usable, F.col("position_order"))
-        return F.struct(
-            F.lit(length).alias("form_length"),
-            F.lit(minimum).alias("min_positions"),
-            F.count(form).alias("result_count"),
+    finishes = timeline.dated(timeline.results).select(DRIVER.id, *RACE_ORDER, "season", "position_order")
+    form, finish, variant = F.col("form"), F.col("position_order"), ["form_length", "min_positions"]
+    variants = list(product(lengths, minimums))
+    values = ", ".join(f"{length}, {minimum}, form_{length}, places_{length}" for length, minimum in variants)
+    figures = (
+        timeline.slices(DRIVER.id)
+        .look_back(finishes, max(lengths), forms)
+        .where(F.col("season").between(*seasons) & finish.isNotNull())
+        .select(finish, F.expr(f"stack({len(variants)}, {values})").alias(*variant, "form", "places"))
+        .where(F.col("places") >= F.col("min_positions"))
+        .groupBy(variant)
+        .agg(
+            F.count("*").alias("result_count"),
             F.avg(F.abs(form - finish)).alias("mean_abs_error"),
             correlation(form, finish).alias("correlation"),
         )
-
-    rows = timeline.slices([DRIVER.id]).look_back(timeline.dated(timeline.results), max(lengths), forms)
-    variants = F.array([figures(length, minimum) for length in lengths for minimum in minimums])
-    return rows.where(F.col("season").between(*seasons)).agg(variants.alias("variants")).select(F.inline("variants"))
+    )
+    wanted = small_table(finishes.sparkSession, variants, "form_length int, min_positions int")
+    return wanted.join(figures, variant, "left").fillna({"result_count": 0})
 
 
 def single_feature_areas(features: DataFrame, first_test_season: int = FIRST_TEST_SEASON) -> DataFrame:

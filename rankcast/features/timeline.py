@@ -1,16 +1,17 @@
 """The results that count, and their order in time."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankcast.domain import CAR_KEY, LABEL, TEAM_KEY
+from rankcast.domain import CAR_KEY, ENTRY, LABEL, TEAM_KEY
 from rankcast.functions.numbers import finite
 from rankcast.functions.racing import podium_label, sort_day
 from rankcast.operators.joins import attach
 from rankcast.operators.slices import Slices
 from rankcast.operators.versions import latest
+from rankcast.sources.storage import materialize
 
 # Races run in date order across seasons and series. Undated ones come last; ids break ties.
 RACE_ORDER = ["race_day", "race_id"]
@@ -73,28 +74,31 @@ class Timeline:
     races: DataFrame
     results: DataFrame
     raw: DataFrame
+    _plans: dict[tuple[str, bool], Slices] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def of(cls, races: DataFrame, raw_results: DataFrame) -> "Timeline":
-        return cls(races, kept_results(raw_results), raw_results)
+        finishes = raw_results.select(*ENTRY, "result_id", "grid", "position_order")
+        return cls(races, kept_results(finishes), finishes)
 
     def dated(self, rows: DataFrame) -> DataFrame:
-        return with_calendar(rows, self.races)
+        return with_calendar(rows, self.races.select("race_id", "season", "round_no", "race_date"))
 
-    def slices(self, keys: list[str], by_car: bool = False, also: DataFrame | None = None) -> Slices:
-        """Plan windows in race order over the results and the rows of `also`.
+    def slices(self, entrant_id: str, by_car: bool = False) -> Slices:
+        """Plan windows over each entrant's races, once. `by_car` also orders a race's cars, by arrival."""
+        if (entrant_id, by_car) not in self._plans:
+            order = [*RACE_ORDER, "result_id"] if by_car else RACE_ORDER
+            self._plans[entrant_id, by_car] = Slices.plan(self.raw, [entrant_id], order, add_order=self.dated)
+        return self._plans[entrant_id, by_car]
 
-        `by_car` orders the cars of a race too, by arrival.
-        """
-        within_race = ["result_id"] if by_car else []
-        rows = self.raw.select(*keys, "race_id", *within_race)
-        if also is not None:
-            rows = rows.union(also.select(rows.columns))
-        return Slices.plan(rows, keys, [*RACE_ORDER, *within_race], add_order=self.dated)
+    def planned_with(self, cars: DataFrame) -> "Timeline":
+        """The same timeline, for windows that hold rows for `cars` beside the results."""
+        return Timeline(self.races, self.results, self.raw.select(ENTRY).union(cars.select(ENTRY)))
 
     def numbered(self) -> DataFrame:
         """Number the results from 1, overall and within each driver's career."""
-        rows = self.dated(self.results)
-        rows = self.slices([], by_car=True).running_sums(rows, {"sequence_no": F.lit(1)})
-        rows = self.slices(["driver_id"]).running_sums(rows, {"career_start_no": F.lit(1)})
+        order = [*RACE_ORDER, "result_id"]
+        cars = materialize(self.dated(self.results).select(*order, "driver_id", "race_date"))
+        rows = Slices.plan(cars, [], order).running_sums(cars, {"sequence_no": F.lit(1)})
+        rows = Slices.plan(cars, ["driver_id"], order).running_sums(rows, {"career_start_no": F.lit(1)})
         return rows.select(*CAR_KEY, "race_date", "sequence_no", "career_start_no")

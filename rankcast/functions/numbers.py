@@ -31,7 +31,7 @@ def spread(value: Column) -> Column:
 
 
 def correlation(first: Column, second: Column) -> Column:
-    """Pearson correlation of two values that are null on the same rows; null if either is constant."""
+    """Pearson correlation of two never-null values; null if either is constant."""
     return F.try_divide(F.covar_pop(first, second), spread(first) * spread(second))
 
 

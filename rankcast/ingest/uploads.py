@@ -6,16 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions.csv_text import is_blank, split_fields, split_lines, strict_value
+from rankcast.operators.partitions import distribute
 from rankcast.operators.versions import latest
 from rankcast.sources.schemas import RACE_TABLES, Field, Table
 
 LINE_KEY = ["upload_id", "line_no"]
 _FILE = ["upload_id", "file_kind", "verdict", "missing_names"]
 _HEADER_LINE = 1
+_LINES_PER_DEAL = 1000
 
 
 def parse_uploads(uploads: DataFrame, tables: Sequence[Table] = RACE_TABLES) -> DataFrame:
-    """Judge every file and line in one pass, without a shuffle.
+    """Judge every file and line in one pass. Lines are dealt out to tasks, so a huge file holds up none.
 
     Each file gives a row for its header, line 1, with its `verdict`. An accepted file also gives a row
     for each non-empty line, with the typed columns of its kind. `reason` is null for what is good,
@@ -30,8 +32,9 @@ def parse_uploads(uploads: DataFrame, tables: Sequence[Table] = RACE_TABLES) ->
         .select(*_FILE, "width", "places", F.posexplode(wanted_lines).alias("index", "line"))
         .withColumn("line_no", F.col("index") + 1)
         .where(is_header | (F.col("line") != ""))
-        .withColumn("cells", split_fields(F.col("line")))
     )
+    lines = distribute(lines, "upload_id", F.floor(F.col("line_no") / _LINES_PER_DEAL))
+    lines = lines.withColumn("cells", split_fields(F.col("line")))
     texts = {field: F.get("cells", F.col("places")[field.name]) for field in fields}
     typed = lines.withColumns({field.name: strict_value(text, field.data_type) for field, text in texts.items()})
     file_reason = F.when(~accepted, F.concat_ws(": ", "verdict", "missing_names"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rankcast.domain import CAR_KEY, LABEL, SEED
 from rankcast.functions.numbers import sigmoid
 from rankcast.models.preparation import Scaling, TrainingSet
+from rankcast.operators.partitions import use_all_cores
 from rankcast.sources.tables import small_table
 
 MAX_ITERATIONS = 1000
@@ -31,7 +32,7 @@ class ForestSettings(NamedTuple):
 
     trees: int = 200
     max_depth: int = 8
-    max_bins: int = 64
+    max_bins: int = 32
     seed: int = SEED
 
 
@@ -92,6 +93,8 @@ class LogisticModel(PodiumModel):
 
 
 class ForestModel(PodiumModel):
+    """Rows are sorted by their features within each task, so that neighbours visit the same cached nodes."""
+
     kind = "forest"
     fitted_type = RandomForestClassificationModel
 
@@ -99,7 +102,7 @@ class ForestModel(PodiumModel):
     def fit(cls, training: TrainingSet, settings: ForestSettings = DEFAULT_FOREST) -> "ForestModel":
         """Grow a forest on the unscaled features. The same rows and seed give the same forest anywhere.
 
-        MLlib draws its bootstrap samples per partition, so rows are laid out by their keys alone.
+        MLlib draws its bootstrap samples per partition, so rows are laid out by their content alone.
         Weights are rounded to a binary fraction, whose sums don't depend on the order of addition.
         """
         features = training.scaling.features
@@ -107,7 +110,7 @@ class ForestModel(PodiumModel):
         weight = F.rint(training.weight() / _WEIGHT_STEP) * _WEIGHT_STEP
         cases = (
             training.rows.repartition(tasks, *CAR_KEY)
-            .sortWithinPartitions(*CAR_KEY)
+            .sortWithinPartitions(*features, *CAR_KEY)
             .select(_raw_inputs(features).alias("_inputs"), LABEL, weight.alias("weight"))
         )
         estimator = RandomForestClassifier(
@@ -128,6 +131,8 @@ class ForestModel(PodiumModel):
     def score(self, rows: DataFrame, output: str = "probability", leaves: str | None = None) -> DataFrame:
         """`leaves` names an extra column for the vector of the leaves that a row reaches, one per tree."""
         features = self.scaling.features
+        if not rows.isStreaming:
+            rows = use_all_cores(rows).sortWithinPartitions(features)
         scored = self.fitted.transform(
             rows.withColumn("_inputs", _raw_inputs(features)), {self.fitted.leafCol: leaves} if leaves else None
         )

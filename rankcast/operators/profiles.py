@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rankcast.functions.numbers import correlation
 from rankcast.operators.slices import Slices
 from rankcast.sources.storage import materialize
+from rankcast.sources.tables import small_table
 
 
 def long_form(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
@@ -18,16 +19,19 @@ def long_form(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) ->
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The Pearson correlation of every two of the never-null `columns`, in one pass."""
-    pairs = [
-        F.struct(
-            F.lit(first).alias("first_column"),
-            F.lit(second).alias("second_column"),
-            correlation(F.col(first), F.col(second)).alias("correlation"),
-        )
-        for first, second in combinations(columns, 2)
-    ]
-    return rows.agg(F.array(pairs).alias("pairs")).select(F.inline("pairs"))
+    """The Pearson correlation of every two of the never-null `columns`, in one pass.
+
+    Column pairs become groups, since one aggregate over them all would be too wide for generated code.
+    """
+    pairs = [(number, *names) for number, names in enumerate(combinations(columns, 2))]
+    values = ", ".join(f"{number}, double(`{first}`), double(`{second}`)" for number, first, second in pairs)
+    figures = (
+        rows.selectExpr(f"stack({len(pairs)}, {values}) as (pair, x, y)")
+        .groupBy("pair")
+        .agg(correlation(F.col("x"), F.col("y")).alias("correlation"))
+    )
+    names = small_table(rows.sparkSession, pairs, "pair int, first_column string, second_column string")
+    return names.join(figures, "pair", "left").drop("pair")
 
 
 def approximate_quantiles(

@@ -6,18 +6,18 @@ comparison of all positive with all negative rows, and is sliced so that no grou
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankcast.functions.numbers import uniform
 from rankcast.operators.joins import attach, matching
+from rankcast.operators.partitions import distribute
 from rankcast.operators.slices import Slices
 from rankcast.sources.storage import materialize
 
-# Cumulative chances of 0 to 8 under a Poisson distribution of mean 1.
-_POISSON_STEPS = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(9)))
+# The counts 0 to 4 in the proportions of a Poisson distribution of mean 1, for picking one by hash.
+_POISSON_COUNTS = [count for count in range(5) for _ in range(24 // math.factorial(count))]
+_REPLICATES_PER_BLOCK = 40
 
 
 def tally(rows: DataFrame, keys: Sequence[str], score: str, label: str, *extra: Column) -> DataFrame:
@@ -131,20 +131,29 @@ def bootstrap_auc(
     bands = materialize(_placed_tallies(rows, keys, "score", label).withColumn("band", band))
     sizes = rows.groupBy(*keys).agg(F.count_distinct(cluster).alias("clusters"))
 
-    boost = F.least(F.ceil(500 / F.col("clusters")), F.lit(10)).cast("int")
-    times_drawn = sum((F.col("_draw") >= step).cast("int") for step in _POISSON_STEPS)
-    redrawn = (
-        attach(attach(rows, bands.select(*keys, "score", "band"), [*keys, "score"]), sizes, keys)
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        .withColumn("replicate", F.explode(F.sequence(F.lit(1), boost * replicates)))
-        .withColumn("_draw", uniform(seed, cluster, "replicate"))
-        .withColumn("_times", times_drawn)
-        .groupBy(*keys, "replicate", "band")
-        .agg(
-            F.sum(F.col("_times") * F.col(label)).alias("positives"),
-            F.sum(F.col("_times") * (1 - F.col(label))).alias("negatives"),
-        )
-    )
+    banded = attach(attach(rows, bands.select(*keys, "score", "band"), [*keys, "score"]), sizes, keys)
+    boost = F.least(F.ceil(500 / F.col("clusters")), F.lit(10))
+    redrawn = _redraw(distribute(banded, cluster, "score"), keys, cluster, label, boost * replicates, seed)
     areas = _count_up(redrawn, Slices([*keys, "replicate"], ["band"])).groupBy(*keys, "replicate").agg(_area())
-    errors = areas.groupBy(*keys).agg(F.round(F.stddev_samp("auc"), 9).alias("standard_error"))
+    # Rounding hides the last bits, which depend on the order in which tasks finish.
+    errors = areas.groupBy(*keys).agg(F.round(F.stddev_samp("auc"), 12).alias("standard_error"))
     return attach(attach(sizes, bands.groupBy(*keys).agg(_area()), keys), errors, keys)
+
+
+def _redraw(rows: DataFrame, keys: Sequence[str], cluster: str, label: str, replicates: Column, seed: int) -> DataFrame:
+    """Tallies per group, replicate and band. Replicates are summed a block at a time, as columns."""
+    counts = f"array({', '.join(map(str, _POISSON_COUNTS))})"
+    sums = [
+        F.expr(f"sum({counts}[int(pmod(xxhash64(_lot, {lane}), {len(_POISSON_COUNTS)}))])")
+        for lane in range(_REPLICATES_PER_BLOCK)
+    ]
+    drawn = F.col("drawn")
+    return (
+        rows.withColumn("block", F.explode(F.sequence(F.lit(1), F.ceil(replicates / _REPLICATES_PER_BLOCK))))
+        .withColumn("_lot", F.xxhash64(F.lit(seed), cluster, "block"))
+        .groupBy(*keys, "block", "band", label)
+        .agg(F.array(sums).alias("sums"))
+        .select("*", F.posexplode("sums").alias("lane", "drawn"))
+        .groupBy(*keys, (F.col("block") * _REPLICATES_PER_BLOCK + F.col("lane")).alias("replicate"), "band")
+        .agg(F.sum(drawn * F.col(label)).alias("positives"), F.sum(drawn * (1 - F.col(label))).alias("negatives"))
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rankcast.operators.versions import last_rows
+from rankcast.sources.storage import materialize
 
 SLICE_ROWS_SETTING = "spark.rankcast.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
@@ -90,13 +91,13 @@ class Slices:
         """Add window `columns` that reach at most `depth` rows back.
 
         If `counted` names a boolean column, only rows where it is true use up that depth, and they
-        come after the other rows of equal order.
+        come after the other rows of equal order. With cuts, `rows` is stored first, as it is read twice.
         """
         order = [*self.order, counted] if counted else self.order
         if not self.cut_count:
             return rows.withColumns(columns(Window.partitionBy(*self.keys).orderBy(*order)))
 
-        rows = self.assign(rows)
+        rows = materialize(self.assign(rows))
         lent = self._lead_ins(rows.where(counted) if counted else rows, depth).withColumn("_lent", F.lit(True))
         padded = rows.unionByName(lent, allowMissingColumns=True)
         window = Window.partitionBy(*self.keys, SLICE).orderBy(*order)

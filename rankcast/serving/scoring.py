@@ -7,6 +7,7 @@ from rankcast.domain import CAR_KEY, HISTORY_FEATURES, MAX_GRID, MIN_GRID
 from rankcast.functions.racing import is_scorable
 from rankcast.functions.responses import answer, message
 from rankcast.models.classifiers import PodiumModel
+from rankcast.operators.partitions import distribute
 from rankcast.operators.slices import Slices
 from rankcast.sources.storage import materialize
 
@@ -35,9 +36,7 @@ def forecast_races(cars: DataFrame, model: PodiumModel) -> DataFrame:
 
 def try_every_grid(cars: DataFrame, *models: PodiumModel) -> DataFrame:
     """Each model's podium chance for every car with a full history, from every servable starting place."""
-    tasks = int(cars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Spark sizes tasks by their input, which says nothing of the scoring work that the trials add.
-    trials = cars.dropna(subset=HISTORY_FEATURES).repartition(tasks, *CAR_KEY)
+    trials = distribute(cars.dropna(subset=HISTORY_FEATURES), *CAR_KEY)
     trials = trials.withColumn("grid", F.explode(F.sequence(F.lit(MIN_GRID), F.lit(MAX_GRID))))
     outputs = [f"{model.kind}_probability" for model in models]
     for model, output in zip(models, outputs):

@@ -1,6 +1,7 @@
 """Reading tables from Parquet or headed CSV by column name, and writing CSV hand-over files."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rankcast.functions.csv_text import calendar_day, is_blank
+from rankcast.session import concurrently
 from rankcast.sources.schemas import RACE_TABLES, RESULTS, Field, Table
 from rankcast.sources.storage import exists
 
@@ -124,7 +126,7 @@ class RaceTables(NamedTuple):
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "RaceTables":
-        return cls(*(read_table(spark, folder, table) for table in RACE_TABLES))
+        return cls(*concurrently(spark, [partial(read_table, spark, folder, table) for table in RACE_TABLES]))
 
     @classmethod
     def without_results(cls, spark: SparkSession, folder: str) -> "RaceTables":

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankcast.domain import CAR_KEY, FIRST_SEASON, FORM_RACES
-from rankcast.features.maintenance import ENTRY, repair, stored_features
+from rankcast.domain import CAR_KEY, ENTRY, FIRST_SEASON, FORM_RACES
+from rankcast.features.maintenance import repair, stored_features
 from rankcast.features.table import build_features
 from rankcast.features.timeline import RACE_ORDER, Timeline, kept_results, with_calendar
 from rankcast.models.bundle import newest_version, save_bundle, version_folder

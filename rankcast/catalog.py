@@ -1,20 +1,20 @@
-"""All named queries, and the DuckDB statements that say what the exact ones must return."""
+"""The named queries of all topics. Each takes a session and the folder that holds the input tables."""
 
 import inspect
 from collections.abc import Callable
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-_TOPICS = ["ingest", "features", "models", "forecasts", "serving", "streaming"]
+from rankcast.features import queries as features
+from rankcast.forecasts import queries as forecasts
+from rankcast.ingest import queries as ingest
+from rankcast.models import queries as models
+from rankcast.serving import queries as serving
+from rankcast.streaming import queries as streaming
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: member
-    for module in (import_module(f"rankcast.{topic}.queries") for topic in _TOPICS)
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
-
-STATEMENTS: dict[str, str] = {
-    name: statement for topic in _TOPICS for name, statement in import_module(f"rankcast.{topic}.sql").STATEMENTS.items()
+    for topic in (ingest, features, models, forecasts, serving, streaming)
+    for name, member in vars(topic).items()
+    if inspect.isfunction(member) and member.__module__ == topic.__name__ and not name.startswith("_")
 }

@@ -1,5 +1,7 @@
 """The vocabulary that every job shares: keys, feature names and default rules."""
 
+from dataclasses import dataclass
+
 CAR_KEY = ["race_id", "driver_id"]
 TEAM_KEY = ["race_id", "constructor_id"]
 ENTRY = ["race_id", "driver_id", "constructor_id"]
@@ -31,3 +33,24 @@ MAX_GRID = 24
 # How reports name the two classes, and the podium class's precision, recall and F-score.
 CLASS_NAMES = ["no podium", "podium"]
 PODIUM_FIGURES = ["podium_precision", "podium_recall", "podium_f_score"]
+
+
+@dataclass(frozen=True)
+class FeatureRules:
+    """How results become feature rows. The columns keep their names whatever the rules.
+
+    Form is the mean place over up to `form_races` earlier races, and needs `min_places` known places.
+    Seasons before `first_season` give no rows but still count as history.
+    """
+
+    first_season: int = FIRST_SEASON
+    form_races: int = FORM_RACES
+    min_places: int = 1
+    podium_places: int = PODIUM_PLACES
+
+    def __post_init__(self) -> None:
+        if min(self.form_races, self.min_places, self.podium_places) < 1:
+            raise ValueError(f"Race and place counts must be at least 1: {self}.")
+
+
+DEFAULT_RULES = FeatureRules()

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from rankcast.domain import FORM_RACES
+from rankcast.domain import DEFAULT_RULES, FeatureRules
 from rankcast.features.timeline import Timeline, kept_standings
 from rankcast.operators.joins import attach
 
@@ -55,41 +55,46 @@ def finishes_by_race(results: DataFrame, entrant: Entrant, *race_columns: str) -
     )
 
 
+def mean_place(place_sum: Column, place_count: Column, rules: FeatureRules) -> Column:
+    """Form from the sum and number of recent known places; null if there are too few."""
+    return F.when(place_count >= rules.min_places, place_sum / place_count)
+
+
 def driver_history(
-    timeline: Timeline, standings: DataFrame | None = None, length: int = FORM_RACES
+    timeline: Timeline, standings: DataFrame | None = None, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
     """Every kept result with the driver's form and, given `standings`, prior standing."""
-    return _history(timeline, DRIVER, standings, length)
+    return _history(timeline, DRIVER, standings, rules)
 
 
 def constructor_history(
-    timeline: Timeline, standings: DataFrame | None = None, length: int = FORM_RACES
+    timeline: Timeline, standings: DataFrame | None = None, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
     """The same per race and constructor. Stepping by race keeps team-mates' results out."""
-    return _history(timeline, CONSTRUCTOR, standings, length)
+    return _history(timeline, CONSTRUCTOR, standings, rules)
 
 
 def constructor_history_by_car(
-    timeline: Timeline, standings: DataFrame | None = None, length: int = FORM_RACES
+    timeline: Timeline, standings: DataFrame | None = None, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
     """Every kept result with constructor history stepped by car, in order of arrival.
 
     A team's second car then sees the first one's result and the standing after their shared race,
-    which `same_race` marks. That leaks the outcome; it is offered to compare with models that were trained this way.
+    which `same_race` marks. That leaks the outcome, so use it only to compare with models that were
+    trained this way.
     """
-    history = _history(timeline, CONSTRUCTOR, standings, length, by_car=True)
+    history = _history(timeline, CONSTRUCTOR, standings, rules, by_car=True)
     return history.withColumn("same_race", F.col("previous_race_id").eqNullSafe(F.col("race_id")))
 
 
 def _history(
-    timeline: Timeline, entrant: Entrant, standings: DataFrame | None, length: int, by_car: bool = False
+    timeline: Timeline, entrant: Entrant, standings: DataFrame | None, rules: FeatureRules, by_car: bool = False
 ) -> DataFrame:
     def going_in(window: WindowSpec) -> dict[str, Column]:
-        recent = window.rowsBetween(-length, -1)
-        places = F.sum("place_count").over(recent)
+        recent = window.rowsBetween(-rules.form_races, -1)
         columns = {
-            entrant.form: F.try_divide(F.sum("place_sum").over(recent), places),
-            "positions_used": F.coalesce(places, F.lit(0)),
+            "recent_sum": F.sum("place_sum").over(recent),
+            "positions_used": F.coalesce(F.sum("place_count").over(recent), F.lit(0)),
             "previous_race_id": F.lag("race_id").over(window),
         }
         if standings is not None:
@@ -101,4 +106,6 @@ def _history(
     if standings is not None:
         kept = kept_standings(standings, entrant.id)
         finishes = attach(finishes, kept, entrant.key, "left") if by_car else finishes.join(kept, entrant.key, "left")
-    return timeline.slices(entrant.id, by_car).look_back(timeline.dated(finishes), length, going_in)
+    history = timeline.slices(entrant.id, by_car).look_back(timeline.dated(finishes), rules.form_races, going_in)
+    form = mean_place(F.col("recent_sum"), F.col("positions_used"), rules)
+    return history.withColumn(entrant.form, form).drop("recent_sum")

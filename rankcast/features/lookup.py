@@ -7,24 +7,27 @@ entrants concerned are windowed, from a few races before the first one that is a
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from rankcast.domain import CAR_KEY, ENTRY, FEATURES, FORM_RACES, TEAM_KEY
-from rankcast.features.history import CONSTRUCTOR, DRIVER, Entrant, finishes_by_race
+from rankcast.domain import CAR_KEY, DEFAULT_RULES, ENTRY, FEATURES, TEAM_KEY, FeatureRules
+from rankcast.features.history import CONSTRUCTOR, DRIVER, Entrant, finishes_by_race, mean_place
 from rankcast.features.timeline import RACE_ORDER, Timeline, kept_standings
 from rankcast.operators.joins import attach, matching
+from rankcast.operators.slices import Slices
 from rankcast.operators.versions import last_rows, latest
 from rankcast.session import concurrently
 from rankcast.sources.storage import materialize
 from rankcast.sources.tables import RaceTables
 
 
-def upcoming_features(tables: RaceTables, starting_grids: DataFrame) -> DataFrame:
+def upcoming_features(
+    tables: RaceTables, starting_grids: DataFrame, rules: FeatureRules = DEFAULT_RULES
+) -> DataFrame:
     """The seven features, null where unknown, of every entered car. Starts are never history."""
-    timeline = Timeline.of(tables.races, tables.results).planned_with(starting_grids)
+    timeline = Timeline.of(tables.races, tables.results)
     cars = materialize(timeline.dated(latest(starting_grids, CAR_KEY, "start_id")))
-    return look_up_features(cars, timeline, tables).select(*ENTRY, *FEATURES)
+    return look_up_features(cars, timeline, tables, rules).select(*ENTRY, *FEATURES)
 
 
-def look_up_features(cars: DataFrame, timeline: Timeline, tables: RaceTables) -> DataFrame:
+def look_up_features(cars: DataFrame, timeline: Timeline, tables: RaceTables, rules: FeatureRules) -> DataFrame:
     """Add the six history features to `cars`, a stored table of dated rows, one per race and driver.
 
     Results come from `timeline` and standings from `tables`.
@@ -32,8 +35,8 @@ def look_up_features(cars: DataFrame, timeline: Timeline, tables: RaceTables) ->
     drivers, teams = concurrently(
         cars.sparkSession,
         [
-            lambda: _look_up(cars, timeline, DRIVER, tables.driver_standings),
-            lambda: _look_up(cars, timeline, CONSTRUCTOR, tables.constructor_standings),
+            lambda: _look_up(cars, timeline, DRIVER, tables.driver_standings, rules),
+            lambda: _look_up(cars, timeline, CONSTRUCTOR, tables.constructor_standings, rules),
         ],
     )
     return cars.join(drivers, CAR_KEY).join(teams, TEAM_KEY)
@@ -46,38 +49,45 @@ def results_around(cars: DataFrame, timeline: Timeline, entrant: Entrant) -> Dat
     return results.withColumn("is_early", F.struct(*RACE_ORDER) < F.col("first_race"))
 
 
-def _look_up(cars: DataFrame, timeline: Timeline, entrant: Entrant, standings: DataFrame) -> DataFrame:
-    finishes = finishes_by_race(results_around(cars, timeline, entrant), entrant, "race_day", "is_early")
-    # An entrant's early races form one group, of which the last few stay. Each later race is its own.
-    groups = [entrant.id, F.when(~F.col("is_early"), F.col("race_id"))]
-    history = last_rows(finishes, groups, RACE_ORDER, FORM_RACES).select(
-        entrant.id, *RACE_ORDER, F.struct("race_id", "place_sum", "place_count").alias("finish")
-    )
-    questions = cars.select(entrant.id, *RACE_ORDER).distinct()
-    rows = history.unionByName(questions, allowMissingColumns=True).withColumn("raced", F.isnotnull("finish"))
+def _look_up(
+    cars: DataFrame, timeline: Timeline, entrant: Entrant, standings: DataFrame, rules: FeatureRules
+) -> DataFrame:
+    """The entrant's three features for each of its races in `cars`."""
+    slots = range(rules.form_races)
 
     def previous_finishes(window: WindowSpec) -> dict[str, Column]:
-        steps = range(1, FORM_RACES + 1)
-        return {"previous": F.array([F.expr(f"lag(finish, {step}) ignore nulls").over(window) for step in steps])}
+        return {"previous": F.array([F.expr(f"lag(finish, {slot + 1}) ignore nulls").over(window) for slot in slots])}
 
     def recent(field: str) -> Column:
-        return sum(F.coalesce(F.col("previous")[step][field], F.lit(0)) for step in range(FORM_RACES))
+        return F.expr(" + ".join(f"coalesce(previous[{slot}].{field}, 0)" for slot in slots))
 
+    rows = materialize(_races_in_question(cars, timeline, entrant, rules.form_races))
     answers = (
-        timeline.slices(entrant.id)
-        .look_back(rows, FORM_RACES, previous_finishes, counted="raced")
+        Slices.plan(rows, [entrant.id], RACE_ORDER, counted="raced")
+        .look_back(rows, rules.form_races, previous_finishes, counted="raced")
         .where(~F.col("raced"))
         .select(
             *entrant.key,
-            F.try_divide(recent("place_sum"), recent("place_count")).alias(entrant.form),
+            mean_place(recent("place_sum"), recent("place_count"), rules).alias(entrant.form),
             F.col("previous")[0]["race_id"].alias("previous_race_id"),
         )
     )
-    entrants = cars.select(entrant.id).distinct()
-    after_race = kept_standings(matching(standings, entrants, [entrant.id]), entrant.id).select(
+    after_race = kept_standings(matching(standings, rows.where("raced"), entrant.key), entrant.id).select(
         F.col("race_id").alias("previous_race_id"),
         entrant.id,
         F.col("points").alias(entrant.points),
         F.col("standing_position").cast("double").alias(entrant.position),
     )
     return attach(answers, after_race, ["previous_race_id", entrant.id], "left").drop("previous_race_id")
+
+
+def _races_in_question(cars: DataFrame, timeline: Timeline, entrant: Entrant, depth: int) -> DataFrame:
+    """A row for each race of an entrant in `cars`, and one marked `raced` for each `finish` that these may need."""
+    finishes = finishes_by_race(results_around(cars, timeline, entrant), entrant, "race_day", "is_early")
+    # An entrant's early races form one group, of which the last few stay. Each later race is its own.
+    groups = [entrant.id, F.when(~F.col("is_early"), F.col("race_id"))]
+    history = last_rows(finishes, groups, RACE_ORDER, depth).select(
+        entrant.id, *RACE_ORDER, F.struct("race_id", "place_sum", "place_count").alias("finish")
+    )
+    questions = cars.select(entrant.id, *RACE_ORDER).distinct()
+    return history.unionByName(questions, allowMissingColumns=True).withColumn("raced", F.isnotnull("finish"))

@@ -1,56 +1,61 @@
 """Keeping a stored feature table current: adding seasons, and repairing rows when results change."""
 
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankcast.domain import CAR_KEY, ENTRY, FIRST_SEASON, FORM_RACES
+from rankcast.domain import CAR_KEY, DEFAULT_RULES, ENTRY, FeatureRules
 from rankcast.features.history import CONSTRUCTOR, DRIVER, Entrant
 from rankcast.features.lookup import look_up_features, results_around
-from rankcast.features.table import build_features, complete_rows
+from rankcast.features.table import build_features, candidate_rows, complete_rows
 from rankcast.features.timeline import RACE_ORDER, Timeline, kept_results
 from rankcast.functions.numbers import differs
 from rankcast.ingest.corrections import apply_corrections
 from rankcast.operators.joins import attach, matching
+from rankcast.operators.slices import Slices
 from rankcast.session import concurrently
 from rankcast.sources.keyed_table import DELETED, KeyedTable
 from rankcast.sources.schemas import FEATURE_TABLE
 from rankcast.sources.storage import materialize
 from rankcast.sources.tables import RaceTables
 
+# Once this share of all results has changed, finding the rows in reach costs more than computing all.
+REBUILD_SHARE_SETTING = "spark.rankcast.rebuildShare"
+DEFAULT_REBUILD_SHARE = 0.005
+
 _RESULT = [*ENTRY, "grid", "position_order"]
 
 
-def write_seasons(features: DataFrame, path: str) -> None:
-    """Replace just the seasons that `features` holds, in a table kept as one folder per season.
+def write_seasons(features: DataFrame, folder: str) -> None:
+    """Replace just the seasons that `features` holds in `<folder>/features.parquet`, which has a folder for each.
 
     Spark stages the new folders and swaps them in at the end, so a rerun never doubles a season.
     """
     writer = features.hint("rebalance", "season").write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy="season")
+    writer.parquet(FEATURE_TABLE.path(folder), mode="overwrite", partitionBy="season")
 
 
-def read_seasons(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FEATURE_TABLE.ddl).parquet(path).select(FEATURE_TABLE.columns)
+def read_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(FEATURE_TABLE.ddl).parquet(FEATURE_TABLE.path(folder)).select(FEATURE_TABLE.columns)
 
 
-def append_seasons(tables: RaceTables, path: str, from_season: int) -> None:
+def append_seasons(tables: RaceTables, folder: str, from_season: int, rules: FeatureRules = DEFAULT_RULES) -> None:
     """Add the seasons from `from_season` on. No feature of an earlier season is computed or written."""
     timeline = Timeline.of(tables.races, tables.results)
     new_races = tables.races.where(F.col("season") >= from_season)
     cars = materialize(timeline.dated(kept_results(matching(tables.results, new_races, ["race_id"])).select(_RESULT)))
-    write_seasons(complete_rows(look_up_features(cars, timeline, tables), from_season), path)
+    write_seasons(complete_rows(look_up_features(cars, timeline, tables, rules), rules), folder)
 
 
-def stored_features(spark: SparkSession, path: str) -> KeyedTable:
-    """A feature table that can be repaired row by row."""
-    return KeyedTable(spark, path, FEATURE_TABLE.key, FEATURE_TABLE.ddl)
+def stored_features(spark: SparkSession, folder: str) -> KeyedTable:
+    """The feature table `<folder>/features`, which can be repaired row by row."""
+    return KeyedTable(spark, f"{folder}/{FEATURE_TABLE.name}", FEATURE_TABLE.key, FEATURE_TABLE.ddl)
 
 
 def refresh_after_corrections(
-    table: KeyedTable, tables: RaceTables, corrections: DataFrame, first_season: int = FIRST_SEASON
+    table: KeyedTable, tables: RaceTables, corrections: DataFrame, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
     """Bring the feature table of `tables` up to date with all rulings so far, and return the changes.
 
@@ -59,51 +64,55 @@ def refresh_after_corrections(
 
     def fill_if_empty() -> None:
         if not table.has(0):
-            table.write(0, build_features(tables, first_season))
+            table.write(0, build_features(tables, rules))
 
     corrected = apply_corrections(tables.results, corrections).select(_RESULT)
-    results, _ = concurrently(table.spark, [lambda: materialize(corrected), fill_if_empty])
+    results, _ = concurrently(table.spark, [partial(materialize, corrected), fill_if_empty])
     ruled = corrections.select(ENTRY).distinct()
-    touched = ruled.union(matching(tables.results, ruled, CAR_KEY).select(ENTRY)).distinct()
-    timeline = Timeline(tables.races, results, results)
-    return repair(table, table.last_version() + 1, timeline, tables, touched, first_season)
+    touched = ruled.union(matching(tables.results, ruled, CAR_KEY).select(ENTRY))
+    return repair(table, table.last_version() + 1, tables._replace(results=results), touched, rules)
 
 
-def repair(
-    table: KeyedTable, version: int, timeline: Timeline, tables: RaceTables, touched: DataFrame, first_season: int
-) -> DataFrame:
-    """Recompute the rows within reach of changed results; write and return those that differ.
+def repair(table: KeyedTable, version: int, tables: RaceTables, touched: DataFrame, rules: FeatureRules) -> DataFrame:
+    """Recompute the rows that changed results can affect; write and return those that differ.
 
-    `timeline` holds the results as they are now. `touched` lists race, driver and constructor of
-    every changed result, both as it was and as it is.
+    `tables` holds the results as they are now, stored and one per car. `touched` lists race, driver
+    and constructor of every changed result, both as it was and as it is.
     """
-    touched = materialize(timeline.dated(touched))
-    timeline = timeline.planned_with(touched)
-    drivers, teams = concurrently(
-        table.spark, [lambda: _reach(touched, timeline, DRIVER), lambda: _reach(touched, timeline, CONSTRUCTOR)]
-    )
-    marked = attach(timeline.results, drivers.withColumn("by_driver", F.lit(True)), DRIVER.key, "left")
-    marked = attach(marked, teams.withColumn("by_team", F.lit(True)), CONSTRUCTOR.key, "left")
-    stale = materialize(timeline.dated(marked.where(F.col("by_driver") | F.col("by_team")).select(_RESULT)))
-
-    old = matching(table.read(version - 1), stale.select(CAR_KEY).union(touched.select(CAR_KEY)), CAR_KEY)
-    new = complete_rows(look_up_features(stale, timeline, tables), first_season)
-    changes = materialize(_differences(old, new))
+    timeline, old = Timeline(tables.races, tables.results), table.read(version - 1)
+    touched = materialize(timeline.dated(touched.distinct()))
+    touched_count, result_count = concurrently(table.spark, [touched.count, tables.results.count])
+    if touched_count > result_count * float(table.spark.conf.get(REBUILD_SHARE_SETTING, str(DEFAULT_REBUILD_SHARE))):
+        candidates = candidate_rows(timeline, tables, rules)
+    else:
+        stale = _stale_cars(touched, timeline, rules.form_races)
+        old = matching(old, stale.select(CAR_KEY).union(touched.select(CAR_KEY)), CAR_KEY)
+        candidates = look_up_features(stale, timeline, tables, rules)
+    changes = materialize(_differences(old, complete_rows(candidates, rules)))
     table.write(version, changes.withColumn(DELETED, F.col("change_kind") == "removed"))
     return changes
 
 
-def _reach(touched: DataFrame, timeline: Timeline, entrant: Entrant) -> DataFrame:
-    """The entrants' races that a change can affect: the touched ones and the few after each."""
+def _stale_cars(touched: DataFrame, timeline: Timeline, depth: int) -> DataFrame:
+    """The dated results whose driver or constructor has a touched race among its last few."""
+    reaches = [partial(_reach, touched, timeline, entrant, depth) for entrant in (DRIVER, CONSTRUCTOR)]
+    drivers, teams = concurrently(touched.sparkSession, reaches)
+    marked = attach(timeline.results, drivers.withColumn("by_driver", F.lit(True)), DRIVER.key, "left")
+    marked = attach(marked, teams.withColumn("by_team", F.lit(True)), CONSTRUCTOR.key, "left")
+    return materialize(timeline.dated(marked.where(F.col("by_driver") | F.col("by_team")).select(_RESULT)))
+
+
+def _reach(touched: DataFrame, timeline: Timeline, entrant: Entrant, depth: int) -> DataFrame:
+    """The entrants' races that a change can affect: the touched ones and the `depth` after each."""
     races = results_around(touched, timeline, entrant).where(~F.col("is_early"))
-    rows = (
+    rows = materialize(
         races.select(entrant.id, *RACE_ORDER, F.lit(False).alias("is_touched"))
         .union(touched.select(entrant.id, *RACE_ORDER, F.lit(True)))
         .groupBy(entrant.id, *RACE_ORDER)
         .agg(F.max("is_touched").alias("is_touched"))
     )
-    flagged = timeline.slices(entrant.id).look_back(
-        rows, FORM_RACES, lambda window: {"in_reach": F.max("is_touched").over(window.rowsBetween(-FORM_RACES, 0))}
+    flagged = Slices.plan(rows, [entrant.id], RACE_ORDER).look_back(
+        rows, depth, lambda window: {"in_reach": F.max("is_touched").over(window.rowsBetween(-depth, 0))}
     )
     return materialize(flagged.where("in_reach").select(entrant.key))
 

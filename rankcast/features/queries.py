@@ -61,16 +61,16 @@ def feature_file_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_new_season(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that adding the newest season puts into a stored table of the earlier ones."""
-    tables, path = RaceTables.read(spark, folder), f"{scratch_folder(spark)}/features"
-    maintenance.write_seasons(build_features(tables).where(F.col("season") < NEW_SEASON), path)
-    maintenance.append_seasons(tables, path, NEW_SEASON)
-    return maintenance.read_seasons(spark, path).where(F.col("season") >= NEW_SEASON)
+    tables, output = RaceTables.read(spark, folder), scratch_folder(spark)
+    maintenance.write_seasons(build_features(tables).where(F.col("season") < NEW_SEASON), output)
+    maintenance.append_seasons(tables, output, NEW_SEASON)
+    return maintenance.read_seasons(spark, output).where(F.col("season") >= NEW_SEASON)
 
 
 def refresh_corrected_features(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that rulings add to, change in or remove from a stored feature table."""
     tables = RaceTables.read(spark, folder)
-    table = maintenance.stored_features(spark, f"{scratch_folder(spark)}/features")
+    table = maintenance.stored_features(spark, scratch_folder(spark))
     return maintenance.refresh_after_corrections(table, tables, read_table(spark, folder, CORRECTIONS))
 
 
@@ -135,7 +135,8 @@ def driver_form_as_published(spark: SparkSession, folder: str) -> DataFrame:
 
 def dropped_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many results never reach the feature table, and why."""
-    return reports.dropped_rows(candidate_rows(RaceTables.read(spark, folder)))
+    tables = RaceTables.read(spark, folder)
+    return reports.dropped_rows(candidate_rows(Timeline.of(tables.races, tables.results), tables))
 
 
 def teammate_leak_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -286,29 +286,3 @@ FEATURE_DRIFT = f"""
     SELECT s.period AS season, feature, s.bin_count::INT AS bin_count,
            sum((s.share - t.share) * ln(s.share / t.share)) AS stability_index
     FROM shares s JOIN shares t USING (feature, bin) WHERE s.period >= 2023 AND t.period = 2022 GROUP BY ALL"""
-
-STATEMENTS = {
-    "feature_table": FEATURE_ROWS,
-    "feature_table_by_car": FEATURE_ROWS_BY_CAR,
-    "feature_file_summary": FEATURE_SUMMARY,
-    "append_new_season": NEW_SEASON_ROWS,
-    "refresh_corrected_features": CORRECTED_FEATURE_CHANGES,
-    "labelled_results": LABELLED_RESULTS,
-    "results_with_standings": RESULTS_WITH_STANDINGS,
-    "chronological_results": CHRONOLOGICAL_RESULTS,
-    "driver_form": DRIVER_FORM,
-    "constructor_form": CONSTRUCTOR_FORM,
-    "constructor_form_by_car": CONSTRUCTOR_FORM_BY_CAR,
-    "driver_prior_standings": DRIVER_PRIOR_STANDINGS,
-    "constructor_prior_standings": CONSTRUCTOR_PRIOR_STANDINGS,
-    "constructor_prior_standings_by_car": CONSTRUCTOR_PRIOR_STANDINGS_BY_CAR,
-    "upcoming_race_features": UPCOMING_FEATURES,
-    "driver_form_as_published": FORM_AS_PUBLISHED,
-    "dropped_rows_report": DROPPED_ROWS,
-    "teammate_leak_report": TEAMMATE_LEAKS,
-    "form_length_comparison": FORM_LENGTH_COMPARISON,
-    "podium_rate_by_grid": PODIUM_RATE_BY_GRID,
-    "feature_correlations": FEATURE_CORRELATIONS,
-    "single_feature_auc": SINGLE_FEATURE_AREAS,
-    "feature_drift": FEATURE_DRIFT,
-}

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankcast.domain import CAR_KEY, FEATURES, FIRST_SEASON, LABEL, TEAM_KEY
+from rankcast.domain import CAR_KEY, DEFAULT_RULES, FEATURES, LABEL, TEAM_KEY, FeatureRules
 from rankcast.features.history import (
     CONSTRUCTOR,
     constructor_history,
@@ -17,35 +17,37 @@ from rankcast.sources.schemas import FEATURE_TABLE
 from rankcast.sources.tables import RaceTables
 
 
-def candidate_rows(tables: RaceTables, by_car: bool = False) -> DataFrame:
-    """Every kept result with its features, some of which may be null."""
-    timeline = Timeline.of(tables.races, tables.results)
+def candidate_rows(
+    timeline: Timeline, tables: RaceTables, rules: FeatureRules = DEFAULT_RULES, by_car: bool = False
+) -> DataFrame:
+    """Every result of `timeline` with its features, some of which may be null. Standings come from `tables`."""
     team_history, key = (constructor_history_by_car, CAR_KEY) if by_car else (constructor_history, TEAM_KEY)
     drivers, teams = concurrently(
         tables.results.sparkSession,
         [
-            lambda: driver_history(timeline, tables.driver_standings),
-            lambda: team_history(timeline, tables.constructor_standings),
+            lambda: driver_history(timeline, tables.driver_standings, rules),
+            lambda: team_history(timeline, tables.constructor_standings, rules),
         ],
     )
     return drivers.join(teams.select(*key, *CONSTRUCTOR.features), key)
 
 
-def complete_rows(candidates: DataFrame, first_season: int = FIRST_SEASON) -> DataFrame:
-    """Label and keep the rows from `first_season` on that have all seven features.
+def complete_rows(candidates: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
+    """Label and keep the rows from the first season on that have all seven features.
 
     A missing value is never filled in, because a zero would read as "no points" rather than "unknown".
     """
-    kept = candidates.where(F.col("season") >= first_season).dropna(subset=FEATURES)
-    return kept.withColumn(LABEL, podium_label()).select(FEATURE_TABLE.columns)
+    kept = candidates.where(F.col("season") >= rules.first_season).dropna(subset=FEATURES)
+    return kept.withColumn(LABEL, podium_label(places=rules.podium_places)).select(FEATURE_TABLE.columns)
 
 
-def build_features(tables: RaceTables, first_season: int = FIRST_SEASON, by_car: bool = False) -> DataFrame:
+def build_features(tables: RaceTables, rules: FeatureRules = DEFAULT_RULES, by_car: bool = False) -> DataFrame:
     """The feature table. Rows that are too early or incomplete still count as history for others.
 
     `by_car` steps constructor history by car instead of by race; see `constructor_history_by_car`.
     """
-    return complete_rows(candidate_rows(tables, by_car), first_season)
+    timeline = Timeline.of(tables.races, tables.results)
+    return complete_rows(candidate_rows(timeline, tables, rules, by_car), rules)
 
 
 def headline_figures() -> list[Column]:

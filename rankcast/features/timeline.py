@@ -1,6 +1,7 @@
 """The results that count, and their order in time."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,12 @@ from rankcast.functions.racing import podium_label, sort_day
 from rankcast.operators.joins import attach
 from rankcast.operators.slices import Slices
 from rankcast.operators.versions import latest
+from rankcast.session import concurrently
 from rankcast.sources.storage import materialize
 
 # Races run in date order across seasons and series. Undated ones come last; ids break ties.
 RACE_ORDER = ["race_day", "race_id"]
+CAR_ORDER = [*RACE_ORDER, "result_id"]
 
 STANDINGS_AFTER_RACE = ["driver_points", "driver_position", "constructor_points", "constructor_position"]
 
@@ -65,40 +68,27 @@ def attach_standings(
 
 @dataclass(frozen=True)
 class Timeline:
-    """A calendar and one result per race and driver.
-
-    `raw` resembles `results` but can be read without a shuffle. It is only sampled, to find the
-    entrants whose history is too long for one task.
-    """
+    """A calendar and one result per race and driver."""
 
     races: DataFrame
     results: DataFrame
-    raw: DataFrame
-    _plans: dict[tuple[str, bool], Slices] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def of(cls, races: DataFrame, raw_results: DataFrame) -> "Timeline":
-        finishes = raw_results.select(*ENTRY, "result_id", "grid", "position_order")
-        return cls(races, kept_results(finishes), finishes)
+        return cls(races, kept_results(raw_results.select(*ENTRY, "result_id", "grid", "position_order")))
 
     def dated(self, rows: DataFrame) -> DataFrame:
         return with_calendar(rows, self.races.select("race_id", "season", "round_no", "race_date"))
 
     def slices(self, entrant_id: str, by_car: bool = False) -> Slices:
-        """Plan windows over each entrant's races, once. `by_car` also orders a race's cars, by arrival."""
-        if (entrant_id, by_car) not in self._plans:
-            order = [*RACE_ORDER, "result_id"] if by_car else RACE_ORDER
-            self._plans[entrant_id, by_car] = Slices.plan(self.raw, [entrant_id], order, add_order=self.dated)
-        return self._plans[entrant_id, by_car]
-
-    def planned_with(self, cars: DataFrame) -> "Timeline":
-        """The same timeline, for windows that hold rows for `cars` beside the results."""
-        return Timeline(self.races, self.results, self.raw.select(ENTRY).union(cars.select(ENTRY)))
+        """Plan windows over each entrant's races. `by_car` also orders a race's cars, by arrival."""
+        return Slices.plan(self.dated(self.results), [entrant_id], CAR_ORDER if by_car else RACE_ORDER, CAR_KEY)
 
     def numbered(self) -> DataFrame:
         """Number the results from 1, overall and within each driver's career."""
-        order = [*RACE_ORDER, "result_id"]
-        cars = materialize(self.dated(self.results).select(*order, "driver_id", "race_date"))
-        rows = Slices.plan(cars, [], order).running_sums(cars, {"sequence_no": F.lit(1)})
-        rows = Slices.plan(cars, ["driver_id"], order).running_sums(rows, {"career_start_no": F.lit(1)})
+        cars = materialize(self.dated(self.results).select(*CAR_ORDER, "driver_id", "race_date"))
+        plans = [partial(Slices.plan, cars, keys, CAR_ORDER) for keys in ([], ["driver_id"])]
+        overall, careers = concurrently(cars.sparkSession, plans)
+        rows = overall.running_sums(cars, {"sequence_no": F.lit(1)})
+        rows = careers.running_sums(rows, {"career_start_no": F.lit(1)})
         return rows.select(*CAR_KEY, "race_date", "sequence_no", "career_start_no")

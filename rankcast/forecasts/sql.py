@@ -111,16 +111,3 @@ ERRORS_BY_CONSTRUCTOR = f"""
     FROM outcomes JOIN {rank_sum_area("outcomes", "forecaster, constructor_id", "probability")}
          USING (forecaster, constructor_id)
     GROUP BY forecaster, constructor_id, auc"""
-
-STATEMENTS = {
-    "forecast_outcomes": FORECAST_OUTCOMES,
-    "class_report": CLASS_REPORT,
-    "report_totals": REPORT_TOTALS,
-    "roc_auc": ROC_AREAS,
-    "roc_curve": ROC_CURVES,
-    "threshold_sweep": THRESHOLD_SWEEP,
-    "calibration_table": CALIBRATION_BANDS,
-    "forecaster_comparison": HEAD_TO_HEAD,
-    "top_three_picks": PREDICTED_PODIUMS,
-    "errors_by_constructor": ERRORS_BY_CONSTRUCTOR,
-}

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from rankcast.domain import CAR_KEY
 from rankcast.features.timeline import STANDINGS_AFTER_RACE, attach_standings, with_calendar
 from rankcast.ingest.audits import audit_keys, audit_race_sheets
-from rankcast.ingest.corrections import apply_corrections
 from rankcast.ingest.uploads import LINE_KEY, audit_files, good_lines, parse_uploads
+from rankcast.plans.corrections import write_corrected_results
 from rankcast.plans.features import read_feature_file
 from rankcast.plans.trial import smoke_run, write_sample_tables
 from rankcast.plans.uploads import ingest_uploads, screen_uploads
@@ -20,7 +20,7 @@ from rankcast.sources.schemas import (
     UPLOADS,
     Table,
 )
-from rankcast.sources.storage import scratch_folder, store
+from rankcast.sources.storage import scratch_folder
 from rankcast.sources.tables import RaceTables, read_table
 
 
@@ -78,8 +78,8 @@ def race_sheet_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_result_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The results after all rulings, written as a table."""
-    merged = apply_corrections(read_table(spark, folder, RESULTS), read_table(spark, folder, CORRECTIONS))
-    return store(merged, f"{scratch_folder(spark)}/corrected_results")
+    results, corrections = read_table(spark, folder, RESULTS), read_table(spark, folder, CORRECTIONS)
+    return write_corrected_results(results, corrections, scratch_folder(spark))
 
 
 def sample_tables(spark: SparkSession, folder: str) -> DataFrame:

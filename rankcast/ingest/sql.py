@@ -1,6 +1,6 @@
 """The queries on raw data stated plainly in DuckDB SQL, with no thought for scale, as a check on them."""
 
-from rankcast.features.sql import CORRECTED_RESULTS, KEPT_RESULTS, history, newest
+from rankcast.features.sql import KEPT_RESULTS, history, newest
 from rankcast.sources.schemas import CONSTRUCTOR_STANDINGS, DRIVER_STANDINGS, RACE_TABLES, RACES, RESULTS, Table
 
 _CELL = '"(?:[^"]|"")*"|[^",]*'
@@ -96,14 +96,3 @@ RACE_SHEET_AUDIT = f"""
            count(position_order) - count(DISTINCT position_order) AS shared_positions,
            in_calendar AND cars > 0 AND list_sort(list(coalesce(position_order, 0))) = range(1, cars + 1) AS sound
     FROM races FULL JOIN {KEPT_RESULTS} USING (race_id) GROUP BY race_id, season"""
-
-STATEMENTS = {
-    "csv_results_scan": RESULT_LINES,
-    "csv_calendar_scan": CALENDAR_LINES,
-    "csv_standings_scan": STANDINGS_LINES,
-    "csv_file_audit": FILE_AUDIT,
-    "uploads_to_features": UPLOADED_FEATURE_ROWS,
-    "raw_key_audit": KEY_AUDIT,
-    "race_sheet_audit": RACE_SHEET_AUDIT,
-    "merge_result_corrections": CORRECTED_RESULTS,
-}

@@ -1,15 +1,22 @@
-"""Saving a model with its scaling and feature order as one folder, and loading it again."""
+"""Saving a model with its scaling and feature order as one folder, and loading it again.
 
+The folder is an ordinary MLlib `PipelineModel`, so any Spark application can load it.
+"""
+
+from functools import partial, reduce
+from itertools import accumulate
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankcast.models.classifiers import ForestModel, LogisticModel, PodiumModel
+from rankcast.models.classifiers import ForestModel, PodiumModel
 from rankcast.models.preparation import Scaling
+from rankcast.session import concurrently
 from rankcast.sources.storage import complete_numbers, is_complete
 
 BUNDLE = "model"
 _SCALING = f"{BUNDLE}/scaling"
-_MODEL_TYPES = {model_type.fitted_type.__name__: model_type for model_type in (LogisticModel, ForestModel)}
 
 
 def save_bundle(spark: SparkSession, model: PodiumModel, folder: str) -> None:
@@ -17,7 +24,7 @@ def save_bundle(spark: SparkSession, model: PodiumModel, folder: str) -> None:
 
     The scaling lies inside it and is written last, so a bundle that has it is whole and of one fit.
     """
-    model.fitted.write().overwrite().save(f"{folder}/{BUNDLE}")
+    model.pipeline.write().overwrite().save(f"{folder}/{BUNDLE}")
     model.scaling.save(spark, last_part(folder))
 
 
@@ -25,9 +32,20 @@ def load_bundle(spark: SparkSession, folder: str) -> PodiumModel:
     """Restore the model saved under `folder`, of whichever kind, from storage alone."""
     if not is_complete(spark, last_part(folder)):
         raise FileNotFoundError(f"{folder} holds no complete model bundle.")
-    saved_class = spark.read.json(f"{folder}/{BUNDLE}/metadata", "class string").first()[0]
-    model_type = _MODEL_TYPES[saved_class.rpartition(".")[2]]
-    return model_type(Scaling.load(spark, last_part(folder)), model_type.fitted_type.load(f"{folder}/{BUNDLE}"))
+    parts = [partial(Scaling.load, spark, last_part(folder)), partial(PipelineModel.load, f"{folder}/{BUNDLE}")]
+    return PodiumModel.of(*concurrently(spark, parts))
+
+
+def saved_nodes(spark: SparkSession, folder: str, forest: ForestModel) -> DataFrame:
+    """The nodes of the `forest` saved under `folder`, as MLlib stores them, with `tree` counting across groves."""
+    first_trees = accumulate((grove.getNumTrees for grove in forest.groves), initial=0)
+    tables = (
+        spark.read.parquet(f"{folder}/{BUNDLE}/stages/*_{grove.uid}/data").selectExpr(
+            f"treeID + {first_tree} as tree", "nodeData.*"
+        )
+        for grove, first_tree in zip(forest.groves, first_trees)
+    )
+    return reduce(DataFrame.union, tables)
 
 
 def last_part(folder: str) -> str:

@@ -3,15 +3,19 @@
 import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar, NamedTuple
 
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +23,15 @@ from rankcast.domain import CAR_KEY, LABEL, SEED
 from rankcast.functions.numbers import sigmoid
 from rankcast.models.preparation import Scaling, TrainingSet
 from rankcast.operators.partitions import use_all_cores
+from rankcast.session import concurrently
 from rankcast.sources.tables import small_table
 
 MAX_ITERATIONS = 1000
+
+_INPUTS = "_inputs"
 _MIN_FOREST_TASKS = 8
 _FOREST_ROWS_PER_TASK = 100_000
+_LEAVES_PER_GROVE = 2**16
 _WEIGHT_STEP = 2.0**-20
 
 
@@ -35,19 +43,29 @@ class ForestSettings(NamedTuple):
     max_bins: int = 32
     seed: int = SEED
 
+    def grove_sizes(self, row_count: int) -> list[int]:
+        """How many trees each MLlib fit grows. All but very large forests are grown in a single fit."""
+        leaves = self.trees * min(2**self.max_depth, row_count)
+        groves = min(math.ceil(leaves / _LEAVES_PER_GROVE), _MIN_FOREST_TASKS, self.trees)
+        return [(self.trees + grove) // groves for grove in range(groves)]
+
 
 DEFAULT_FOREST = ForestSettings()
 
 
 @dataclass(frozen=True)
 class PodiumModel(ABC):
-    """A fitted MLlib model with the feature order and scaling of its training rows."""
+    """A fitted MLlib pipeline over the unscaled feature columns, with the scaling of its training rows."""
 
     kind: ClassVar[str]
-    fitted_type: ClassVar[type]
 
     scaling: Scaling
-    fitted: LogisticRegressionModel | RandomForestClassificationModel
+    pipeline: PipelineModel
+
+    @staticmethod
+    def of(scaling: Scaling, pipeline: PipelineModel) -> "PodiumModel":
+        is_logistic = isinstance(pipeline.stages[-1], LogisticRegressionModel)
+        return (LogisticModel if is_logistic else ForestModel)(scaling, pipeline)
 
     @abstractmethod
     def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
@@ -55,8 +73,9 @@ class PodiumModel(ABC):
 
 
 class LogisticModel(PodiumModel):
+    """The pipeline standardises the features, assembles them and applies the regression."""
+
     kind = "logistic"
-    fitted_type = LogisticRegressionModel
 
     @classmethod
     def fit(cls, training: TrainingSet, loss_weight: float = 1.0) -> "LogisticModel":
@@ -64,9 +83,12 @@ class LogisticModel(PodiumModel):
 
         MLlib penalises the mean loss, so the penalty is divided by the weights' total, the row count.
         """
-        inputs = array_to_vector(F.array(*training.scaling.columns().values()))
-        cases = training.rows.select(inputs.alias("features"), LABEL, training.weight().alias("weight"))
-        estimator = LogisticRegression(
+        scaled = {f"_scaled_{name}": formula for name, formula in training.scaling.formulas().items()}
+        selection = ", ".join(f"{formula} AS {name}" for name, formula in scaled.items())
+        scaler = SQLTransformer(statement=f"SELECT *, {selection} FROM __THIS__")
+        assembler = VectorAssembler(inputCols=list(scaled), outputCol=_INPUTS)
+        regression = LogisticRegression(
+            featuresCol=_INPUTS,
             labelCol=LABEL,
             weightCol="weight",
             regParam=1 / (loss_weight * training.row_count),
@@ -74,87 +96,99 @@ class LogisticModel(PodiumModel):
             maxIter=MAX_ITERATIONS,
             tol=1e-9,
         )
-        return cls(training.scaling, estimator.fit(cases))
+        cases = assembler.transform(scaler.transform(training.rows.withColumn("weight", training.weight())))
+        return cls(training.scaling, PipelineModel([scaler, assembler, regression.fit(cases)]))
+
+    def terms(self) -> dict[str, float]:
+        """The coefficient of each standardised feature, then the intercept."""
+        regression = self.pipeline.stages[-1]
+        values = [*regression.coefficients.toArray().tolist(), regression.intercept]
+        return dict(zip([*self.scaling.features, "intercept"], values, strict=True))
 
     def margin(self) -> Column:
         """The log odds of a podium, as plain arithmetic that stays inside generated code."""
-        terms = zip(self.scaling.columns().values(), self.fitted.coefficients.toArray().tolist())
-        return sum((value * coefficient for value, coefficient in terms), F.lit(self.fitted.intercept))
+        inputs = self.scaling.formulas() | {"intercept": "1"}
+        return F.expr(" + ".join(f"{inputs[term]} * double('{value!r}')" for term, value in self.terms().items()))
 
     def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
         return rows.withColumn(output, sigmoid(self.margin()))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """Each term's coefficient, and the factor by which one standard deviation moves the odds."""
-        terms = [*self.scaling.features, "intercept"]
-        values = [*self.fitted.coefficients.toArray().tolist(), self.fitted.intercept]
-        rows = zip(terms, values, map(math.exp, values))
+        rows = [(term, value, math.exp(value)) for term, value in self.terms().items()]
         return small_table(spark, rows, "term string, coefficient double, odds_ratio double")
 
 
 class ForestModel(PodiumModel):
-    """Rows are sorted by their features within each task, so that neighbours visit the same cached nodes."""
+    """The pipeline assembles the features and applies one or more groves, whose trees all vote equally.
+
+    Rows are sorted by their features within each task, so that neighbours visit the same cached nodes.
+    """
 
     kind = "forest"
-    fitted_type = RandomForestClassificationModel
 
     @classmethod
     def fit(cls, training: TrainingSet, settings: ForestSettings = DEFAULT_FOREST) -> "ForestModel":
-        """Grow a forest on the unscaled features. The same rows and seed give the same forest anywhere.
+        """Grow a forest in which every tree draws from all rows. The same rows and seed give the same forest.
 
         MLlib draws its bootstrap samples per partition, so rows are laid out by their content alone.
         Weights are rounded to a binary fraction, whose sums don't depend on the order of addition.
+
+        At every level, MLlib sends all the trees of a fit to every task. That would dominate the cost
+        of a deep forest, so its trees are shared out among several fits, the groves.
         """
-        features = training.scaling.features
-        tasks = max(_MIN_FOREST_TASKS, training.row_count // _FOREST_ROWS_PER_TASK)
-        weight = F.rint(training.weight() / _WEIGHT_STEP) * _WEIGHT_STEP
-        cases = (
-            training.rows.repartition(tasks, *CAR_KEY)
-            .sortWithinPartitions(*features, *CAR_KEY)
-            .select(_raw_inputs(features).alias("_inputs"), LABEL, weight.alias("weight"))
-        )
-        estimator = RandomForestClassifier(
-            featuresCol="_inputs",
-            labelCol=LABEL,
-            weightCol="weight",
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            featureSubsetStrategy=str(math.isqrt(len(features))),
-            seed=settings.seed,
-            cacheNodeIds=True,
-        )
-        fitted = estimator.fit(cases).setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
-        _drop_summary(fitted)
-        return cls(training.scaling, fitted)
+        features, sizes = training.scaling.features, settings.grove_sizes(training.row_count)
+        tasks = math.ceil(max(_MIN_FOREST_TASKS / len(sizes), training.row_count / _FOREST_ROWS_PER_TASK))
+        rows = training.rows.repartition(tasks, *CAR_KEY).sortWithinPartitions(*features, *CAR_KEY)
+        assembler = VectorAssembler(inputCols=features, outputCol=_INPUTS, handleInvalid="keep")
+        cases = assembler.transform(rows).withColumn("weight", F.rint(training.weight() / _WEIGHT_STEP) * _WEIGHT_STEP)
+
+        def grow(grove: int) -> RandomForestClassificationModel:
+            forest = RandomForestClassifier(
+                featuresCol=_INPUTS,
+                labelCol=LABEL,
+                weightCol="weight",
+                probabilityCol=f"grove_{grove}_probability",
+                numTrees=sizes[grove],
+                maxDepth=settings.max_depth,
+                maxBins=settings.max_bins,
+                featureSubsetStrategy=str(math.isqrt(len(features))),
+                # Each partition adds its number to the seed, so groves must be that far apart.
+                seed=settings.seed + grove * tasks,
+                cacheNodeIds=len(sizes) == 1,
+            )
+            # A copy has no training summary, which would be sent to every scoring task.
+            return forest.fit(cases).copy().setRawPredictionCol("").setPredictionCol("")
+
+        groves = concurrently(rows.sparkSession, [partial(grow, grove) for grove in range(len(sizes))])
+        return cls(training.scaling, PipelineModel([assembler, *groves]))
+
+    @property
+    def groves(self) -> list[RandomForestClassificationModel]:
+        return self.pipeline.stages[1:]
+
+    @property
+    def tree_count(self) -> int:
+        return sum(grove.getNumTrees for grove in self.groves)
 
     def score(self, rows: DataFrame, output: str = "probability", leaves: str | None = None) -> DataFrame:
-        """`leaves` names an extra column for the vector of the leaves that a row reaches, one per tree."""
+        """`leaves` names an extra column for the array of the leaves that a row reaches, one per tree."""
         features = self.scaling.features
         if not rows.isStreaming:
             rows = use_all_cores(rows).sortWithinPartitions(features)
-        scored = self.fitted.transform(
-            rows.withColumn("_inputs", _raw_inputs(features)), {self.fitted.leafCol: leaves} if leaves else None
-        )
+        leaf_columns = {grove.leafCol: f"_leaves_{index}" for index, grove in enumerate(self.groves) if leaves}
+        votes = sum(vector_to_array(grove.getProbabilityCol())[1] * grove.getNumTrees for grove in self.groves)
         complete = F.expr(" and ".join(f"{name} is not null" for name in features))
-        return scored.withColumn(output, F.when(complete, vector_to_array("_chances")[1])).drop("_inputs", "_chances")
+        added = {output: F.when(complete, votes / self.tree_count)}
+        if leaves:
+            added[leaves] = F.concat(*map(vector_to_array, leaf_columns.values())).cast("array<int>")
+        kept = [name for name in rows.columns if name not in added]
+        return self.pipeline.transform(rows, leaf_columns).withColumns(added).select(*kept, *added)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """The features ranked by their mean decrease in Gini impurity, which sums to 1."""
-        shares = self.fitted.featureImportances.toArray().tolist()
-        ranking = sorted(range(len(shares)), key=lambda index: (-shares[index], index))
+        decrease = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
+        shares = (decrease / (decrease.sum() or 1.0)).tolist()
+        ranking = np.argsort(-decrease, kind="stable").tolist()
         rows = [(self.scaling.features[index], index, shares[index], rank) for rank, index in enumerate(ranking, 1)]
         return small_table(spark, rows, "feature string, feature_index int, importance double, importance_rank int")
-
-
-def _raw_inputs(features: list[str]) -> Column:
-    """MLlib's vectors hold no nulls. The zero that stands in never shows, as such rows get no score."""
-    return array_to_vector(F.array([F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in features]))
-
-
-def _drop_summary(fitted: RandomForestClassificationModel) -> None:
-    """Tasks receive the model with its training summary, which holds the session.
-
-    In Spark 4.1 a session that has used an `Observation` can't be serialised, so scoring would fail.
-    """
-    fitted._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())

@@ -90,9 +90,16 @@ class Scaling:
     def fit(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> "Scaling":
         return cls.from_aggregates(rows.agg(*cls.aggregates(features)).first(), features)
 
-    def columns(self) -> dict[str, Column]:
-        """The standardised value of each feature; null if there were no training rows."""
-        return {name: (F.col(name) - F.lit(mean)) / deviation for name, (mean, deviation) in self.moments.items()}
+    def formulas(self) -> dict[str, str]:
+        """SQL for the standardised value of each feature, which is null if there were no training rows."""
+        return {
+            name: "double(null)" if mean is None else f"({name} - double('{mean!r}')) / double('{deviation!r}')"
+            for name, (mean, deviation) in self.moments.items()
+        }
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Replace each feature by its standardised value."""
+        return rows.withColumns({name: F.expr(formula) for name, formula in self.formulas().items()})
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         rows = [(name, index, *moments) for index, (name, moments) in enumerate(self.moments.items())]

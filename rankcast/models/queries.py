@@ -20,7 +20,7 @@ from rankcast.models.preparation import (
     write_sides,
 )
 from rankcast.plans.features import write_feature_file
-from rankcast.plans.training import TrainingReports, train_models, training_set
+from rankcast.plans.training import TrainingReports, save_best_model, train_models, training_set
 from rankcast.sources.storage import materialize, scratch_folder
 from rankcast.sources.tables import RaceTables
 
@@ -56,7 +56,7 @@ def standardized_features(spark: SparkSession, folder: str) -> DataFrame:
     scaling = Scaling.fit(training_rows(features))
     scaling.save(spark, f"{scratch_folder(spark)}/scaling")
     side = split_side(FIRST_TEST_SEASON).alias("side")
-    return features.withColumns(scaling.columns()).select(*CAR_KEY, side, LABEL, *FEATURES)
+    return scaling.apply(features).select(*CAR_KEY, side, LABEL, *FEATURES)
 
 
 def train_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,9 +122,9 @@ def penalty_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def select_and_save_model(spark: SparkSession, folder: str) -> DataFrame:
     """The baseline against forests of three depths; the winner is refitted and saved."""
-    selection = experiments.select_model(_stored_features(spark, folder))
-    save_bundle(spark, selection.winner, scratch_folder(spark))
-    return selection.report
+    output = scratch_folder(spark)
+    write_feature_file(RaceTables.read(spark, folder), output, file_format="parquet")
+    return save_best_model(spark, output, output, file_format="parquet")
 
 
 def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:

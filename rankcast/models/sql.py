@@ -25,9 +25,3 @@ CLASS_WEIGHTS = f"""
 
 STANDARDIZED_FEATURES = f"""
     WITH {_SIDES} SELECT race_id, driver_id, side, podium, {", ".join(map(_standardized, FEATURES))} FROM sides"""
-
-STATEMENTS = {
-    "season_split": SPLIT_SIZES,
-    "class_weights": CLASS_WEIGHTS,
-    "standardized_features": STANDARDIZED_FEATURES,
-}

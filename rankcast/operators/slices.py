@@ -1,38 +1,48 @@
 """Ordered windows that stay parallel when one group holds a large share of all rows.
 
 A plain window sends each group to one task. `Slices.plan` looks for oversized groups in a sample and
-picks points at which to cut them along their order. Windows then run per group and slice, and each
-slice is given the little it needs from the ones before it. Where the cuts fall affects only the
-balance of the work, never a result, and without oversized groups the plan is a plain window.
+picks points at which to cut them along their order. Windows then run over all rows, per group and
+slice, and each slice is given the little it needs from the ones before it. Where the cuts fall affects
+only the balance of the work, never a result, and without oversized groups the plan is a plain window.
 """
 
+from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from rankcast.operators.versions import last_rows
-from rankcast.sources.storage import materialize
+from rankcast.functions.numbers import uniform
 
+# About how many rows of one group a single task should handle.
 SLICE_ROWS_SETTING = "spark.rankcast.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
 # Bounds all that is collected or broadcast here. Past this number, slices grow instead.
-MAX_SLICES = 16_384
-_SAMPLES_PER_SLICE = 20
+MAX_SLICES = 8192
+_POINTS_PER_SLICE = 40
+_MAX_POINTS = MAX_SLICES * _POINTS_PER_SLICE
 
 SLICE = "_slice"
 
 
-def slice_rows(spark: SparkSession) -> int:
-    """About how many rows of one group a single task should handle."""
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+class _Point(NamedTuple):
+    """A sampled row, as JSON. `group` lacks the order columns, so it sorts before all the group's rows."""
 
+    group: str
+    place: str
+    counted: bool
 
-def _group_hash(keys: Sequence[str]) -> Column:
-    """Stands for a group among the cuts. Groups that collide just share their cuts."""
-    return F.xxhash64(F.lit(0), *keys).alias("_group")
+
+class _Cut(NamedTuple):
+    """Where a slice starts, and from where on it borrows the rows of earlier slices."""
+
+    start: str
+    lead_in: str
 
 
 @dataclass(frozen=True)
@@ -41,9 +51,10 @@ class Slices:
 
     keys: Sequence[str]
     order: Sequence[str]
-    cut_count: int = 0
-    cuts: Column | None = None
-    is_split: Column | None = None
+    points: Sequence[_Point] = ()
+    points_per_slice: int = _POINTS_PER_SLICE
+    point_type: StructType | None = None
+    is_oversized: Column | None = None
 
     @classmethod
     def plan(
@@ -51,35 +62,44 @@ class Slices:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        add_order: Callable[[DataFrame], DataFrame] = lambda sample: sample,
+        identity: Sequence[str] = (),
+        counted: str | None = None,
     ) -> "Slices":
-        """Choose cuts from a sample of `rows`, which is scanned now and should be cheap to read.
+        """Choose cuts from a sample of the `rows` that will be windowed. They are scanned now.
 
-        `rows` need only resemble the rows that are windowed later, so a raw table can stand in for
-        its cleaned form. If the order columns come from a join, `add_order` joins just the sample.
+        The sample is drawn by a hash of `identity`, by default the keys and order. Name columns that
+        Spark can filter on at the scan, or else pass a stored table. `counted` is as in `look_back`.
         """
-        sample = rows.sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows(rows.sparkSession)), seed=0)
-        sizes = sample.groupBy(_group_hash(keys)).count().where(F.col("count") >= 2 * _SAMPLES_PER_SLICE)
+        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        per_slice = min(_POINTS_PER_SLICE, slice_rows)
+        place = [*keys, *order]
+        lot, rate = uniform(0, *(identity or place)), per_slice / slice_rows
+        group_hash = F.xxhash64(F.lit(0), *keys)
+
+        sizes = rows.where(lot < rate).groupBy(group_hash).count().where(F.col("count") >= 2 * per_slice)
         oversized = dict(sizes.orderBy(F.desc("count")).limit(MAX_SLICES).collect())
         if not oversized:
             return cls(keys, order)
 
-        is_split = _group_hash(keys).isin(list(oversized))
-        thinning = min(1.0, MAX_SLICES * _SAMPLES_PER_SLICE / sum(oversized.values()))
-        points = F.sort_array(F.collect_list(F.struct(_group_hash(keys), *order)))
-        spaced = F.filter(points, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
-        chosen = add_order(sample.where(is_split).sample(thinning, seed=1)).agg(spaced.alias("cuts"))
-        cut_count, cuts = chosen.select(F.size("cuts"), F.to_json("cuts")).first()
-        return cls(keys, order, cut_count, F.from_json(F.lit(cuts), chosen.schema["cuts"].dataType), is_split)
+        is_oversized = group_hash.isin(list(oversized))
+        sample = rows.where(is_oversized & (lot < rate * min(1.0, _MAX_POINTS / sum(oversized.values()))))
+        points = (
+            sample.groupBy(place)
+            .agg(F.max(counted or F.lit(True)).alias("_counted"))
+            .orderBy(place)
+            .limit(2 * _MAX_POINTS)
+            .select(F.to_json(F.struct(*keys)), F.to_json(F.struct(place)), "_counted")
+            .collect()
+        )
+        return cls(keys, order, [_Point(*row) for row in points], per_slice, rows.select(place).schema, is_oversized)
+
+    @property
+    def cut_count(self) -> int:
+        return len(self._cuts())
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the column `SLICE`, which never falls along the order of a group."""
-        if not self.cut_count:
-            return rows.withColumn(SLICE, F.lit(0))
-        point = F.struct(_group_hash(self.keys), *self.order)
-        return rows.withColumn(
-            SLICE, F.when(self.is_split, self._count_cuts(lambda cut: cut <= point)).otherwise(0)
-        )
+        """Add the column `SLICE`, from 0 to `cut_count`, which never falls along the order of a group."""
+        return self._count_passed(rows, [cut.start for cut in self._cuts()], SLICE)
 
     def look_back(
         self,
@@ -90,18 +110,24 @@ class Slices:
     ) -> DataFrame:
         """Add window `columns` that reach at most `depth` rows back.
 
-        If `counted` names a boolean column, only rows where it is true use up that depth, and they
-        come after the other rows of equal order. With cuts, `rows` is stored first, as it is read twice.
+        Slices overlap: each also gets copies of the rows from `depth` sampled points before its start.
+        Those points are rows themselves, so the copies are always enough, and one pass suffices.
+
+        If `counted` names a boolean column, only rows where it is true use up that depth or can be
+        looked back at, and they come after the other rows of equal order.
         """
-        order = [*self.order, counted] if counted else self.order
-        if not self.cut_count:
+        order, cuts = [*self.order, counted] if counted else self.order, self._cuts(depth)
+        if not cuts:
             return rows.withColumns(columns(Window.partitionBy(*self.keys).orderBy(*order)))
 
-        rows = materialize(self.assign(rows))
-        lent = self._lead_ins(rows.where(counted) if counted else rows, depth).withColumn("_lent", F.lit(True))
-        padded = rows.unionByName(lent, allowMissingColumns=True)
-        window = Window.partitionBy(*self.keys, SLICE).orderBy(*order)
-        return padded.withColumns(columns(window)).where(F.isnull("_lent")).drop("_lent", SLICE)
+        rows = self._count_passed(self.assign(rows), [cut.lead_in for cut in cuts], "_last_borrower")
+        last = F.when(F.col(counted), F.col("_last_borrower")).otherwise(F.col(SLICE)) if counted else "_last_borrower"
+        return (
+            rows.withColumn("_host", F.explode(F.sequence(SLICE, last)))
+            .withColumns(columns(Window.partitionBy(*self.keys, "_host").orderBy(*order)))
+            .where(F.col("_host") == F.col(SLICE))
+            .drop(SLICE, "_last_borrower", "_host")
+        )
 
     def running_sums(self, rows: DataFrame, values: dict[str, Column]) -> DataFrame:
         """Add the sum of each never-null value from the group's first row through this one."""
@@ -111,26 +137,29 @@ class Slices:
         """Add the highest non-null of each value from the group's first row through this one."""
         return self._running(rows, values, F.max, F.greatest)
 
-    def _count_cuts(self, is_passed: Callable[[Column], Column]) -> Column:
-        """Count the leading cuts that satisfy `is_passed`, by bisection."""
-        strides = F.lit([1 << bit for bit in reversed(range(self.cut_count.bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(is_passed(F.get(self.cuts, passed + stride - 1)), passed + stride).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), advance)
-
-    def _lead_ins(self, rows: DataFrame, depth: int) -> DataFrame:
-        """Copy into each slice the `depth` rows before it, which may span several short slices."""
-        tails = last_rows(rows.where(self.is_split), [*self.keys, SLICE], self.order, depth)
-        displaced_in = F.lead(SLICE, depth).over(Window.partitionBy(*self.keys).orderBy(*self.order))
-        final_slice = self._count_cuts(lambda cut: cut["_group"] <= _group_hash(self.keys))
-        return (
-            tails.withColumn("_reach", F.coalesce(displaced_in, final_slice))
-            .where(F.col("_reach") > F.col(SLICE))
-            .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, "_reach")))
-            .drop("_reach")
-        )
+    def _cuts(self, depth: int = 1) -> list[_Cut]:
+        cuts = []
+        for group, points in groupby(self.points, key=lambda point: point.group):
+            recent = deque([group], maxlen=depth)
+            for number, point in enumerate(points, 1):
+                if number % self.points_per_slice == 0:
+                    cuts.append(_Cut(point.place, lead_in=recent[0]))
+                if point.counted:
+                    recent.append(point.place)
+        return cuts
+
+    def _count_passed(self, rows: DataFrame, places: list[str], name: str) -> DataFrame:
+        """Add how many of the ascending `places` lie at or before each row of an oversized group.
+
+        This is a bisection with one projection per step, so that it stays inside generated code.
+        """
+        rows, passed = rows.withColumn(name, F.lit(0)), F.col(name)
+        for step in reversed(range(len(places).bit_length())):
+            pivots = ",".join(places[2**step - 1 :: 2 ** (step + 1)])
+            pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), ArrayType(self.point_type)), passed)
+            is_beyond = self.is_oversized & (pivot <= F.struct(*self.keys, *self.order))
+            rows = rows.withColumn(name, 2 * passed + F.when(is_beyond, 1).otherwise(0))
+        return rows
 
     def _running(
         self,
@@ -151,9 +180,9 @@ class Slices:
         slice_id = F.struct(*self.keys, SLICE).alias("_slice_id")
         earlier = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         before = F.struct(*(aggregate(F.col(name)).over(earlier).alias(name) for name in values))
-        # One row per slice of a split group, so about twice MAX_SLICES rows at most.
+        # One row per slice of an oversized group, so three times MAX_SLICES rows at most.
         carried = (
-            rows.where(self.is_split)
+            rows.where(self.is_oversized)
             .groupBy(*self.keys, SLICE)
             .agg(*(aggregate(value).alias(name) for name, value in values.items()))
             .select(slice_id, before.alias("_before"))

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from rankcast.domain import FIRST_SEASON
+from rankcast.domain import DEFAULT_RULES, FeatureRules
 from rankcast.features.table import build_features, headline_figures
 from rankcast.sources.schemas import FEATURE_TABLE
 from rankcast.sources.tables import RaceTables, write_csv
@@ -14,15 +14,11 @@ logger = logging.getLogger(__name__)
 FILE_FORMATS = ("csv", "parquet")
 
 
-def feature_file(folder: str, file_format: str = "csv") -> str:
-    return f"{folder}/{FEATURE_TABLE.name}.{file_format}"
-
-
 def write_feature_file(
-    tables: RaceTables, output: str, first_season: int = FIRST_SEASON, file_format: str = "csv", by_car: bool = False
+    tables: RaceTables, output: str, rules: FeatureRules = DEFAULT_RULES, file_format: str = "csv", by_car: bool = False
 ) -> Row:
     """Write `<output>/features.<file_format>` anew; report its row count, podium rate and season range."""
-    features, path = build_features(tables, first_season, by_car), feature_file(output, file_format)
+    features, path = build_features(tables, rules, by_car), FEATURE_TABLE.path(output, file_format)
     if file_format == "csv":
         write_csv(features, path)
     else:
@@ -35,4 +31,4 @@ def write_feature_file(
 def read_feature_file(spark: SparkSession, folder: str, file_format: str = "csv") -> DataFrame:
     """Read the feature file with its declared schema. A foreign header or a malformed line is an error."""
     strict = {"header": True, "enforceSchema": False, "mode": "FAILFAST"} if file_format == "csv" else {}
-    return spark.read.load(feature_file(folder, file_format), file_format, FEATURE_TABLE.ddl, **strict)
+    return spark.read.load(FEATURE_TABLE.path(folder, file_format), file_format, FEATURE_TABLE.ddl, **strict)

@@ -1,9 +1,13 @@
-"""From a log of raw requests to written responses and rejections."""
+"""From raw requests and web-form entries to written answers."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from rankcast.models.bundle import load_bundle
 from rankcast.serving.requests import answer_requests, decode_log, rejected_requests
+from rankcast.serving.scoring import answer_form_entries
+from rankcast.session import concurrently
 from rankcast.sources.storage import materialize, store
 
 
@@ -16,5 +20,11 @@ def screen_requests(requests: DataFrame, output: str) -> DataFrame:
 
 def score_request_log(requests: DataFrame, model_folder: str, output: str) -> DataFrame:
     """Answer every request with the saved model, into `<output>/responses` and `<output>/rejected`."""
-    model = load_bundle(requests.sparkSession, model_folder)
-    return store(answer_requests(screen_requests(requests, output), model), f"{output}/responses")
+    spark = requests.sparkSession
+    steps = [partial(screen_requests, requests, output), partial(load_bundle, spark, model_folder)]
+    return store(answer_requests(*concurrently(spark, steps)), f"{output}/responses")
+
+
+def score_form_log(entries: DataFrame, model_folder: str, output: str) -> DataFrame:
+    """Answer every web-form entry with the saved model, into `<output>/messages`."""
+    return store(answer_form_entries(entries, load_bundle(entries.sparkSession, model_folder)), f"{output}/messages")

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
-from rankcast.domain import FIRST_SEASON
+from rankcast.domain import DEFAULT_RULES, FeatureRules
 from rankcast.ingest.uploads import current_rows, parse_uploads, rejects
 from rankcast.plans.features import write_feature_file
 from rankcast.session import concurrently
@@ -21,12 +21,14 @@ def screen_uploads(uploads: DataFrame, output: str, tables: Sequence[Table] = RA
     return parsed
 
 
-def ingest_uploads(uploads: DataFrame, output: str, first_season: int = FIRST_SEASON, file_format: str = "csv") -> Row:
+def ingest_uploads(
+    uploads: DataFrame, output: str, rules: FeatureRules = DEFAULT_RULES, file_format: str = "csv"
+) -> Row:
     """Write the quarantine, the four tables under `<output>/tables` and the feature file; return its figures."""
     parsed = screen_uploads(uploads, output)
 
     def write(table: Table) -> DataFrame:
-        return store(current_rows(parsed, table), f"{output}/tables/{table.name}.parquet")
+        return store(current_rows(parsed, table), table.path(f"{output}/tables"))
 
     tables = concurrently(uploads.sparkSession, [partial(write, table) for table in RACE_TABLES])
-    return write_feature_file(RaceTables(*tables), output, first_season, file_format)
+    return write_feature_file(RaceTables(*tables), output, rules, file_format)

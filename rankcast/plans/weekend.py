@@ -4,13 +4,14 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from rankcast.domain import FIRST_SEASON, FIRST_TEST_SEASON
+from rankcast.domain import DEFAULT_RULES, FIRST_TEST_SEASON, FeatureRules
 from rankcast.features.lookup import upcoming_features
 from rankcast.models.bundle import last_part, load_bundle, save_bundle
 from rankcast.models.classifiers import DEFAULT_FOREST, ForestModel, ForestSettings
 from rankcast.models.preparation import TrainingSet, training_rows
-from rankcast.plans.features import feature_file, read_feature_file, write_feature_file
+from rankcast.plans.features import read_feature_file, write_feature_file
 from rankcast.serving.scoring import forecast_races
+from rankcast.sources.schemas import FEATURE_TABLE
 from rankcast.sources.storage import completed_at, store
 from rankcast.sources.tables import RaceTables
 
@@ -21,7 +22,7 @@ def forecast_weekend(
     tables: RaceTables,
     starting_grids: DataFrame,
     output: str,
-    first_season: int = FIRST_SEASON,
+    rules: FeatureRules = DEFAULT_RULES,
     first_test_season: int = FIRST_TEST_SEASON,
     forest: ForestSettings = DEFAULT_FOREST,
     resume: bool = True,
@@ -34,17 +35,17 @@ def forecast_weekend(
     spark, forecasts = starting_grids.sparkSession, f"{output}/forecasts"
 
     def build() -> None:
-        write_feature_file(tables, output, first_season, "parquet")
+        write_feature_file(tables, output, rules, "parquet")
 
     def train() -> None:
         rows = training_rows(read_feature_file(spark, output, "parquet"), first_test_season)
         save_bundle(spark, ForestModel.fit(TrainingSet.of(rows), forest), output)
 
     def forecast() -> None:
-        store(forecast_races(upcoming_features(tables, starting_grids), load_bundle(spark, output)), forecasts)
+        store(forecast_races(upcoming_features(tables, starting_grids, rules), load_bundle(spark, output)), forecasts)
 
     previous_end = 0
-    for stage, path in [(build, feature_file(output, "parquet")), (train, last_part(output)), (forecast, forecasts)]:
+    for stage, path in [(build, FEATURE_TABLE.path(output)), (train, last_part(output)), (forecast, forecasts)]:
         end = completed_at(spark, path)
         resume = resume and end is not None and end >= previous_end
         if resume:

@@ -17,11 +17,11 @@ from rankcast.models.bundle import load_bundle, save_bundle
 from rankcast.models.classifiers import ForestModel, LogisticModel
 from rankcast.models.preparation import training_rows
 from rankcast.operators.profiles import range_drift
-from rankcast.plans.scoring import score_request_log, screen_requests
+from rankcast.plans.scoring import score_form_log, score_request_log, screen_requests
 from rankcast.plans.training import save_forest, training_set
 from rankcast.plans.weekend import forecast_weekend
 from rankcast.serving.requests import decode_log
-from rankcast.serving.scoring import answer_form_entries, try_every_grid
+from rankcast.serving.scoring import try_every_grid
 from rankcast.session import concurrently
 from rankcast.sources.schemas import FORECASTS, FORM_ENTRIES, REQUESTS, STARTING_GRIDS
 from rankcast.sources.storage import materialize, scratch_folder
@@ -52,7 +52,7 @@ def score_form_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The saved forest's chance for every web-form entry, and the message that the visitor sees."""
     output = scratch_folder(spark)
     save_forest(RaceTables.read(spark, folder), output)
-    return answer_form_entries(read_table(spark, folder, FORM_ENTRIES), load_bundle(spark, output))
+    return score_form_log(read_table(spark, folder, FORM_ENTRIES), output, output)
 
 
 def race_weekend_forecast(spark: SparkSession, folder: str) -> DataFrame:

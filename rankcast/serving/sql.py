@@ -44,5 +44,3 @@ REQUEST_DRIFT = f"""
            count(*) FILTER (value < lowest) AS below_range, count(*) FILTER (value > highest) AS above_range
     FROM {by_feature("judged", "received_at, errors")} LEFT JOIN trained USING (feature)
     WHERE errors = '' GROUP BY ALL"""
-
-STATEMENTS = {"validate_requests": VALIDATED_REQUESTS, "request_drift": REQUEST_DRIFT}

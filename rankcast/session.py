@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-MAX_CONCURRENT_JOBS = 6
+MAX_CONCURRENT_JOBS = 8
 
 
 def start_session(app_name: str = "rankcast", settings: dict[str, str] | None = None) -> SparkSession:

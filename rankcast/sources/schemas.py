@@ -36,6 +36,9 @@ class Table(NamedTuple):
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.data_type}" for field in self.fields)
 
+    def path(self, folder: str, file_format: str = "parquet") -> str:
+        return f"{folder}/{self.name}.{file_format}"
+
 
 _RACE = Field("race_id", "bigint", "raceId", nullable=False)
 _DRIVER = Field("driver_id", "bigint", "driverId", nullable=False)

@@ -18,13 +18,14 @@ from rankcast.sources.storage import exists
 # Allows line breaks inside quoted CSV fields. Off by default, as such a file is read by one task.
 MULTILINE_SETTING = "spark.rankcast.csv.multiLine"
 
+STREAM_FORMATS = ("parquet", "json")
 BATCH_BYTES = 256 * 2**30
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read `<name>.parquet` from `folder`, or else the table's CSV file. Either may be a folder."""
-    if exists(spark, f"{folder}/{table.name}.parquet"):
-        return read_parquet(spark, f"{folder}/{table.name}.parquet", table)
+    if exists(spark, table.path(folder)):
+        return read_parquet(spark, table.path(folder), table)
     for name in filter(None, [table.name, table.file_kind]):
         if exists(spark, f"{folder}/{name}.csv"):
             return read_csv(spark, f"{folder}/{name}.csv", table)

@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankcast.domain import CAR_KEY, ENTRY, FIRST_SEASON, FORM_RACES
+from rankcast.domain import CAR_KEY, DEFAULT_RULES, ENTRY, FORM_RACES, FeatureRules
 from rankcast.features.maintenance import repair, stored_features
 from rankcast.features.table import build_features
-from rankcast.features.timeline import RACE_ORDER, Timeline, kept_results, with_calendar
+from rankcast.features.timeline import RACE_ORDER, kept_results, with_calendar
 from rankcast.models.bundle import newest_version, save_bundle, version_folder
 from rankcast.models.classifiers import DEFAULT_FOREST, ForestModel, ForestSettings
 from rankcast.models.preparation import MissingClassError, TrainingSet
@@ -70,12 +70,12 @@ class FeatureTableStream(StreamJob):
     built whole. Later ones recompute only the rows that their new or revised results can reach.
     """
 
-    def __init__(self, spark: SparkSession, output: str, tables: RaceTables, first_season: int = FIRST_SEASON):
+    def __init__(self, spark: SparkSession, output: str, tables: RaceTables, rules: FeatureRules = DEFAULT_RULES):
         super().__init__(spark, output)
         self.tables = tables
-        self.first_season = first_season
+        self.rules = rules
         self.results = KeyedTable(spark, f"{output}/results", CAR_KEY, _RESULT_DDL)
-        self.features = stored_features(spark, f"{output}/features")
+        self.features = stored_features(spark, output)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(self.results.columns)
@@ -94,7 +94,7 @@ class FeatureTableStream(StreamJob):
             self.spark,
             [
                 lambda: self.results.write(version, kept_results(batch)),
-                lambda: self.features.write(version, build_features(tables, self.first_season)),
+                lambda: self.features.write(version, build_features(tables, self.rules)),
             ],
         )
 
@@ -104,10 +104,9 @@ class FeatureTableStream(StreamJob):
         if accepted.isEmpty():
             return
         self.results.write(version, accepted)
-        after = self.results.read(version)
-        timeline = Timeline(self.tables.races, after, after)
+        tables = self.tables._replace(results=self.results.read(version))
         touched = accepted.select(ENTRY).union(matching(before, accepted, CAR_KEY).select(ENTRY))
-        repair(self.features, version, timeline, self.tables, touched, self.first_season)
+        repair(self.features, version, tables, touched, self.rules)
 
 
 class Retrainer(FeatureTableStream):
@@ -121,10 +120,10 @@ class Retrainer(FeatureTableStream):
         spark: SparkSession,
         output: str,
         tables: RaceTables,
-        first_season: int = FIRST_SEASON,
+        rules: FeatureRules = DEFAULT_RULES,
         forest: ForestSettings = DEFAULT_FOREST,
     ):
-        super().__init__(spark, output, tables, first_season)
+        super().__init__(spark, output, tables, rules)
         self.forest = forest
         self.registry = f"{output}/models"
 

@@ -1,6 +1,6 @@
 """What each stream must have stored once all rows have arrived, as batch SQL for DuckDB."""
 
-from rankcast.features.sql import FEATURE_ROWS, HISTORY, WINNING_RULINGS
+from rankcast.features.sql import HISTORY, WINNING_RULINGS
 from rankcast.forecasts.sql import OUTCOMES, confusion_cells
 from rankcast.serving.sql import DECODED_REQUESTS
 
@@ -27,11 +27,3 @@ RULED_RESULTS = f"""
     FROM {WINNING_RULINGS}"""
 
 SCOREBOARD = f"WITH {OUTCOMES} SELECT forecaster, {confusion_cells('served_podium')} FROM outcomes GROUP BY forecaster"
-
-STATEMENTS = {
-    "stream_request_health": DAILY_REQUEST_COUNTS,
-    "stream_current_form": CURRENT_FORM,
-    "stream_feature_table": FEATURE_ROWS,
-    "stream_merge_corrections": RULED_RESULTS,
-    "stream_forecast_scores": SCOREBOARD,
-}

@@ -6,10 +6,11 @@ from pathlib import Path
 
 import duckdb
 
+from rankcast.features.maintenance import REBUILD_SHARE_SETTING
 from rankcast.operators.slices import SLICE_ROWS_SETTING
 
-# Makes small tables take the plans that large ones would: sliced windows and shuffled joins.
-AS_IF_LARGE = {SLICE_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Makes small tables take the plans that large ones would: sliced windows, shuffled joins and partial repairs.
+AS_IF_LARGE = {SLICE_ROWS_SETTING: "20", REBUILD_SHARE_SETTING: "inf", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @contextmanager

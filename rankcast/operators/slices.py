@@ -20,7 +20,7 @@ from rankcast.functions.numbers import uniform
 
 # About how many rows of one group a single task should handle.
 SLICE_ROWS_SETTING = "spark.rankcast.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+DEFAULT_SLICE_ROWS = 25_000
 
 # Bounds all that is collected or broadcast here. Past this number, slices grow instead.
 MAX_SLICES = 8192

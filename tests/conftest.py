@@ -9,6 +9,7 @@ from rankcast.models.preparation import TrainingSet, training_rows
 from rankcast.session import start_session
 from rankcast.sources.storage import materialize
 from rankcast.sources.tables import RaceTables
+from tests import brute_force
 from tests.messy_tables import write_messy_tables
 
 
@@ -19,11 +20,15 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -33,11 +38,6 @@ def small_folder():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def medium_folder():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-
 @pytest.fixture(scope="session")
 def messy_folder(tmp_path_factory):
     return write_messy_tables(tmp_path_factory.mktemp("messy"), seed=1)
@@ -49,8 +49,23 @@ def features(spark, small_folder):
 
 
 @pytest.fixture(scope="session")
-def forest(features):
-    return ForestModel.fit(TrainingSet.of(training_rows(features)))
+def feature_rows(features):
+    return features.toPandas()
+
+
+@pytest.fixture(scope="session")
+def exact_baseline(feature_rows):
+    return brute_force.Logistic(feature_rows.query("season < 2023"))
+
+
+@pytest.fixture(scope="session")
+def training(features):
+    return TrainingSet.of(training_rows(features))
+
+
+@pytest.fixture(scope="session")
+def forest(training):
+    return ForestModel.fit(training)
 
 
 @pytest.fixture(scope="session")

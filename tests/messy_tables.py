@@ -8,31 +8,9 @@ import json
 import random
 from datetime import date, datetime, timedelta
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-
 from rankcast.domain import FEATURES
 from rankcast.sources import schemas
-
-ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "double": pa.float64(),
-    "string": pa.string(),
-    "boolean": pa.bool_(),
-    "date": pa.date32(),
-    "timestamp_ntz": pa.timestamp("us"),
-}
-NAN, INFINITY = float("nan"), float("inf")
-
-
-def arrow_table(table, rows):
-    schema = pa.schema([(field.name, ARROW_TYPES[field.data_type]) for field in table.fields])
-    return pa.Table.from_pylist([dict(zip(table.columns, row, strict=True)) for row in rows], schema)
-
-
-def write_table(folder, table, rows):
-    pq.write_table(arrow_table(table, rows), f"{folder}/{table.name}.parquet")
+from tests.support import INFINITY, NAN, write_table
 
 
 class Mess(random.Random):
@@ -61,6 +39,9 @@ class Mess(random.Random):
     def standing(self):
         return self.spoil(self.randint(0, 60) / 2, NAN, INFINITY), self.spoil(self.randint(1, 9), chance=0.04)
 
+    def standings(self, keys):
+        return self.numbered([(*key, *self.standing()) for key in self.versions(self.most_of(keys))])
+
     def moment(self, day, latest):
         hours = self.choice([0, 0, 15, 23])
         return datetime(day.year, day.month, day.day) + timedelta(self.choice([0, 0, 0, -9, 7, latest]), hours=hours)
@@ -106,8 +87,8 @@ def write_messy_tables(folder, seed):
         "race_results": mess.numbered(
             [(*car, *mess.finish(), mess.spoil(mess.moment(days[car[0]], 400))) for car in mess.versions(cars)]
         ),
-        "driver_standings": mess.numbered([(*car, *mess.standing()) for car in mess.versions(mess.most_of(cars + others))]),
-        "constructor_standings": mess.numbered([(*key, *mess.standing()) for key in mess.versions(mess.most_of(teams))]),
+        "driver_standings": mess.standings(cars + others),
+        "constructor_standings": mess.standings(teams),
     }
     files = [
         mess.csv_file(table, tables[table.name][start : start + 30])

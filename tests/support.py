@@ -1,17 +1,44 @@
-"""Helpers for comparing tables, changing settings for a moment and asking DuckDB."""
+"""Helpers for building and comparing tables, changing settings for a moment and asking DuckDB."""
 
 import math
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from rankcast.features.maintenance import REBUILD_SHARE_SETTING
+from rankcast.models.classifiers import ForestSettings
 from rankcast.operators.slices import SLICE_ROWS_SETTING
 
 # Makes small tables take the plans that large ones would: sliced windows, shuffled joins and partial repairs.
 AS_IF_LARGE = {SLICE_ROWS_SETTING: "20", REBUILD_SHARE_SETTING: "inf", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# For tests of how jobs fit together. Tests of model quality use the default forest.
+SMALL_FOREST = ForestSettings(trees=10, max_depth=3)
+
+NAN, INFINITY = float("nan"), float("inf")
+
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+
+def arrow_table(table, rows):
+    schema = pa.schema([(field.name, _ARROW_TYPES[field.data_type]) for field in table.fields])
+    return pa.Table.from_pylist([dict(zip(table.columns, row, strict=True)) for row in rows], schema)
+
+
+def write_table(folder, table, rows):
+    pq.write_table(arrow_table(table, rows), table.path(folder))
+
 
 @contextmanager
 def settings(spark, values):

@@ -28,6 +28,9 @@ from rankcast.sources.tables import small_table
 
 MAX_ITERATIONS = 1000
 
+# Any tighter, and the solver's line search spends its passes over the rows on rounding noise.
+_GRADIENT_TOLERANCE = 1e-7
+
 _INPUTS = "_inputs"
 _MIN_FOREST_TASKS = 8
 _FOREST_ROWS_PER_TASK = 100_000
@@ -94,7 +97,7 @@ class LogisticModel(PodiumModel):
             regParam=1 / (loss_weight * training.row_count),
             standardization=False,
             maxIter=MAX_ITERATIONS,
-            tol=1e-9,
+            tol=_GRADIENT_TOLERANCE,
         )
         cases = assembler.transform(scaler.transform(training.rows.withColumn("weight", training.weight())))
         return cls(training.scaling, PipelineModel([scaler, assembler, regression.fit(cases)]))

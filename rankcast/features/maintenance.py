@@ -3,10 +3,10 @@
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankcast.domain import CAR_KEY, DEFAULT_RULES, ENTRY, FeatureRules
+from rankcast.domain import CAR_KEY, DEFAULT_RULES, ENTRY, HISTORY_FEATURES, FeatureRules
 from rankcast.features.history import CONSTRUCTOR, DRIVER, Entrant
 from rankcast.features.lookup import look_up_features, results_around
 from rankcast.features.table import build_features, candidate_rows, complete_rows
@@ -119,11 +119,16 @@ def _reach(touched: DataFrame, timeline: Timeline, entrant: Entrant, depth: int)
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """Rows that were added, removed or changed, with their new values or else their old ones."""
+
+    def has_changed(name: str) -> Column:
+        before, after = F.col("old")[name], F.col("new")[name]
+        return differs(before, after) if name in HISTORY_FEATURES else ~before.eqNullSafe(after)
+
     values = [name for name in FEATURE_TABLE.columns if name not in CAR_KEY]
     both = old.select(*CAR_KEY, F.struct(values).alias("old")).join(
         new.select(*CAR_KEY, F.struct(values).alias("new")), CAR_KEY, "full"
     )
-    changed = reduce(or_, (differs(F.col("old")[name], F.col("new")[name]) for name in values))
+    changed = reduce(or_, map(has_changed, values))
     kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").when(changed, "changed")
     changes = both.select(kind.alias("change_kind"), *CAR_KEY, F.coalesce("new", "old").alias("row"))
     return changes.dropna(subset="change_kind").select("*", "row.*").select("change_kind", *FEATURE_TABLE.columns)

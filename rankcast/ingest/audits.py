@@ -1,6 +1,6 @@
 """Checks of what the feature table takes for granted about the raw tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.domain import CAR_KEY, TEAM_KEY
@@ -14,33 +14,40 @@ from rankcast.sources.tables import RaceTables
 
 def audit_keys(tables: RaceTables) -> DataFrame:
     """Per raw table: repeated rows, superseded rows, and keys that lack a race or a partner row."""
-    results = _versions_per_key(tables.results, RESULTS)
-    drivers = _versions_per_key(tables.driver_standings, DRIVER_STANDINGS)
-    teams = _versions_per_key(tables.constructor_standings, CONSTRUCTOR_STANDINGS)
-    return (
-        _key_report(results, RESULTS, tables.races, tables.driver_standings.select(CAR_KEY))
-        .union(_key_report(drivers, DRIVER_STANDINGS, tables.races, tables.results.select(CAR_KEY)))
-        .union(_key_report(teams, CONSTRUCTOR_STANDINGS, tables.races, tables.results.select(TEAM_KEY)))
+    cars = _versions_per_key(tables.results, RESULTS).join(
+        _versions_per_key(tables.driver_standings, DRIVER_STANDINGS), CAR_KEY, "full"
+    )
+    teams = _versions_per_key(tables.constructor_standings, CONSTRUCTOR_STANDINGS).join(
+        tables.results.select(*TEAM_KEY, F.lit(True).alias(RESULTS.name)).distinct(), TEAM_KEY, "left"
+    )
+    return _key_report(cars, tables.races, [(RESULTS, DRIVER_STANDINGS), (DRIVER_STANDINGS, RESULTS)]).union(
+        _key_report(teams, tables.races, [(CONSTRUCTOR_STANDINGS, RESULTS)])
     )
 
 
 def _versions_per_key(rows: DataFrame, table: Table) -> DataFrame:
-    """Rows with equal ids are copies, so distinct ids stand for distinct rows."""
-    return rows.groupBy(table.key).agg(F.count("*").alias("rows"), F.count_distinct(table.version).alias("versions"))
+    """Each key's rows and distinct rows, in a column named after the table. Rows with equal ids are copies."""
+    counts = F.struct(F.count("*").alias("rows"), F.count_distinct(table.version).alias("versions"))
+    return rows.groupBy(table.key).agg(counts.alias(table.name))
+
 
+def _key_report(keys: DataFrame, races: DataFrame, partners: list[tuple[Table, Table]]) -> DataFrame:
+    """A row per table and its partner. `keys` has a column for each, which is null where it lacks the key."""
+
+    def figures(table: Table, partner: Table) -> Column:
+        own = F.col(table.name)
+        return F.struct(
+            F.lit(table.name).alias("table_name"),
+            total(own["rows"]).alias("row_count"),
+            F.count(own).alias("key_count"),
+            total(own["rows"] - own["versions"]).alias("repeated_rows"),
+            total(own["versions"] - 1).alias("superseded_rows"),
+            F.count_if(own.isNotNull() & F.isnull("has_race")).alias("keys_without_race"),
+            F.count_if(own.isNotNull() & F.isnull(partner.name)).alias("keys_without_partner"),
+        )
 
-def _key_report(keys: DataFrame, table: Table, races: DataFrame, partner_keys: DataFrame) -> DataFrame:
-    keys = keys.join(partner_keys.distinct().withColumn("has_partner", F.lit(True)), table.key, "left")
     keys = attach(keys, races.select("race_id", F.lit(True).alias("has_race")), ["race_id"], "left")
-    return keys.agg(
-        F.lit(table.name).alias("table_name"),
-        total("rows").alias("row_count"),
-        F.count("*").alias("key_count"),
-        total(F.col("rows") - F.col("versions")).alias("repeated_rows"),
-        total(F.col("versions") - 1).alias("superseded_rows"),
-        F.count_if(F.isnull("has_race")).alias("keys_without_race"),
-        F.count_if(F.isnull("has_partner")).alias("keys_without_partner"),
-    )
+    return keys.agg(F.array([figures(*pair) for pair in partners]).alias("lines")).select(F.inline("lines"))
 
 
 def audit_race_sheets(races: DataFrame, results: DataFrame) -> DataFrame:

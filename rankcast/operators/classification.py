@@ -23,8 +23,8 @@ def confusion(rows: DataFrame, keys: Sequence[str], predicted: str, label: str)
 
 def precision_recall_f(hits: Column, predicted: Column, support: Column, names: Sequence[str]) -> list[Column]:
     """One class's precision, recall and their harmonic mean, each 0 on a zero denominator."""
-    figures = [ratio_or_zero(hits, predicted), ratio_or_zero(hits, support), ratio_or_zero(2 * hits, predicted + support)]
-    return [figure.alias(name) for figure, name in zip(figures, names, strict=True)]
+    ratios = [(hits, predicted), (hits, support), (2 * hits, predicted + support)]
+    return [ratio_or_zero(*ratio).alias(name) for ratio, name in zip(ratios, names, strict=True)]
 
 
 def positive_figures(names: Sequence[str]) -> list[Column]:

@@ -103,6 +103,7 @@ def _fit_across_tasks(cases: DataFrame, groups: DataFrame, key: str, inputs: lis
     )
     weight, chance = F.col("weight"), F.col("chance")
     slopes = {"residual": weight * (chance - F.col("label")), "curvature": weight * chance * (1 - chance)}
+    next_terms = advance("terms", "gradient", "hessian").alias("next")
     move = F.array_max(F.zip_with("next", "terms", lambda new, old: F.abs(new - old)))
 
     models = groups.withColumn("terms", F.lit([0.0] * len(inputs)))
@@ -114,8 +115,7 @@ def _fit_across_tasks(cases: DataFrame, groups: DataFrame, key: str, inputs: lis
             .groupBy(key)
             .agg(gradient.alias("gradient"), hessian.alias("hessian"))
         )
-        stepped = attach(derivatives, models, [key]).select(key, "terms", advance("terms", "gradient", "hessian").alias("next"))
-        stepped = materialize(stepped)
+        stepped = materialize(attach(derivatives, models, [key]).select(key, "terms", next_terms))
         models = stepped.select(key, F.col("next").alias("terms"))
         if stepped.where(move >= _SETTLED).isEmpty():
             return models

@@ -91,13 +91,13 @@ def stability_index(
     edges = _quantile_edges(counts.where(F.isnull(period)), quantiles)
 
     own_bin = F.size(F.filter("edges", lambda edge: edge < F.col("value")))
-    sizes = F.array([F.sum(F.when(F.col("own_bin") == index, F.col("count")).otherwise(0)) for index in range(quantiles)])
+    sizes = [F.sum(F.when(F.col("own_bin") == index, F.col("count")).otherwise(0)) for index in range(quantiles)]
     padded = F.col("size") + 0.5
     shares = (
         counts.join(F.broadcast(edges), "feature")
         .withColumn("own_bin", own_bin)
         .groupBy(period, "feature", (F.size("edges") + 1).alias("bin_count"))
-        .agg(sizes.alias("sizes"), F.sum("count").alias("row_count"))
+        .agg(F.array(sizes).alias("sizes"), F.sum("count").alias("row_count"))
         .select("*", F.posexplode(F.slice("sizes", 1, F.col("bin_count"))).alias("bin", "size"))
         .withColumn("share", padded / (F.col("row_count") + F.col("bin_count") / 2))
     )

@@ -91,7 +91,8 @@ class Slices:
             .select(F.to_json(F.struct(*keys)), F.to_json(F.struct(place)), "_counted")
             .collect()
         )
-        return cls(keys, order, [_Point(*row) for row in points], per_slice, rows.select(place).schema, is_oversized)
+        point_type = rows.select(place).schema.toNullable()
+        return cls(keys, order, [_Point(*row) for row in points], per_slice, point_type, is_oversized)
 
     @property
     def cut_count(self) -> int:
@@ -154,12 +155,15 @@ class Slices:
         This is a bisection with one projection per step, so that it stays inside generated code.
         """
         rows, passed = rows.withColumn(name, F.lit(0)), F.col(name)
+        if not places:
+            return rows
+        place = F.struct(*self.keys, *self.order).cast(self.point_type)
+        rows = rows.withColumn("_place", F.when(self.is_oversized, place))
         for step in reversed(range(len(places).bit_length())):
             pivots = ",".join(places[2**step - 1 :: 2 ** (step + 1)])
             pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), ArrayType(self.point_type)), passed)
-            is_beyond = self.is_oversized & (pivot <= F.struct(*self.keys, *self.order))
-            rows = rows.withColumn(name, 2 * passed + F.when(is_beyond, 1).otherwise(0))
-        return rows
+            rows = rows.withColumn(name, 2 * passed + F.when(pivot <= F.col("_place"), 1).otherwise(0))
+        return rows.drop("_place")
 
     def _running(
         self,

@@ -1,5 +1,7 @@
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from rankcast.features.table import build_features
@@ -43,6 +45,14 @@ def messy_folder(tmp_path_factory):
     return write_messy_tables(tmp_path_factory.mktemp("messy"), seed=1)
 
 
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory, messy_folder):
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(messy_folder).iterdir():
+        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def features(spark, small_folder):
     return materialize(build_features(RaceTables.read(spark, small_folder)))

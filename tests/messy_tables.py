@@ -1,7 +1,8 @@
 """Small input tables that are far dirtier and more skewed than real ones. All of it is made up for tests.
 
 Driver 1, constructor 1 and race 1 are each much larger than the rest. Dates repeat, are missing or
-contradict the season, and every table has copies, superseded rows, nulls and keys that match nothing.
+contradict the season, some ids lie at the ends of the 64-bit range, and every table has copies,
+superseded rows, nulls and keys that match nothing.
 """
 
 import json
@@ -12,6 +13,8 @@ from rankcast.domain import FEATURES
 from rankcast.sources import schemas
 from tests.support import INFINITY, NAN, write_table
 
+TEAMS = [1, 2, 3, 2**63 - 1, 2**63 - 2, -(2**63)]
+
 
 class Mess(random.Random):
     def spoil(self, value, *bad, chance=0.08):
@@ -30,7 +33,7 @@ class Mess(random.Random):
         return [key for key in keys if self.random() < 0.9]
 
     def team(self):
-        return self.choice([1, 1, 1, 2, 3, 4, 5, 6, self.randint(7, 30)])
+        return self.choice([1, 1, *TEAMS, self.randint(7, 30)])
 
     def finish(self):
         grid = self.randint(0, 9)
@@ -74,7 +77,7 @@ def write_messy_tables(folder, seed):
     cars = [(race, driver) for race in range(2, 151) for driver in {1, *mess.sample(range(2, 16), mess.randint(0, 7))}]
     cars += [(1, driver) for driver in range(1, 200)]
     others = [(mess.randint(1, 165), mess.randint(1, 20)) for _ in range(150)]
-    teams = [(race, team) for race in days for team in range(1, 8)]
+    teams = [(race, team) for race in days for team in [*TEAMS, 7]]
 
     def probability(forecaster):
         stated = mess.random() if forecaster == "a" else mess.randint(0, 100) / 100 if forecaster == "b" else 0.5

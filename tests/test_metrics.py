@@ -64,7 +64,8 @@ def test_estimated_areas_are_within_their_tolerance(spark, messy_folder, outcome
 
 
 def test_probabilities_crowded_into_one_bin_are_still_ranked(spark):
-    rows = spark.range(200).selectExpr("id % 2 as name", "int(id >= 150) as label", "id / if(id % 2 = 0, 200, 1e9) as p")
+    spread_or_crowded = "id / if(id % 2 = 0, 200, 1e9) as p"
+    rows = spark.range(200).selectExpr("id % 2 as name", "int(id >= 150) as label", spread_or_crowded)
     assert_rows(ranking.approximate_auc(rows, ["name"], "p", "label"), [(0, 1.0, 25, 75), (1, 1.0, 25, 75)])
 
 

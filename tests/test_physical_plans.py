@@ -64,5 +64,6 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, skewed):
 
 
 def test_copies_are_reduced_before_they_are_shuffled(skewed):
-    assert re.search(r"Exchange.*\n.*HashAggregate.*partial_max_by", executed_plan(latest(skewed, ["key"], "value")))
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", executed_plan(first_rows(skewed, ["key"], ["value"], 3)))
+    newest, first_three = latest(skewed, ["key"], "value"), first_rows(skewed, ["key"], ["value"], 3)
+    assert re.search(r"Exchange.*\n.*HashAggregate.*partial_max_by", executed_plan(newest))
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", executed_plan(first_three))

@@ -1,6 +1,7 @@
 """Commands that run once and end."""
 
 from argparse import Namespace
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from rankcast.plans.training import save_best_model, train_models
 from rankcast.plans.trial import smoke_run, write_sample_tables
 from rankcast.plans.uploads import ingest_uploads
 from rankcast.plans.weekend import forecast_weekend
+from rankcast.sources.keyed_table import KeyedTable
 from rankcast.sources.schemas import CORRECTIONS, FORM_ENTRIES, REQUESTS, RESULTS, STARTING_GRIDS, UPLOADS
 from rankcast.sources.storage import store
 from rankcast.sources.tables import RaceTables, read_table
@@ -71,6 +73,12 @@ def correct_features(spark: SparkSession, given: Namespace) -> None:
     _show("changes", changes.groupBy("change_kind").count())
 
 
+def export(spark: SparkSession, given: Namespace) -> None:
+    """Write the current rows of a table that takes upserts as plain Parquet, for training or other tools."""
+    name = PurePosixPath(given.table).name
+    _show(name, store(KeyedTable.open(spark, given.table).read(), f"{given.output}/{name}.parquet"))
+
+
 def train(spark: SparkSession, given: Namespace) -> None:
     """Fit the baseline and the forest on the feature file, compare them on unseen seasons and save one."""
     reports = train_models(
@@ -109,7 +117,6 @@ def weekend(spark: SparkSession, given: Namespace) -> None:
         chosen_rules(given),
         given.first_test_season,
         chosen_forest(given),
-        resume=not given.restart,
     )
     _show("favourites", forecasts.where(F.col("race_rank") == 1))
 
@@ -130,10 +137,11 @@ COMMANDS = {
     append_seasons: [*_FOLDERS, options.from_season, options.rules],
     correct_results: _FOLDERS,
     correct_features: [*_FOLDERS, options.rules],
+    export: [options.keyed_table, options.target],
     train: [*_FOLDERS, options.split, options.forest, options.keep, options.feature_format],
     select_model: [*_FOLDERS, options.split, options.trees, options.depths, options.feature_format],
     score: [options.model, *_FOLDERS],
     score_forms: [options.model, *_FOLDERS],
-    weekend: [*_FOLDERS, options.rules, options.split, options.forest, options.restart],
+    weekend: [*_FOLDERS, options.rules, options.split, options.forest],
     query: [options.query_name, options.source],
 }

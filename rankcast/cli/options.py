@@ -35,6 +35,10 @@ def registry(parser: ArgumentParser) -> None:
     parser.add_argument("--registry", required=True, metavar="FOLDER", help="the models folder of stream-retrain")
 
 
+def keyed_table(parser: ArgumentParser) -> None:
+    parser.add_argument("--table", required=True, metavar="FOLDER", help="a table that a job keeps up to date")
+
+
 def rules(parser: ArgumentParser) -> None:
     _number(parser, "--first-season", DEFAULT_RULES.first_season, "earlier seasons count only as history")
     _number(parser, "--form-races", DEFAULT_RULES.form_races, "earlier races that make up form")
@@ -85,10 +89,6 @@ def leagues(parser: ArgumentParser) -> None:
     _number(parser, "--leagues", 1, "championships of 2,800 results each")
 
 
-def restart(parser: ArgumentParser) -> None:
-    parser.add_argument("--restart", action="store_true", help="run the stages that are finished again")
-
-
 def trigger(parser: ArgumentParser) -> None:
     parser.add_argument("--interval", help="keep running, with a batch every such time, e.g. '1 minute'")
     _choice(parser, "--input-format", STREAM_FORMATS, "parquet", "format of the arriving files")

@@ -13,6 +13,7 @@ from rankcast.functions.numbers import correlation, differs
 from rankcast.functions.racing import podium_label, split_side
 from rankcast.operators.profiles import long_form
 from rankcast.operators.ranking import roc_auc
+from rankcast.session import concurrently
 from rankcast.sources.tables import small_table
 
 
@@ -37,10 +38,14 @@ def dropped_rows(candidates: DataFrame, first_season: int = FIRST_SEASON) -> Dat
 
 def teammate_leaks(timeline: Timeline, constructor_standings: DataFrame) -> DataFrame:
     """Per season: how often constructor history by car sees its own race or departs from that by race."""
-    by_race = constructor_history(timeline, constructor_standings)
-    both = constructor_history_by_car(timeline, constructor_standings).join(
-        by_race.select(*TEAM_KEY, F.struct(CONSTRUCTOR.features).alias("by_race")), TEAM_KEY
+    by_race, by_car = concurrently(
+        constructor_standings.sparkSession,
+        [
+            lambda: constructor_history(timeline, constructor_standings),
+            lambda: constructor_history_by_car(timeline, constructor_standings),
+        ],
     )
+    both = by_car.join(by_race.select(*TEAM_KEY, F.struct(CONSTRUCTOR.features).alias("by_race")), TEAM_KEY)
     counts = zip(CONSTRUCTOR.features, ["form_differs", "points_differ", "position_differs"])
     return (
         both.where(F.isnotnull("season"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rankcast.models.classifiers import ForestModel, PodiumModel
 from rankcast.models.preparation import Scaling
 from rankcast.session import concurrently
-from rankcast.sources.storage import complete_numbers, is_complete
+from rankcast.sources.storage import complete_numbers, is_complete, numbered_folder
 
 BUNDLE = "model"
 _SCALING = f"{BUNDLE}/scaling"
@@ -55,7 +55,7 @@ def last_part(folder: str) -> str:
 
 def version_folder(registry: str, version: int) -> str:
     """Where a registry, a folder of numbered bundles, keeps one of them."""
-    return f"{registry}/version-{version:08d}"
+    return numbered_folder(registry, "version", version)
 
 
 def newest_version(spark: SparkSession, registry: str) -> int | None:

@@ -32,10 +32,14 @@ MAX_ITERATIONS = 1000
 _GRADIENT_TOLERANCE = 1e-7
 
 _INPUTS = "_inputs"
+_WEIGHT_STEP = 2.0**-20
+
+# How the work of growing a forest is divided. None of this depends on the cluster, so neither does the forest.
 _MIN_FOREST_TASKS = 8
 _FOREST_ROWS_PER_TASK = 100_000
+_MAX_GROVES = 8
 _LEAVES_PER_GROVE = 2**16
-_WEIGHT_STEP = 2.0**-20
+_ROW_TREE_PAIRS_PER_GROVE = 2**26
 
 
 class ForestSettings(NamedTuple):
@@ -47,9 +51,14 @@ class ForestSettings(NamedTuple):
     seed: int = SEED
 
     def grove_sizes(self, row_count: int) -> list[int]:
-        """How many trees each MLlib fit grows. All but very large forests are grown in a single fit."""
-        leaves = self.trees * min(2**self.max_depth, row_count)
-        groves = min(math.ceil(leaves / _LEAVES_PER_GROVE), _MIN_FOREST_TASKS, self.trees)
+        """How many trees each MLlib fit, or grove, grows.
+
+        A fit sends all its trees to every task at every level, and caches a few bytes for each row and
+        tree. So a forest is grown in several fits if its trees are deep or its rows are many.
+        """
+        leaves = min(2**self.max_depth, row_count)
+        load = self.trees * max(leaves / _LEAVES_PER_GROVE, row_count / _ROW_TREE_PAIRS_PER_GROVE)
+        groves = min(math.ceil(load), _MAX_GROVES, self.trees)
         return [(self.trees + grove) // groves for grove in range(groves)]
 
 
@@ -136,9 +145,6 @@ class ForestModel(PodiumModel):
 
         MLlib draws its bootstrap samples per partition, so rows are laid out by their content alone.
         Weights are rounded to a binary fraction, whose sums don't depend on the order of addition.
-
-        At every level, MLlib sends all the trees of a fit to every task. That would dominate the cost
-        of a deep forest, so its trees are shared out among several fits, the groves.
         """
         features, sizes = training.scaling.features, settings.grove_sizes(training.row_count)
         tasks = math.ceil(max(_MIN_FOREST_TASKS / len(sizes), training.row_count / _FOREST_ROWS_PER_TASK))
@@ -158,12 +164,14 @@ class ForestModel(PodiumModel):
                 featureSubsetStrategy=str(math.isqrt(len(features))),
                 # Each partition adds its number to the seed, so groves must be that far apart.
                 seed=settings.seed + grove * tasks,
-                cacheNodeIds=len(sizes) == 1,
+                cacheNodeIds=True,
             )
             # A copy has no training summary, which would be sent to every scoring task.
             return forest.fit(cases).copy().setRawPredictionCol("").setPredictionCol("")
 
-        groves = concurrently(rows.sparkSession, [partial(grow, grove) for grove in range(len(sizes))])
+        spark = rows.sparkSession
+        at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / tasks)
+        groves = concurrently(spark, [partial(grow, grove) for grove in range(len(sizes))], at_once)
         return cls(training.scaling, PipelineModel([assembler, *groves]))
 
     @property

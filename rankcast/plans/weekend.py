@@ -1,7 +1,5 @@
 """From raw history to podium chances for the upcoming races, resumable stage by stage."""
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from rankcast.domain import DEFAULT_RULES, FIRST_TEST_SEASON, FeatureRules
@@ -10,13 +8,13 @@ from rankcast.models.bundle import last_part, load_bundle, save_bundle
 from rankcast.models.classifiers import DEFAULT_FOREST, ForestModel, ForestSettings
 from rankcast.models.preparation import TrainingSet, training_rows
 from rankcast.plans.features import read_feature_file, write_feature_file
+from rankcast.plans.stages import Stage, fingerprint, run_stages
 from rankcast.serving.scoring import forecast_races
+from rankcast.session import concurrently
 from rankcast.sources.schemas import FEATURE_TABLE
-from rankcast.sources.storage import completed_at, store
+from rankcast.sources.storage import store
 from rankcast.sources.tables import RaceTables
 
-logger = logging.getLogger(__name__)
-
 
 def forecast_weekend(
     tables: RaceTables,
@@ -25,12 +23,11 @@ def forecast_weekend(
     rules: FeatureRules = DEFAULT_RULES,
     first_test_season: int = FIRST_TEST_SEASON,
     forest: ForestSettings = DEFAULT_FOREST,
-    resume: bool = True,
 ) -> DataFrame:
     """Write the feature table, the bundle and `<output>/forecasts`, and return the forecasts.
 
-    A stage is skipped if its output is complete and no older than that of the stage before. Use a
-    new `output` for each weekend, or pass `resume=False` after the inputs have changed.
+    After a stop, the job goes on from the last finished stage. If an input or a setting has changed,
+    it starts from the beginning.
     """
     spark, forecasts = starting_grids.sparkSession, f"{output}/forecasts"
 
@@ -42,15 +39,12 @@ def forecast_weekend(
         save_bundle(spark, ForestModel.fit(TrainingSet.of(rows), forest), output)
 
     def forecast() -> None:
-        store(forecast_races(upcoming_features(tables, starting_grids, rules), load_bundle(spark, output)), forecasts)
-
-    previous_end = 0
-    for stage, path in [(build, FEATURE_TABLE.path(output)), (train, last_part(output)), (forecast, forecasts)]:
-        end = completed_at(spark, path)
-        resume = resume and end is not None and end >= previous_end
-        if resume:
-            logger.info("Stage %s is finished already: %s", stage.__name__, path)
-            previous_end = end
-        else:
-            stage()
+        cars, model = concurrently(
+            spark, [lambda: upcoming_features(tables, starting_grids, rules), lambda: load_bundle(spark, output)]
+        )
+        store(forecast_races(cars, model), forecasts)
+
+    stages = [Stage(build, FEATURE_TABLE.path(output)), Stage(train, last_part(output)), Stage(forecast, forecasts)]
+    basis = fingerprint([*tables, starting_grids], rules, first_test_season, forest)
+    run_stages(spark, stages, f"{output}/basis", basis)
     return spark.read.parquet(forecasts)

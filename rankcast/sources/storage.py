@@ -35,8 +35,17 @@ def completed_at(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else None
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def numbered_folder(folder: str, name: str, number: int) -> str:
+    return f"{folder}/{name}-{number:08d}"
+
+
 def complete_numbers(spark: SparkSession, folder: str, name: str, part: str = "") -> list[int]:
-    """The ascending numbers n for which a write into `<folder>/<name>-<n>/<part>` ran to its end."""
+    """The ascending numbers of the numbered folders in which a write into `part` ran to its end."""
     file_system, pattern = _locate(spark, f"{folder}/{name}-[0-9]*/{part}/{SUCCESS_MARKER}")
     markers = [status.getPath().toString() for status in file_system.globStatus(pattern) or []]
     return sorted(int(marker.rpartition(f"/{name}-")[2].partition("/")[0]) for marker in markers)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rankcast.sources.storage import scratch_folder, scratch_scope
+from rankcast.sources.storage import exists, make_folder, scratch_folder, scratch_scope
 
 # No row is ever too late here, so keyed state only grows. RocksDB keeps it on disk, not on the heap.
 _STATE_DEFAULTS = {
@@ -29,6 +29,8 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
+        self._checkpoint = f"{output}/checkpoint"
+        self._used_marker = f"{output}/_has_batches"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan. An aggregate here passes on the keys that a batch touched."""
@@ -40,16 +42,21 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new rows every `interval`; without one, stop after the rows that are there now."""
+        if exists(self.spark, self._used_marker) and not exists(self.spark, self._checkpoint):
+            raise FileNotFoundError(
+                f"{self._checkpoint} is gone, so new batches would be mistaken for finished ones. Use a new output."
+            )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").trigger(**trigger)
         with _session_defaults(stream.sparkSession, _STATE_DEFAULTS):
-            return writer.foreachBatch(self._take).start(checkpointLocation=f"{self.output}/checkpoint")
+            return writer.foreachBatch(self._take).start(checkpointLocation=self._checkpoint)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, then return."""
         self.start(stream).awaitTermination()
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
+        make_folder(self.spark, self._used_marker)
         # Spark runs a batch's whole plan, state updates included, each time that it is read.
         with scratch_scope(self.spark):
             path = f"{scratch_folder(self.spark)}/batch"

@@ -10,7 +10,8 @@ from rankcast.cli import batch, build_parser, main, streams
 from rankcast.domain import FEATURES
 from rankcast.features.maintenance import read_seasons
 from rankcast.models.bundle import load_bundle
-from tests.support import assert_rows
+from rankcast.streaming.sql import CURRENT_FORM
+from tests.support import assert_matches_sql, assert_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -51,6 +52,13 @@ def test_requests_may_arrive_as_json_lines(spark, model_folder, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/out/responses").select("request_id", "valid"), [(1, True)])
 
 
+def test_the_table_of_a_stream_can_be_exported(spark, small_folder, tmp_path):
+    run(f"stream-form --input {small_folder} --output {tmp_path}")
+    run(f"export --table {tmp_path}/current_form --output {tmp_path}")
+    exported = spark.read.parquet(f"{tmp_path}/current_form.parquet")
+    assert_matches_sql(exported.drop("recent"), small_folder, CURRENT_FORM)
+
+
 def test_a_named_query_is_shown_and_written(spark, small_folder, tmp_path, capsys):
     run(f"query raw_key_audit --input {small_folder} --output {tmp_path}")
     assert "constructor_standings" in capsys.readouterr().out

@@ -130,8 +130,9 @@ def test_effects_add_up_to_the_probability_and_favour_the_front_row(forest, mode
 
 
 def test_only_large_forests_are_grown_in_groves():
-    assert DEFAULT_FOREST.grove_sizes(10**12) == [200]
-    assert ForestSettings(trees=50, max_depth=12).grove_sizes(10**6) == [12, 12, 13, 13]
+    assert DEFAULT_FOREST.grove_sizes(10**5) == [200]
+    assert DEFAULT_FOREST.grove_sizes(10**12) == [25] * 8
+    assert ForestSettings(trees=50, max_depth=12).grove_sizes(10**5) == [12, 12, 13, 13]
     assert ForestSettings(trees=3, max_depth=30).grove_sizes(10**6) == [1, 1, 1]
 
 
@@ -166,3 +167,4 @@ def test_the_training_job_reports_the_figures_of_its_models(
         reports.comparison, [("logistic", *figures(exact_baseline.chances(holdout_frame))), ("forest", *figures(saved))]
     )
     assert [spark.read.parquet(f"{folder}/reports/{name}").count() for name in reports._fields] == [2, 4, 6, 7]
+    assert [row.importance_rank for row in reports.importances.collect()] == [1, 2, 3, 4, 5, 6, 7]

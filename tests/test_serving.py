@@ -13,7 +13,7 @@ from rankcast.features.sql import UPCOMING_FEATURES
 from rankcast.functions.responses import answer, message, response
 from rankcast.models.bundle import load_bundle
 from rankcast.operators.slices import SLICE_ROWS_SETTING
-from rankcast.plans import weekend
+from rankcast.plans import stages, weekend
 from rankcast.plans.scoring import score_form_log, score_request_log
 from rankcast.serving import queries
 from rankcast.serving.requests import decode_requests
@@ -142,19 +142,26 @@ def test_every_known_car_is_tried_from_every_starting_place(spark, small_folder,
     assert by_grid[1] > by_grid[24]
 
 
-def test_a_stopped_weekend_run_resumes_after_its_finished_stages(spark, small_folder, tmp_path, monkeypatch, caplog):
-    def run():
-        grids = read_table(spark, small_folder, STARTING_GRIDS)
-        return weekend.forecast_weekend(RaceTables.read(spark, small_folder), grids, str(tmp_path), forest=SMALL_FOREST)
+def test_a_weekend_run_resumes_only_while_its_inputs_stay_the_same(spark, small_folder, tmp_path, monkeypatch, caplog):
+    tables, grids = RaceTables.read(spark, small_folder), read_table(spark, small_folder, STARTING_GRIDS)
+    caplog.set_level(logging.INFO, stages.__name__)
+
+    def run(entered):
+        caplog.clear()
+        forecasts = weekend.forecast_weekend(tables, entered, str(tmp_path), forest=SMALL_FOREST)
+        return forecasts, [record.args[0] for record in caplog.records if record.name == stages.__name__]
 
     def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(weekend, "forecast_races", stop)
-        run()
-    with caplog.at_level(logging.INFO, weekend.__name__):
-        forecasts = run()
-    assert [record.args[0] for record in caplog.records if record.name == weekend.__name__] == ["build", "train"]
+        patch.setattr(weekend, "upcoming_features", stop)
+        run(grids)
+    forecasts, skipped = run(grids)
+    assert skipped == ["build", "train"]
     cars = spark.createDataFrame(ask_duckdb(small_folder, UPCOMING_FEATURES))
     assert_rows(forecasts, forecast_races(cars, load_bundle(spark, str(tmp_path))))
+
+    forecasts, skipped = run(grids.withColumn("grid", F.lit(0)))
+    assert skipped == []
+    assert forecasts.where("scored").isEmpty()

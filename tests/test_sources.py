@@ -75,6 +75,7 @@ def test_a_keyed_table_applies_changes_in_order_across_snapshots(spark, tmp_path
     for version, (changes, _) in enumerate(versions):
         table.write(version, small_table(spark, changes, f"{table.ddl}, {DELETED} boolean"))
     assert [dict(table.read(version).collect()) for version in range(5)] == [content for _, content in versions]
+    assert_rows(KeyedTable.open(spark, str(tmp_path)).read(2), versions[2][1].items())
 
 
 def test_a_keyed_table_ignores_unfinished_and_repeated_writes(spark, tmp_path):

@@ -91,6 +91,14 @@ def test_every_request_is_counted_once(spark, messy_folder, inbox, output):
     assert_matches_sql(job.daily_counts.read(), messy_folder, sql.DAILY_REQUEST_COUNTS)
 
 
+def test_a_stream_that_lost_its_checkpoint_refuses_to_start(spark, inbox, output):
+    inbox.deliver(REQUESTS)
+    RequestHealth(spark, output).catch_up(inbox.stream(REQUESTS))
+    Path(output, "checkpoint").rename(Path(output, "elsewhere"))
+    with pytest.raises(FileNotFoundError, match="Use a new output"):
+        RequestHealth(spark, output).catch_up(inbox.stream(REQUESTS))
+
+
 def test_current_form_takes_late_and_revised_results(spark, messy_folder, inbox, output):
     races = read_table(spark, messy_folder, RACES)
     job = follow(lambda: CurrentForm(spark, output, races), inbox, RESULTS, "current_form")

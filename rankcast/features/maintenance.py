@@ -13,7 +13,7 @@ from rankcast.features.table import build_features, candidate_rows, complete_row
 from rankcast.features.timeline import RACE_ORDER, Timeline, kept_results
 from rankcast.functions.numbers import differs
 from rankcast.ingest.corrections import apply_corrections
-from rankcast.operators.joins import attach, matching
+from rankcast.operators.joins import attach, matching, maybe_among
 from rankcast.operators.slices import Slices
 from rankcast.session import concurrently
 from rankcast.sources.keyed_table import DELETED, KeyedTable
@@ -21,9 +21,9 @@ from rankcast.sources.schemas import FEATURE_TABLE
 from rankcast.sources.storage import materialize
 from rankcast.sources.tables import RaceTables
 
-# Once this share of all results has changed, finding the rows in reach costs more than computing all.
+# Once this share of all races has changed, finding the rows in reach costs more than computing them all.
 REBUILD_SHARE_SETTING = "spark.rankcast.rebuildShare"
-DEFAULT_REBUILD_SHARE = 0.005
+DEFAULT_REBUILD_SHARE = 0.02
 
 _RESULT = [*ENTRY, "grid", "position_order"]
 
@@ -79,22 +79,36 @@ def repair(table: KeyedTable, version: int, tables: RaceTables, touched: DataFra
     `tables` holds the results as they are now, stored and one per car. `touched` lists race, driver
     and constructor of every changed result, both as it was and as it is.
     """
-    timeline, old = Timeline(tables.races, tables.results), table.read(version - 1)
+    timeline = Timeline(tables.races, tables.results)
     touched = materialize(timeline.dated(touched.distinct()))
-    touched_count, result_count = concurrently(table.spark, [touched.count, tables.results.count])
-    if touched_count > result_count * float(table.spark.conf.get(REBUILD_SHARE_SETTING, str(DEFAULT_REBUILD_SHARE))):
-        candidates = candidate_rows(timeline, tables, rules)
+    rebuild_share = float(table.spark.conf.get(REBUILD_SHARE_SETTING, str(DEFAULT_REBUILD_SHARE)))
+    if touched.select("race_id").distinct().count() > rebuild_share * tables.races.count():
+        old, candidates = table.read(version - 1), candidate_rows(timeline, tables, rules)
     else:
-        stale = _stale_cars(touched, timeline, rules.form_races)
-        old = matching(old, stale.select(CAR_KEY).union(touched.select(CAR_KEY)), CAR_KEY)
-        candidates = look_up_features(stale, timeline, tables, rules)
+        stale = _stale_cars(touched, _concerning(touched, tables), rules.form_races)
+        old = table.fetch(stale.select(CAR_KEY).union(touched.select(CAR_KEY)), version - 1)
+        history = _concerning(stale, tables)
+        candidates = look_up_features(stale, Timeline(history.races, history.results), history, rules)
     changes = materialize(_differences(old, complete_rows(candidates, rules)))
     table.write(version, changes.withColumn(DELETED, F.col("change_kind") == "removed"))
     return changes
 
 
-def _stale_cars(touched: DataFrame, timeline: Timeline, depth: int) -> DataFrame:
+def _concerning(cars: DataFrame, tables: RaceTables) -> RaceTables:
+    """The tables cut down to about the drivers and constructors of `cars`, so that later scans are short."""
+    filters = [partial(maybe_among, cars, entrant.id) for entrant in (DRIVER, CONSTRUCTOR)]
+    of_drivers, of_teams = concurrently(cars.sparkSession, filters)
+    return RaceTables(
+        tables.races,
+        materialize(tables.results.where(of_drivers | of_teams).select(_RESULT)),
+        tables.driver_standings.where(of_drivers),
+        tables.constructor_standings.where(of_teams),
+    )
+
+
+def _stale_cars(touched: DataFrame, tables: RaceTables, depth: int) -> DataFrame:
     """The dated results whose driver or constructor has a touched race among its last few."""
+    timeline = Timeline(tables.races, tables.results)
     reaches = [partial(_reach, touched, timeline, entrant, depth) for entrant in (DRIVER, CONSTRUCTOR)]
     drivers, teams = concurrently(touched.sparkSession, reaches)
     marked = attach(timeline.results, drivers.withColumn("by_driver", F.lit(True)), DRIVER.key, "left")

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_LISTED_IDS = 1000
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `lookup` to `rows` in a form that adaptive execution can split when a key is hot.
@@ -22,3 +24,15 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in `wanted`. If that is small, `rows` is filtered without a shuffle."""
     return attach(rows, wanted.select(*keys), keys, "left_semi")
+
+
+def maybe_among(wanted: DataFrame, id_column: str) -> Column:
+    """A filter that keeps at least the never-null, whole-number ids of `wanted`, which is read now.
+
+    Unlike a join, it reaches the scan, where Parquet skips the pages that can't match. It lists the
+    ids if there are few, and else gives their range.
+    """
+    ids = [str(row[0]) for row in wanted.select(id_column).distinct().limit(MAX_LISTED_IDS + 1).collect()]
+    if len(ids) > MAX_LISTED_IDS:
+        return F.col(id_column).between(*wanted.agg(F.min(id_column), F.max(id_column)).first())
+    return F.expr(f"{id_column} in ({', '.join(ids)})") if ids else F.lit(False)

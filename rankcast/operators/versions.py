@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankcast.operators.joins import matching
-
 
 def latest(rows: DataFrame, keys: Sequence[str], *version: str) -> DataFrame:
     """Keep each key's row with the highest `version`, nulls included.
@@ -19,12 +17,11 @@ def latest(rows: DataFrame, keys: Sequence[str], *version: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*values)
 
 
-def superseding(arrived: DataFrame, stored: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """Each key's newest arrived row, unless `stored`, with one row per key, has one at least as new."""
-    newest = latest(arrived, keys, version)
-    known = matching(stored, newest, keys).select(*keys, F.col(version).alias("_known"))
+def superseding(arrived: DataFrame, known: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """Each key's newest arrived row, unless `known`, with one row per key, has one at least as new."""
+    versions = known.select(*keys, F.col(version).alias("_known"))
     is_news = F.isnull("_known") | (F.col(version) > F.col("_known"))
-    return newest.join(known, list(keys), "left").where(is_news).drop("_known")
+    return latest(arrived, keys, version).join(versions, list(keys), "left").where(is_news).drop("_known")
 
 
 def first_rows(

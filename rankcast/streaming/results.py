@@ -47,7 +47,7 @@ class CurrentForm(StreamJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         races = matching(self.races, batch.select("race_id").distinct(), ["race_id"])
-        known = matching(self.form.read(version - 1), batch.select("driver_id").distinct(), ["driver_id"])
+        known = self.form.fetch(batch.select("driver_id"), version - 1)
         finishes = with_calendar(batch, races).select("driver_id", *_FINISH)
         finishes = kept_results(finishes.unionByName(known.select("driver_id", F.inline("recent"))))
         form = (
@@ -99,7 +99,7 @@ class FeatureTableStream(StreamJob):
         )
 
     def _repair(self, batch: DataFrame, version: int) -> None:
-        before = self.results.read(version - 1)
+        before = self.results.fetch(batch.select(CAR_KEY), version - 1)
         accepted = materialize(superseding(batch, before, CAR_KEY, "result_id"))
         if accepted.isEmpty():
             return

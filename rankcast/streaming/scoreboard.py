@@ -9,11 +9,11 @@ from rankcast.domain import CAR_KEY, LABEL
 from rankcast.forecasts.outcomes import usable_forecasts
 from rankcast.functions.racing import podium_label, served_podium
 from rankcast.operators.classification import CELLS, confusion
-from rankcast.operators.joins import matching
-from rankcast.operators.versions import superseding
+from rankcast.operators.versions import latest
 from rankcast.session import concurrently
 from rankcast.sources.keyed_table import KeyedTable
 from rankcast.sources.schemas import FORECASTS
+from rankcast.sources.storage import materialize
 from rankcast.streaming.job import StreamJob
 
 _FORECAST_DDL = "forecaster string, race_id bigint, driver_id bigint, forecast_id bigint, predicted boolean"
@@ -43,18 +43,20 @@ class Scoreboard(StreamJob):
         self.board = KeyedTable(spark, f"{output}/scoreboard", ["forecaster"], _BOARD_DDL)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        def keep_newest(table: KeyedTable, row_id: str) -> None:
+        def update(table: KeyedTable, row_id: str) -> tuple[DataFrame, DataFrame]:
+            """One side's rows for the cars of this batch, before it and after it."""
+            before = table.fetch(batch.select(CAR_KEY), version - 1)
             arrived = batch.where(F.isnotnull(row_id)).select(table.columns)
-            table.write(version, superseding(arrived, table.read(version - 1), table.key, row_id))
-
-        sides = [(self.forecasts, "forecast_id"), (self.results, "result_id")]
-        concurrently(self.spark, [partial(keep_newest, *side) for side in sides])
-        cars = batch.select(CAR_KEY).distinct()
-        taken_back = self._counts(cars, version - 1).withColumns({cell: -F.col(cell) for cell in CELLS})
-        entries = self.board.read(version - 1).unionByName(taken_back).unionByName(self._counts(cars, version))
+            after = materialize(latest(arrived.unionByName(before), table.key, row_id))
+            table.write(version, after)
+            return before, after
+
+        sides = [partial(update, self.forecasts, "forecast_id"), partial(update, self.results, "result_id")]
+        old_counts, new_counts = map(_counts, *concurrently(self.spark, sides))
+        taken_back = old_counts.withColumns({cell: -F.col(cell) for cell in CELLS})
+        entries = self.board.read(version - 1).unionByName(taken_back).unionByName(new_counts)
         self.board.write(version, entries.groupBy("forecaster").agg(*(F.sum(cell).alias(cell) for cell in CELLS)))
 
-    def _counts(self, cars: DataFrame, version: int) -> DataFrame:
-        """What `cars` contribute to the board as of `version`."""
-        forecasts, results = (matching(table.read(version), cars, CAR_KEY) for table in (self.forecasts, self.results))
-        return confusion(forecasts.join(results, CAR_KEY), ["forecaster"], "predicted", LABEL)
+
+def _counts(forecasts: DataFrame, results: DataFrame) -> DataFrame:
+    return confusion(forecasts.join(results, CAR_KEY), ["forecaster"], "predicted", LABEL)

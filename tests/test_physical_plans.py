@@ -9,9 +9,10 @@ from rankcast.features import queries as features
 from rankcast.forecasts import queries as forecasts
 from rankcast.ingest import queries as ingest
 from rankcast.models import queries as models
-from rankcast.operators.joins import attach
+from rankcast.operators.joins import MAX_LISTED_IDS, attach, maybe_among
 from rankcast.operators.versions import first_rows, latest
-from tests.support import AS_IF_LARGE, executed_plan, settings
+from rankcast.sources.keyed_table import KeyedTable
+from tests.support import AS_IF_LARGE, assert_rows, executed_plan, settings
 
 UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|EvalPython"
 
@@ -63,6 +64,14 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, skewed):
         assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max("value"), F.max("count")))
 
 
+@pytest.mark.parametrize(("count", "pushed"), [(3, "In(id"), (MAX_LISTED_IDS + 1, "GreaterThanOrEqual(id")])
+def test_fetching_from_a_keyed_table_filters_at_the_scan(spark, tmp_path, count, pushed):
+    table, wanted = KeyedTable(spark, str(tmp_path), ["id"], "id bigint"), spark.range(10, 10 + 2 * count, 2)
+    table.write(0, spark.range(5000))
+    assert pushed in executed_plan(table.read().where(maybe_among(wanted, "id")))
+    assert_rows(table.fetch(wanted, 0), wanted)
+
+
 def test_copies_are_reduced_before_they_are_shuffled(skewed):
     newest, first_three = latest(skewed, ["key"], "value"), first_rows(skewed, ["key"], ["value"], 3)
     assert re.search(r"Exchange.*\n.*HashAggregate.*partial_max_by", executed_plan(newest))

@@ -16,6 +16,7 @@ _STRICT_OPTIONS = {
 
 # The grammar of a number in RFC 8259.
 _NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
+_ENDS_AT_ONLY_BRACE = r"\A[^}]*+\}[ \t\r\n]*+\z"
 
 
 def object_fields(text: Column, keys: Sequence[str]) -> Column:
@@ -26,15 +27,17 @@ def object_fields(text: Column, keys: Sequence[str]) -> Column:
 def is_single_object(text: Column, fields: Column) -> Column:
     """Whether `text`, parsed as `fields`, is exactly one JSON object.
 
-    Spark's parser stops after the first value, so the text is also counted as the content of an
-    array. Text that closes that array itself would give the same count with an element appended.
+    Spark's parser stops after the first value. That was all of the text if it ends at its only closing
+    brace. Other text is counted as the content of an array, twice: if it closes that array itself, it
+    gives the same count with an element appended.
     """
 
     def elements(closing: str) -> Column:
         return F.json_array_length(F.concat(F.lit("["), text, F.lit(closing)))
 
     parsed = fields.isNotNull() & fields[_MALFORMED].isNull()
-    return parsed & elements("]").eqNullSafe(1) & elements(",0]").eqNullSafe(2)
+    counts_as_one = elements("]").eqNullSafe(1) & elements(",0]").eqNullSafe(2)
+    return parsed & (text.rlike(_ENDS_AT_ONLY_BRACE) | counts_as_one)
 
 
 def finite_number(text: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rankcast.domain import FEATURES, FIRST_TEST_SEASON, LABEL
 from rankcast.functions.numbers import spread, total
 from rankcast.functions.racing import split_side
+from rankcast.sources.storage import replacing
 from rankcast.sources.tables import small_table
 
 _SCALING_DDL = "feature string, feature_index int, train_mean double, train_deviation double"
@@ -42,7 +43,7 @@ def holdout_rows(features: DataFrame, first_test_season: int = FIRST_TEST_SEASON
 def write_sides(features: DataFrame, output: str, first_test_season: int = FIRST_TEST_SEASON) -> DataFrame:
     """Write `<output>/split/side=train` and `side=test`, and return both. An empty hold-out is an error."""
     sides, path = features.withColumn("side", split_side(first_test_season)), f"{output}/split"
-    sides.write.parquet(path, mode="overwrite", partitionBy="side")
+    replacing(sides).parquet(path, partitionBy="side")
     stored = features.sparkSession.read.schema(sides.schema).parquet(path)
     holdout_rows(stored.where(F.col("side") == "test"), first_test_season)
     return stored
@@ -106,7 +107,7 @@ class Scaling:
         return small_table(spark, rows, _SCALING_DDL)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.to_table(spark).coalesce(1).write.mode("overwrite").json(path)
+        replacing(self.to_table(spark).coalesce(1)).json(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scaling":

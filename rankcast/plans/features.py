@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from rankcast.domain import DEFAULT_RULES, FeatureRules
 from rankcast.features.table import build_features, headline_figures
 from rankcast.sources.schemas import FEATURE_TABLE
+from rankcast.sources.storage import replacing
 from rankcast.sources.tables import RaceTables, write_csv
 
 logger = logging.getLogger(__name__)
@@ -22,7 +23,7 @@ def write_feature_file(
     if file_format == "csv":
         write_csv(features, path)
     else:
-        features.write.save(path, file_format, mode="overwrite")
+        replacing(features).save(path, file_format)
     figures = read_feature_file(features.sparkSession, output, file_format).agg(*headline_figures()).first()
     logger.info("Feature table %s: %s", path, figures.asDict())
     return figures

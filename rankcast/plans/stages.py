@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.session import concurrently
-from rankcast.sources.storage import completed_at, is_complete
+from rankcast.sources.storage import completed_at, is_complete, replacing
 from rankcast.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
@@ -34,7 +34,7 @@ def run_stages(spark: SparkSession, stages: Sequence[Stage], record: str, basis:
     Each stage builds on the one before. So it is finished only if its output is also the newer one.
     """
     if not is_complete(spark, record) or spark.read.text(record).first().value != basis:
-        small_table(spark, [(basis,)], "value string").write.mode("overwrite").text(record)
+        replacing(small_table(spark, [(basis,)], "value string")).text(record)
     previous = record
     for stage in stages:
         if (completed_at(spark, stage.path) or 0) > completed_at(spark, previous):

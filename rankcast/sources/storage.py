@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
@@ -86,9 +86,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.cancelDeleteOnExit(location)
 
 
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces all earlier output and marks its end, whatever the cluster's defaults are."""
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return rows.write.mode("overwrite").options(**options)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as a Parquet table in place of an earlier one, and return the stored rows."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

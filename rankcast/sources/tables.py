@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from rankcast.functions.csv_text import calendar_day, is_blank
 from rankcast.session import concurrently
 from rankcast.sources.schemas import RACE_TABLES, RESULTS, Field, Table
-from rankcast.sources.storage import exists
+from rankcast.sources.storage import exists, replacing
 
 # Allows line breaks inside quoted CSV fields. Off by default, as such a file is read by one task.
 MULTILINE_SETTING = "spark.rankcast.csv.multiLine"
@@ -79,7 +79,7 @@ def read_stream(
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write headed CSV part files in place of earlier ones."""
-    rows.write.mode("overwrite").csv(path, header=True, escape='"')
+    replacing(rows).csv(path, header=True, escape='"')
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

@@ -39,7 +39,8 @@ _MIN_FOREST_TASKS = 8
 _FOREST_ROWS_PER_TASK = 100_000
 _MAX_GROVES = 8
 _LEAVES_PER_GROVE = 2**16
-_ROW_TREE_PAIRS_PER_GROVE = 2**26
+_ROW_TREE_PAIRS_PER_GROVE = 2**24
+_TREES_WORTH_A_FIT = 50
 
 
 class ForestSettings(NamedTuple):
@@ -54,11 +55,12 @@ class ForestSettings(NamedTuple):
         """How many trees each MLlib fit, or grove, grows.
 
         A fit sends all its trees to every task at every level, and caches a few bytes for each row and
-        tree. So a forest is grown in several fits if its trees are deep or its rows are many.
+        tree. So a forest is grown in several fits if its trees are deep or its rows are many. Each fit
+        prepares the rows anew, which limits how far splitting pays.
         """
-        leaves = min(2**self.max_depth, row_count)
-        load = self.trees * max(leaves / _LEAVES_PER_GROVE, row_count / _ROW_TREE_PAIRS_PER_GROVE)
-        groves = min(math.ceil(load), _MAX_GROVES, self.trees)
+        for_depth = self.trees * min(2**self.max_depth, row_count) / _LEAVES_PER_GROVE
+        for_rows = min(self.trees * row_count / _ROW_TREE_PAIRS_PER_GROVE, self.trees / _TREES_WORTH_A_FIT)
+        groves = min(math.ceil(max(for_depth, for_rows)), _MAX_GROVES, self.trees)
         return [(self.trees + grove) // groves for grove in range(groves)]
 
 

@@ -130,8 +130,9 @@ def test_effects_add_up_to_the_probability_and_favour_the_front_row(forest, mode
 
 
 def test_only_large_forests_are_grown_in_groves():
-    assert DEFAULT_FOREST.grove_sizes(10**5) == [200]
-    assert DEFAULT_FOREST.grove_sizes(10**12) == [25] * 8
+    assert DEFAULT_FOREST.grove_sizes(10**4) == [200]
+    assert DEFAULT_FOREST.grove_sizes(10**5) == [100, 100]
+    assert DEFAULT_FOREST.grove_sizes(10**12) == [50, 50, 50, 50]
     assert ForestSettings(trees=50, max_depth=12).grove_sizes(10**5) == [12, 12, 13, 13]
     assert ForestSettings(trees=3, max_depth=30).grove_sizes(10**6) == [1, 1, 1]
 

@@ -101,7 +101,7 @@ def per_chunk(kernel: Callable[..., pa.Array], ddl: str, *columns: Column, chunk
     return F.arrow_udf(apply, ddl)(*columns)
 
 
-def map_chunks(rows: DataFrame, kernel: Callable[[pa.RecordBatch], dict], ddl: str) -> DataFrame:
+def map_chunks(rows: DataFrame, kernel: Callable[[pa.RecordBatch], dict], ddl: str | StructType) -> DataFrame:
     """Any number of rows from `kernel`, which gets chunks of rows with a `text` and returns named columns."""
     schema = arrow_schema(ddl)
 
@@ -123,8 +123,8 @@ def map_groups(rows: DataFrame, key: str, kernel: Callable[[pa.RecordBatch], dic
     return distribute(rows, key).sortWithinPartitions(key).mapInArrow(apply, ddl)
 
 
-def arrow_schema(ddl: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(ddl))
+def arrow_schema(ddl: str | StructType) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl) if isinstance(ddl, str) else ddl)
 
 
 def keyed_texts(documents: DataFrame) -> tuple[DataFrame, str]:

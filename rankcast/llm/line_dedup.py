@@ -1,6 +1,7 @@
 """Removing lines that recur across documents, such as menus, notices and footers."""
 
 from collections import defaultdict
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,18 +14,26 @@ from rankcast.llm.corpus import keyed_texts, let, map_chunks, settle, whole_text
 from rankcast.operators.joins import attach
 
 
-def drop_repeated_lines(
-    documents: DataFrame,
-    min_documents: int = 10,
-    min_chars: int = 1,
-    keep_first: bool = False,
-    max_filter_bytes: int = MAX_FILTER_BYTES,
-) -> DataFrame:
-    """Drop from `text` the lines whose key is in `min_documents` documents, and add `n_lines` and `n_dropped`.
+@dataclass(frozen=True)
+class LineSettings:
+    """A line goes if its key has `min_chars` code points and is in `min_documents` documents.
+
+    A key is the line without ASCII white space at its ends and with A-Z lower-cased. Blank lines always
+    stay. With `keep_first`, so does a key's first line in the document with the smallest id.
+    """
+
+    min_documents: int = 10
+    min_chars: int = 1
+    keep_first: bool = False
+    max_filter_bytes: int = MAX_FILTER_BYTES
+
+    def __post_init__(self):
+        if self.min_documents < 2:
+            raise ValueError("A line must be in at least two documents to count as repeated.")
 
-    A line's key is the line without ASCII white space at its ends and with A-Z lower-cased. Keys of
-    under `min_chars` code points, and blank lines, always stay. With `keep_first`, so does a key's
-    first line in the document with the smallest id.
+
+def drop_repeated_lines(documents: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
+    """Drop the lines that recur across documents from `text`, and add `n_lines` before that and `n_dropped`.
 
     Bloom filters of the keys seen once and twice rule out most lines where they are read. Only the
     suspects are shuffled, and counted by their exact key, so the filters' size never changes the result.
@@ -34,15 +43,13 @@ def drop_repeated_lines(
     come last, and equal ids in a fixed order of their texts. Other columns pass through unless a result
     replaces them, and an empty table gives an empty table.
     """
-    if min_documents < 2:
-        raise ValueError("A line must be in at least two documents to count as repeated.")
-    suspects = settle(suspected_lines(documents, max_filter_bytes).where(F.length(F.col("key").cast("string")) >= min_chars))
-    totals = suspects.groupBy("key").agg(F.count("*").alias("documents"), F.min("row").alias("first_row"))
-    confirmed = attach(suspects, totals.where(F.col("documents") >= min_documents), ["key"])
-    lines = confirmed.select("*", F.posexplode("lines").alias("occurrence", "line"))
-    if keep_first:
-        lines = lines.where("row != first_row or occurrence > 0")
-    return with_findings(documents, settle(lines.groupBy("row").agg(F.collect_set("line").alias("lines"))), _without_lines)
+    return with_findings(documents, _lines_to_drop(documents, settings), _without_lines)
+
+
+def without_repeated_lines(documents: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
+    """The rows of `drop_repeated_lines` with only the columns they came with."""
+    dropped = _lines_to_drop(documents, settings)
+    return with_findings(documents, dropped, lambda found: _without_lines(found).dropFields("n_lines", "n_dropped"))
 
 
 def suspected_lines(documents: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
@@ -63,6 +70,17 @@ def suspected_lines(documents: DataFrame, max_filter_bytes: int = MAX_FILTER_BYT
     return map_chunks(texts, suspect, f"{row_ddl}, key binary, lines array<int>")
 
 
+def _lines_to_drop(documents: DataFrame, settings: LineSettings) -> DataFrame:
+    long_enough = F.length(F.col("key").cast("string")) >= settings.min_chars
+    suspects = settle(suspected_lines(documents, settings.max_filter_bytes).where(long_enough))
+    totals = suspects.groupBy("key").agg(F.count("*").alias("documents"), F.min("row").alias("first_row"))
+    confirmed = attach(suspects, totals.where(F.col("documents") >= settings.min_documents), ["key"])
+    lines = confirmed.select("*", F.posexplode("lines").alias("occurrence", "line"))
+    if settings.keep_first:
+        lines = lines.where("row != first_row or occurrence > 0")
+    return settle(lines.groupBy("row").agg(F.collect_set("line").alias("lines")))
+
+
 def _line_keys(texts: pa.Array) -> tuple[list, np.ndarray]:
     """((text, key), line numbers) for each distinct key of each text, and the hashes of those keys."""
     lines = defaultdict(list)

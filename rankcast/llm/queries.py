@@ -12,10 +12,20 @@ from pyspark.sql import functions as F
 from rankcast.llm.corpus import whole_text
 from rankcast.llm.decontamination import mark_contamination
 from rankcast.llm.line_dedup import drop_repeated_lines
+from rankcast.llm.passage_dedup import remove_repeated_passages
+from rankcast.llm.personal_data import PersonalDataModel
+from rankcast.llm.quality_classifier import QualityModel
 from rankcast.llm.quality_rules import BASE_RULES, apply_rules
 from rankcast.llm.simhash import group_near_duplicates
+from rankcast.llm.spans import covered
+from rankcast.llm.suffix_dedup import remove_repeated_bytes
+from rankcast.llm.tokenizer import tokenize
+from rankcast.llm.toxicity import ToxicityModel
+from rankcast.llm.vocabulary import Vocabulary
 from rankcast.operators.partitions import use_all_cores
 
+DECISION_THRESHOLD = 0.7
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return use_all_cores(spark.read.parquet(f"{folder}/documents.parquet"))
@@ -25,6 +35,65 @@ def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/benchmark.parquet")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, from a model that never saw the labels of the held-out third."""
+    documents, held_out = read_documents(spark, folder), _in_fold(1, of=3)
+    labels = _read_labels(spark, folder).where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    return _decisions(ToxicityModel.fit(documents, labels).score(documents), held_out)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, from a model that trusts the good documents outside the held-out quarter."""
+    documents, held_out = read_documents(spark, folder), _in_fold(2, of=4)
+    trusted = _read_labels(spark, folder).where(~held_out & (F.col("quality") == 1))
+    return _decisions(QualityModel.fit(documents, trusted).score(documents), held_out)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's certain personal data, counted by kind and digested, and all its spans as text."""
+    documents = read_documents(spark, folder)
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return _count(F.filter(certain, lambda span: span["kind"] == kind), f"n_{kind}")
+
+    counts = map(counted, ["email", "ip", "card", "phone"])
+    found = PersonalDataModel.fit(documents).find(documents)
+    return found.select("doc_id", *counts, _digest(listed(certain), "base"), listed("spans").alias("spans"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's bytes lie in 50-byte strings of earlier documents, and a digest of the rest."""
+    return remove_repeated_bytes(read_documents(spark, folder)).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        covered(F.col("removed_spans")).alias("n_removed"),
+        _count("removed_spans", "n_spans"),
+        _digest("kept_bytes", "kept"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's passages of 50 words or more that nearly repeat an earlier one, and a digest of the rest."""
+    return remove_repeated_passages(read_documents(spark, folder)).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        _count("passages", "n_passages"),
+        F.to_json("passages").alias("passages"),
+        _digest(whole_text(), "kept"),
+    )
+
+
+def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    encoded = tokenize(read_documents(spark, folder), Vocabulary.load())
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
+
+
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near duplicates."""
     fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
@@ -57,6 +126,20 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _read_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Folds go by the CRC-32 of the id as text. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def _decisions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def _digest(content: Column | str, name: str) -> Column:
     return F.sha2(content, 256).alias(f"{name}_sha256")
 

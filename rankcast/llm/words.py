@@ -11,13 +11,18 @@ LIMB_BYTES = 8
 LIMB_MASKS = np.array([2 ** (8 * size) - 1 for size in range(LIMB_BYTES + 1)], np.uint64)
 
 
-def byte_class(pattern: bytes) -> bytes:
-    """A translation table that maps the bytes matching `pattern` to 1 and the others to 0."""
-    return bytes(re.fullmatch(pattern, bytes([value])) is not None for value in range(256))
+def _word_table(separators: bytes) -> bytes:
+    """A translation table that lower-cases A-Z and turns the bytes matching `separators` into spaces."""
+    return re.sub(separators, b" ", bytes(range(256))).lower()
 
 
-NOT_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
-ALPHANUMERIC = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
+NOT_SPACE = _word_table(rb"[\x20\x09-\x0D]")
+ALPHANUMERIC = _word_table(rb"[^0-9A-Za-z\x80-\xFF]")
+
+
+def split_words(text: bytes, word_bytes: bytes) -> list[bytes]:
+    """The words that `Words` finds in one text."""
+    return text.translate(word_bytes).split()
 
 
 class Words:
@@ -25,8 +30,8 @@ class Words:
 
     def __init__(self, texts: pa.Array, word_bytes: bytes):
         parts = texts.to_pylist()
-        self.data = b" ".join([b"", *parts, b" " * LIMB_BYTES]).lower()
-        inside = np.frombuffer(self.data.translate(word_bytes), bool)
+        self.data = b" ".join([b"", *parts, b" " * LIMB_BYTES]).translate(word_bytes)
+        inside = np.frombuffer(self.data, np.uint8) != ord(" ")
         self.edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         self.starts, self.ends = self.edges[0::2], self.edges[1::2]
         self.text_starts = offsets_of([len(part) + 1 for part in parts]) + 1

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from rankcast.llm.bloom import broadcast_filter, might_contain
-from rankcast.llm.line_dedup import drop_repeated_lines, suspected_lines
+from rankcast.llm.line_dedup import LineSettings, drop_repeated_lines, suspected_lines
 from tests.llm import plain
 from tests.llm.corpora import AS_IF_LARGE, corpus, odd_rows, prose
 from tests.support import assert_rows, settings
@@ -20,7 +20,7 @@ def pages():
 @pytest.mark.parametrize(("min_documents", "min_chars", "filter_bytes"), [(10, 1, 2**20), (2, 2, 200), (10, 1, 1)])
 def test_lines_go_as_in_a_plain_count_whatever_the_filter_size(spark, min_documents, min_chars, filter_bytes):
     with settings(spark, AS_IF_LARGE):
-        cleaned = drop_repeated_lines(corpus(spark, pages()), min_documents, min_chars, max_filter_bytes=filter_bytes)
+        cleaned = drop_repeated_lines(corpus(spark, pages()), LineSettings(min_documents, min_chars, False, filter_bytes))
         assert_rows(cleaned, plain.without_repeated_lines(pages(), min_documents, min_chars))
 
 
@@ -31,7 +31,7 @@ def test_repeats_within_one_document_do_not_count(spark):
 
 def test_the_first_occurrence_can_stay(spark):
     rows = [(None, "menu"), (7, "b\nMenu"), (3, "a\nMENU\nmenu")]
-    cleaned = drop_repeated_lines(corpus(spark, rows), min_documents=2, keep_first=True)
+    cleaned = drop_repeated_lines(corpus(spark, rows), LineSettings(min_documents=2, keep_first=True))
     assert_rows(cleaned, [(None, "", 1, 1), (7, "b", 2, 1), (3, "a\nMENU", 3, 1)])
 
 

@@ -13,11 +13,14 @@ from rankcast.llm.corpus import per_chunk, settle, text_bytes
 from rankcast.llm.text_profile import PROFILE_SIZE, profiles
 from rankcast.operators.joins import attach
 
-PENALTY = 1e-4
+PENALTY = 1e-5
 MAX_PASSES = 30
 TOLERANCE = 1e-5
 
+# The ranking from which the prior is read is kept stiff: fitting the trusted rows' quirks would lower the prior.
+RANKING_PENALTY = 1e-2
 SCORE_BINS = 1000
+
 # The chance that the class prior's confidence bounds may fail.
 PRIOR_RISK = 0.1
 
@@ -64,7 +67,7 @@ class QualityModel(NamedTuple):
             return _summed(cases, lambda rows, marked: _losses(rows, marked, weights)).reshape(3, -1) / counts
 
         if prior is None:
-            separator = _minimise(mean_losses, np.array([[0.5, 0, 0.5]]), penalty)
+            separator = _minimise(mean_losses, np.array([[0.5, 0, 0.5]]), RANKING_PENALTY)
             histograms = _summed(cases, lambda rows, marked: _score_histograms(rows, marked, separator))
             prior = best_bin_prior(*histograms.reshape(2, -1))
         # The risk is the larger of the loss on good documents alone and the unbiased estimate of the whole loss.

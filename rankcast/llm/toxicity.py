@@ -51,7 +51,7 @@ class ToxicitySettings:
     max_terms: int = 2**14
     min_chi_squared: float = 15.0
     counterfactual_weight: float = 10.0
-    penalty: float = 1e-6
+    penalty: float = 1e-7
     identity_groups: Sequence[str] = IDENTITY_GROUPS
 
 

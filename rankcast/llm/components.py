@@ -63,4 +63,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_settled(edges: DataFrame) -> bool:
     """Whether every node has one root, and no root has one itself."""
     roles = edges.selectExpr("stack(2, node, 1, root, 0) as (node, is_leaf)")
-    return roles.groupBy("node").agg(((F.count("*") > 1) & (F.max("is_leaf") == 1)).alias("open")).where("open").isEmpty()
+    is_open = (F.count("*") > 1) & (F.max("is_leaf") == 1)
+    return roles.groupBy("node").agg(is_open.alias("is_open")).where("is_open").isEmpty()

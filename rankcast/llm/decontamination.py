@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rankcast.llm.arrays import lists, ragged, structs
 from rankcast.llm.bloom import MAX_FILTER_BYTES, broadcast_filter, might_contain
-from rankcast.llm.corpus import let, map_chunks, per_chunk, row_key, settle, spare_name, text_bytes, with_findings
+from rankcast.llm.corpus import map_chunks, per_chunk, row_key, settle, spare_name, text_bytes, with_findings
+from rankcast.llm.spans import covered, merge_spans
 from rankcast.llm.words import ALPHANUMERIC, Words
 from rankcast.operators.joins import attach
 
@@ -44,17 +45,17 @@ def mark_contamination(
     them. An empty benchmark hits nothing, and an empty corpus gives an empty table.
     """
     scanned, matches = _match(documents, benchmark, window_words, gram_words, max_filter_bytes)
-    words = matches.select("row", "item_id", F.explode(F.sequence("start", F.col("end") - 1)).alias("word"))
-    hits = words.groupBy("row").agg(
-        F.sort_array(F.collect_set("word")).alias("words"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    hits = matches.groupBy("row").agg(
+        merge_spans(F.collect_set(F.struct("start", "end"))).alias("spans"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
 
     def result(found: Column) -> Column:
-        hit_words = F.coalesce(found["words"], F.array())
+        spans = F.coalesce(found["spans"], F.array())
         return F.struct(
             found["n_words"].alias("n_words"),
-            F.size(hit_words).cast("long").alias("n_hit"),
-            let(hit_words, _as_spans).alias("hit_spans"),
+            covered(spans).alias("n_hit"),
+            spans.alias("hit_spans"),
             F.coalesce(found["item_ids"], F.array()).alias("item_ids"),
         )
 
@@ -130,7 +131,9 @@ def _winnow(words: Words, spans: Sequence[int], gram_words: int) -> tuple[np.nda
     return np.concatenate(positions), np.concatenate(hashes), np.repeat(spans, [len(part) for part in positions])
 
 
-def _with_context(words: Words, positions: np.ndarray, hashes: np.ndarray, spans: np.ndarray, gram_words: int) -> pa.Array:
+def _with_context(
+    words: Words, positions: np.ndarray, hashes: np.ndarray, spans: np.ndarray, gram_words: int
+) -> pa.Array:
     """Fingerprints with every word that a window around them can reach, so that no text has to follow them."""
     owners = words.owners[positions]
     places = positions - words.first_words[owners]
@@ -151,9 +154,3 @@ def _with_context(words: Words, positions: np.ndarray, hashes: np.ndarray, spans
 def _common_words(ours: str, theirs: str) -> Column:
     agree = F.zip_with(ours, theirs, lambda word, other: F.coalesce(word == other, F.lit(False)))
     return (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
-
-
-def _as_spans(positions: Column) -> Column:
-    following = F.transform(positions, lambda position: position + 1)
-    starts, ends = F.array_except(positions, following), F.array_except(following, positions)
-    return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))

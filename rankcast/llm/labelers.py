@@ -12,7 +12,8 @@ from typing import NamedTuple
 GIVEN_NAMES = frozenset(
     "ahmed alice ana andreas anna anne antonio barbara carlos carmen charles claire daniel david elena elizabeth emma"
     " fatima hans james jane jean jennifer john jose joseph juan julia klaus laura linda luis maria marie mary michael"
-    " michel mohammed patricia paul peter petra pierre priya richard robert sarah sophie stefan susan thomas wei william".split()
+    " michel mohammed patricia paul peter petra pierre priya richard robert sarah sophie stefan susan thomas wei"
+    " william".split()
 )
 FAMILY_NAMES = frozenset(
     "ali anderson becker bernard brown chen davis doe dubois durand fernandez fischer garcia gonzalez johnson jones"
@@ -28,7 +29,9 @@ KEY_PREFIXES = ("AIza", "AKIA", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-")
 LOCAL_NETWORKS = ("0.", "10.", "127.", "169.254.", "192.168.", "255.")
 
 # Words that announce something impersonal which looks like personal data.
-IMPERSONAL_CUES = frozenset("build checksum commit hash invoice isbn order published release section serial sku version".split())
+IMPERSONAL_CUES = frozenset(
+    "build checksum commit hash invoice isbn order published release section serial sku version".split()
+)
 
 CONTEXT_CHARS = 40
 CONTEXT_WORDS = 3

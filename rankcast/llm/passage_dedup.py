@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rankcast.llm.arrays import chunks, flatten, gram_hashes, lists, offsets_of, ragged, runs, structs
 from rankcast.llm.blocks import BLOCK_BYTES, DistinctTexts, Occurrences
 from rankcast.llm.chaining import Match, Stretch, align, collinear_chains, similar_passages
-from rankcast.llm.corpus import map_groups, per_chunk, settle, text_bytes, with_findings
+from rankcast.llm.corpus import arrow_schema, map_groups, per_chunk, settle, text_bytes, with_findings
 from rankcast.llm.spans import bytes_outside, covered, merge_spans, span
 from rankcast.llm.words import ALPHANUMERIC, Words, split_words
 from rankcast.operators.joins import attach
@@ -23,6 +23,7 @@ MARGIN_BYTES = 512
 # `leads` marks a seed's first occurrence in its block. `start` and `end` count bytes.
 SEEDS = "hash long, number long, word int, size int, start int, end int, leads boolean"
 CHAINS = "number long, source long, start int, end int, matches array<struct<word: int, source_word: int, size: int>>"
+PASSAGE = "struct<start: int, end: int, start_byte: int, end_byte: int, similarity: double, chain: int>"
 
 
 @dataclass(frozen=True)
@@ -69,28 +70,7 @@ def remove_repeated_passages(documents: DataFrame, settings: PassageSettings = P
 
     seeds = settle(distinct.map_with_occurrences(seed_hashes, partial(_shared_seeds, settings=settings), SEEDS))
     chains = settle(map_groups(_matches(seeds), "number", partial(_chains, settings=settings), CHAINS))
-    with_sources = settle(_with_source_text(chains, distinct.texts))
-    passage = "struct<chain: int, start: int, end: int, start_byte: int, end_byte: int, similarity: double>"
-
-    def aligned(found: Column) -> Column:
-        kernel, ddl = partial(_passages, settings=settings), f"n_words long, passages array<{passage}>"
-        source_ids = F.when(found["is_copy"], F.array(found["first_id"])).otherwise(found["chains"]["source_id"])
-        result = per_chunk(kernel, ddl, text_bytes(), found["chains"], found["is_copy"])
-        return F.struct(F.struct(result.alias("aligned"), source_ids.alias("source_ids")).alias("passages"))
-
-    def named(part: Column) -> Column:
-        return part.withField("source_id", F.col("passages.source_ids")[part["chain"]]).dropFields("chain")
-
-    marked = with_findings(documents, distinct.by_row(with_sources), aligned).withColumns(
-        {"n_words": F.col("passages.aligned.n_words"), "passages": F.sort_array(F.transform("passages.aligned.passages", named))}
-    )
-    cuts = merge_spans(F.transform("passages", lambda part: span(part["start_byte"], part["end_byte"])))
-    return marked.withColumns(
-        {
-            "n_removed": covered(merge_spans(F.col("passages"))),
-            "text": F.when(F.col("text").isNotNull(), bytes_outside(text_bytes(), cuts).cast("string")),
-        }
-    )
+    return _cut_passages(documents, distinct.by_row(settle(_with_source_text(chains, distinct.texts))), settings)
 
 
 def _shared_seeds(block: pa.RecordBatch, occurrences: Occurrences, settings: PassageSettings) -> Iterator[dict]:
@@ -140,9 +120,9 @@ def _chains(matches: pa.RecordBatch, settings: PassageSettings) -> dict:
     least_words, least_extent = 2 * settings.seed_words, 2 * settings.min_words // 5
     firsts, counts = runs(number, source)
     promising = np.add.reduceat(size, firsts) >= least_words
-    members, lengths = [], []
+    members, lengths, extents = [], [], np.column_stack([word, source_word, size])
     for first, count in zip(firsts[promising].tolist(), counts[promising].tolist()):
-        own = [Match(*fields) for fields in zip(*(column[first : first + count].tolist() for column in (word, source_word, size)))]
+        own = list(map(Match._make, extents[first : first + count].tolist()))
         for chain in collinear_chains(own):
             if own[chain[-1]].end - own[chain[0]].word >= least_extent:
                 members += [first + item for item in chain]
@@ -162,7 +142,8 @@ def _chains(matches: pa.RecordBatch, settings: PassageSettings) -> dict:
 def _merged_matches(matches: pa.RecordBatch) -> list[np.ndarray]:
     """The columns of `_matches` with seeds that touch on one diagonal made one, in order of text, source and word."""
     number, source, word, source_word, *_ = columns = np.array(matches.columns, np.int64)
-    number, source, word, source_word, size, start, end = columns[:, np.lexsort([word, source_word - word, source, number])]
+    by_diagonal = np.lexsort([word, source_word - word, source, number])
+    number, source, word, source_word, size, start, end = columns[:, by_diagonal]
     # Lifting each diagonal above the one before lets one running maximum serve them all.
     lifted = word + (ragged(runs(number, source, source_word - word)[1])[0] << 32)
     firsts = np.flatnonzero(lifted > np.concatenate([[-1], np.maximum.accumulate(lifted + size)[:-1]]))
@@ -187,31 +168,55 @@ def _with_source_text(chains: DataFrame, texts: DataFrame) -> DataFrame:
     return attach(chains, sources, ["source"]).groupBy("number").agg(F.collect_list(chain).alias("chains"))
 
 
-def _passages(texts: pa.Array, chains: pa.Array, are_copies: pa.Array, settings: PassageSettings) -> pa.Array:
-    words = Words(texts, ALPHANUMERIC)
+def _cut_passages(documents: DataFrame, findings: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Align each row's chains and cut what they prove. A later copy of a text is one passage as a whole."""
+    ddl = f"n_words long, passages array<{PASSAGE}>"
+    kernel = partial(_passages, settings=settings, arrow_type=arrow_schema(ddl).types[1])
 
-    def aligned(owner: int, own_chains: list[dict]) -> Iterator[tuple[int, Stretch]]:
-        own_words = split_words(texts[owner].as_py(), ALPHANUMERIC)
-        for place, chain in enumerate(own_chains):
-            before, onward = (split_words(chain[side], ALPHANUMERIC) for side in ("before", "onward"))
-            matches = [Match(match["word"], len(before) + match["source_word"], match["size"]) for match in chain["matches"]]
-            alignment = align(own_words, before + onward, matches)
-            yield from ((place, found) for found in similar_passages(alignment, settings.min_words, settings.min_similarity))
+    def aligned(found: Column) -> Column:
+        source_ids = F.when(found["is_copy"], F.array(found["first_id"])).otherwise(found["chains"]["source_id"])
 
-    found = []
-    for owner, (own_chains, is_copy, size) in enumerate(zip(chains.to_pylist(), are_copies.to_pylist(), words.counts.tolist())):
-        if is_copy and size >= settings.min_words:
-            found.append((owner, 0, Stretch(0, size, size, 0)))
-        elif own_chains:
-            found += [(owner, place, passage) for place, passage in aligned(owner, own_chains)]
-    owners, places, starts, ends = np.array([(owner, place, *passage[:2]) for owner, place, passage in found], np.int64).reshape(-1, 4).T
-    first_words, text_starts = words.first_words[owners], words.text_starts[owners]
-    passages = structs(
-        chain=places,
-        start=starts,
-        end=ends,
-        start_byte=words.starts[first_words + starts] - text_starts,
-        end_byte=words.ends[first_words + ends - 1] - text_starts,
-        similarity=np.array([passage.similarity for *_, passage in found]),
+        def named(passage: Column) -> Column:
+            return passage.withField("source_id", source_ids[passage["chain"]]).dropFields("chain")
+
+        result = per_chunk(kernel, ddl, text_bytes(), found["chains"], found["is_copy"])
+        return result.withField("passages", F.sort_array(F.transform(result["passages"], named)))
+
+    cuts = merge_spans(F.transform("passages", lambda passage: span(passage["start_byte"], passage["end_byte"])))
+    return with_findings(documents, findings, aligned).withColumns(
+        {
+            "n_removed": covered(merge_spans(F.col("passages"))),
+            "text": F.when(F.col("text").isNotNull(), bytes_outside(text_bytes(), cuts).cast("string")),
+        }
     )
-    return structs(n_words=words.counts, passages=lists(passages, np.bincount(owners, minlength=len(texts))))
+
+
+def _passages(
+    texts: pa.Array, chains: pa.Array, are_copies: pa.Array, settings: PassageSettings, arrow_type: pa.DataType
+) -> pa.Array:
+    words = Words(texts, ALPHANUMERIC)
+
+    def passages_of(owner: int) -> Iterator[tuple]:
+        size, found = int(words.counts[owner]), []
+        if chains[owner].is_valid:
+            found = _aligned(texts[owner].as_py(), chains[owner].as_py(), settings)
+        elif are_copies[owner].as_py() and size >= settings.min_words:
+            found = [(0, Stretch(0, size, size, 0))]
+        first, origin = words.first_words[owner], words.text_starts[owner]
+        for chain, passage in found:
+            in_bytes = words.starts[first + passage.start] - origin, words.ends[first + passage.end - 1] - origin
+            yield passage.start, passage.end, *in_bytes, passage.similarity, chain
+
+    passages = pa.array([list(passages_of(owner)) for owner in range(len(texts))], arrow_type)
+    return structs(n_words=words.counts, passages=passages)
+
+
+def _aligned(text: bytes, chains: list[dict], settings: PassageSettings) -> Iterator[tuple[int, Stretch]]:
+    """The passages of one text, each with the place of the chain that led to it."""
+    words = split_words(text, ALPHANUMERIC)
+    for place, chain in enumerate(chains):
+        before, onward = (split_words(chain[side], ALPHANUMERIC) for side in ("before", "onward"))
+        matches = [Match(each["word"], len(before) + each["source_word"], each["size"]) for each in chain["matches"]]
+        alignment = align(words, before + onward, matches)
+        for passage in similar_passages(alignment, settings.min_words, settings.min_similarity):
+            yield place, passage

@@ -1,6 +1,7 @@
 """Finding personal data without labelled examples, by weighing the votes of weak labelers."""
 
 from collections import Counter
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.llm.arrays import sigmoid
-from rankcast.llm.corpus import map_chunks, per_chunk, whole_text
+from rankcast.llm.corpus import arrow_schema, map_chunks, per_chunk, whole_text
 from rankcast.llm.labelers import DETECTORS, KINDS, TRAIT_VALUES, Candidate, candidates
 
 # What is assumed before any votes are seen, and how many candidates that assumption is worth.
@@ -27,7 +28,7 @@ TRAIT_PENALTY = 0.02
 
 LABELERS = 3
 N_FEATURES = 1 + LABELERS + sum(TRAIT_VALUES)
-SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "certain": pa.bool_(), "score": pa.float64()})
+SPANS = "array<struct<kind: string, start: int, end: int, certain: boolean, score: double>>"
 
 
 class PersonalDataModel(NamedTuple):
@@ -46,15 +47,17 @@ class PersonalDataModel(NamedTuple):
         """
         ddl = "detector int, votes array<int>, traits array<int>, count long"
         tallies = map_chunks(documents.select(_valid_text()), _tally_candidates, ddl)
-        rows = sorted(tallies.groupBy("detector", "votes", "traits").sum("count").collect())
-        table = np.array([[number, *votes, *traits, count] for number, votes, traits, count in rows], int).reshape(-1, 8)
+        rows = sorted(tallies.groupBy("detector", "votes", "traits").agg(F.sum("count").alias("total")).collect())
         reliabilities, weights = [], []
         for number in range(len(DETECTORS)):
-            votes, traits, counts = np.split(table[table[:, 0] == number, 1:], [LABELERS, -1], axis=1)
-            share, reliability = estimate_reliabilities(votes, counts.ravel())
+            own = [row for row in rows if row.detector == number]
+            votes = np.array([row.votes for row in own], int).reshape(-1, LABELERS)
+            traits = np.array([row.traits for row in own], int).reshape(-1, len(TRAIT_VALUES))
+            counts = np.array([row.total for row in own])
+            share, reliability = estimate_reliabilities(votes, counts)
             reliabilities.append(reliability)
             vote_weights = _logit(np.append(np.clip(share, *SHARE_RANGE), reliability))
-            weights.append(_train_classifier(_features(votes, traits), counts.ravel(), vote_weights))
+            weights.append(_train_classifier(_features(votes, traits), counts, vote_weights))
         return cls(np.array(reliabilities), np.array(weights))
 
     def find(self, documents: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -67,13 +70,12 @@ class PersonalDataModel(NamedTuple):
         A null or empty text has no spans, and long ones are read whole. Ids play no part, so repeated rows get
         equal results. Other columns pass through unless one is `spans`, and an empty table gives an empty table.
         """
-        weights = self.weights
+        weights, arrow_type = self.weights, arrow_schema(f"spans {SPANS}").types[0]
 
         def spans(texts: pa.Array) -> pa.Array:
-            return pa.array([_choose(found, weights, min_score) for found in _all_candidates(texts)], pa.list_(SPAN))
+            return pa.array([_choose(found, weights, min_score) for found in _all_candidates(texts)], arrow_type)
 
-        ddl = "array<struct<kind: string, start: int, end: int, certain: boolean, score: double>>"
-        return documents.withColumn("spans", per_chunk(spans, ddl, _valid_text()))
+        return documents.withColumn("spans", per_chunk(spans, SPANS, _valid_text()))
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray]:
@@ -124,11 +126,13 @@ def _valid_text() -> Column:
 
 
 def _all_candidates(texts: pa.Array) -> list[list[Candidate]]:
-    triggers = {detector.trigger for detector in DETECTORS}
-    triggered = {trigger: pc.indices_nonzero(pc.match_substring_regex(texts, trigger)).to_pylist() for trigger in triggers}
+    @cache
+    def texts_with(trigger: str) -> list[int]:
+        return pc.indices_nonzero(pc.match_substring_regex(texts, trigger)).to_pylist()
+
     found = [[] for _ in range(len(texts))]
     for number, detector in enumerate(DETECTORS):
-        for owner in triggered[detector.trigger]:
+        for owner in texts_with(detector.trigger):
             found[owner] += candidates(texts[owner].as_py(), number)
     return found
 

@@ -44,7 +44,9 @@ class QualityModel(NamedTuple):
     prior: float
 
     @classmethod
-    def fit(cls, documents: DataFrame, trusted: DataFrame, prior: float | None = None, penalty: float = PENALTY) -> "QualityModel":
+    def fit(
+        cls, documents: DataFrame, trusted: DataFrame, prior: float | None = None, penalty: float = PENALTY
+    ) -> "QualityModel":
         """Learn from the good documents whose `doc_id` is in `trusted`, with the whole corpus as unlabelled text.
 
         No bad examples are needed. The loss on them is estimated as the corpus's loss for the label "bad",
@@ -57,7 +59,8 @@ class QualityModel(NamedTuple):
         """
         marks = trusted.select("doc_id", F.lit(True).alias("trusted")).dropna().distinct()
         described = documents.select("doc_id", per_chunk(_packed_profiles, "binary", text_bytes()).alias("profile"))
-        cases = settle(attach(described, marks, ["doc_id"], "left").selectExpr("profile", "trusted is not null as trusted"))
+        joined = attach(described, marks, ["doc_id"], "left")
+        cases = settle(joined.selectExpr("profile", "trusted is not null as trusted"))
         n_trusted, n_all = cases.selectExpr("count_if(trusted)", "count(*)").first()
         if not n_trusted:
             return cls(np.zeros(PROFILE_SIZE), 0.5)
@@ -80,7 +83,11 @@ class QualityModel(NamedTuple):
         scores. Other columns pass through unless one is `score`, and an empty table gives an empty table.
         """
         weights = self.weights
-        chance = per_chunk(lambda texts: pa.array(sigmoid((profiles(texts) * weights).sum(axis=1))), "double", text_bytes())
+
+        def chances(texts: pa.Array) -> pa.Array:
+            return pa.array(sigmoid((profiles(texts) * weights).sum(axis=1)))
+
+        chance = per_chunk(chances, "double", text_bytes())
         return documents.withColumn("score", F.when(F.length(text_bytes()) > 0, chance).otherwise(0.0))
 
 

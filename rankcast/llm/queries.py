@@ -55,7 +55,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     certain = F.filter("spans", lambda span: span["certain"])
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(parts, ",")
 
     def counted(kind: str) -> Column:
         return _count(F.filter(certain, lambda span: span["kind"] == kind), f"n_{kind}")

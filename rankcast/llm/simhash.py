@@ -59,8 +59,8 @@ def group_near_duplicates(documents: DataFrame, settings: SimHashSettings = SimH
     """
     rows, components = _components(documents, settings)
     named = attach(components.drop("first"), _first_rows(components), ["root"])
-    findings = attach(rows, named.select("fingerprint", F.col("first.row.doc_id").alias("component_id")), ["fingerprint"])
-    return with_findings(documents, findings.select("row", "fingerprint", "component_id"), lambda found: found)
+    names = named.select("fingerprint", F.col("first.row.doc_id").alias("component_id"))
+    return with_findings(documents, attach(rows.drop("repeats"), names, ["fingerprint"]), lambda found: found)
 
 
 def drop_near_duplicates(documents: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
@@ -88,7 +88,10 @@ def fingerprint(text: Column, shingle_words: int) -> Column:
         ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
         return np.packbits(2 * ones > len(hashes)).tobytes()
 
-    return per_chunk(lambda texts: pa.array(np.frombuffer(b"".join(map(majority, texts.to_pylist())), np.int64)), "long", text)
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        return pa.array(np.frombuffer(b"".join(map(majority, texts.to_pylist())), np.int64))
+
+    return per_chunk(fingerprints, "long", text)
 
 
 def close_fingerprints(points: DataFrame, settings: SimHashSettings, expected_points: int) -> DataFrame:
@@ -103,7 +106,8 @@ def close_fingerprints(points: DataFrame, settings: SimHashSettings, expected_po
     counts = [F.col(f"count_{axis}") for axis in range(settings.axes)]
     embedded = points.select("fingerprint", *_segment_counts(settings))
     cells = F.array(*(sum(counts[axis] * radix**place for place, axis in enumerate(axes)) for axes in grids))
-    homes = embedded.select("fingerprint", _in_unary(counts, settings).alias("counts"), F.posexplode(cells).alias("grid", "cell"))
+    in_each_grid = F.posexplode(cells).alias("grid", "cell")
+    homes = embedded.select("fingerprint", _in_unary(counts, settings).alias("counts"), in_each_grid)
 
     sizes = homes.groupBy("grid", "cell").agg(F.ceil(F.count("*") / settings.cell_points).alias("parts"))
     crowded = settle(sizes.where("parts > 1"))
@@ -127,8 +131,8 @@ def close_fingerprints(points: DataFrame, settings: SimHashSettings, expected_po
         (F.col("step") == 0).alias("at_home"),
     )
     candidates = attach(probes, residents, ["grid", "cell", "part"]).where("not at_home or fingerprint < other")
-    in_range = candidates.where(F.expr("bit_count(counts ^ other_counts)") <= settings.max_distance)
-    return in_range.where(F.expr("bit_count(fingerprint ^ other)") <= settings.max_distance).select("fingerprint", "other")
+    in_range = candidates.where(f"bit_count(counts ^ other_counts) <= {settings.max_distance}")
+    return in_range.where(f"bit_count(fingerprint ^ other) <= {settings.max_distance}").select("fingerprint", "other")
 
 
 def grid_axes(settings: SimHashSettings, points: int) -> list[list[int]]:
@@ -161,8 +165,9 @@ def _cell_steps(axes: int, radius: int, radix: int) -> Iterator[int]:
 
 
 def _segment_counts(settings: SimHashSettings) -> Iterator[Column]:
+    bits = settings.segment_bits
     for axis in range(settings.axes):
-        segment = F.shiftrightunsigned("fingerprint", axis * settings.segment_bits).bitwiseAND(2**settings.segment_bits - 1)
+        segment = F.shiftrightunsigned("fingerprint", axis * bits).bitwiseAND(2**bits - 1)
         yield F.bit_count(segment).cast("long").alias(f"count_{axis}")
 
 

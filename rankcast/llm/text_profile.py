@@ -28,7 +28,7 @@ WORD_LENGTHS = (1, 3, 6, 10, 16, 32)
 
 PROFILE_SIZE = len(BYTE_CLASSES) + len(WORD_LENGTHS) + 6
 
-_MEMBERSHIP = np.array([[bool(re.fullmatch(kind, bytes([value]))) for kind in BYTE_CLASSES] for value in range(256)], float)
+_MEMBERSHIP = np.array([[len(re.findall(kind, bytes([value]))) for kind in BYTE_CLASSES] for value in range(256)])
 
 
 def profiles(texts: pa.Array) -> np.ndarray:
@@ -58,4 +58,5 @@ def profiles(texts: pa.Array) -> np.ndarray:
         per_text(triple_owners, triple_occurrences - 1),
     ]
     word_shares = np.column_stack([by_length, *repeats]) / np.maximum(words.counts, 1)[:, None]
-    return np.column_stack([np.sqrt(byte_shares), np.sqrt(word_shares), np.log1p(words.counts) / 10, np.ones(len(texts))])
+    length, constant = np.log1p(words.counts) / 10, np.ones(len(texts))
+    return np.column_stack([np.sqrt(byte_shares), np.sqrt(word_shares), length, constant])

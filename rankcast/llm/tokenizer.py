@@ -112,8 +112,9 @@ class _Viterbi:
             candidates = self._pieces_ending(backwards[:, length - end :][:, : len(vocabulary.powers)])
             rows, back = np.nonzero(candidates >= 0)
             pieces, origins = candidates[rows, back], (rows, end - 1 - back)
+            allowed, scores = self._may_follow(backpointers[origins], pieces), vocabulary.path_scores[pieces]
             totals = np.full(candidates.shape, -np.inf)
-            totals[rows, back] = np.where(self._may_follow(backpointers[origins], pieces), best[origins] + vocabulary.path_scores[pieces], -np.inf)
+            totals[rows, back] = np.where(allowed, best[origins] + scores, -np.inf)
             choice = every_word, totals.argmax(axis=1)
             best[:, end], backpointers[:, end] = totals[choice], candidates[choice]
 
@@ -131,8 +132,9 @@ class _Viterbi:
         rows, back = np.nonzero(places >= 0)
         pieces = vocabulary.key_ids[places[rows, back]]
         same_chars = np.count_nonzero(vocabulary.backwards[pieces, :width] == backwards[rows], axis=1)
+        confirmed = (same_chars == vocabulary.lengths[pieces]) & (same_chars == back + 1)
         candidates = np.full(places.shape, -1)
-        candidates[rows, back] = np.where((same_chars == vocabulary.lengths[pieces]) & (same_chars == back + 1), pieces, -1)
+        candidates[rows, back] = np.where(confirmed, pieces, -1)
         candidates[candidates[:, 0] < 0, 0] = vocabulary.unknown
         return candidates
 

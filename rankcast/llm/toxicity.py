@@ -34,6 +34,9 @@ STEM_BYTES = (4, 6)
 # Added to a text's length, so that a single word does not decide a very short one.
 SMOOTHING_WORDS = 50
 
+# Text that runs on for longer without a full stop counts as several sentences.
+SENTENCE_WORDS = 64
+
 SAMPLE_SEED = 42
 SWAPS_AT_ONCE = 256
 CASES_PER_TASK = 10_000
@@ -62,7 +65,9 @@ class ToxicityModel(NamedTuple):
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, documents: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> "ToxicityModel":
+    def fit(
+        cls, documents: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+    ) -> "ToxicityModel":
         """Learn from `labels`, which has `doc_id` and a `label` of 0 or 1. Both classes weigh the same.
 
         Every labelled sentence that names a group is rewritten for the other groups, and the change in its
@@ -109,13 +114,16 @@ class ToxicityModel(NamedTuple):
 
 
 def counterfactuals(text: bytes, groups: Sequence[str] = IDENTITY_GROUPS) -> Iterator[tuple[bytes, bytes]]:
-    """Each lower-cased sentence that names a group, paired with each version in which one such term is swapped."""
-    for sentence in re.split(rb"[.!?\n]", text.lower()):
-        words = split_words(sentence, ALPHANUMERIC)
-        for group in (group.encode().split() for group in groups):
-            for term in sorted(set(group).intersection(words)):
-                for other in filter(term.__ne__, group):
-                    yield sentence, b" ".join(other if word == term else word for word in words)
+    """For each identity term, the words of its sentence paired with each version that has another term instead."""
+    stand_ins = {term: group for group in map(bytes.split, map(str.encode, groups)) for term in group}
+    if stand_ins.keys().isdisjoint(split_words(text, ALPHANUMERIC)):
+        return
+    for sentence in re.split(rb"[.!?\n]", text):
+        for words in batched(split_words(sentence, ALPHANUMERIC), SENTENCE_WORDS):
+            for place, term in enumerate(words):
+                for other in stand_ins.get(term, ()):
+                    if other != term:
+                        yield b" ".join(words), b" ".join([*words[:place], other, *words[place + 1 :]])
 
 
 def _labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -125,7 +133,8 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> Dat
     # Thinning first keeps the lists that tasks hand to the final cut short.
     thinned = distinct.where(draw <= (2 * limit + 100) / max(distinct.count(), 1))
     chosen = F.broadcast(thinned.orderBy(draw, "doc_id").limit(limit))
-    return documents.select("doc_id", text_bytes()).join(chosen, "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    texts = documents.select("doc_id", text_bytes()).join(chosen, "doc_id")
+    return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,7 +151,8 @@ def _telling_terms(sample: DataFrame, toxic: int, clean: int, settings: Toxicity
     def holders(chunk: pa.RecordBatch) -> dict:
         terms, owners, _ = _terms(chunk["text"])
         starts, sizes = runs(terms)
-        return {"term": terms[starts].view(np.int64), "texts": sizes, "toxic": np.add.reduceat(chunk["label"].to_numpy()[owners], starts)}
+        toxic_texts = np.add.reduceat(chunk["label"].to_numpy()[owners], starts)
+        return {"term": terms[starts].view(np.int64), "texts": sizes, "toxic": toxic_texts}
 
     counts = map_chunks(sample, holders, "term long, texts int, toxic int").groupBy("term")
     texts, share = F.sum("texts"), toxic / (toxic + clean)
@@ -171,21 +181,26 @@ def _vectors(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: t
     sums = np.bincount(inverse, values)
     rows, columns = np.divmod(cells[sums != 0], shape[1])
     sizes = np.bincount(rows, minlength=shape[0])
-    sparse_type, width = np.zeros(shape[0], np.int8), np.full(shape[0], shape[1])
-    return structs(type=sparse_type, size=width, indices=lists(columns, sizes), values=lists(sums[sums != 0].astype(float), sizes))
+    return structs(
+        type=np.zeros(shape[0], np.int8),
+        size=np.full(shape[0], shape[1]),
+        indices=lists(columns, sizes),
+        values=lists(sums[sums != 0].astype(float), sizes),
+    )
 
 
 def _labelled_cases(chunk: pa.RecordBatch, terms: np.ndarray) -> dict:
-    return {"label": chunk["label"], "features": _vectors(*_features(chunk["text"], terms), (len(chunk), len(terms) + 1))}
+    features = _vectors(*_features(chunk["text"], terms), (len(chunk), len(terms) + 1))
+    return {"label": chunk["label"], "features": features}
 
 
 def _swap_cases(chunk: pa.RecordBatch, terms: np.ndarray, groups: Sequence[str]) -> dict:
-    identities = {term for group in groups for term in group.encode().split()}
-    mentioning = (text for text in chunk["text"].to_pylist() if not identities.isdisjoint(split_words(text, ALPHANUMERIC)))
-    pairs = (pair for text in mentioning for pair in counterfactuals(text, groups))
-    differences = []
-    for part in chain(batched(pairs, SWAPS_AT_ONCE), [()]):
-        rows, columns, values = _features(pa.array([sentence for pair in part for sentence in pair], pa.binary()), terms)
-        differences.append(_vectors(rows // 2, columns, np.where(rows % 2, -values, values), (len(part), len(terms) + 1)))
-    features = pa.concat_arrays(differences)
+    """The difference between the features of each sentence and each of its counterfactuals."""
+
+    def differences(pairs: Sequence[tuple[bytes, bytes]]) -> pa.Array:
+        rows, columns, values = _features(pa.array(chain.from_iterable(pairs), pa.binary()), terms)
+        return _vectors(rows // 2, columns, np.where(rows % 2, -values, values), (len(pairs), len(terms) + 1))
+
+    swaps = (pair for text in chunk["text"].to_pylist() for pair in counterfactuals(text, groups))
+    features = pa.concat_arrays([differences([]), *map(differences, batched(swaps, SWAPS_AT_ONCE))])
     return {"label": np.zeros(len(features)), "features": features}

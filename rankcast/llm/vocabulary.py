@@ -38,7 +38,9 @@ class Vocabulary:
     that has to be spelled in bytes.
     """
 
-    def __init__(self, pieces: Sequence[str | bytes], scores: Sequence[float], by_merges: bool, leading_space: bool = True):
+    def __init__(
+        self, pieces: Sequence[str | bytes], scores: Sequence[float], by_merges: bool, leading_space: bool = True
+    ):
         ids = {piece: number for number, piece in enumerate(pieces) if piece}
         spelled = {piece: number for piece, number in ids.items() if isinstance(piece, str)}
         if len(ids) - len(spelled) != 256 or any(re.search("[^ ] ", piece) for piece in spelled):
@@ -102,8 +104,9 @@ class MergeRules:
         joints = {}
         for piece, number in ids.items():
             self._replay(piece, ids, scores)
-            halves = ((piece[:cut], piece[cut:]) for cut in range(1, len(piece)))
-            joints |= {ids[left] * self.size + ids[right]: scores[number] for left, right in halves if left in ids and right in ids}
+            for cut in range(1, len(piece)):
+                if piece[:cut] in ids and piece[cut:] in ids:
+                    joints[ids[piece[:cut]] * self.size + ids[piece[cut:]]] = scores[number]
         self.joints = np.array(sorted(joints), np.int64)
         self.joint_priorities = np.array([*map(joints.get, self.joints.tolist()), -np.inf], np.float32)
 
@@ -134,6 +137,6 @@ class MergeRules:
             across = self.joint_priorities[find(self.joints, joint)]
             fits[pairs] = (across <= on_left) | (across < on_right)
             going = fits[pairs] & (np.maximum(on_left, on_right) > -np.inf)
-            left_first = (on_left >= on_right)[going]
-            pairs, left_steps, right_steps = pairs[going], left_steps[going] + left_first, right_steps[going] + ~left_first
+            left_steps, right_steps = left_steps + (on_left >= on_right), right_steps + (on_left < on_right)
+            pairs, left_steps, right_steps = pairs[going], left_steps[going], right_steps[going]
         return fits

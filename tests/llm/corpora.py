@@ -17,7 +17,7 @@ AS_IF_LARGE = {
 }
 
 # Names that operators use inside, and one that needs quoting.
-CLASHING_NAMES = ["row", "key", "hash", "block", "number", "repeats", "_row0", "_found0", "_result0", "_lookup__row1", "a.b"]
+CLASHING_NAMES = "row key hash block number repeats _row0 _found0 _result0 _lookup__row1 a.b".split()
 
 
 def prose(seed, words):

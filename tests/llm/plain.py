@@ -16,6 +16,10 @@ def words_of(text):
     return re.findall(f"[^{SPACE}]+", text or "")
 
 
+def alphanumeric_words(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))
+
+
 def windows(items, size):
     return [tuple(items[start : start + size]) for start in range(len(items) - size + 1)]
 
@@ -72,16 +76,13 @@ def without_repeated_lines(rows, min_documents=10, min_chars=1):
 
 def contamination(rows, items, window_words=10):
     """(doc_id, n_words, n_hit, hit_spans, item_ids) rows."""
-
-    def tokens(text):
-        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))
-
     owners = defaultdict(set)
     for item_id, text in items:
-        for window in filter(None, windows(tokens(text), window_words) or [tuple(tokens(text))]):
+        words = alphanumeric_words(text)
+        for window in filter(None, windows(words, window_words) or [tuple(words)]):
             owners[window].add(item_id)
     for doc_id, text in rows:
-        words, hit, found = tokens(text), set(), set()
+        words, hit, found = alphanumeric_words(text), set(), set()
         for size in set(map(len, owners)):
             for start, window in enumerate(windows(words, size)):
                 if window in owners:
@@ -98,7 +99,8 @@ def without_repeated_bytes(rows, length=50):
         for start in range(len(content) - length + 1):
             first.setdefault(content[start : start + length], doc_id)
     for doc_id, content in contents:
-        starts = [start for start in range(len(content) - length + 1) if first[content[start : start + length]] != doc_id]
+        holders = (first[content[start : start + length]] for start in range(len(content) - length + 1))
+        starts = [start for start, holder in enumerate(holders) if holder != doc_id]
         removed = {start + step for start in starts for step in range(length)}
         yield doc_id, as_spans(removed), bytes(value for place, value in enumerate(content) if place not in removed)
 
@@ -110,7 +112,8 @@ def certain_personal_data(text):
         return [int(char) for char in value if char.isdigit()]
 
     def luhn(value):
-        return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(value)[::-1])) % 10 == 0
+        weighted = (digit * (1 + place % 2) for place, digit in enumerate(digits(value)[::-1]))
+        return sum(sum(divmod(product, 10)) for product in weighted) % 10 == 0
 
     kinds = [
         ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
@@ -118,5 +121,10 @@ def certain_personal_data(text):
         ("card", r"[0-9]([\x20-]?[0-9])+", lambda value: 14 <= len(digits(value)) <= 19 and luhn(value)),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
     ]
-    found = [(kind, *match.span()) for kind, pattern, valid in kinds for match in re.finditer(pattern, text or "") if valid(match[0])]
+    found = [
+        (kind, *match.span())
+        for kind, pattern, valid in kinds
+        for match in re.finditer(pattern, text or "")
+        if valid(match[0])
+    ]
     return sorted(found, key=lambda span: span[1])

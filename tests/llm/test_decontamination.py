@@ -24,7 +24,8 @@ def leaky_rows():
     for doc_id in range(200):
         words = (draw.choice(ITEMS)[1] or "").split()
         passage = draw.choice([" ", ", ", "\n"]).join(words[draw.choice([0, 0, 1, 7]) :][: draw.randrange(7, 25)])
-        rows.append((doc_id, " ".join([prose(doc_id, draw.randrange(8)), passage.title(), prose(-doc_id, draw.randrange(8))])))
+        before, after = (prose(draw.random(), draw.randrange(8)) for _ in range(2))
+        rows.append((doc_id, f"{before} {passage.title()} {after}"))
     return rows
 
 

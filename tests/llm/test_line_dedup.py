@@ -19,8 +19,9 @@ def pages():
 
 @pytest.mark.parametrize(("min_documents", "min_chars", "filter_bytes"), [(10, 1, 2**20), (2, 2, 200), (10, 1, 1)])
 def test_lines_go_as_in_a_plain_count_whatever_the_filter_size(spark, min_documents, min_chars, filter_bytes):
+    rule = LineSettings(min_documents, min_chars, max_filter_bytes=filter_bytes)
     with settings(spark, AS_IF_LARGE):
-        cleaned = drop_repeated_lines(corpus(spark, pages()), LineSettings(min_documents, min_chars, False, filter_bytes))
+        cleaned = drop_repeated_lines(corpus(spark, pages()), rule)
         assert_rows(cleaned, plain.without_repeated_lines(pages(), min_documents, min_chars))
 
 

@@ -38,7 +38,7 @@ def found_in(spark, texts):
 
 def test_certain_spans_are_those_of_the_plain_patterns(spark):
     draw = random.Random(12)
-    parts = ["a", "é🙂", "@", ".", ".", "-", " ", "+", "(", ")", "1", "25", "256", "007", "b.c", "1.2", "+1 555", "4111 1111 1111 1111", "0" * 7]
+    parts = [*"a@..- +()1", "é🙂", "25", "256", "007", "b.c", "1.2", "+1 555", "4111 1111 1111 1111", "0" * 7]
     texts = ["".join(draw.choices(parts, k=40)) for _ in range(2000)] + [text for _, text in odd_rows()[:6]]
     expected = list(map(plain.certain_personal_data, texts))
     assert {span[0] for spans in expected for span in spans} == {"email", "ip", "card", "phone"}
@@ -48,7 +48,8 @@ def test_certain_spans_are_those_of_the_plain_patterns(spark):
 def test_votes_add_what_patterns_alone_cannot_settle_and_leave_lookalikes(spark):
     phrases = [*(lead + value for _, lead, value in PERSONAL), *IMPERSONAL]
     texts = [f"{prose(seed, 9)} {phrase} {prose(-seed, 9)}" for seed in range(30) for phrase in phrases]
-    found = [[(span.kind, text[span.start : span.end]) for span in spans] for text, spans in zip(texts, found_in(spark, texts))]
+    pairs = zip(texts, found_in(spark, texts))
+    found = [[(span.kind, text[span.start : span.end]) for span in spans] for text, spans in pairs]
     assert found == ([[(kind, value)] for kind, _, value in PERSONAL] + [[]] * len(IMPERSONAL)) * 30
 
 

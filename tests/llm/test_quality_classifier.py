@@ -1,3 +1,5 @@
+from itertools import cycle
+
 import numpy as np
 import pytest
 
@@ -17,7 +19,8 @@ def ids(spark, values):
 def web(spark):
     """Three documents in ten are junk."""
     texts = (prose(doc_id, 40 + doc_id % 111) for doc_id in range(3000))
-    return corpus(spark, [(doc_id, SPOILERS[doc_id % 10](text) if doc_id % 10 < 3 else text) for doc_id, text in enumerate(texts)])
+    styles = cycle([*SPOILERS, *[str] * 7])
+    return corpus(spark, enumerate(style(text) for style, text in zip(styles, texts)))
 
 
 @pytest.fixture(scope="module")

@@ -42,7 +42,8 @@ def test_each_rule_catches_its_junk_and_clean_text_stays(spark):
 
 def test_rules_are_ordered_by_rejections_per_second(spark):
     def slowly_half(of):
-        digests = F.transform(F.sequence(F.lit(1), F.lit(1000)), lambda salt: F.sha2(F.concat_ws("", of["text"], salt), 512))
+        salts = F.sequence(F.lit(1), F.lit(1000))
+        digests = F.transform(salts, lambda salt: F.sha2(F.concat_ws("", of["text"], salt), 512))
         return (F.array_max(digests) != "") & (of["n_words"] % 2 == 0)
 
     rules = [
@@ -51,7 +52,8 @@ def test_rules_are_ordered_by_rejections_per_second(spark):
         Rule("quick", lambda of: of["n_words"] % 3 == 0),
     ]
     profiles = plan_cascade(corpus(spark, [(doc_id, prose(doc_id, doc_id % 60)) for doc_id in range(600)]), rules)
-    assert [(profile.rule.name, profile.rejected_share) for profile in profiles] == [("quick", 1 / 3), ("slow", 0.5), ("never", 0)]
+    shares = [(profile.rule.name, profile.rejected_share) for profile in profiles]
+    assert shares == [("quick", 1 / 3), ("slow", 0.5), ("never", 0)]
 
 
 def test_a_rejected_text_never_reaches_a_later_rule(spark):

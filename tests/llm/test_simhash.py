@@ -4,7 +4,13 @@ from itertools import combinations, pairwise
 import pytest
 
 from rankcast.llm.components import component_roots
-from rankcast.llm.simhash import SimHashSettings, close_fingerprints, drop_near_duplicates, grid_axes, group_near_duplicates
+from rankcast.llm.simhash import (
+    SimHashSettings,
+    close_fingerprints,
+    drop_near_duplicates,
+    grid_axes,
+    group_near_duplicates,
+)
 from rankcast.sources.tables import small_table
 from tests.llm import plain
 from tests.llm.corpora import AS_IF_LARGE, corpus, edited, odd_rows, prose

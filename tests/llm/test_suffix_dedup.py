@@ -15,8 +15,10 @@ def overlapping_rows():
     rows = [(doc_id, edited(prose(doc_id % 5, 150), doc_id, doc_id % 7)) for doc_id in range(40)]
     for doc_id in draw.sample(range(100, 220), 120):
         start = draw.randrange(100)
-        rows.append((doc_id, prose(doc_id, draw.randrange(9)) + shared[start : start + draw.randrange(35, 90)] + prose(-doc_id, 2)))
-    rows += [(300 + size, "=" * size) for size in (49, 50, 51, 400)] + [(800, "ab" * 90), (801, "b" + "ab" * 60), (802, "One")]
+        quote = shared[start : start + draw.randrange(35, 90)]
+        rows.append((doc_id, prose(doc_id, draw.randrange(9)) + quote + prose(-doc_id, 2)))
+    rows += [(300 + size, "=" * size) for size in (49, 50, 51, 400)]
+    rows += [(800, "ab" * 90), (801, "b" + "ab" * 60), (802, "One")]
     rows += [(900 + doc_id, "".join(draw.choices("ab", [9, 1], k=300))) for doc_id in range(20)]
     return rows + odd_rows() + [(9900, prose("long", 30_000)[1000:])]
 

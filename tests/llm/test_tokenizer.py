@@ -35,7 +35,8 @@ def test_ids_are_those_of_sentencepiece_and_decode_to_the_text(spark, small_fold
     rows = tokenize(stored.union(corpus(spark, jumbles + spaces + odd_rows())), vocabulary).collect()
     assert len(rows) == stored.count() + len(jumbles + spaces + odd_rows())
     for row in rows:
-        assert row.round_trip and row.n_tokens == len(row.token_ids) and library.decode(row.token_ids) == (row.text or "")
+        assert row.round_trip and library.decode(row.token_ids) == (row.text or "")
+        assert row.n_tokens == len(row.token_ids)
         assert SPACE_MARK in (row.text or "") or row.token_ids == library.encode(row.text or "")
 
 
@@ -48,13 +49,14 @@ def test_odd_ids_decode_to_defined_text(spark, vocabulary, library):
 
 def test_a_unigram_vocabulary_gets_the_likeliest_pieces():
     draw = random.Random(10)
-    scores = {"".join(draw.choices("abc", k=draw.randrange(2, 6))): -draw.uniform(1, 9) for _ in range(80)} | dict.fromkeys("abc", -3.5)
+    scores = {"".join(draw.choices("abc", k=draw.randrange(2, 6))): -draw.uniform(1, 9) for _ in range(80)}
+    scores |= dict.fromkeys("abc", -3.5)
     pieces = [*scores, *BYTE_PIECES]
     vocabulary = Vocabulary(pieces, [scores.get(piece, 0.0) for piece in pieces], by_merges=False, leading_space=False)
 
     @cache
     def best(text):
-        return max(score + best(text[len(piece) :]) for piece, score in scores.items() if text.startswith(piece)) if text else 0
+        return max((scores[piece] + best(text[len(piece) :]) for piece in scores if text.startswith(piece)), default=0)
 
     texts = ["".join(draw.choices("abc", k=draw.randrange(14))) for _ in range(300)]
     for text, ids in zip(texts, encode_texts(vocabulary, pa.array(texts, pa.binary())).to_pylist()):

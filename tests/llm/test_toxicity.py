@@ -43,24 +43,27 @@ def test_the_penalty_ends_false_alarms_on_group_mentions_and_keeps_insults(spark
 
 def test_only_whole_identity_terms_are_swapped_within_their_sentence():
     swapped = list(counterfactuals(b"Women, they say. Womenfolk! Nobody", ["women men people"]))
-    assert swapped == [(b"women, they say", b"men they say"), (b"women, they say", b"people they say")]
+    assert swapped == [(b"women they say", b"men they say"), (b"women they say", b"people they say")]
 
 
 def test_the_bounded_sample_does_not_depend_on_the_layout(biased):
     documents, labels = biased
     bounded = ToxicitySettings(max_labelled=300)
-    first, second = (ToxicityModel.fit(documents.repartition(parts), labels.repartition(parts), bounded) for parts in (1, 5))
+    first, second = (ToxicityModel.fit(documents.repartition(n), labels.repartition(n), bounded) for n in (1, 5))
     assert np.array_equal(first.terms, second.terms) and np.allclose(first.weights, second.weights, atol=1e-6)
 
 
 @pytest.mark.parametrize(
-    ("labels", "share"), [([], 1 / 2), ([(9001, 0), (9008, 0), (9008, 0), (9002, None), (None, 1), (9004, 7), (5, 1)], 1 / 4)]
+    ("labels", "share"),
+    [([], 1 / 2), ([(9001, 0), (9008, 0), (9008, 0), (9002, None), (None, 1), (9004, 7), (5, 1)], 1 / 4)],
 )
 def test_without_both_classes_every_text_gets_their_smoothed_share(spark, labels, share):
     documents = corpus(spark, odd_rows())
-    assert np.allclose(ToxicityModel.fit(documents, labelled(spark, labels)).score(documents).toPandas()["score"], share)
+    model = ToxicityModel.fit(documents, labelled(spark, labels))
+    assert np.allclose(model.score(documents).toPandas()["score"], share)
 
 
 def test_odd_texts_and_contradicting_labels_can_be_learned_from(spark):
     documents, labels = corpus(spark, odd_rows()), [(9001, 1), (9002, 0), (9006, 0), (9009, 0), (9009, 1)]
-    assert np.allclose(ToxicityModel.fit(documents, labelled(spark, labels)).score(documents).toPandas()["score"], 0.5)
+    model = ToxicityModel.fit(documents, labelled(spark, labels))
+    assert np.allclose(model.score(documents).toPandas()["score"], 0.5)

@@ -81,7 +81,7 @@ class DistinctTexts(NamedTuple):
             found = kernel(block.combine_chunks().to_batches()[0], lambda wanted: counts[find(hashes, wanted)])
             return pa.Table.from_batches([pa.record_batch(part).cast(schema) for part in found], schema)
 
-        repeats = _repeated_hashes(self.texts, hashes_of, self.n_bytes // SHARD_TEXT_BYTES + 1)
+        repeats = settle(_repeated_hashes(self.texts, hashes_of, self.n_bytes // SHARD_TEXT_BYTES + 1))
         return self.texts.drop("first_id").groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(apply, ddl)
 
 

@@ -20,7 +20,11 @@ from rankcast.operators.joins import attach
 from rankcast.operators.partitions import distribute
 from rankcast.sources.storage import materialize
 
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Text takes a third less room with zstd, and shuffle files otherwise stay until garbage is next collected.
+SETTLING = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def whole_text() -> Column:
@@ -49,12 +53,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def settle(rows: DataFrame) -> DataFrame:
     """Write `rows` to a scratch table on shared storage, and free the shuffle files that led to it."""
     settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    before = {name: settings.get(name) for name in SETTLING}
     try:
+        for name, value in SETTLING.items():
+            settings.set(name, value)
         return materialize(rows)
     finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def spare_name(rows: DataFrame, purpose: str) -> str:

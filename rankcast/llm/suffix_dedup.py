@@ -72,12 +72,16 @@ def remove_repeated_bytes(documents: DataFrame, settings: SuffixSettings = Suffi
     table gives an empty table.
     """
     distinct = DistinctTexts.of(documents, settings.block_bytes)
-    pieces = distinct.map_with_occurrences(
-        lambda texts: _anchored_runs(*flatten(texts), settings)[0].view(np.uint64),
-        partial(_shared_pieces, settings=settings),
-        PIECES,
-    )
-    repeats = map_groups(pieces, "bucket", partial(_repeated_spans, length=settings.length), "number long, start int, end int")
+
+    def anchor_hashes(texts: pa.Array) -> np.ndarray:
+        return _anchored_runs(*flatten(texts), settings)[0].view(np.uint64)
+
+    def repeated_spans(buckets: pa.RecordBatch) -> dict:
+        return _spans_of(buckets, _compare(buckets, settings.length), settings.length)
+
+    pieces = settle(distinct.map_with_occurrences(anchor_hashes, partial(_shared_pieces, settings=settings), PIECES))
+    sorted_out = map_groups(pieces.dropna(), "bucket", repeated_spans, "number long, start int, end int")
+    repeats = sorted_out.union(pieces.where("content is null").select(sorted_out.columns))
     cuts = settle(repeats.groupBy("number").agg(merge_spans(F.collect_list(span("start", "end"))).alias("spans")))
 
     def result(found: Column) -> Column:
@@ -193,9 +197,3 @@ def _spans_of(pieces: pa.RecordBatch, suffixes: _Suffixes, length: int) -> dict:
         "start": held["start"].to_numpy() + steps[firsts],
         "end": held["end"].to_numpy() - last_steps + steps[firsts + sizes - 1],
     }
-
-
-def _repeated_spans(buckets: pa.RecordBatch, length: int) -> dict:
-    known, pieces = buckets.filter(buckets["content"].is_null()), buckets.filter(buckets["content"].is_valid())
-    found = _spans_of(pieces, _compare(pieces, length), length)
-    return {name: np.concatenate([values, known[name]]) for name, values in found.items()}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rankcast.llm.arrays import lists, ragged, structs
 from rankcast.llm.bloom import MAX_FILTER_BYTES, broadcast_filter, might_contain
-from rankcast.llm.corpus import map_chunks, per_chunk, row_key, settle, spare_name, text_bytes, with_findings
+from rankcast.llm.corpus import keyed_texts, map_chunks, row_key, settle, spare_name, text_bytes, with_findings
 from rankcast.llm.spans import covered, merge_spans
 from rankcast.llm.words import ALPHANUMERIC, Words
 from rankcast.operators.joins import attach
@@ -44,7 +44,7 @@ def mark_contamination(
     one with a null id hits words but is not listed. Other columns pass through unless a result replaces
     them. An empty benchmark hits nothing, and an empty corpus gives an empty table.
     """
-    scanned, matches = _match(documents, benchmark, window_words, gram_words, max_filter_bytes)
+    lengths, matches = _match(documents, benchmark, window_words, gram_words, max_filter_bytes)
     hits = matches.groupBy("row").agg(
         merge_spans(F.collect_set(F.struct("start", "end"))).alias("spans"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -59,7 +59,7 @@ def mark_contamination(
             F.coalesce(found["item_ids"], F.array()).alias("item_ids"),
         )
 
-    return with_findings(documents, scanned.select("row", "n_words").distinct().join(hits, "row", "left"), result)
+    return with_findings(documents, lengths.join(hits, "row", "left"), result)
 
 
 def drop_contaminated(
@@ -79,33 +79,37 @@ def drop_contaminated(
 def _match(
     documents: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int, max_filter_bytes: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Every `row` with its `n_words`, and the runs of words from `start` to `end` that it shares with an item."""
+    """Each `row` with its `n_words`, and the runs of words from `start` to `end` that it shares with an item."""
     if not 0 < gram_words <= window_words:
         raise ValueError("A gram must have at least one word and fit in a window.")
     items = settle(_item_fingerprints(benchmark, window_words, gram_words))
     spans = sorted({window_words, *items.agg(F.collect_set("span")).first()[0]})
     known = broadcast_filter(items.select("hash"), "once", max_filter_bytes)
 
-    def scan(texts: pa.Array) -> pa.Array:
-        words = Words(texts, ALPHANUMERIC)
+    def scan(chunk: pa.RecordBatch) -> dict:
+        """A row with each text's `n_words`, and one for each `fingerprint` that the benchmark may have too."""
+        words = Words(chunk["text"], ALPHANUMERIC)
         positions, hashes, sizes = _winnow(words, spans, gram_words)
-        kept = np.flatnonzero(might_contain(known.value, hashes))
-        kept = kept[np.argsort(positions[kept])]
-        per_text = np.bincount(words.owners[positions[kept]], minlength=len(texts))
+        kept = might_contain(known.value, hashes)
         fingerprints = _with_context(words, positions[kept], hashes[kept], sizes[kept], gram_words)
-        return structs(n_words=words.counts, fingerprints=lists(fingerprints, per_text))
+        return {
+            "row": pa.concat_arrays([chunk["row"], chunk["row"].take(words.owners[positions[kept]])]),
+            "n_words": pa.concat_arrays([pa.array(words.counts), pa.nulls(len(fingerprints), pa.int64())]),
+            "fingerprint": pa.concat_arrays([pa.nulls(len(chunk), fingerprints.type), fingerprints]),
+        }
 
-    result = per_chunk(scan, f"n_words long, fingerprints array<{FINGERPRINT}>", text_bytes())
-    scanned = settle(documents.select(row_key(), result.alias("scan")).select("row", "scan.*"))
+    texts, row_ddl = keyed_texts(documents)
+    scanned = settle(map_chunks(texts, scan, f"{row_ddl}, n_words long, fingerprint {FINGERPRINT}"))
     item_side = items.withColumnsRenamed({"backward": "item_backward", "onward": "item_onward"})
-    hits = attach(scanned.select("row", F.inline("fingerprints")), item_side, ["hash", "span"])
+    hits = attach(scanned.where("fingerprint is not null").select("row", "fingerprint.*"), item_side, ["hash", "span"])
     extended = hits.withColumns(
         {
             "start": F.col("position") - _common_words("backward", "item_backward"),
             "end": F.col("position") + _common_words("onward", "item_onward"),
         }
     )
-    return scanned, extended.where("end - start >= span").select("row", "item_id", "start", "end")
+    lengths = scanned.select("row", "n_words").dropna().distinct()
+    return lengths, extended.where("end - start >= span").select("row", "item_id", "start", "end")
 
 
 def _item_fingerprints(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:

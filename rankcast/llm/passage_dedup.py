@@ -95,11 +95,15 @@ def _shared_seeds(block: pa.RecordBatch, occurrences: Occurrences, settings: Pas
         numbers = block["number"].to_numpy()[part][owners]
         found.append(np.stack([hashes.view(np.int64), numbers, positions - words.first_words[owners], sizes, *extents]))
 
-    seeds = dict(zip(["hash", "number", "word", "size", "start", "end"], np.concatenate(found, axis=1)))
-    order = np.lexsort([seeds["number"], seeds["hash"]])
-    leads = np.zeros(len(order), bool)
-    leads[order[runs(seeds["hash"][order])[0]]] = True
-    yield seeds | {"leads": leads}
+    seeds = np.concatenate(found, axis=1)
+    hashes, numbers, places, sizes, *_ = seeds = seeds[:, np.lexsort([seeds[1], seeds[0]])]
+    # Text that repeats itself has the same seed at every step. The first and last of those that overlap cover the rest.
+    firsts, counts = runs(hashes, numbers, places // sizes)
+    seeds = seeds[:, np.union1d(firsts, firsts + counts - 1)]
+    leads = ragged(runs(seeds[0])[1])[1] == 0
+    in_text_order = np.lexsort([seeds[2], seeds[1]])
+    names = ["hash", "number", "word", "size", "start", "end"]
+    yield dict(zip(names, seeds[:, in_text_order]), leads=leads[in_text_order])
 
 
 def _matches(seeds: DataFrame) -> DataFrame:

@@ -78,14 +78,14 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's passages of 50 words or more that nearly repeat an earlier one, and a digest of the rest."""
+    """Each document's passages of 50 words or more that nearly repeat an earlier one, and its text without them."""
     return remove_repeated_passages(read_documents(spark, folder)).select(
         "doc_id",
         "n_words",
         "n_removed",
         _count("passages", "n_passages"),
         F.to_json("passages").alias("passages"),
-        _digest(whole_text(), "kept"),
+        "text",
     )
 
 

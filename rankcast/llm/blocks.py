@@ -48,9 +48,10 @@ class DistinctTexts(NamedTuple):
         )
         n_texts, n_bytes = firsts.selectExpr("count(*)", "coalesce(sum(n_bytes), 0)").first()
         block_texts = max(1, block_bytes * n_texts // max(n_bytes, 1))
-        texts = one_row_each(documents.select(row_key(), text_bytes()), firsts.select("first.*", "number", "first_id"), "row")
+        wanted = firsts.select("first.*", "number", "first_id")
+        texts = one_row_each(documents.select(row_key(), text_bytes()), wanted, "row").drop("row")
         return cls(
-            settle(texts.selectExpr(f"monotonically_increasing_id() div {block_texts} as block", "number", "first_id", "text")),
+            settle(texts.withColumn("block", F.expr(f"monotonically_increasing_id() div {block_texts}"))),
             firsts.select("first.row", "number"),
             attach(rows, firsts, ["digest"]).where("row != first.row").select("row", "first_id"),
             n_bytes,
@@ -111,8 +112,8 @@ def _repeated_hashes(texts: DataFrame, hashes_of: Callable[[pa.Array], np.ndarra
 
 
 def _pack(hashes: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> dict:
-    counts = np.minimum(counts, MOST_COUNTED).astype(np.uint16)
-    return {"hashes": binaries(hashes, offsets * hashes.itemsize), "counts": binaries(counts, offsets * counts.itemsize)}
+    columns = {"hashes": hashes, "counts": np.minimum(counts, MOST_COUNTED).astype(np.uint16)}
+    return {name: binaries(values, offsets * values.itemsize) for name, values in columns.items()}
 
 
 def _unpack(packed: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -6,11 +6,12 @@ no other name can clash.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import count
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -18,7 +19,7 @@ from pyspark.sql.types import DataType, StructType
 from rankcast.llm.arrays import CHUNK_BYTES, chunks, whole_groups
 from rankcast.operators.joins import attach
 from rankcast.operators.partitions import distribute
-from rankcast.sources.storage import materialize
+from rankcast.sources.storage import materialize, scratch_folder, scratch_scope, store
 
 # Text takes a third less room with zstd, and shuffle files otherwise stay until garbage is next collected.
 SETTLING = {
@@ -52,15 +53,27 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write `rows` to a scratch table on shared storage, and free the shuffle files that led to it."""
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in SETTLING}
+    with _settling(rows.sparkSession):
+        return materialize(rows)
+
+
+def distilled(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `work` finds, and remove the larger scratch tables that it made on the way."""
+    path = f"{scratch_folder(spark)}/findings"
+    with scratch_scope(spark), _settling(spark):
+        return store(work(), path)
+
+
+@contextmanager
+def _settling(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in SETTLING}
     try:
         for name, value in SETTLING.items():
-            settings.set(name, value)
-        return materialize(rows)
+            spark.conf.set(name, value)
+        yield
     finally:
         for name, value in before.items():
-            settings.set(name, value)
+            spark.conf.set(name, value)
 
 
 def spare_name(rows: DataFrame, purpose: str) -> str:

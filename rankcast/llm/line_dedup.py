@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from rankcast.llm.bloom import MAX_FILTER_BYTES, broadcast_filter, might_contain
-from rankcast.llm.corpus import keyed_texts, let, map_chunks, settle, whole_text, with_findings
+from rankcast.llm.corpus import distilled, keyed_texts, let, map_chunks, settle, whole_text, with_findings
 from rankcast.operators.joins import attach
 
 
@@ -43,12 +44,13 @@ def drop_repeated_lines(documents: DataFrame, settings: LineSettings = LineSetti
     come last, and equal ids in a fixed order of their texts. Other columns pass through unless a result
     replaces them, and an empty table gives an empty table.
     """
-    return with_findings(documents, _lines_to_drop(documents, settings), _without_lines)
+    dropped = distilled(documents.sparkSession, partial(_lines_to_drop, documents, settings))
+    return with_findings(documents, dropped, _without_lines)
 
 
 def without_repeated_lines(documents: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
     """The rows of `drop_repeated_lines` with only the columns they came with."""
-    dropped = _lines_to_drop(documents, settings)
+    dropped = distilled(documents.sparkSession, partial(_lines_to_drop, documents, settings))
     return with_findings(documents, dropped, lambda found: _without_lines(found).dropFields("n_lines", "n_dropped"))
 
 
@@ -78,7 +80,7 @@ def _lines_to_drop(documents: DataFrame, settings: LineSettings) -> DataFrame:
     lines = confirmed.select("*", F.posexplode("lines").alias("occurrence", "line"))
     if settings.keep_first:
         lines = lines.where("row != first_row or occurrence > 0")
-    return settle(lines.groupBy("row").agg(F.collect_set("line").alias("lines")))
+    return lines.groupBy("row").agg(F.collect_set("line").alias("lines"))
 
 
 def _line_keys(texts: pa.Array) -> tuple[list, np.ndarray]:

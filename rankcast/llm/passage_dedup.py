@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rankcast.llm.arrays import chunks, flatten, gram_hashes, lists, offsets_of, ragged, runs, structs
 from rankcast.llm.blocks import BLOCK_BYTES, DistinctTexts, Occurrences
 from rankcast.llm.chaining import Match, Stretch, align, collinear_chains, similar_passages
-from rankcast.llm.corpus import arrow_schema, map_groups, per_chunk, settle, text_bytes, with_findings
+from rankcast.llm.corpus import arrow_schema, distilled, map_groups, per_chunk, settle, text_bytes, with_findings
 from rankcast.llm.spans import bytes_outside, covered, merge_spans, span
 from rankcast.llm.words import ALPHANUMERIC, Words, split_words
 from rankcast.operators.joins import attach
@@ -62,15 +62,21 @@ def remove_repeated_passages(documents: DataFrame, settings: PassageSettings = P
     ids in a fixed order. Other columns pass through unless a result replaces them, and an empty table gives
     an empty table.
     """
-    distinct = DistinctTexts.of(documents, settings.block_bytes)
+    chains = distilled(documents.sparkSession, partial(_chains_by_row, documents, settings))
+    return _cut_passages(documents, chains, settings)
+
+
+def _chains_by_row(documents: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Each `row` that `is_copy` of an earlier one, or has `chains` to align."""
 
     def seed_hashes(texts: pa.Array) -> np.ndarray:
         words = Words(texts, ALPHANUMERIC)
         return words.winnow(words.hashes(), settings.seed_words, settings.span_words)[1]
 
+    distinct = DistinctTexts.of(documents, settings.block_bytes)
     seeds = settle(distinct.map_with_occurrences(seed_hashes, partial(_shared_seeds, settings=settings), SEEDS))
     chains = settle(map_groups(_matches(seeds), "number", partial(_chains, settings=settings), CHAINS))
-    return _cut_passages(documents, distinct.by_row(settle(_with_source_text(chains, distinct.texts))), settings)
+    return distinct.by_row(_with_source_text(chains, distinct.texts))
 
 
 def _shared_seeds(block: pa.RecordBatch, occurrences: Occurrences, settings: PassageSettings) -> Iterator[dict]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rankcast.llm.arrays import HASH_BASE, binaries, flatten, gram_hashes, offsets_of, ragged, runs, window_minima
 from rankcast.llm.blocks import BLOCK_BYTES, MOST_COUNTED, DistinctTexts, Occurrences
-from rankcast.llm.corpus import let, map_groups, settle, text_bytes, with_findings
+from rankcast.llm.corpus import distilled, let, map_groups, settle, text_bytes, with_findings
 from rankcast.llm.spans import bytes_outside, merge_spans, span
 from rankcast.llm.suffix_sort import sort_suffixes
 
@@ -71,7 +71,20 @@ def remove_repeated_bytes(documents: DataFrame, settings: SuffixSettings = Suffi
     with equal ids in a fixed order. Other columns pass through unless a result replaces them, and an empty
     table gives an empty table.
     """
-    distinct = DistinctTexts.of(documents, settings.block_bytes)
+
+    def cut(spans: Column) -> Column:
+        return F.struct(spans.alias("removed_spans"), bytes_outside(text_bytes(), spans).alias("kept_bytes"))
+
+    def result(found: Column) -> Column:
+        size = F.length(text_bytes())
+        whole_copy = F.when(found["is_copy"] & (size >= settings.length), F.array(span(F.lit(0), size)))
+        return let(F.coalesce(whole_copy, found["spans"], F.array()), cut)
+
+    return with_findings(documents, distilled(documents.sparkSession, partial(_cuts, documents, settings)), result)
+
+
+def _cuts(documents: DataFrame, settings: SuffixSettings) -> DataFrame:
+    """Each `row` that `is_copy` of an earlier one, or has `spans` to lose."""
 
     def anchor_hashes(texts: pa.Array) -> np.ndarray:
         return _anchored_runs(*flatten(texts), settings)[0].view(np.uint64)
@@ -79,20 +92,12 @@ def remove_repeated_bytes(documents: DataFrame, settings: SuffixSettings = Suffi
     def repeated_spans(buckets: pa.RecordBatch) -> dict:
         return _spans_of(buckets, _compare(buckets, settings.length), settings.length)
 
+    distinct = DistinctTexts.of(documents, settings.block_bytes)
     pieces = settle(distinct.map_with_occurrences(anchor_hashes, partial(_shared_pieces, settings=settings), PIECES))
     sorted_out = map_groups(pieces.dropna(), "bucket", repeated_spans, "number long, start int, end int")
     repeats = sorted_out.union(pieces.where("content is null").select(sorted_out.columns))
-    cuts = settle(repeats.groupBy("number").agg(merge_spans(F.collect_list(span("start", "end"))).alias("spans")))
-
-    def result(found: Column) -> Column:
-        size = F.length(text_bytes())
-        whole_copy = F.when(found["is_copy"] & (size >= settings.length), F.array(span(F.lit(0), size)))
-        return let(
-            F.coalesce(whole_copy, found["spans"], F.array()),
-            lambda spans: F.struct(spans.alias("removed_spans"), bytes_outside(text_bytes(), spans).alias("kept_bytes")),
-        )
-
-    return with_findings(documents, distinct.by_row(cuts), result)
+    spans = merge_spans(F.collect_list(span("start", "end")))
+    return distinct.by_row(repeats.groupBy("number").agg(spans.alias("spans")))
 
 
 def _anchored_runs(data: np.ndarray, offsets: np.ndarray, settings: SuffixSettings) -> np.ndarray:

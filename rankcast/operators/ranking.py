@@ -6,18 +6,20 @@ comparison of all positive with all negative rows, and is sliced so that no grou
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankcast.functions.numbers import uniform
 from rankcast.operators.joins import attach, matching
 from rankcast.operators.partitions import distribute
 from rankcast.operators.slices import Slices
 from rankcast.sources.storage import materialize
 
-# The counts 0 to 4 in the proportions of a Poisson distribution of mean 1, for picking one by hash.
-_POISSON_COUNTS = [count for count in range(5) for _ in range(24 // math.factorial(count))]
-_REPLICATES_PER_BLOCK = 40
+# The distribution function of a Poisson count of mean 1, as far as a double can tell it from 1.
+_POISSON_STEPS = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(18)))
+_LANES = range(20)
 
 
 def tally(rows: DataFrame, keys: Sequence[str], score: str, label: str, *extra: Column) -> DataFrame:
@@ -108,52 +110,55 @@ def approximate_auc(
 
 
 def bootstrap_auc(
-    rows: DataFrame,
-    keys: Sequence[str],
-    cluster: str,
-    score: str,
-    label: str,
-    seed: int,
-    replicates: int = 200,
-    quantiles: int = 64,
+    rows: DataFrame, keys: Sequence[str], cluster: str, score: str, label: str, seed: int, replicates: int = 200
 ) -> DataFrame:
     """Per group: `clusters`, the exact `auc`, and its `standard_error` when whole clusters are redrawn.
 
-    This is the Poisson bootstrap: a hash of cluster and replicate says how often the cluster is
-    drawn, so no task needs the list of clusters. Replicates are tallied over `quantiles` score bands
-    of each class, which keeps their shuffle independent of the number of rows. Groups of few
-    clusters are cheap and erratic, so they get up to ten times as many replicates.
+    This is the Poisson bootstrap: a hash of cluster and replicate says how often the cluster is drawn, so no
+    task needs the list of clusters. Each replicate's area is exact. Groups of few clusters or few bands are
+    erratic, so they get up to ten times as many replicates.
     """
     rows = materialize(rows.select(*keys, cluster, F.col(score).alias("score"), label))
-    band = sum(
-        F.floor(F.try_divide(F.col(f"{name}_below") * quantiles, f"all_{name}")) for name in ("positives", "negatives")
-    )
-    bands = materialize(_placed_tallies(rows, keys, "score", label).withColumn("band", band))
-    sizes = rows.groupBy(*keys).agg(F.count_distinct(cluster).alias("clusters"))
-
-    banded = attach(attach(rows, bands.select(*keys, "score", "band"), [*keys, "score"]), sizes, keys)
-    boost = F.least(F.ceil(500 / F.col("clusters")), F.lit(10))
-    redrawn = _redraw(distribute(banded, cluster, "score"), keys, cluster, label, boost * replicates, seed)
-    areas = _count_up(redrawn, Slices([*keys, "replicate"], ["band"])).groupBy(*keys, "replicate").agg(_area())
+    bands = materialize(_bands(rows, keys, label))
+    clusters = rows.groupBy(*keys).agg(F.count_distinct(cluster).alias("clusters"))
+    groups = materialize(attach(clusters, bands.groupBy(*keys).agg(_area(), F.max("band").alias("bands")), keys))
+
+    banded = attach(attach(rows, bands.select(*keys, "score", "band"), [*keys, "score"]), groups, keys)
+    boost = F.least(F.ceil(500 / F.least("clusters", "bands")), F.lit(10))
+    redrawn = materialize(_redraw(distribute(banded, cluster, "score"), keys, cluster, label, boost * replicates, seed))
+    through = {f"through_{lane}": F.col(f"negatives_{lane}") for lane in _LANES}
+    counted = Slices.plan(redrawn, [*keys, "block"], ["band"]).running_sums(redrawn, through)
+    pairs = "sum(positives_{0} * (through_{0} - negatives_{0} / 2)), double(sum(positives_{0})) * sum(negatives_{0})"
+    lane_areas = F.array([F.expr(f"try_divide({pairs.format(lane)})") for lane in _LANES])
+    blocks = counted.groupBy(*keys, "block").agg(lane_areas.alias("areas"))
+    areas = blocks.select(*keys, F.explode("areas").alias("area"))
     # Rounding hides the last bits, which depend on the order in which tasks finish.
-    errors = areas.groupBy(*keys).agg(F.round(F.stddev_samp("auc"), 12).alias("standard_error"))
-    return attach(attach(sizes, bands.groupBy(*keys).agg(_area()), keys), errors, keys)
+    errors = areas.groupBy(*keys).agg(F.round(F.stddev_samp("area"), 12).alias("standard_error"))
+    return attach(groups.drop("bands"), errors, keys)
+
+
+def _bands(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """Counted tallies with their `band`: a maximal run of scores of one class, or one score that both have.
+
+    Merging the scores of a band changes the order of no positive-negative pair, whatever the rows' weights.
+    """
+    tallies = materialize(tally(rows, keys, "score", label))
+    slices = Slices.plan(tallies, keys, ["score"])
+    only_class = F.when(F.col("negatives") == 0, 1).when(F.col("positives") == 0, 0)
+    marked = slices.look_back(tallies, 1, lambda window: {"goes_on": F.lag(only_class).over(window) == only_class})
+    return _count_up(slices.running_sums(marked, {"band": F.when(F.col("goes_on"), 0).otherwise(1)}), slices)
 
 
 def _redraw(rows: DataFrame, keys: Sequence[str], cluster: str, label: str, replicates: Column, seed: int) -> DataFrame:
-    """Tallies per group, replicate and band. Replicates are summed a block at a time, as columns."""
-    counts = f"array({', '.join(map(str, _POISSON_COUNTS))})"
-    sums = [
-        F.expr(f"sum({counts}[int(pmod(xxhash64(_lot, {lane}), {len(_POISSON_COUNTS)}))])")
-        for lane in range(_REPLICATES_PER_BLOCK)
-    ]
-    drawn = F.col("drawn")
+    """Tallies per group, band and `block` of replicates, with two columns for each lane of the block."""
+    steps = " ".join(f"when lot_{{0}} < {step!r}d then {count}" for count, step in enumerate(_POISSON_STEPS))
+    count = f"case {steps} else {len(_POISSON_STEPS)} end"
+    classes = {"positives": label, "negatives": f"1 - {label}"}
+    sums = [f"sum(drawn_{lane} * ({member})) as {name}_{lane}" for lane in _LANES for name, member in classes.items()]
     return (
-        rows.withColumn("block", F.explode(F.sequence(F.lit(1), F.ceil(replicates / _REPLICATES_PER_BLOCK))))
-        .withColumn("_lot", F.xxhash64(F.lit(seed), cluster, "block"))
-        .groupBy(*keys, "block", "band", label)
-        .agg(F.array(sums).alias("sums"))
-        .select("*", F.posexplode("sums").alias("lane", "drawn"))
-        .groupBy(*keys, (F.col("block") * _REPLICATES_PER_BLOCK + F.col("lane")).alias("replicate"), "band")
-        .agg(F.sum(drawn * F.col(label)).alias("positives"), F.sum(drawn * (1 - F.col(label))).alias("negatives"))
+        rows.withColumn("block", F.explode(F.sequence(F.lit(1), F.ceil(replicates / len(_LANES)))))
+        .withColumns({f"lot_{lane}": uniform(seed, cluster, "block", F.lit(lane)) for lane in _LANES})
+        .withColumns({f"drawn_{lane}": F.expr(count.format(lane)) for lane in _LANES})
+        .groupBy(*keys, "block", "band")
+        .agg(*map(F.expr, sums))
     )

@@ -88,6 +88,17 @@ def test_standard_errors_agree_with_redrawing_whole_races(spark, messy_folder, o
         assert_rows(queries.auc_bootstrap(spark, messy_folder), rows, tolerance=0)
 
 
+def test_the_standard_error_holds_for_a_forecaster_with_three_misordered_pairs(spark):
+    chances = np.random.default_rng(1).random((300, 4)) * 0.4 + [0.6, 0, 0, 0]
+    chances[:3, 0], chances[3:6, 1] = [0.45, 0.47, 0.49], [0.46, 0.48, 0.44]
+    cars = [("sharp", race, int(car == 0), float(chance)) for (race, car), chance in np.ndenumerate(chances)]
+    rows = small_table(spark, cars, "name string, race_id int, podium int, probability double")
+    with settings(spark, {SLICE_ROWS_SETTING: "100"}):
+        found = ranking.bootstrap_auc(rows, ["name"], "race_id", "probability", "podium", seed=42).first()
+    assert found.auc == pytest.approx(1 - 3 / 300 / 900, abs=1e-12)
+    assert found.standard_error == pytest.approx(redrawn_error(rows.toPandas(), draws=3000), rel=0.2)
+
+
 @pytest.mark.parametrize("slice_rows", [2, 50_000])
 def test_recalibration_is_the_best_non_decreasing_fit(spark, messy_folder, outcomes, slice_rows):
     expected = []

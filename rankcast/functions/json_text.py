@@ -1,7 +1,9 @@
 """Strict reading of JSON text that is held in a column."""
 
+import json
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ _STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": _MALFORMED,
 }
 
+# Spark's parser refuses very long numbers and keys and very deep nesting. No text this short has any.
+ALWAYS_PARSED_CHARS = 1000
+
 # The grammar of a number in RFC 8259.
 _NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 _ENDS_AT_ONLY_BRACE = r"\A[^}]*+\}[ \t\r\n]*+\z"
@@ -40,6 +45,32 @@ def is_single_object(text: Column, fields: Column) -> Column:
     return parsed & (text.rlike(_ENDS_AT_ONLY_BRACE) | counts_as_one)
 
 
+def oversized_object_fields(text: Column, keys: Sequence[str]) -> Column:
+    """A second opinion on text that Spark's parser refused: the keys' numbers and strings, as an array of text.
+
+    It is null unless the text is long and is one strict JSON object. Only long text is sent to Python, whose
+    parser has no limit but on nesting, at several thousand levels.
+    """
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is no JSON number.")
+
+    def values(payload: str | None) -> list[str | None] | None:
+        try:
+            parsed = payload and json.loads(payload, parse_int=str, parse_float=str, parse_constant=refuse)
+        except (ValueError, RecursionError):
+            return None
+        if not isinstance(parsed, dict):
+            return None
+        return [value if isinstance(value, str) and value.isascii() else None for value in map(parsed.get, keys)]
+
+    @F.arrow_udf("array<string>")
+    def parse(payloads: pa.Array) -> pa.Array:
+        return pa.array(map(values, payloads.to_pylist()), pa.list_(pa.string()))
+
+    return parse(F.when(F.length(text) > ALWAYS_PARSED_CHARS, F.try_validate_utf8(text)))
+
+
 def finite_number(text: Column) -> Column:
     """The double that `text` spells as a JSON number, else null."""
     return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))

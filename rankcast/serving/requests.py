@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.domain import FEATURES
-from rankcast.functions.json_text import finite_number, is_single_object, object_fields
+from rankcast.functions.json_text import finite_number, is_single_object, object_fields, oversized_object_fields
 from rankcast.functions.racing import is_servable_grid
 from rankcast.functions.responses import answer, response
 from rankcast.models.classifiers import PodiumModel
@@ -23,13 +23,18 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     starting place. An invalid request has no feature values at all.
     """
     payload, fields = F.col("payload"), F.col("_fields")
-    numbers = requests.withColumn("_fields", object_fields(payload, FEATURES)).withColumns(
-        {name: finite_number(fields[name]) for name in FEATURES}
+    is_object, oversized = F.col("_is_object"), F.col("_oversized")
+    texts = {name: F.nvl2(oversized, oversized[place], fields[name]) for place, name in enumerate(FEATURES)}
+    numbers = (
+        requests.withColumn("_fields", object_fields(payload, FEATURES))
+        .withColumn("_is_object", is_single_object(payload, fields))
+        .withColumn("_oversized", oversized_object_fields(F.when(~is_object, payload), FEATURES))
+        .withColumns({name: finite_number(text) for name, text in texts.items()})
     )
     grid = F.col("grid")
     passes = {name: F.isnotnull(name) for name in FEATURES} | {"grid": is_servable_grid(grid) & (grid == F.rint(grid))}
     failing = F.concat_ws(",", *(F.when(~passed, name) for name, passed in passes.items()))
-    judged = numbers.withColumn("errors", F.when(is_single_object(payload, fields), failing).otherwise(BAD_PAYLOAD))
+    judged = numbers.withColumn("errors", F.when(is_object | oversized.isNotNull(), failing).otherwise(BAD_PAYLOAD))
 
     valid = F.col("errors") == ""
     values = {name: F.when(valid, F.col(name)) for name in FEATURES} | {"grid": F.when(valid, grid.cast("int"))}
@@ -38,8 +43,11 @@ def decode_requests(requests: DataFrame) -> DataFrame:
 
 
 def decode_log(requests: DataFrame) -> DataFrame:
-    """Decode a log in which requests may be delivered more than once, giving one row for each."""
-    return decode_requests(requests.distinct())
+    """Decode a log in which requests may be delivered more than once, giving one row for each.
+
+    Repeats are dropped after decoding, so only the payloads of invalid requests are shuffled.
+    """
+    return decode_requests(requests).distinct()
 
 
 def rejected_requests(decoded: DataFrame) -> DataFrame:

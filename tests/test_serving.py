@@ -25,6 +25,7 @@ from tests.support import SMALL_FOREST, ask_duckdb, assert_rows, settings
 
 USUAL = dict(zip(FEATURES, ["1", "5.0", "5.0", "100", "3", "150", "2"]))
 POINTS = "driver_points_std"
+OVERSIZED = [f', "note": {"7" * 1200}', f', "note": {"[" * 1200}{"]" * 1200}', f', "{"k" * 60_000}": 1']
 
 
 def body(extra="", **changes):
@@ -38,6 +39,8 @@ PAYLOADS_BY_ERRORS = {
         *(body(grid=text) for text in ["24", "3.0", '"3"', "1e1", '"2.0e0"']),
         *(body(driver_points_std=text) for text in ["-0.5", "1e308", "1e-999", "1" + "0" * 30, '"-1E+2"']),
         body(', "grid": 2', grid="0"),
+        *(body(extra) for extra in OVERSIZED),
+        body(grid="3." + "0" * 1200),
         body(', "note": {"grid": 0, "list": [1, {"a": null}]}, "_malformed": "x", "": "NaN"'),
         body(r', "grid": 2', grid=None),
     ],
@@ -45,6 +48,7 @@ PAYLOADS_BY_ERRORS = {
         *(body(grid=text) for text in ["0", "25", "3.5", "-1", "1e30", "null", "true", "[1]", '{"a": 1}', None]),
         *(body(grid=f'"{text}"') for text in ["", " 3", "3 ", "+3", "03", "3.", "3d", "0x3", r"3\n", "٣"]),
         body(', "grid": null'),
+        *(body(OVERSIZED[0], grid=text) for text in ["9" * 1200, "true", "[1]", r'"\ud800"', None]),
         body(', "Grid": 1, "grid ": 1', grid=None),
     ],
     POINTS: [body(driver_points_std=text) for text in ["1e999", "1" + "0" * 400, '"NaN"', '"Infinity"', '"-1e999"']],
@@ -56,6 +60,8 @@ PAYLOADS_BY_ERRORS = {
         *(body(f', "note": {text}') for text in ["NaN", "'a'", '"a\tb"', r'"\x"', "[1,]", "/* no */ 1"]),
         *(body() + tail for tail in [body(), f",{body()}", "x", "}", "]", ",", "] ["]),
         f"[{body()}]",
+        *(body(extra + tail) for extra in OVERSIZED for tail in [",", ', "x": NaN', ', "x": "\t"', "} {"]),
+        *["[" * 1200 + "]" * 1200, "7" * 1200, "[" * 200_000],
         f"\N{BYTE ORDER MARK}{body()}",
     ],
 }
@@ -113,6 +119,22 @@ def test_answers_to_real_requests_agree_with_the_baseline(spark, small_folder, e
     assert np.corrcoef(rows.podium_probability[rows.valid], exact_baseline.chances(rows[rows.valid]))[0, 1] > 0.8
 
 
+def test_answers_to_form_entries_agree_with_the_baseline(spark, small_folder, exact_baseline):
+    entries = read_table(spark, small_folder, FORM_ENTRIES).toPandas()
+    rows = entries.merge(queries.score_form_entries(spark, small_folder).toPandas(), validate="1:1")
+    scored = rows[rows.scored]
+    assert len(rows) == len(entries) and scored.groupby(FEATURES).probability.nunique().max() == 1
+    assert np.corrcoef(scored.probability, exact_baseline.chances(scored))[0, 1] >= 0.7
+
+
+def test_the_weekend_forecast_agrees_with_the_baseline(spark, small_folder, exact_baseline):
+    cars = ask_duckdb(small_folder, UPCOMING_FEATURES).to_pandas()
+    rows = cars.merge(queries.race_weekend_forecast(spark, small_folder).toPandas(), validate="1:1")
+    scored = rows[rows.scored]
+    assert len(rows) == len(cars)
+    assert np.corrcoef(scored.podium_probability, exact_baseline.chances(scored))[0, 1] >= 0.6
+
+
 def test_only_complete_finite_form_entries_get_a_message(spark, messy_folder, model_folder, tmp_path):
     entries = read_table(spark, messy_folder, FORM_ENTRIES)
     rows = entries.toPandas().merge(score_form_log(entries, model_folder, str(tmp_path)).toPandas(), validate="1:1")
@@ -140,6 +162,7 @@ def test_every_known_car_is_tried_from_every_starting_place(spark, small_folder,
     assert trials.logistic_probability.to_numpy() == pytest.approx(exact_baseline.chances(trials), rel=1e-4)
     by_grid = rows.groupby("trial_grid").forest_probability.mean()
     assert by_grid[1] > by_grid[24]
+    assert rows.forest_probability.corr(rows.logistic_probability) >= 0.5
 
 
 def test_a_weekend_run_resumes_only_while_its_inputs_stay_the_same(spark, small_folder, tmp_path, monkeypatch, caplog):

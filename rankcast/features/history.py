@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rankcast.domain import DEFAULT_RULES, FeatureRules
 from rankcast.features.timeline import Timeline, kept_standings
 from rankcast.operators.joins import attach
+from rankcast.operators.slices import Slices
 
 
 class Entrant(NamedTuple):
@@ -31,6 +32,11 @@ class Entrant(NamedTuple):
     def features(self) -> list[str]:
         return [self.form, self.points, self.position]
 
+    @property
+    def after_race(self) -> list[str]:
+        """The points and position that `attach_standings` adds."""
+        return [self.id.replace("_id", suffix) for suffix in ("_points", "_position")]
+
 
 DRIVER = Entrant("driver_id", "driver_form_last5", "driver_points_std", "driver_std_position")
 CONSTRUCTOR = Entrant(
@@ -87,25 +93,31 @@ def constructor_history_by_car(
     return history.withColumn("same_race", F.col("previous_race_id").eqNullSafe(F.col("race_id")))
 
 
-def _history(
-    timeline: Timeline, entrant: Entrant, standings: DataFrame | None, rules: FeatureRules, by_car: bool = False
-) -> DataFrame:
-    def going_in(window: WindowSpec) -> dict[str, Column]:
+def going_in(finishes: DataFrame, slices: Slices, entrant: Entrant, rules: FeatureRules) -> DataFrame:
+    """Add the entrant's form to dated finishes, and its prior standing if they have the one after each race."""
+
+    def from_earlier_races(window: WindowSpec) -> dict[str, Column]:
         recent = window.rowsBetween(-rules.form_races, -1)
         columns = {
             "recent_sum": F.sum("place_sum").over(recent),
             "positions_used": F.coalesce(F.sum("place_count").over(recent), F.lit(0)),
             "previous_race_id": F.lag("race_id").over(window),
         }
-        if standings is not None:
+        if "points" in finishes.columns:
             columns[entrant.points] = F.lag("points").over(window)
             columns[entrant.position] = F.lag("standing_position").over(window).cast("double")
         return columns
 
+    form = mean_place(F.col("recent_sum"), F.col("positions_used"), rules)
+    history = slices.look_back(finishes, rules.form_races, from_earlier_races)
+    return history.withColumn(entrant.form, form).drop("recent_sum")
+
+
+def _history(
+    timeline: Timeline, entrant: Entrant, standings: DataFrame | None, rules: FeatureRules, by_car: bool = False
+) -> DataFrame:
     finishes = _car_finishes(timeline.results) if by_car else finishes_by_race(timeline.results, entrant)
     if standings is not None:
         kept = kept_standings(standings, entrant.id)
         finishes = attach(finishes, kept, entrant.key, "left") if by_car else finishes.join(kept, entrant.key, "left")
-    history = timeline.slices(entrant.id, by_car).look_back(timeline.dated(finishes), rules.form_races, going_in)
-    form = mean_place(F.col("recent_sum"), F.col("positions_used"), rules)
-    return history.withColumn(entrant.form, form).drop("recent_sum")
+    return going_in(timeline.dated(finishes), timeline.slices(entrant.id, by_car), entrant, rules)

@@ -22,6 +22,7 @@ def candidate_rows(
 ) -> DataFrame:
     """Every result of `timeline` with its features, some of which may be null. Standings come from `tables`."""
     team_history, key = (constructor_history_by_car, CAR_KEY) if by_car else (constructor_history, TEAM_KEY)
+    timeline = timeline.shared()
     drivers, teams = concurrently(
         tables.results.sparkSession,
         [

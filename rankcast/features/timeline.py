@@ -1,6 +1,6 @@
 """The results that count, and their order in time."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from rankcast.domain import CAR_KEY, ENTRY, LABEL, TEAM_KEY
 from rankcast.functions.numbers import finite
 from rankcast.functions.racing import podium_label, sort_day
 from rankcast.operators.joins import attach
+from rankcast.operators.partitions import unpruned
 from rankcast.operators.slices import Slices
 from rankcast.operators.versions import latest
 from rankcast.session import concurrently
@@ -72,6 +73,7 @@ class Timeline:
 
     races: DataFrame
     results: DataFrame
+    sample: DataFrame | None = None
 
     @classmethod
     def of(cls, races: DataFrame, raw_results: DataFrame) -> "Timeline":
@@ -82,7 +84,13 @@ class Timeline:
 
     def slices(self, entrant_id: str, by_car: bool = False) -> Slices:
         """Plan windows over each entrant's races. `by_car` also orders a race's cars, by arrival."""
-        return Slices.plan(self.dated(self.results), [entrant_id], CAR_ORDER if by_car else RACE_ORDER, CAR_KEY)
+        rows = self.dated(self.results) if self.sample is None else self.sample
+        return Slices.plan(rows, [entrant_id], CAR_ORDER if by_car else RACE_ORDER, CAR_KEY)
+
+    def shared(self) -> "Timeline":
+        """The same timeline for several windows: they plan from one stored sample and read one shuffle."""
+        sample = materialize(Slices.sample(self.dated(self.results), CAR_KEY))
+        return replace(self, results=unpruned(self.results), sample=sample)
 
     def numbered(self) -> DataFrame:
         """Number the results from 1, overall and within each driver's career."""

@@ -1,6 +1,7 @@
-"""Sharing out work that is much larger than its input."""
+"""Steering how work is shared out among tasks and among the branches of a plan."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def distribute(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -15,3 +16,11 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal the rows out evenly if they come from too few files to keep every core busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
+
+def unpruned(rows: DataFrame) -> DataFrame:
+    """The same rows behind a filter that is always true but needs every column.
+
+    Spark reuses a shuffle only among branches that take the same columns from it, which this ensures.
+    """
+    return rows.where(F.pmod(F.hash(*rows.columns), F.lit(2)) >= 0)

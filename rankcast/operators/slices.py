@@ -22,10 +22,11 @@ from rankcast.functions.numbers import uniform
 SLICE_ROWS_SETTING = "spark.rankcast.sliceRows"
 DEFAULT_SLICE_ROWS = 25_000
 
-# Bounds all that is collected or broadcast here. Past this number, slices grow instead.
-MAX_SLICES = 8192
+# Past this many slices they first grow, up to the second number of rows, and only then get more. What is
+# collected thus stays in proportion to the number of tasks, as it does for Spark's own range partitioning.
+USUAL_SLICES = 8192
+MAX_SLICE_ROWS = 10_000_000
 _POINTS_PER_SLICE = 40
-_MAX_POINTS = MAX_SLICES * _POINTS_PER_SLICE
 
 SLICE = "_slice"
 
@@ -70,30 +71,40 @@ class Slices:
         The sample is drawn by a hash of `identity`, by default the keys and order. Name columns that
         Spark can filter on at the scan, or else pass a stored table. `counted` is as in `look_back`.
         """
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        per_slice = min(_POINTS_PER_SLICE, slice_rows)
+        slice_rows, per_slice = _slice_size(rows)
         place = [*keys, *order]
-        lot, rate = uniform(0, *(identity or place)), per_slice / slice_rows
         group_hash = F.xxhash64(F.lit(0), *keys)
-
-        sizes = rows.where(lot < rate).groupBy(group_hash).count().where(F.col("count") >= 2 * per_slice)
-        oversized = dict(sizes.orderBy(F.desc("count")).limit(MAX_SLICES).collect())
+        sizes = cls.sample(rows, identity or place).groupBy(group_hash).count().where(F.col("count") >= 2 * per_slice)
+        oversized = dict(sizes.limit(USUAL_SLICES).collect())
         if not oversized:
             return cls(keys, order)
 
+        are_all = len(oversized) < USUAL_SLICES
+        sampled = sum(oversized.values()) if are_all else sizes.agg(F.sum("count")).first()[0]
+        growth = max(1.0, min(sampled / per_slice / USUAL_SLICES, MAX_SLICE_ROWS / slice_rows))
+        if not are_all:
+            oversized = dict(sizes.where(F.col("count") >= 2 * per_slice * growth).collect())
+
         is_oversized = group_hash.isin(list(oversized))
-        sample = rows.where(is_oversized & (lot < rate * min(1.0, _MAX_POINTS / sum(oversized.values()))))
         points = (
-            sample.groupBy(place)
+            cls.sample(rows, identity or place, growth)
+            .where(is_oversized)
+            .groupBy(place)
             .agg(F.max(counted or F.lit(True)).alias("_counted"))
             .orderBy(place)
-            .limit(2 * _MAX_POINTS)
+            .limit(2 * round(sampled / growth) + per_slice)
             .select(F.to_json(F.struct(*keys)), F.to_json(F.struct(place)), "_counted")
             .collect()
         )
         point_type = rows.select(place).schema.toNullable()
         return cls(keys, order, [_Point(*row) for row in points], per_slice, point_type, is_oversized)
 
+    @staticmethod
+    def sample(rows: DataFrame, identity: Sequence[str], thinning: float = 1.0) -> DataFrame:
+        """All that `plan` looks at. Stored, it can stand in for the rows in several plans with this `identity`."""
+        slice_rows, per_slice = _slice_size(rows)
+        return rows.where(uniform(0, *identity) < per_slice / slice_rows / thinning)
+
     @property
     def cut_count(self) -> int:
         return len(self._cuts())
@@ -184,7 +195,7 @@ class Slices:
         slice_id = F.struct(*self.keys, SLICE).alias("_slice_id")
         earlier = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         before = F.struct(*(aggregate(F.col(name)).over(earlier).alias(name) for name in values))
-        # One row per slice of an oversized group, so three times MAX_SLICES rows at most.
+        # One row per slice of an oversized group, so a few more than there are cuts.
         carried = (
             rows.where(self.is_oversized)
             .groupBy(*self.keys, SLICE)
@@ -193,7 +204,13 @@ class Slices:
         )
         return (
             rows.withColumns(so_far(*self.keys, SLICE) | {"_slice_id": slice_id})
-            .join(F.broadcast(carried), "_slice_id", "left")
+            .join(F.broadcast(carried) if self.cut_count <= 4 * USUAL_SLICES else carried, "_slice_id", "left")
             .withColumns({name: combine(F.col(name), F.col("_before")[name]) for name in values})
             .drop(SLICE, "_slice_id", "_before")
         )
+
+
+def _slice_size(rows: DataFrame) -> tuple[int, int]:
+    """How many rows and how many sampled points a slice should have."""
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    return slice_rows, min(_POINTS_PER_SLICE, slice_rows)

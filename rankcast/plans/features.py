@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 
 from rankcast.domain import DEFAULT_RULES, FeatureRules
 from rankcast.features.table import build_features, headline_figures
@@ -19,12 +19,13 @@ def write_feature_file(
     tables: RaceTables, output: str, rules: FeatureRules = DEFAULT_RULES, file_format: str = "csv", by_car: bool = False
 ) -> Row:
     """Write `<output>/features.<file_format>` anew; report its row count, podium rate and season range."""
-    features, path = build_features(tables, rules, by_car), FEATURE_TABLE.path(output, file_format)
+    written, path = Observation(), FEATURE_TABLE.path(output, file_format)
+    features = build_features(tables, rules, by_car).observe(written, *headline_figures())
     if file_format == "csv":
         write_csv(features, path)
     else:
         replacing(features).save(path, file_format)
-    figures = read_feature_file(features.sparkSession, output, file_format).agg(*headline_figures()).first()
+    figures = Row(**written.get)
     logger.info("Feature table %s: %s", path, figures.asDict())
     return figures
 

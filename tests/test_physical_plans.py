@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankcast.features import queries as features
+from rankcast.features.table import build_features
 from rankcast.forecasts import queries as forecasts
 from rankcast.ingest import queries as ingest
 from rankcast.models import queries as models
 from rankcast.operators.joins import MAX_LISTED_IDS, attach, maybe_among
 from rankcast.operators.versions import first_rows, latest
 from rankcast.sources.keyed_table import KeyedTable
+from rankcast.sources.tables import RaceTables
 from tests.support import AS_IF_LARGE, assert_rows, executed_plan, settings
 
 UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|EvalPython"
@@ -53,6 +55,13 @@ def test_features_read_only_their_columns_and_sort_each_history_once(spark, smal
     assert len(re.findall(r"- Window ", plan)) == 2
 
 
+def test_both_histories_share_one_scan_and_one_deduplication_of_the_results(spark, small_folder):
+    with settings(spark, AS_IF_LARGE):
+        plan = executed_plan(build_features(RaceTables.read(spark, small_folder)))
+    assert len(re.findall(r"FileScan parquet \[result_id", plan)) == 1
+    assert re.search(r"ReusedExchange.*hashpartitioning\(race_id#\w+, driver_id", plan)
+
+
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, skewed):
     tiny_tasks = {
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -68,7 +77,8 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, skewed):
 def test_fetching_from_a_keyed_table_filters_at_the_scan(spark, tmp_path, count, pushed):
     table, wanted = KeyedTable(spark, str(tmp_path), ["id"], "id bigint"), spark.range(10, 10 + 2 * count, 2)
     table.write(0, spark.range(5000))
-    assert pushed in executed_plan(table.read().where(maybe_among(wanted, "id")))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        assert pushed in executed_plan(table.read().where(maybe_among(wanted, "id")))
     assert_rows(table.fetch(wanted, 0), wanted)
 
 

@@ -75,7 +75,17 @@ def test_small_groups_are_left_whole(spark, rows):
 
 
 def test_slices_grow_rather_than_collect_more_points(spark, rows, monkeypatch):
-    monkeypatch.setattr(slices_module, "_MAX_POINTS", 400)
+    monkeypatch.setattr(slices_module, "USUAL_SLICES", 10)
     slices = plan(spark, rows, 50)
     assert 300 < len(slices.points) < 500
     assert slices.assign(rows).groupBy(*KEYS, SLICE).count().agg(F.max("count")).first()[0] < 800
+
+
+@pytest.mark.parametrize("size", [3000, 30_000])
+def test_slices_stop_growing_and_every_large_group_is_cut(spark, monkeypatch, size):
+    monkeypatch.setattr(slices_module, "USUAL_SLICES", 3)
+    monkeypatch.setattr(slices_module, "MAX_SLICE_ROWS", 100)
+    rows = spark.range(size).selectExpr("id", "id % 6 as team", "hash(id) as day")
+    slices = plan(spark, rows, 50)
+    assert slices.assign(rows).groupBy(*KEYS, SLICE).count().agg(F.max("count")).first()[0] < 200
+    assert_rows(slices.running_sums(rows, {"place": F.lit(1)}), rows.withColumn("place", F.row_number().over(plain())))

@@ -10,6 +10,7 @@ from rankcast.catalog import QUERIES
 from rankcast.cli import options
 from rankcast.cli.options import chosen_forest, chosen_rules
 from rankcast.features import maintenance
+from rankcast.features.repair import FeatureStore
 from rankcast.plans.corrections import write_corrected_results
 from rankcast.plans.features import write_feature_file
 from rankcast.plans.scoring import score_form_log, score_request_log
@@ -68,8 +69,7 @@ def correct_results(spark: SparkSession, given: Namespace) -> None:
 def correct_features(spark: SparkSession, given: Namespace) -> None:
     """Repair a stored feature table after rulings, building it first if there is none."""
     tables, corrections = RaceTables.read(spark, given.input), read_table(spark, given.input, CORRECTIONS)
-    table = maintenance.stored_features(spark, given.output)
-    changes = maintenance.refresh_after_corrections(table, tables, corrections, chosen_rules(given))
+    changes = FeatureStore(spark, given.output, chosen_rules(given)).refresh(tables, corrections)
     _show("changes", changes.groupBy("change_kind").count())
 
 

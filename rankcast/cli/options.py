@@ -31,10 +31,6 @@ def model(parser: ArgumentParser) -> None:
     parser.add_argument("--model", required=True, metavar="FOLDER", help="the output folder of a training job")
 
 
-def registry(parser: ArgumentParser) -> None:
-    parser.add_argument("--registry", required=True, metavar="FOLDER", help="the models folder of stream-retrain")
-
-
 def keyed_table(parser: ArgumentParser) -> None:
     parser.add_argument("--table", required=True, metavar="FOLDER", help="a table that a job keeps up to date")
 
@@ -69,6 +65,7 @@ def seed(parser: ArgumentParser) -> None:
 def trees(parser: ArgumentParser) -> None:
     _number(parser, "--trees", DEFAULT_FOREST.trees, "trees in the forest")
     _number(parser, "--max-bins", DEFAULT_FOREST.max_bins, "ranges of each feature between which trees can split")
+    _number(parser, "--max-rows", DEFAULT_FOREST.max_rows, "labelled rows that each 25 trees learn from, at most")
     seed(parser)
 
 

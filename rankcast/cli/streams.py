@@ -29,8 +29,8 @@ def stream_score(spark: SparkSession, given: Namespace) -> None:
 
 
 def stream_score_latest(spark: SparkSession, given: Namespace) -> None:
-    """Answer arriving requests with the newest model of a registry, switching without a stop."""
-    _follow(SwappingScorer(spark, given.output, given.registry), given, REQUESTS)
+    """Answer arriving requests with the newest saved model, switching without a stop."""
+    _follow(SwappingScorer(spark, given.output, given.model), given, REQUESTS)
 
 
 def stream_health(spark: SparkSession, given: Namespace) -> None:
@@ -70,7 +70,7 @@ _STREAM = [options.source, options.target, options.trigger]
 
 COMMANDS = {
     stream_score: [options.model, *_STREAM],
-    stream_score_latest: [options.registry, *_STREAM],
+    stream_score_latest: [options.model, *_STREAM],
     stream_health: _STREAM,
     stream_form: _STREAM,
     stream_features: [*_STREAM, options.rules],

@@ -1,6 +1,6 @@
 """Features of chosen cars only, looked up from the history strictly before their race.
 
-This serves cars that have not raced yet, and jobs that add to or repair a stored table. Only the
+This serves cars that have not raced yet, and jobs that add seasons to a stored table. Only the
 entrants concerned are windowed, from a few races before the first one that is asked about.
 """
 
@@ -42,7 +42,7 @@ def look_up_features(cars: DataFrame, timeline: Timeline, tables: RaceTables, ru
     return cars.join(drivers, CAR_KEY).join(teams, TEAM_KEY)
 
 
-def results_around(cars: DataFrame, timeline: Timeline, entrant: Entrant) -> DataFrame:
+def _results_around(cars: DataFrame, timeline: Timeline, entrant: Entrant) -> DataFrame:
     """The dated results of the entrants of `cars`; `is_early` marks those before their first race there."""
     firsts = cars.groupBy(entrant.id).agg(F.min(F.struct(*RACE_ORDER)).alias("first_race"))
     results = timeline.dated(attach(timeline.results, firsts, [entrant.id]))
@@ -83,7 +83,7 @@ def _look_up(
 
 def _races_in_question(cars: DataFrame, timeline: Timeline, entrant: Entrant, depth: int) -> DataFrame:
     """A row for each race of an entrant in `cars`, and one marked `raced` for each `finish` that these may need."""
-    finishes = finishes_by_race(results_around(cars, timeline, entrant), entrant, "race_day", "is_early")
+    finishes = finishes_by_race(_results_around(cars, timeline, entrant), entrant, "race_day", "is_early")
     # An entrant's early races form one group, of which the last few stay. Each later race is its own.
     groups = [entrant.id, F.when(~F.col("is_early"), F.col("race_id"))]
     history = last_rows(finishes, groups, RACE_ORDER, depth).select(

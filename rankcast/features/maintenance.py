@@ -1,30 +1,17 @@
-"""Keeping a stored feature table current: adding seasons, and repairing rows when results change."""
+"""A feature table with one folder per season, to which new seasons are added."""
 
-from functools import partial, reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankcast.domain import CAR_KEY, DEFAULT_RULES, ENTRY, HISTORY_FEATURES, FeatureRules
-from rankcast.features.history import CONSTRUCTOR, DRIVER, Entrant
-from rankcast.features.lookup import look_up_features, results_around
-from rankcast.features.table import build_features, candidate_rows, complete_rows
-from rankcast.features.timeline import RACE_ORDER, Timeline, kept_results
-from rankcast.functions.numbers import differs
-from rankcast.ingest.corrections import apply_corrections
-from rankcast.operators.joins import attach, matching, maybe_among
-from rankcast.operators.slices import Slices
-from rankcast.session import concurrently
-from rankcast.sources.keyed_table import DELETED, KeyedTable
+from rankcast.domain import DEFAULT_RULES, ENTRY, FeatureRules
+from rankcast.features.lookup import look_up_features
+from rankcast.features.table import complete_rows
+from rankcast.features.timeline import Timeline, kept_results
+from rankcast.operators.joins import matching
 from rankcast.sources.schemas import FEATURE_TABLE
 from rankcast.sources.storage import materialize
 from rankcast.sources.tables import RaceTables
 
-# Once this share of all races has changed, finding the rows in reach costs more than computing them all.
-REBUILD_SHARE_SETTING = "spark.rankcast.rebuildShare"
-DEFAULT_REBUILD_SHARE = 0.02
-
 _RESULT = [*ENTRY, "grid", "position_order"]
 
 
@@ -47,102 +34,3 @@ def append_seasons(tables: RaceTables, folder: str, from_season: int, rules: Fea
     new_races = tables.races.where(F.col("season") >= from_season)
     cars = materialize(timeline.dated(kept_results(matching(tables.results, new_races, ["race_id"])).select(_RESULT)))
     write_seasons(complete_rows(look_up_features(cars, timeline, tables, rules), rules), folder)
-
-
-def stored_features(spark: SparkSession, folder: str) -> KeyedTable:
-    """The feature table `<folder>/features`, which can be repaired row by row."""
-    return KeyedTable(spark, f"{folder}/{FEATURE_TABLE.name}", FEATURE_TABLE.key, FEATURE_TABLE.ddl)
-
-
-def refresh_after_corrections(
-    table: KeyedTable, tables: RaceTables, corrections: DataFrame, rules: FeatureRules = DEFAULT_RULES
-) -> DataFrame:
-    """Bring the feature table of `tables` up to date with all rulings so far, and return the changes.
-
-    An empty `table` is first filled with the features of the uncorrected results.
-    """
-
-    def fill_if_empty() -> None:
-        if not table.has(0):
-            table.write(0, build_features(tables, rules))
-
-    corrected = apply_corrections(tables.results, corrections).select(_RESULT)
-    results, _ = concurrently(table.spark, [partial(materialize, corrected), fill_if_empty])
-    ruled = corrections.select(ENTRY).distinct()
-    touched = ruled.union(matching(tables.results, ruled, CAR_KEY).select(ENTRY))
-    return repair(table, table.last_version() + 1, tables._replace(results=results), touched, rules)
-
-
-def repair(table: KeyedTable, version: int, tables: RaceTables, touched: DataFrame, rules: FeatureRules) -> DataFrame:
-    """Recompute the rows that changed results can affect; write and return those that differ.
-
-    `tables` holds the results as they are now, stored and one per car. `touched` lists race, driver
-    and constructor of every changed result, both as it was and as it is.
-    """
-    timeline = Timeline(tables.races, tables.results)
-    touched = materialize(timeline.dated(touched.distinct()))
-    rebuild_share = float(table.spark.conf.get(REBUILD_SHARE_SETTING, str(DEFAULT_REBUILD_SHARE)))
-    if touched.select("race_id").distinct().count() > rebuild_share * tables.races.count():
-        old, candidates = table.read(version - 1), candidate_rows(timeline, tables, rules)
-    else:
-        stale = _stale_cars(touched, _concerning(touched, tables), rules.form_races)
-        old = table.fetch(stale.select(CAR_KEY).union(touched.select(CAR_KEY)), version - 1)
-        history = _concerning(stale, tables)
-        candidates = look_up_features(stale, Timeline(history.races, history.results), history, rules)
-    changes = materialize(_differences(old, complete_rows(candidates, rules)))
-    table.write(version, changes.withColumn(DELETED, F.col("change_kind") == "removed"))
-    return changes
-
-
-def _concerning(cars: DataFrame, tables: RaceTables) -> RaceTables:
-    """The tables cut down to about the drivers and constructors of `cars`, so that later scans are short."""
-    filters = [partial(maybe_among, cars, entrant.id) for entrant in (DRIVER, CONSTRUCTOR)]
-    of_drivers, of_teams = concurrently(cars.sparkSession, filters)
-    return RaceTables(
-        tables.races,
-        materialize(tables.results.where(of_drivers | of_teams).select(_RESULT)),
-        tables.driver_standings.where(of_drivers),
-        tables.constructor_standings.where(of_teams),
-    )
-
-
-def _stale_cars(touched: DataFrame, tables: RaceTables, depth: int) -> DataFrame:
-    """The dated results whose driver or constructor has a touched race among its last few."""
-    timeline = Timeline(tables.races, tables.results)
-    reaches = [partial(_reach, touched, timeline, entrant, depth) for entrant in (DRIVER, CONSTRUCTOR)]
-    drivers, teams = concurrently(touched.sparkSession, reaches)
-    marked = attach(timeline.results, drivers.withColumn("by_driver", F.lit(True)), DRIVER.key, "left")
-    marked = attach(marked, teams.withColumn("by_team", F.lit(True)), CONSTRUCTOR.key, "left")
-    return materialize(timeline.dated(marked.where(F.col("by_driver") | F.col("by_team")).select(_RESULT)))
-
-
-def _reach(touched: DataFrame, timeline: Timeline, entrant: Entrant, depth: int) -> DataFrame:
-    """The entrants' races that a change can affect: the touched ones and the `depth` after each."""
-    races = results_around(touched, timeline, entrant).where(~F.col("is_early"))
-    rows = materialize(
-        races.select(entrant.id, *RACE_ORDER, F.lit(False).alias("is_touched"))
-        .union(touched.select(entrant.id, *RACE_ORDER, F.lit(True)))
-        .groupBy(entrant.id, *RACE_ORDER)
-        .agg(F.max("is_touched").alias("is_touched"))
-    )
-    flagged = Slices.plan(rows, [entrant.id], RACE_ORDER).look_back(
-        rows, depth, lambda window: {"in_reach": F.max("is_touched").over(window.rowsBetween(-depth, 0))}
-    )
-    return materialize(flagged.where("in_reach").select(entrant.key))
-
-
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Rows that were added, removed or changed, with their new values or else their old ones."""
-
-    def has_changed(name: str) -> Column:
-        before, after = F.col("old")[name], F.col("new")[name]
-        return differs(before, after) if name in HISTORY_FEATURES else ~before.eqNullSafe(after)
-
-    values = [name for name in FEATURE_TABLE.columns if name not in CAR_KEY]
-    both = old.select(*CAR_KEY, F.struct(values).alias("old")).join(
-        new.select(*CAR_KEY, F.struct(values).alias("new")), CAR_KEY, "full"
-    )
-    changed = reduce(or_, map(has_changed, values))
-    kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").when(changed, "changed")
-    changes = both.select(kind.alias("change_kind"), *CAR_KEY, F.coalesce("new", "old").alias("row"))
-    return changes.dropna(subset="change_kind").select("*", "row.*").select("change_kind", *FEATURE_TABLE.columns)

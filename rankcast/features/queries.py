@@ -14,6 +14,7 @@ from rankcast.features.history import (
     driver_history,
 )
 from rankcast.features.lookup import upcoming_features
+from rankcast.features.repair import FeatureStore
 from rankcast.features.table import build_features, candidate_rows, headline_figures
 from rankcast.features.timeline import STANDINGS_AFTER_RACE, Timeline, attach_standings, label_results
 from rankcast.operators.profiles import approximate_quantiles, correlations, stability_index
@@ -69,9 +70,8 @@ def append_new_season(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_corrected_features(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that rulings add to, change in or remove from a stored feature table."""
-    tables = RaceTables.read(spark, folder)
-    table = maintenance.stored_features(spark, scratch_folder(spark))
-    return maintenance.refresh_after_corrections(table, tables, read_table(spark, folder, CORRECTIONS))
+    store = FeatureStore(spark, scratch_folder(spark))
+    return store.refresh(RaceTables.read(spark, folder), read_table(spark, folder, CORRECTIONS))
 
 
 def labelled_results(spark: SparkSession, folder: str) -> DataFrame:

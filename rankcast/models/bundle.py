@@ -1,6 +1,8 @@
-"""Saving a model with its scaling and feature order as one folder, and loading it again.
+"""Saving a model with its scaling and feature order as one bundle, and loading it again.
 
-The folder is an ordinary MLlib `PipelineModel`, so any Spark application can load it.
+A bundle is an ordinary MLlib `PipelineModel`, so any Spark application can load it. Each is a numbered
+folder under `<folder>/model`, and the newest complete one counts. A save therefore replaces the old model
+only at the moment it ends, and a failed one changes nothing. Older bundles are left for a retention rule.
 """
 
 from functools import partial, reduce
@@ -13,54 +15,51 @@ from pyspark.sql import functions as F
 from rankcast.models.classifiers import ForestModel, PodiumModel
 from rankcast.models.preparation import Scaling
 from rankcast.session import concurrently
-from rankcast.sources.storage import complete_numbers, is_complete, numbered_folder
+from rankcast.sources.storage import complete_numbers, numbered_folder
 
-BUNDLE = "model"
-_SCALING = f"{BUNDLE}/scaling"
+_SCALING = "scaling"
 
 
-def save_bundle(spark: SparkSession, model: PodiumModel, folder: str) -> None:
-    """Write `<folder>/model` in place of an older bundle.
+def save_bundle(spark: SparkSession, model: PodiumModel, folder: str, version: int | None = None) -> None:
+    """Add a bundle, by default with the next number. The scaling is written last and marks it as complete."""
+    path = bundle_path(spark, folder, version or (newest_version(spark, folder) or 0) + 1)
+    model.pipeline.write().overwrite().save(path)
+    model.scaling.save(spark, f"{path}/{_SCALING}")
 
-    The scaling lies inside it and is written last, so a bundle that has it is whole and of one fit.
-    """
-    model.pipeline.write().overwrite().save(f"{folder}/{BUNDLE}")
-    model.scaling.save(spark, last_part(folder))
 
-
-def load_bundle(spark: SparkSession, folder: str) -> PodiumModel:
-    """Restore the model saved under `folder`, of whichever kind, from storage alone."""
-    if not is_complete(spark, last_part(folder)):
-        raise FileNotFoundError(f"{folder} holds no complete model bundle.")
-    parts = [partial(Scaling.load, spark, last_part(folder)), partial(PipelineModel.load, f"{folder}/{BUNDLE}")]
+def load_bundle(spark: SparkSession, folder: str, version: int | None = None) -> PodiumModel:
+    """Restore a model of whichever kind, by default the newest, from storage alone."""
+    path = bundle_path(spark, folder, version)
+    parts = [partial(Scaling.load, spark, f"{path}/{_SCALING}"), partial(PipelineModel.load, path)]
     return PodiumModel.of(*concurrently(spark, parts))
 
 
-def saved_nodes(spark: SparkSession, folder: str, forest: ForestModel) -> DataFrame:
-    """The nodes of the `forest` saved under `folder`, as MLlib stores them, with `tree` counting across groves."""
-    first_trees = accumulate((grove.getNumTrees for grove in forest.groves), initial=0)
-    tables = (
-        spark.read.parquet(f"{folder}/{BUNDLE}/stages/*_{grove.uid}/data").selectExpr(
-            f"treeID + {first_tree} as tree", "nodeData.*"
-        )
-        for grove, first_tree in zip(forest.groves, first_trees)
-    )
-    return reduce(DataFrame.union, tables)
+def newest_version(spark: SparkSession, folder: str) -> int | None:
+    """The highest complete version. One that is still being written is not seen."""
+    return max(complete_numbers(spark, f"{folder}/model", "version", _SCALING), default=None)
 
 
-def last_part(folder: str) -> str:
-    """The path whose finished write shows that the bundle under `folder` is complete."""
-    return f"{folder}/{_SCALING}"
+def bundle_path(spark: SparkSession, folder: str, version: int | None = None) -> str:
+    """Where a bundle lies, by default the newest."""
+    version = version or newest_version(spark, folder)
+    if version is None:
+        raise FileNotFoundError(f"{folder} holds no complete model bundle.")
+    return numbered_folder(f"{folder}/model", "version", version)
 
 
-def version_folder(registry: str, version: int) -> str:
-    """Where a registry, a folder of numbered bundles, keeps one of them."""
-    return numbered_folder(registry, "version", version)
+def last_parts(folder: str) -> str:
+    """A pattern for the paths whose finished write shows that a bundle is complete."""
+    return f"{folder}/model/version-*/{_SCALING}"
 
 
-def newest_version(spark: SparkSession, registry: str) -> int | None:
-    """The highest complete version. One that is still being written is not seen."""
-    return max(complete_numbers(spark, registry, "version", _SCALING), default=None)
+def saved_nodes(spark: SparkSession, path: str, forest: ForestModel) -> DataFrame:
+    """The nodes of the `forest` in the bundle at `path`, as MLlib stores them, with `tree` counting across groves."""
+    first_trees = accumulate((grove.getNumTrees for grove in forest.groves), initial=0)
+    tables = (
+        spark.read.parquet(f"{path}/stages/*_{grove.uid}/data").selectExpr(f"treeID + {first} as tree", "nodeData.*")
+        for grove, first in zip(forest.groves, first_trees)
+    )
+    return reduce(DataFrame.union, tables)
 
 
 def compare_scores(first: PodiumModel, second: PodiumModel, rows: DataFrame) -> DataFrame:

@@ -20,10 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.domain import CAR_KEY, LABEL, SEED
-from rankcast.functions.numbers import sigmoid
+from rankcast.functions.numbers import sigmoid, uniform
 from rankcast.models.preparation import Scaling, TrainingSet
 from rankcast.operators.partitions import use_all_cores
+from rankcast.operators.versions import first_rows
 from rankcast.session import concurrently
+from rankcast.sources.storage import materialize
 from rankcast.sources.tables import small_table
 
 MAX_ITERATIONS = 1000
@@ -34,33 +36,26 @@ _GRADIENT_TOLERANCE = 1e-7
 _INPUTS = "_inputs"
 _WEIGHT_STEP = 2.0**-20
 
-# How the work of growing a forest is divided. None of this depends on the cluster, so neither does the forest.
-_MIN_FOREST_TASKS = 8
-_FOREST_ROWS_PER_TASK = 100_000
-_MAX_GROVES = 8
-_LEAVES_PER_GROVE = 2**16
-_ROW_TREE_PAIRS_PER_GROVE = 2**24
-_TREES_WORTH_A_FIT = 50
+# An MLlib fit sends all its trees to every task at every level, so a forest is grown in several, the groves.
+TREES_PER_GROVE = 25
 
 
 class ForestSettings(NamedTuple):
-    """Every level of depth costs a pass over the rows and can double the model; MLlib allows up to 30."""
+    """Trees are grown in full, as far as MLlib's limit of 30 levels.
+
+    A full tree grows with its rows, and the model must fit in one JVM. So each grove of 25 trees learns from its
+    own draw of at most `max_rows` labelled rows, which bounds a tree at twice that many nodes.
+    """
 
     trees: int = 200
-    max_depth: int = 8
-    max_bins: int = 32
+    max_depth: int = 30
+    max_bins: int = 64
     seed: int = SEED
+    max_rows: int = 8000
 
-    def grove_sizes(self, row_count: int) -> list[int]:
-        """How many trees each MLlib fit, or grove, grows.
-
-        A fit sends all its trees to every task at every level, and caches a few bytes for each row and
-        tree. So a forest is grown in several fits if its trees are deep or its rows are many. Each fit
-        prepares the rows anew, which limits how far splitting pays.
-        """
-        for_depth = self.trees * min(2**self.max_depth, row_count) / _LEAVES_PER_GROVE
-        for_rows = min(self.trees * row_count / _ROW_TREE_PAIRS_PER_GROVE, self.trees / _TREES_WORTH_A_FIT)
-        groves = min(math.ceil(max(for_depth, for_rows)), _MAX_GROVES, self.trees)
+    @property
+    def grove_sizes(self) -> list[int]:
+        groves = math.ceil(self.trees / TREES_PER_GROVE)
         return [(self.trees + grove) // groves for grove in range(groves)]
 
 
@@ -133,59 +128,75 @@ class LogisticModel(PodiumModel):
         return small_table(spark, rows, "term string, coefficient double, odds_ratio double")
 
 
+def grove_rows(training: TrainingSet, settings: ForestSettings) -> DataFrame:
+    """The rows that each `grove` learns from: those with the lowest seeded hashes, in the classes' proportions."""
+    podiums = min(math.ceil(settings.max_rows * training.podiums / training.row_count), settings.max_rows - 1)
+    is_podium = F.col(LABEL) == 1
+    quota = F.when(is_podium, podiums).otherwise(settings.max_rows - podiums)
+    class_size = F.when(is_podium, training.podiums).otherwise(training.row_count - training.podiums)
+    groves = F.explode(F.sequence(F.lit(0), F.lit(len(settings.grove_sizes) - 1))).alias("grove")
+    rows = training.rows.select(*CAR_KEY, LABEL, *training.scaling.features, groves)
+    lot = uniform(settings.seed, "grove", *CAR_KEY)
+    # Only a little more than each quota is shuffled to be ranked, however many rows there are.
+    likely = rows.where(lot * class_size < 1.1 * quota + 200)
+    ranked = first_rows(likely, ["grove", LABEL], [lot, *CAR_KEY], settings.max_rows, "place")
+    return ranked.where(F.col("place") <= quota).drop("place")
+
+
 class ForestModel(PodiumModel):
-    """The pipeline assembles the features and applies one or more groves, whose trees all vote equally.
+    """The pipeline assembles the features, applies the groves and averages all their trees.
 
-    Rows are sorted by their features within each task, so that neighbours visit the same cached nodes.
+    Like MLlib's own classifiers, it adds the vector `probability` and the likelier class as `prediction`.
     """
 
     kind = "forest"
 
     @classmethod
     def fit(cls, training: TrainingSet, settings: ForestSettings = DEFAULT_FOREST) -> "ForestModel":
-        """Grow a forest in which every tree draws from all rows. The same rows and seed give the same forest.
+        """Grow the groves side by side. The same rows and settings give the same forest on any cluster.
 
-        MLlib draws its bootstrap samples per partition, so rows are laid out by their content alone.
+        MLlib draws its bootstrap samples in row order, so rows are laid out by their content alone.
         Weights are rounded to a binary fraction, whose sums don't depend on the order of addition.
         """
-        features, sizes = training.scaling.features, settings.grove_sizes(training.row_count)
-        tasks = math.ceil(max(_MIN_FOREST_TASKS / len(sizes), training.row_count / _FOREST_ROWS_PER_TASK))
-        rows = training.rows.repartition(tasks, *CAR_KEY).sortWithinPartitions(*features, *CAR_KEY)
+        features, drawn = training.scaling.features, materialize(grove_rows(training, settings))
         assembler = VectorAssembler(inputCols=features, outputCol=_INPUTS, handleInvalid="keep")
-        cases = assembler.transform(rows).withColumn("weight", F.rint(training.weight() / _WEIGHT_STEP) * _WEIGHT_STEP)
+        weight = F.rint(training.weight() / _WEIGHT_STEP) * _WEIGHT_STEP
 
-        def grow(grove: int) -> RandomForestClassificationModel:
+        def grow(grove: int, trees: int) -> RandomForestClassificationModel:
+            rows = drawn.where(F.col("grove") == grove).coalesce(1).sortWithinPartitions(*features, *CAR_KEY)
             forest = RandomForestClassifier(
                 featuresCol=_INPUTS,
                 labelCol=LABEL,
                 weightCol="weight",
                 probabilityCol=f"grove_{grove}_probability",
-                numTrees=sizes[grove],
+                numTrees=trees,
                 maxDepth=settings.max_depth,
                 maxBins=settings.max_bins,
                 featureSubsetStrategy=str(math.isqrt(len(features))),
-                # Each partition adds its number to the seed, so groves must be that far apart.
-                seed=settings.seed + grove * tasks,
+                seed=settings.seed + grove,
                 cacheNodeIds=True,
+                checkpointInterval=-1,
             )
+            grown = forest.fit(assembler.transform(rows).withColumn("weight", weight))
             # A copy has no training summary, which would be sent to every scoring task.
-            return forest.fit(cases).copy().setRawPredictionCol("").setPredictionCol("")
+            return grown.copy().setRawPredictionCol("").setPredictionCol("")
 
-        spark = rows.sparkSession
-        at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / tasks)
-        groves = concurrently(spark, [partial(grow, grove) for grove in range(len(sizes))], at_once)
-        return cls(training.scaling, PipelineModel([assembler, *groves]))
+        groves = concurrently(drawn.sparkSession, [partial(grow, *grove) for grove in enumerate(settings.grove_sizes)])
+        return cls(training.scaling, PipelineModel([assembler, *groves, *_voting_stages(groves)]))
 
     @property
     def groves(self) -> list[RandomForestClassificationModel]:
-        return self.pipeline.stages[1:]
+        return [stage for stage in self.pipeline.stages if isinstance(stage, RandomForestClassificationModel)]
 
     @property
     def tree_count(self) -> int:
         return sum(grove.getNumTrees for grove in self.groves)
 
     def score(self, rows: DataFrame, output: str = "probability", leaves: str | None = None) -> DataFrame:
-        """`leaves` names an extra column for the array of the leaves that a row reaches, one per tree."""
+        """`leaves` names an extra column for the array of the leaves that a row reaches, one per tree.
+
+        Rows are sorted by their features within each task, so that neighbours visit the same cached nodes.
+        """
         features = self.scaling.features
         if not rows.isStreaming:
             rows = use_all_cores(rows).sortWithinPartitions(features)
@@ -196,7 +207,8 @@ class ForestModel(PodiumModel):
         if leaves:
             added[leaves] = F.concat(*map(vector_to_array, leaf_columns.values())).cast("array<int>")
         kept = [name for name in rows.columns if name not in added]
-        return self.pipeline.transform(rows, leaf_columns).withColumns(added).select(*kept, *added)
+        trees_only = PipelineModel([self.pipeline.stages[0], *self.groves])
+        return trees_only.transform(rows, leaf_columns).withColumns(added).select(*kept, *added)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """The features ranked by their mean decrease in Gini impurity, which sums to 1."""
@@ -205,3 +217,16 @@ class ForestModel(PodiumModel):
         ranking = np.argsort(-decrease, kind="stable").tolist()
         rows = [(self.scaling.features[index], index, shares[index], rank) for rank, index in enumerate(ranking, 1)]
         return small_table(spark, rows, "feature string, feature_index int, importance double, importance_rank int")
+
+
+def _voting_stages(groves: list[RandomForestClassificationModel]) -> list[SQLTransformer | VectorAssembler]:
+    """Built-in stages that average the groves. SQL can read a vector only as text, which keeps every digit."""
+    votes = " + ".join(
+        f"from_json(string({grove.getProbabilityCol()}), 'array<double>')[1] * {grove.getNumTrees}" for grove in groves
+    )
+    chances = f"SELECT *, ({votes}) / {sum(grove.getNumTrees for grove in groves)} AS _podium FROM __THIS__"
+    statement = f"SELECT *, 1 - _podium AS _no_podium, double(_podium > 0.5) AS prediction FROM ({chances})"
+    return [
+        SQLTransformer(statement=statement),
+        VectorAssembler(inputCols=["_no_podium", "_podium"], outputCol="probability"),
+    ]

@@ -1,11 +1,14 @@
 """Many-to-one joins in which one key may own a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_LISTED_IDS = 1000
+MAX_RANGES = 32
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,12 +30,15 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def maybe_among(wanted: DataFrame, id_column: str) -> Column:
-    """A filter that keeps at least the never-null, whole-number ids of `wanted`, which is read now.
+    """A filter that keeps at least the whole-number ids of `wanted`, which is read now. Nulls match nothing.
 
-    Unlike a join, it reaches the scan, where Parquet skips the pages that can't match. It lists the
-    ids if there are few, and else gives their range.
+    Unlike a join, it reaches the scan, where Parquet skips the pages that can't match. It lists the ids if
+    there are few. Otherwise it gives the ranges that they occupy in equal parts of their whole extent.
     """
-    ids = [str(row[0]) for row in wanted.select(id_column).distinct().limit(MAX_LISTED_IDS + 1).collect()]
-    if len(ids) > MAX_LISTED_IDS:
-        return F.col(id_column).between(*wanted.agg(F.min(id_column), F.max(id_column)).first())
-    return F.expr(f"{id_column} in ({', '.join(ids)})") if ids else F.lit(False)
+    ids, value = wanted.select(id_column).dropna(), F.col(id_column)
+    listed = [row[0] for row in ids.distinct().limit(MAX_LISTED_IDS + 1).collect()]
+    if len(listed) <= MAX_LISTED_IDS:
+        return value.isin(listed)
+    lowest, highest = ids.agg(F.min(value), F.max(value)).first()
+    parts = ids.groupBy(F.floor(value / ((highest - lowest) / MAX_RANGES))).agg(F.min(value), F.max(value))
+    return reduce(or_, (value.between(low, high) for _, low, high in parts.collect()))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from rankcast.domain import DEFAULT_RULES, FIRST_TEST_SEASON, FeatureRules
 from rankcast.features.lookup import upcoming_features
-from rankcast.models.bundle import last_part, load_bundle, save_bundle
+from rankcast.models.bundle import last_parts, load_bundle, save_bundle
 from rankcast.models.classifiers import DEFAULT_FOREST, ForestModel, ForestSettings
 from rankcast.models.preparation import TrainingSet, training_rows
 from rankcast.plans.features import read_feature_file, write_feature_file
@@ -44,7 +44,7 @@ def forecast_weekend(
         )
         store(forecast_races(cars, model), forecasts)
 
-    stages = [Stage(build, FEATURE_TABLE.path(output)), Stage(train, last_part(output)), Stage(forecast, forecasts)]
+    stages = [Stage(build, FEATURE_TABLE.path(output)), Stage(train, last_parts(output)), Stage(forecast, forecasts)]
     basis = fingerprint([*tables, starting_grids], rules, first_test_season, forest)
     run_stages(spark, stages, f"{output}/basis", basis)
     return spark.read.parquet(forecasts)

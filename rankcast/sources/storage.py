@@ -30,9 +30,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def completed_at(spark: SparkSession, path: str) -> int | None:
-    """When a Spark write into `path` ended, in epoch milliseconds, or None if none did."""
-    file_system, marker = _locate(spark, f"{path}/{SUCCESS_MARKER}")
-    return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else None
+    """When the last Spark write into `path`, which may be a pattern, ended in epoch milliseconds; None if none did."""
+    file_system, markers = _locate(spark, f"{path}/{SUCCESS_MARKER}")
+    return max((status.getModificationTime() for status in file_system.globStatus(markers) or []), default=None)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -46,8 +51,7 @@ def numbered_folder(folder: str, name: str, number: int) -> str:
 
 def complete_numbers(spark: SparkSession, folder: str, name: str, part: str = "") -> list[int]:
     """The ascending numbers of the numbered folders in which a write into `part` ran to its end."""
-    file_system, pattern = _locate(spark, f"{folder}/{name}-[0-9]*/{part}/{SUCCESS_MARKER}")
-    markers = [status.getPath().toString() for status in file_system.globStatus(pattern) or []]
+    markers = matching_paths(spark, f"{folder}/{name}-[0-9]*/{part}/{SUCCESS_MARKER}")
     return sorted(int(marker.rpartition(f"/{name}-")[2].partition("/")[0]) for marker in markers)
 
 
@@ -57,7 +61,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rankcast-"))
+    file_system, location = _locate(spark, f"file://{tempfile.mkdtemp(prefix='rankcast-')}")
+    file_system.deleteOnExit(location)
+    spark.sparkContext.setCheckpointDir(location.toString())
     return spark.sparkContext.getCheckpointDir()
 
 

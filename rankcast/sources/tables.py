@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rankcast.functions.csv_text import calendar_day, is_blank
+from rankcast.operators.joins import attach
 from rankcast.session import concurrently
 from rankcast.sources.schemas import RACE_TABLES, RESULTS, Field, Table
 from rankcast.sources.storage import exists, replacing
@@ -20,6 +21,10 @@ MULTILINE_SETTING = "spark.rankcast.csv.multiLine"
 
 STREAM_FORMATS = ("parquet", "json")
 BATCH_BYTES = 256 * 2**30
+FAULT = "_fault"
+
+# A row's place in a table is its split's place times this, plus its own place in its task.
+_ROWS_PER_TASK = 2**33
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -71,10 +76,27 @@ def read_stream(
     """Follow the files that arrive in `<folder>/<name>.<file_format>`, with the declared schema.
 
     A micro-batch takes up to `max_files` files, or else up to `BATCH_BYTES`; the rest waits its turn.
+    The extra column `FAULT` is null unless a row is malformed or lacks a never-null value, such as a key or
+    its version. It then holds the `file`, the `reason` and the `record` as text.
     """
     limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": BATCH_BYTES}
     # As a pattern, the path may also name a single file or a folder that does not exist yet.
-    return spark.readStream.load(f"{folder}/{{{table.name}}}.{file_format}", file_format, table.ddl, **limit)
+    path, file = f"{folder}/{{{table.name}}}.{file_format}", F.col("_metadata.file_path").alias("file")
+    required = [field.name for field in table.fields if not field.nullable]
+    gaps = F.concat_ws(", ", *(F.when(F.isnull(name), name) for name in required))
+    reason = F.when(gaps != "", F.concat(F.lit("missing "), gaps))
+    if file_format == "json":
+        record = F.col("value")
+        parsed = F.from_json(record, f"{table.ddl}, _broken string", {"columnNameOfCorruptRecord": "_broken"})
+        lines = spark.readStream.load(path, "text", **limit).where(F.trim(record) != "")
+        # As a generator, the parse is not repeated for each column that a later filter names.
+        rows = lines.select(file, record, F.inline_outer(F.array(parsed)))
+        reason = F.when(F.isnotnull("_broken"), "malformed").otherwise(reason)
+    else:
+        record = F.to_json(F.struct(table.columns))
+        rows = spark.readStream.load(path, file_format, table.ddl, **limit).select(file, "*")
+    fault = F.when(reason.isNotNull(), F.struct("file", reason.alias("reason"), record.alias("record")))
+    return rows.select(*table.columns, fault.alias(FAULT))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -111,10 +133,20 @@ def _parse(field: Field, source: str) -> Column:
 
 
 def _with_version(rows: DataFrame, table: Table) -> DataFrame:
-    """Where files carry no row ids, a later row of a file supersedes an earlier one."""
+    """Where files carry no row ids, a later row supersedes an earlier one, and files count in order of their paths.
+
+    Spark deals splits to tasks by size, so the ids it gives out say nothing beyond one split.
+    """
     if table.version is None or table.version in rows.columns:
         return rows
-    return rows.withColumn(table.version, F.monotonically_increasing_id())
+    paths = sorted(rows.inputFiles())
+    places_per_file = 2**62 // _ROWS_PER_TASK // max(len(paths), 1)
+    files = small_table(rows.sparkSession, enumerate(paths), "_file bigint, _path string")
+    split = F.floor(F.col("_metadata.file_block_start") / F.col("_metadata.file_size") * places_per_file)
+    in_file = split * _ROWS_PER_TASK + F.monotonically_increasing_id() % _ROWS_PER_TASK
+    placed = attach(rows.withColumns({"_path": F.input_file_name(), "_in_file": in_file}), files, ["_path"])
+    version = F.col("_file") * places_per_file * _ROWS_PER_TASK + F.col("_in_file")
+    return placed.select(*rows.columns, version.alias(table.version))
 
 
 class RaceTables(NamedTuple):

@@ -7,11 +7,12 @@ from rankcast.domain import CAR_KEY
 from rankcast.features.timeline import kept_results
 from rankcast.ingest.corrections import RULED_COLUMNS, winning_rulings
 from rankcast.operators.joins import matching
-from rankcast.sources.keyed_table import DELETED, KeyedTable
+from rankcast.sources.keyed_table import DELETED, KeyedTable, striped
 from rankcast.streaming.job import StreamJob
 
 _CAR_DDL = "race_id bigint, driver_id bigint"
 _RESULT_DDL = f"{_CAR_DDL}, constructor_id bigint, grid int, position_order int, status_id bigint"
+_RULING_DDL = f"{_CAR_DDL}, correction_id bigint"
 
 
 class CorrectionStream(StreamJob):
@@ -23,8 +24,8 @@ class CorrectionStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, initial_results: DataFrame):
         super().__init__(spark, output)
-        self.results = KeyedTable(spark, f"{output}/results", CAR_KEY, _RESULT_DDL)
-        self.rulings = KeyedTable(spark, f"{output}/rulings", CAR_KEY, f"{_CAR_DDL}, correction_id bigint")
+        self.results = KeyedTable(spark, f"{output}/results", CAR_KEY, _RESULT_DDL, striped("race_id"))
+        self.rulings = KeyedTable(spark, f"{output}/rulings", CAR_KEY, _RULING_DDL, striped("race_id"))
         self.results.write(0, kept_results(initial_results))
 
     def prepare(self, stream: DataFrame) -> DataFrame:

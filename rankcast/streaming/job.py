@@ -1,14 +1,15 @@
 """What all streaming jobs share: numbered, repeatable batches and one checkpoint per output folder."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rankcast.sources.storage import exists, make_folder, scratch_folder, scratch_scope
+from rankcast.sources.storage import exists, is_complete, make_folder, scratch_folder, scratch_scope, store
+from rankcast.sources.tables import FAULT, small_table
 
 # No row is ever too late here, so keyed state only grows. RocksDB keeps it on disk, not on the heap.
 _STATE_DEFAULTS = {
@@ -24,6 +25,8 @@ class StreamJob(ABC):
 
     After a stop, Spark hands the unfinished batch over again with the same number. `process` writes
     under that number and reads only earlier ones, so doing a batch twice is the same as doing it once.
+
+    Rows that `read_stream` finds faulty never reach `prepare` or `process`. They go to `<output>/quarantine`.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -47,7 +50,7 @@ class StreamJob(ABC):
                 f"{self._checkpoint} is gone, so new batches would be mistaken for finished ones. Use a new output."
             )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.outputMode("update").trigger(**trigger)
+        writer = past_faults(stream, self.prepare).writeStream.outputMode("update").trigger(**trigger)
         with _session_defaults(stream.sparkSession, _STATE_DEFAULTS):
             return writer.foreachBatch(self._take).start(checkpointLocation=self._checkpoint)
 
@@ -55,13 +58,42 @@ class StreamJob(ABC):
         """Process all that has arrived since the last run, then return."""
         self.start(stream).awaitTermination()
 
+    def quarantined(self) -> DataFrame:
+        """Every faulty row so far, once."""
+        return self.read_log("quarantine", "file string, reason string, record string")
+
+    def append(self, name: str, version: int, rows: DataFrame) -> None:
+        """Add a batch's folder to the plain Parquet table `<output>/<name>`, unless it is there."""
+        path = f"{self.output}/{name}/batch={version}"
+        if not is_complete(self.spark, path):
+            store(rows, path)
+
+    def read_log(self, name: str, ddl: str) -> DataFrame:
+        """All that was appended to a table."""
+        if not exists(self.spark, f"{self.output}/{name}"):
+            return small_table(self.spark, [], ddl)
+        return self.spark.read.schema(ddl).parquet(f"{self.output}/{name}").drop("batch")
+
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         make_folder(self.spark, self._used_marker)
         # Spark runs a batch's whole plan, state updates included, each time that it is read.
         with scratch_scope(self.spark):
             path = f"{scratch_folder(self.spark)}/batch"
             batch.write.parquet(path)
-            self.process(self.spark.read.schema(batch.schema).parquet(path), batch_id + 1)
+            rows = self.spark.read.schema(batch.schema).parquet(path)
+            if FAULT in rows.columns:
+                faults, rows = rows.dropna(subset=FAULT).select(f"{FAULT}.*"), rows.where(F.isnull(FAULT)).drop(FAULT)
+                if not faults.isEmpty():
+                    self.append("quarantine", batch_id + 1, faults)
+            self.process(rows, batch_id + 1)
+
+
+def past_faults(stream: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Transform the sound rows of a stream, and carry the `FAULT` of the others along beside them."""
+    if FAULT not in stream.columns:
+        return transform(stream)
+    sound = transform(stream.where(F.isnull(FAULT)).drop(FAULT))
+    return sound.unionByName(stream.select(FAULT).dropna(), allowMissingColumns=True)
 
 
 @contextmanager

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankcast.models.bundle import load_bundle, newest_version, version_folder
+from rankcast.models.bundle import load_bundle, newest_version
 from rankcast.operators.joins import matching
 from rankcast.serving.requests import (
     HEALTH_COUNTS,
@@ -15,8 +15,7 @@ from rankcast.serving.requests import (
     rejected_requests,
 )
 from rankcast.sources.keyed_table import KeyedTable
-from rankcast.sources.storage import exists, is_complete, store
-from rankcast.sources.tables import small_table
+from rankcast.sources.storage import materialize
 from rankcast.streaming.job import StreamJob, first_deliveries
 
 
@@ -30,51 +29,43 @@ class RequestScorer(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, model_folder: str):
         super().__init__(spark, output)
-        self.model = load_bundle(spark, model_folder)
+        self.model_folder = model_folder
+        self.model_version = newest_version(spark, model_folder)
+        self.model = load_bundle(spark, model_folder, self.model_version)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(decode_requests(stream.select("request_id", "payload")))
+        """Every delivery, and a bare id for each request that is new. So the state holds ids and no payloads."""
+        deliveries = decode_requests(stream.select("request_id", "payload"))
+        return deliveries.unionByName(first_deliveries(stream.select("request_id")), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        for name, rows in [("rejected", rejected_requests(batch)), ("responses", self.answer(batch))]:
-            path = f"{self.output}/{name}/batch={version}"
-            if not is_complete(self.spark, path):
-                store(rows, path)
+        deliveries, new_ids = batch.where("valid is not null"), batch.where("valid is null")
+        requests = materialize(matching(deliveries, new_ids, ["request_id"]).distinct())
+        self.append("rejected", version, rejected_requests(requests))
+        self.append("responses", version, self.answer(requests))
 
     def answer(self, decoded: DataFrame) -> DataFrame:
         return answer_requests(decoded, self.model)
 
     def responses(self) -> DataFrame:
-        return self._read("responses", self.response_ddl)
+        return self.read_log("responses", self.response_ddl)
 
     def rejected(self) -> DataFrame:
-        return self._read("rejected", REJECTED_DDL)
-
-    def _read(self, name: str, ddl: str) -> DataFrame:
-        if not exists(self.spark, f"{self.output}/{name}"):
-            return small_table(self.spark, [], ddl)
-        return self.spark.read.schema(ddl).parquet(f"{self.output}/{name}").drop("batch")
+        return self.read_log("rejected", REJECTED_DDL)
 
 
 class SwappingScorer(RequestScorer):
-    """A scorer that moves to the newest bundle of a registry between batches, without stopping.
+    """A scorer that moves to the newest bundle between batches, without stopping.
 
-    Each response names the `model_version` that gave it. The registry must hold a first bundle.
+    Each response names the `model_version` that gave it. The model folder must hold a first bundle.
     """
 
     response_ddl = f"{RESPONSE_DDL}, model_version int"
 
-    def __init__(self, spark: SparkSession, output: str, registry: str):
-        self.registry = registry
-        self.model_version = newest_version(spark, registry)
-        if self.model_version is None:
-            raise FileNotFoundError(f"{registry} holds no complete model version yet.")
-        super().__init__(spark, output, version_folder(registry, self.model_version))
-
     def answer(self, decoded: DataFrame) -> DataFrame:
-        newest = newest_version(self.spark, self.registry)
+        newest = newest_version(self.spark, self.model_folder)
         if newest not in (None, self.model_version):
-            self.model, self.model_version = load_bundle(self.spark, version_folder(self.registry, newest)), newest
+            self.model, self.model_version = load_bundle(self.spark, self.model_folder, newest), newest
         return super().answer(decoded).withColumn("model_version", F.lit(self.model_version))
 
 

@@ -6,17 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.domain import CAR_KEY, DEFAULT_RULES, ENTRY, FORM_RACES, FeatureRules
-from rankcast.features.maintenance import repair, stored_features
-from rankcast.features.table import build_features
+from rankcast.features.repair import FeatureStore
 from rankcast.features.timeline import RACE_ORDER, kept_results, with_calendar
-from rankcast.models.bundle import newest_version, save_bundle, version_folder
+from rankcast.models.bundle import newest_version, save_bundle
 from rankcast.models.classifiers import DEFAULT_FOREST, ForestModel, ForestSettings
 from rankcast.models.preparation import MissingClassError, TrainingSet
 from rankcast.operators.joins import matching
-from rankcast.operators.versions import last_rows, superseding
-from rankcast.session import concurrently
-from rankcast.sources.keyed_table import KeyedTable
-from rankcast.sources.storage import materialize
+from rankcast.operators.versions import last_rows
+from rankcast.sources.keyed_table import KeyedTable, striped
 from rankcast.sources.tables import RaceTables
 from rankcast.streaming.job import StreamJob
 
@@ -27,7 +24,6 @@ _FORM_DDL = (
     "driver_id bigint, last_race_id bigint, current_form double, positions_used bigint, "
     "recent array<struct<race_day: int, race_id: bigint, result_id: bigint, position_order: int>>"
 )
-_RESULT_DDL = "race_id bigint, driver_id bigint, constructor_id bigint, result_id bigint, grid int, position_order int"
 
 
 class CurrentForm(StreamJob):
@@ -40,7 +36,7 @@ class CurrentForm(StreamJob):
     def __init__(self, spark: SparkSession, output: str, races: DataFrame):
         super().__init__(spark, output)
         self.races = races
-        self.form = KeyedTable(spark, f"{output}/current_form", ["driver_id"], _FORM_DDL)
+        self.form = KeyedTable(spark, f"{output}/current_form", ["driver_id"], _FORM_DDL, striped("driver_id"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*CAR_KEY, "result_id", "position_order")
@@ -73,44 +69,20 @@ class FeatureTableStream(StreamJob):
     def __init__(self, spark: SparkSession, output: str, tables: RaceTables, rules: FeatureRules = DEFAULT_RULES):
         super().__init__(spark, output)
         self.tables = tables
-        self.rules = rules
-        self.results = KeyedTable(spark, f"{output}/results", CAR_KEY, _RESULT_DDL)
-        self.features = stored_features(spark, output)
+        self.store = FeatureStore(spark, output, rules)
+        self.features = self.store.features
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(self.results.columns)
+        return stream.select(*ENTRY, "result_id", "grid", "position_order")
 
     def process(self, batch: DataFrame, version: int) -> None:
-        if self.results.has(version) and self.features.has(version):
-            return
-        if version == 1:
-            self._build(batch, version)
-        else:
-            self._repair(batch, version)
-
-    def _build(self, batch: DataFrame, version: int) -> None:
-        tables = self.tables._replace(results=batch)
-        concurrently(
-            self.spark,
-            [
-                lambda: self.results.write(version, kept_results(batch)),
-                lambda: self.features.write(version, build_features(tables, self.rules)),
-            ],
-        )
-
-    def _repair(self, batch: DataFrame, version: int) -> None:
-        before = self.results.fetch(batch.select(CAR_KEY), version - 1)
-        accepted = materialize(superseding(batch, before, CAR_KEY, "result_id"))
-        if accepted.isEmpty():
-            return
-        self.results.write(version, accepted)
-        tables = self.tables._replace(results=self.results.read(version))
-        touched = accepted.select(ENTRY).union(matching(before, accepted, CAR_KEY).select(ENTRY))
-        repair(self.features, version, tables, touched, self.rules)
+        if not self.features.has(version):
+            update = self.store.fill if version == 1 else self.store.add_results
+            update(version, self.tables._replace(results=batch))
 
 
 class Retrainer(FeatureTableStream):
-    """After each batch of results, fits a forest on all feature rows and adds it to `<output>/models`.
+    """After each batch of results, fits a forest on all feature rows and adds it to `<output>/model`.
 
     The trigger interval sets how often that happens. A `SwappingScorer` picks the new versions up.
     """
@@ -125,15 +97,14 @@ class Retrainer(FeatureTableStream):
     ):
         super().__init__(spark, output, tables, rules)
         self.forest = forest
-        self.registry = f"{output}/models"
 
     def process(self, batch: DataFrame, version: int) -> None:
         super().process(batch, version)
-        if self.features.last_version() != version or newest_version(self.spark, self.registry) == version:
+        if self.features.last_version() != version or newest_version(self.spark, self.output) == version:
             return
         try:
             training = TrainingSet.of(self.features.read(version))
         except MissingClassError as reason:
             logger.warning("No model is published for batch %d. %s", version, reason)
             return
-        save_bundle(self.spark, ForestModel.fit(training, self.forest), version_folder(self.registry, version))
+        save_bundle(self.spark, ForestModel.fit(training, self.forest), self.output, version)

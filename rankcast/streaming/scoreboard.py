@@ -11,10 +11,10 @@ from rankcast.functions.racing import podium_label, served_podium
 from rankcast.operators.classification import CELLS, confusion
 from rankcast.operators.versions import latest
 from rankcast.session import concurrently
-from rankcast.sources.keyed_table import KeyedTable
+from rankcast.sources.keyed_table import KeyedTable, striped
 from rankcast.sources.schemas import FORECASTS
 from rankcast.sources.storage import materialize
-from rankcast.streaming.job import StreamJob
+from rankcast.streaming.job import StreamJob, past_faults
 
 _FORECAST_DDL = "forecaster string, race_id bigint, driver_id bigint, forecast_id bigint, predicted boolean"
 _RESULT_DDL = f"race_id bigint, driver_id bigint, result_id bigint, {LABEL} int"
@@ -24,8 +24,8 @@ _BOARD_DDL = ", ".join(["forecaster string", *(f"{cell} bigint" for cell in CELL
 def forecasts_and_results(forecasts: DataFrame, results: DataFrame) -> DataFrame:
     """Both streams as the one that `Scoreboard` takes, so that they share batches and a checkpoint."""
     predicted = served_podium(F.col("probability")).alias("predicted")
-    calls = usable_forecasts(forecasts).select(*FORECASTS.key, "forecast_id", predicted)
-    outcomes = results.select(*CAR_KEY, "result_id", podium_label().alias(LABEL))
+    calls = past_faults(forecasts, lambda rows: usable_forecasts(rows).select(*FORECASTS.key, "forecast_id", predicted))
+    outcomes = past_faults(results, lambda rows: rows.select(*CAR_KEY, "result_id", podium_label().alias(LABEL)))
     return calls.unionByName(outcomes, allowMissingColumns=True)
 
 
@@ -38,8 +38,9 @@ class Scoreboard(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.forecasts = KeyedTable(spark, f"{output}/forecasts", FORECASTS.key, _FORECAST_DDL)
-        self.results = KeyedTable(spark, f"{output}/results", CAR_KEY, _RESULT_DDL)
+        by_race = striped("race_id")
+        self.forecasts = KeyedTable(spark, f"{output}/forecasts", [*CAR_KEY, "forecaster"], _FORECAST_DDL, by_race)
+        self.results = KeyedTable(spark, f"{output}/results", CAR_KEY, _RESULT_DDL, by_race)
         self.board = KeyedTable(spark, f"{output}/scoreboard", ["forecaster"], _BOARD_DDL)
 
     def process(self, batch: DataFrame, version: int) -> None:

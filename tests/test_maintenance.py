@@ -1,11 +1,18 @@
 """Stored feature tables stay right when seasons are added, rulings arrive and jobs are run again."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from rankcast.features import maintenance
+from rankcast.features import maintenance, repair
+from rankcast.features.repair import FeatureStore
 from rankcast.features.sql import CORRECTED_RESULTS, history
+from rankcast.features.table import build_features
+from rankcast.ingest.corrections import apply_corrections
+from rankcast.operators.joins import MAX_LISTED_IDS
 from rankcast.sources.schemas import CORRECTIONS
+from rankcast.sources.storage import materialize
 from rankcast.sources.tables import RaceTables, read_table
 from tests.support import assert_matches_sql, assert_rows
 
@@ -33,11 +40,46 @@ def test_a_failed_write_leaves_the_stored_seasons_as_they_were(spark, features,
 
 def test_rulings_may_come_in_instalments_and_be_applied_again(spark, messy_folder, tmp_path):
     tables, rulings = RaceTables.read(spark, messy_folder), read_table(spark, messy_folder, CORRECTIONS)
-    table = maintenance.stored_features(spark, str(tmp_path))
-    changes = [
-        maintenance.refresh_after_corrections(table, tables, so_far).count()
-        for so_far in (rulings.where("correction_id < 20"), rulings, rulings)
-    ]
+    store = FeatureStore(spark, str(tmp_path))
+    instalments = rulings.where("correction_id < 20"), rulings, rulings
+    changes = [store.refresh(tables, so_far).count() for so_far in instalments]
     assert [count > 0 for count in changes] == [True, True, False]
     corrected = history(results=f"({CORRECTED_RESULTS})")
-    assert_matches_sql(table.read(), messy_folder, f"WITH {corrected} SELECT * FROM features")
+    assert_matches_sql(store.features.read(), messy_folder, f"WITH {corrected} SELECT * FROM features")
+
+
+def test_a_refresh_takes_in_every_kind_of_change_even_after_a_stop(spark, small_folder, tmp_path):
+    tables, rulings = RaceTables.read(spark, small_folder), read_table(spark, small_folder, CORRECTIONS)
+    ruling = materialize(rulings.orderBy("correction_id").limit(1))
+    older = RaceTables(
+        tables.races.withColumn("race_date", F.expr("if(race_id % 50 = 0, race_date - 900, race_date)")),
+        tables.results.join(tables.races.where("season = 2024"), "race_id", "left_anti"),
+        tables.driver_standings.withColumn("points", F.expr("points + int(standing_id % 700 = 0)")),
+        tables.constructor_standings.where("standing_id % 500 > 0"),
+    )
+    store = FeatureStore(spark, str(tmp_path))
+    store.fill(0, older)
+    store.history.write(1, store.history.read().where("race_id % 70 = 1").withColumn("position_order", F.lit(1)))
+    store.refresh(tables, ruling)
+    corrected = apply_corrections(tables.results, ruling).withColumn("result_id", F.lit(0))
+    assert_rows(store.features.read(), build_features(tables._replace(results=corrected)))
+
+
+def test_two_race_weekends_read_and_copy_a_small_share_of_the_history(spark, tmp_path, monkeypatch):
+    tables = RaceTables.read(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    weekends = tables.races.where("race_date between '2024-07-04' and '2024-07-14'")
+    new, earlier = (materialize(tables.results.join(weekends, "race_id", how)) for how in ("left_semi", "left_anti"))
+    assert new.select("driver_id").distinct().count() > MAX_LISTED_IDS
+    store = FeatureStore(spark, str(tmp_path))
+    store.fill(1, tables._replace(results=earlier))
+
+    copies, scans, read = [], [], FeatureStore._history_near
+    with monkeypatch.context() as patch:
+        patch.setattr(repair, "materialize", lambda rows: copies.append(stored := materialize(rows)) or stored)
+        patch.setattr(FeatureStore, "_history_near", lambda *given: scans.append(rows := read(*given)) or rows)
+        store.add_results(2, tables._replace(results=new))
+    total = earlier.count()
+    assert max(rows.count() for rows in copies) < total / 10
+    assert max(rows.count() for rows in scans if rows is not None) < total / 3
+    expected = build_features(tables)
+    assert store.features.read().exceptAll(expected).isEmpty() and store.features.read().count() == expected.count()

@@ -1,6 +1,7 @@
 """The baseline against an exact solver, the forest by its properties, and both through a saved bundle."""
 
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
@@ -8,10 +9,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from rankcast.domain import CAR_KEY, FEATURES
+from rankcast.domain import CAR_KEY, CLASS_NAMES, FEATURES
 from rankcast.models import queries
-from rankcast.models.bundle import compare_scores, load_bundle, save_bundle
-from rankcast.models.classifiers import DEFAULT_FOREST, ForestModel, ForestSettings, LogisticModel
+from rankcast.models.bundle import bundle_path, compare_scores, load_bundle, save_bundle
+from rankcast.models.classifiers import ForestModel, ForestSettings, LogisticModel, grove_rows
 from rankcast.models.evaluation import area_under_curve, predictions
 from rankcast.models.explanations import explain_forest
 from rankcast.models.preparation import MissingClassError, Scaling, TrainingSet, holdout_rows, write_sides
@@ -19,7 +20,7 @@ from rankcast.plans.training import train_models
 from rankcast.sources.schemas import FEATURE_TABLE
 from rankcast.sources.tables import write_csv
 from tests import brute_force
-from tests.support import SMALL_FOREST, assert_rows
+from tests.support import SMALL_FOREST, assert_rows, executed_plan
 
 EFFECTS = [f"{name}_effect" for name in FEATURES]
 
@@ -102,18 +103,29 @@ def test_a_reloaded_bundle_has_the_same_scaling_and_scores(spark, small_folder,
     assert_rows(queries.model_bundle_roundtrip(spark, small_folder), expected)
 
 
-def test_a_bundle_replaces_one_of_another_kind_and_is_a_plain_pipeline(spark, training, forest, holdout, tmp_path):
-    baseline = LogisticModel.fit(training)
-    for model in (forest, baseline):
+def test_each_bundle_replaces_the_last_and_is_a_plain_pipeline(spark, training, forest, holdout, tmp_path):
+    for model in (forest, LogisticModel.fit(training)):
         save_bundle(spark, model, str(tmp_path))
-    assert load_bundle(spark, str(tmp_path)).terms() == baseline.terms()
-    piped = PipelineModel.load(f"{tmp_path}/model").transform(holdout).collect()
-    expected = [(row.race_id, row.driver_id, row.probability[1]) for row in piped]
-    assert_rows(baseline.score(holdout).select(*CAR_KEY, "probability"), expected)
+        piped = PipelineModel.load(bundle_path(spark, str(tmp_path))).transform(holdout).collect()
+        expected = [(row.race_id, row.driver_id, row.probability[1], int(row.prediction)) for row in piped]
+        assert_rows(predictions(model, holdout).select(*CAR_KEY, "probability", "predicted"), expected)
+    assert load_bundle(spark, str(tmp_path)).terms() == model.terms()
 
-    (tmp_path / "model" / "scaling" / "_SUCCESS").unlink()
+
+def test_a_save_that_fails_midway_leaves_the_old_bundle_in_use(spark, training, tmp_path, monkeypatch):
+    old, new = (LogisticModel.fit(training, loss_weight) for loss_weight in (1.0, 0.001))
+
+    def fail_to_save():
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(Scaling, "save", lambda *_: 1 / 0)
+            save_bundle(spark, new, str(tmp_path))
+
+    fail_to_save()
     with pytest.raises(FileNotFoundError, match="no complete model bundle"):
         load_bundle(spark, str(tmp_path))
+    save_bundle(spark, old, str(tmp_path))
+    fail_to_save()
+    assert load_bundle(spark, str(tmp_path)).terms() == old.terms()
 
 
 def test_scoring_works_in_a_session_that_observes_metrics(forest, holdout):
@@ -121,25 +133,39 @@ def test_scoring_works_in_a_session_that_observes_metrics(forest, holdout):
     assert predictions(forest, holdout).dropna().count() == holdout.count()
 
 
-def test_effects_add_up_to_the_probability_and_favour_the_front_row(forest, model_folder, holdout, holdout_frame):
-    rows = by_car(explain_forest(holdout, model_folder))
+def test_effects_add_up_to_the_chance_and_favour_pole_position(spark, small_folder, forest, holdout, holdout_frame):
+    explained = queries.forest_explanations(spark, small_folder)
+    assert "hashpartitioning" not in executed_plan(explained)
+    rows = by_car(explained)
     assert list(rows.probability) == list(by_car(forest.score(holdout)).probability)
     assert (rows.base_probability + rows[EFFECTS].sum(axis=1)).to_numpy() == pytest.approx(rows.probability.to_numpy())
     assert list(rows.strongest_feature + "_effect") == list(rows[EFFECTS].abs().idxmax(axis=1))
     assert rows.grid_effect[holdout_frame.grid == 1].mean() > 0 > rows.grid_effect[holdout_frame.grid > 15].mean()
 
 
-def test_only_large_forests_are_grown_in_groves():
-    assert DEFAULT_FOREST.grove_sizes(10**4) == [200]
-    assert DEFAULT_FOREST.grove_sizes(10**5) == [100, 100]
-    assert DEFAULT_FOREST.grove_sizes(10**12) == [50, 50, 50, 50]
-    assert ForestSettings(trees=50, max_depth=12).grove_sizes(10**5) == [12, 12, 13, 13]
-    assert ForestSettings(trees=3, max_depth=30).grove_sizes(10**6) == [1, 1, 1]
+def test_groves_and_their_seeds_follow_from_the_settings_alone(training, forest):
+    few = ForestModel.fit(TrainingSet.of(training.rows.where("season = 2019")))
+    for model in (forest, few):
+        assert [(grove.getNumTrees, grove.getSeed()) for grove in model.groves] == [(25, 42 + at) for at in range(8)]
+    assert ForestSettings(trees=51).grove_sizes == [17, 17, 17]
+
+
+def test_trees_are_grown_until_they_fit_their_rows(training, forest):
+    assert predictions(forest, training.rows).where("predicted != podium").count() < training.row_count / 200
+
+
+@pytest.mark.parametrize("max_rows", [2, 100, 10**6])
+def test_each_grove_draws_its_own_bounded_share_of_both_classes(training, max_rows):
+    drawn = grove_rows(training, ForestSettings(max_rows=max_rows)).toPandas()
+    size = min(max_rows, training.row_count)
+    assert list(drawn.groupby("grove").size()) == [size] * 8
+    assert (drawn.groupby("grove").podium.sum() - size * training.podiums / training.row_count).between(0, 1).all()
+    assert len(drawn.drop_duplicates(CAR_KEY)) >= min(4 * size, training.row_count)
 
 
 def test_groves_act_as_one_forest(spark, training, forest, holdout, tmp_path):
     deep = ForestModel.fit(training, ForestSettings(trees=121, max_depth=12))
-    assert (deep.tree_count, len(deep.groves)) == (121, 3)
+    assert (deep.tree_count, len(deep.groves)) == (121, 5)
     assert area_under_curve(deep, holdout) == pytest.approx(area_under_curve(forest, holdout), abs=0.03)
     assert deep.importances(spark).agg(F.sum("importance")).first()[0] == pytest.approx(1)
 
@@ -150,7 +176,7 @@ def test_groves_act_as_one_forest(spark, training, forest, holdout, tmp_path):
 
 
 def test_the_training_job_reports_the_figures_of_its_models(
-    spark, features, exact_baseline, holdout, holdout_frame, tmp_path
+    spark, small_folder, features, exact_baseline, holdout, holdout_frame, tmp_path
 ):
     folder = str(tmp_path)
     write_csv(features, FEATURE_TABLE.path(folder, "csv"))
@@ -169,3 +195,29 @@ def test_the_training_job_reports_the_figures_of_its_models(
     )
     assert [spark.read.parquet(f"{folder}/reports/{name}").count() for name in reports._fields] == [2, 4, 6, 7]
     assert [row.importance_rank for row in reports.importances.collect()] == [1, 2, 3, 4, 5, 6, 7]
+    assert_rows(queries.train_and_evaluate(spark, small_folder), reports.comparison)
+
+
+def test_the_class_report_has_the_figures_of_both_models_and_classes(
+    spark, small_folder, exact_baseline, forest, holdout, holdout_frame
+):
+    chances = {"logistic": exact_baseline.chances(holdout_frame), "forest": by_car(forest.score(holdout)).probability}
+    expected = []
+    for model, (label, name) in product(chances, enumerate(CLASS_NAMES)):
+        actual, said = holdout_frame.podium == label, (chances[model] > 0.5) == label
+        precision, recall = actual[said].mean(), said[actual].mean()
+        sizes = int(actual.sum()), int(said.sum())
+        expected.append((model, name, *sizes, precision, recall, 2 / (1 / precision + 1 / recall)))
+    assert_rows(queries.holdout_class_report(spark, small_folder), expected)
+
+
+def test_the_best_of_four_candidates_wins_and_none_is_far_behind(spark, small_folder, feature_rows, exact_baseline):
+    rows = queries.select_and_save_model(spark, small_folder).toPandas().set_index("candidate")
+    fitting, validation, test = (feature_rows.query(f"season {side} 2022") for side in ("<", "==", ">"))
+    exact = brute_force.Logistic(fitting).auc(validation)
+    assert list(rows.index) == ["logistic", "forest_4", "forest_8", "forest_12"]
+    assert set(zip(rows.fit_rows, rows.validation_rows)) == {(len(fitting), len(validation))}
+    assert rows.validation_auc["logistic"] == pytest.approx(exact, abs=0.002)
+    assert rows.validation_auc.min() >= exact - 0.08
+    assert list(rows.index[rows.chosen]) == list(rows.test_auc.dropna().index) == [rows.validation_auc.idxmax()]
+    assert rows.test_auc.max() >= exact_baseline.auc(test) - 0.08

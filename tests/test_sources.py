@@ -7,12 +7,13 @@ from types import SimpleNamespace
 import pytest
 
 from rankcast.domain import FeatureRules
+from rankcast.features.timeline import kept_results
 from rankcast.plans.features import read_feature_file, write_feature_file
 from rankcast.sources.keyed_table import DELETED, KeyedTable
 from rankcast.sources.schemas import RACES, RESULTS
 from rankcast.sources.storage import exists, materialize, scratch_folder, scratch_scope
 from rankcast.sources.tables import RaceTables, read_table, small_table
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 CALENDAR_HEADER = "raceId,year,round,date,circuitId\n"
 
@@ -33,6 +34,18 @@ def test_a_later_csv_line_supersedes_an_earlier_one(spark, tmp_path):
     assert [row.position_order for row in rows] == [9, 2]
 
 
+@pytest.mark.parametrize("padding", [(0, 3000), (3000, 0)])
+def test_a_later_csv_part_wins_whichever_is_larger_and_however_it_is_split(spark, tmp_path, padding):
+    header, folder = "raceId,driverId,constructorId,grid,positionOrder,statusId\n", tmp_path / "a b" / "results.csv"
+    folder.mkdir(parents=True)
+    for part, (place, lines) in enumerate(zip((9, 2), padding)):
+        revisions = "".join(f"2,1,1,1,{line},1\n" for line in range(lines))
+        (folder / f"part-{part}.csv").write_text(f"{header}1,1,1,1,{place},1\n{revisions}")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        kept = kept_results(read_table(spark, str(folder.parent), RESULTS))
+        assert_rows(kept.select("race_id", "position_order"), [(1, 2), (2, 2999)])
+
+
 def test_missing_columns_and_tables_are_named(spark, tmp_path):
     (tmp_path / "races.csv").write_text("raceId,year,round,circuitId\n1,2020,1,1\n")
     with pytest.raises(ValueError, match="lacks the columns: date or race_date"):
@@ -78,6 +91,17 @@ def test_a_keyed_table_applies_changes_in_order_across_snapshots(spark, tmp_path
     assert_rows(KeyedTable.open(spark, str(tmp_path)).read(2), versions[2][1].items())
 
 
+def test_folding_and_fetching_touch_only_the_partitions_concerned(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, value int", "id div 10", snapshot_every=2)
+    table.write(0, spark.range(100).selectExpr("id", "0 as value"))
+    table.write(1, spark.range(20, 30).selectExpr("id", "0 as value", f"true as {DELETED}"))
+    table.write(2, spark.range(55, 57).selectExpr("id", "1 as value"))
+    assert {path.name for path in tmp_path.glob("snapshot-*2/partition=*")} == {"partition=2", "partition=5"}
+    reopened = KeyedTable.open(spark, str(tmp_path))
+    assert_rows(reopened.read(), [(key, int(key in (55, 56))) for key in range(100) if key // 10 != 2])
+    assert len(reopened.read(partitions=reopened.partitions_of(spark.range(58, 62))).inputFiles()) == 2
+
+
 def test_a_keyed_table_ignores_unfinished_and_repeated_writes(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], "id int, value string")
     for version, value in [(0, "first"), (1, "unfinished")]:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rankcast.features.sql import CORRECTED_RESULTS, FEATURE_ROWS
-from rankcast.models.bundle import load_bundle, newest_version, version_folder
+from rankcast.models.bundle import load_bundle, newest_version
 from rankcast.serving.requests import answer_requests, decode_log, rejected_requests
 from rankcast.sources.schemas import CORRECTIONS, FORECASTS, RACE_TABLES, RACES, REQUESTS, RESULTS
 from rankcast.sources.tables import RaceTables, read_stream, read_table
@@ -141,11 +141,11 @@ def test_a_running_scorer_switches_to_each_retrained_model(spark, messy_folder,
     def retrain(*wave):
         inbox.deliver(RESULTS, *wave)
         retrainer.catch_up(inbox.stream(RESULTS))
-        return newest_version(spark, retrainer.registry)
+        return newest_version(spark, retrainer.output)
 
     assert retrain(0.0, 0.001) is None
     assert retrain(0.001, 0.7) == 2
-    scorer = SwappingScorer(spark, output, retrainer.registry)
+    scorer = SwappingScorer(spark, output, retrainer.output)
     inbox.deliver(REQUESTS, 0.0, 0.5)
     running = scorer.start(inbox.stream(REQUESTS), interval="100 milliseconds")
     try:
@@ -160,6 +160,6 @@ def test_a_running_scorer_switches_to_each_retrained_model(spark, messy_folder,
     assert_rows(responses.select("request_id"), decoded.select("request_id"))
     for version in (2, 3):
         answered = responses.where(f"model_version = {version}").drop("model_version")
-        expected = answer_requests(decoded, load_bundle(spark, version_folder(retrainer.registry, version)))
+        expected = answer_requests(decoded, load_bundle(spark, retrainer.output, version))
         assert not answered.isEmpty()
         assert answered.exceptAll(expected).isEmpty()

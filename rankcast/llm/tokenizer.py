@@ -1,20 +1,21 @@
 """SentencePiece encoding by a batched Viterbi search, and decoding."""
 
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankcast.llm.arrays import binaries, find, flatten, lists, offsets_of, ragged, runs, scramble
-from rankcast.llm.corpus import per_chunk, whole_text
-from rankcast.llm.vocabulary import Vocabulary, bigram_keys, code_points
+from rankcast.llm.arrays import binaries, flatten, lists, offsets_of, ragged, runs, structs
+from rankcast.llm.corpus import per_chunk, whole_text, with_fields
+from rankcast.llm.vocabulary import Vocabulary, bigram_keys, code_points, extended_hashes
 
 # Each distinct word of a chunk is searched once, so larger chunks mean less work.
-CHUNK_BYTES = 2**23
+CHUNK_BYTES = 2**22
 LATTICE_CELLS = 2**16
-MEMO_SLOTS = 2**18
 
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
@@ -23,8 +24,7 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     They are the ids that SentencePiece gives, without <s> and </s>. The one exception is a literal U+2581,
     which it would turn into a space. That is spelled in bytes here, so every text decodes exactly.
     """
-    valid = F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))).cast("binary")
-    return per_chunk(partial(encode_texts, vocabulary), "array<int>", valid, chunk_size=CHUNK_BYTES)
+    return per_chunk(partial(encode_texts, vocabulary), "array<int>", _valid_bytes(text), chunk_size=CHUNK_BYTES)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -40,22 +40,28 @@ def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     is encoded alone, whatever its id and however often it comes. Other columns pass through unless a result
     replaces them, and an empty table gives an empty table.
     """
-    encoded = documents.withColumn("token_ids", encode(F.col("text"), vocabulary))
-    restored = decode(F.col("token_ids"), vocabulary) == whole_text()
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": restored})
+
+    # One function does both, as Spark would run `encode` a second time for a `decode` stacked on it.
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = encode_texts(vocabulary, texts)
+        restored = _decode_ids(vocabulary.surfaces, vocabulary.leading_space, ids)
+        return structs(token_ids=ids, n_tokens=ids.value_lengths(), round_trip=pc.equal(restored, texts))
+
+    ddl, valid = "token_ids array<int>, n_tokens long, round_trip boolean", _valid_bytes(F.col("text"))
+    result = per_chunk(both_ways, ddl, valid, chunk_size=CHUNK_BYTES)
+    return with_fields(documents, result.withField("round_trip", result["round_trip"] & F.is_valid_utf8(whole_text())))
 
 
 def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-    """Cut texts into words that begin with their spaces, encode each distinct word, and put the ids together."""
+    """Texts are cut into words that begin with their spaces."""
     lead = b" " * vocabulary.leading_space
     data, offsets = flatten(pa.array([text and lead + text for text in texts.to_pylist()], pa.binary()))
-    spaces, cuts = data == ord(" "), np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = spaces[1:] > spaces[:-1]
-    cuts[offsets] = True
-    bounds = np.flatnonzero(cuts)
-    words = binaries(data, bounds).dictionary_encode()
-    ids = _encode_words(vocabulary, words.dictionary).take(words.indices)
-    return lists(ids.values, np.diff(ids.offsets.to_numpy()[bounds.searchsorted(offsets)]))
+    spaces = data == ord(" ")
+    return _by_parts(data, offsets, np.flatnonzero(spaces[1:] > spaces[:-1]) + 1, partial(_encode_words, vocabulary))
+
+
+def _valid_bytes(text: Column) -> Column:
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))).cast("binary")
 
 
 def _decode_ids(surfaces: pa.Array, leading_space: bool, rows: pa.Array) -> pa.Array:
@@ -65,30 +71,29 @@ def _decode_ids(surfaces: pa.Array, leading_space: bool, rows: pa.Array) -> pa.A
     return pa.array([text.removeprefix(b" " * leading_space) for text in texts.to_pylist()], pa.binary())
 
 
+def _by_parts(
+    data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray, encode_parts: Callable[[pa.Array], pa.Array]
+) -> pa.Array:
+    """Cut strings at bytes that no piece spans, encode each distinct part once, and put the ids together again."""
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[cuts] = is_bound[offsets] = True
+    bounds = np.flatnonzero(is_bound)
+    parts = binaries(data, bounds).dictionary_encode()
+    ids = encode_parts(parts.dictionary).take(parts.indices)
+    return lists(ids.values, np.diff(ids.offsets.to_numpy()[bounds.searchsorted(offsets)]))
+
+
+def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of UTF-8 bytes, and their offsets."""
+    return code_points(data.tobytes().decode()), np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+
+
 def _encode_words(vocabulary: Vocabulary, words: pa.Array) -> pa.Array:
-    """Words are cut wherever no piece spans two characters, which keeps text without spaces cheap."""
+    """Words are cut between characters that no piece has side by side, which helps most in text without spaces."""
     data, offsets = flatten(words)
-    points = code_points(data.tobytes().decode())
-    char_offsets = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-    word_bounds = char_offsets.searchsorted(offsets)
-    cuts = np.zeros(len(points) + 1, bool)
-    cuts[1:-1] = find(vocabulary.bigrams, bigram_keys(points)) < 0
-    cuts[word_bounds] = True
-    bounds = np.flatnonzero(cuts)
-
-    search, ending_at = _Viterbi(vocabulary), np.empty(len(points), np.int64)
-    by_length = np.argsort(lengths := np.diff(bounds), kind="stable")
-    for first, count in zip(*runs(lengths[by_length])):
-        length = lengths[by_length[first]]
-        for batch in np.array_split(by_length[first : first + count], min(count, count * length // LATTICE_CELLS + 1)):
-            cells = bounds[batch, None] + np.arange(length)
-            ending_at[cells] = search.best_pieces(points[cells])
-
-    spelled_out = ending_at == vocabulary.unknown
-    counts = np.where(spelled_out, np.diff(char_offsets), ending_at >= 0)
-    chars, steps = ragged(counts)
-    ids = np.where(spelled_out[chars], vocabulary.byte_ids[data[char_offsets[chars] + steps]], ending_at[chars])
-    return lists(ids.astype(np.int32), np.diff(offsets_of(counts)[word_bounds]))
+    points, char_offsets = _characters(data)
+    cuts = char_offsets[1:-1][vocabulary.bigrams.find(bigram_keys(points)) < 0]
+    return _by_parts(data, offsets, cuts, _Viterbi(vocabulary).encode)
 
 
 class _Viterbi:
@@ -100,54 +105,64 @@ class _Viterbi:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self._tested_pairs, self._verdicts = np.full(MEMO_SLOTS, -1), np.zeros(MEMO_SLOTS, bool)
-
-    def best_pieces(self, words: np.ndarray) -> np.ndarray:
-        """For each character of each row, the piece of the best path that ends there, or -1."""
-        vocabulary, (count, length) = self.vocabulary, words.shape
-        every_word, backwards = np.arange(count), words[:, ::-1] + np.uint32(1)
-        best = np.zeros((count, length + 1))
-        backpointers = np.full((count, length + 1), vocabulary.unknown)
-        for end in range(1, length + 1):
-            candidates = self._pieces_ending(backwards[:, length - end :][:, : len(vocabulary.powers)])
-            rows, back = np.nonzero(candidates >= 0)
-            pieces, origins = candidates[rows, back], (rows, end - 1 - back)
-            allowed, scores = self._may_follow(backpointers[origins], pieces), vocabulary.path_scores[pieces]
-            totals = np.full(candidates.shape, -np.inf)
-            totals[rows, back] = np.where(allowed, best[origins] + scores, -np.inf)
-            choice = every_word, totals.argmax(axis=1)
-            best[:, end], backpointers[:, end] = totals[choice], candidates[choice]
-
-        path, rows, ends = np.full(words.shape, -1), every_word, np.full(count, length)
-        while len(rows):
-            path[rows, ends - 1] = pieces = backpointers[rows, ends]
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The ids of words of any lengths, with unknown characters spelled in bytes."""
+        data, offsets = flatten(words)
+        points, char_offsets = _characters(data)
+        bounds = char_offsets.searchsorted(offsets)
+        lengths, ending_at = np.diff(bounds), np.empty(len(points), np.int64)
+        by_length = np.argsort(lengths)
+        for first, count in zip(*runs(lengths[by_length])):
+            length = lengths[by_length[first]]
+            batches = min(count, count * length // LATTICE_CELLS + 1)
+            for batch in np.array_split(by_length[first : first + count], batches):
+                cells = bounds[batch] + np.arange(length)[:, None]
+                ending_at[cells] = self._best_pieces(points[cells])
+
+        spelled_out = ending_at == self.vocabulary.unknown
+        counts = np.where(spelled_out, np.diff(char_offsets), ending_at >= 0)
+        chars, steps = ragged(counts)
+        byte_ids = self.vocabulary.byte_ids[data[char_offsets[chars] + steps]]
+        ids = np.where(spelled_out[chars], byte_ids, ending_at[chars])
+        return lists(ids.astype(np.int32), np.diff(offsets_of(counts)[bounds]))
+
+    def _best_pieces(self, points: np.ndarray) -> np.ndarray:
+        """For a matrix with a word in each column, the piece of the best path that ends in each cell, or -1."""
+        vocabulary, (length, count) = self.vocabulary, points.shape
+        best = np.vstack([np.zeros(count), np.full((length, count), -np.inf)])
+        backpointers = np.full((length + 1, count), vocabulary.unknown)
+        for end, (words, pieces) in enumerate(self._pieces_ending(points), 1):
+            origins = (end - vocabulary.lengths[pieces]) * count + words
+            allowed = np.flatnonzero(vocabulary.may_follow(backpointers.take(origins), pieces))
+            words, pieces = words[allowed], pieces[allowed]
+            totals = best.take(origins[allowed]) + vocabulary.path_scores[pieces]
+            np.maximum.at(best[end], words, totals)
+            winners = totals == best[end][words]
+            backpointers[end][words[winners]] = pieces[winners]
+
+        path, words, ends = np.full(points.shape, -1), np.arange(count), np.full(count, length)
+        while len(words):
+            path[ends - 1, words] = pieces = backpointers[ends, words]
             ends = ends - vocabulary.lengths[pieces]
-            rows, ends = rows[ends > 0], ends[ends > 0]
+            words, ends = words[ends > 0], ends[ends > 0]
         return path
 
-    def _pieces_ending(self, backwards: np.ndarray) -> np.ndarray:
-        """The piece made of the last 1, 2, ... characters of each word, or -1. Hash hits are checked in full."""
-        vocabulary, width = self.vocabulary, backwards.shape[1]
-        places = find(vocabulary.keys, np.cumsum(backwards * vocabulary.powers[:width], axis=1))
-        rows, back = np.nonzero(places >= 0)
-        pieces = vocabulary.key_ids[places[rows, back]]
-        same_chars = np.count_nonzero(vocabulary.backwards[pieces, :width] == backwards[rows], axis=1)
-        confirmed = (same_chars == vocabulary.lengths[pieces]) & (same_chars == back + 1)
-        candidates = np.full(places.shape, -1)
-        candidates[rows, back] = np.where(confirmed, pieces, -1)
-        candidates[candidates[:, 0] < 0, 0] = vocabulary.unknown
-        return candidates
-
-    def _may_follow(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-        """The same few pairs come up again and again, so verdicts are kept in a table of fixed size."""
-        merges = self.vocabulary.merges
-        if merges is None:
-            return np.ones(len(lefts), bool)
-        pairs = lefts * merges.size + rights
-        slots = (scramble(pairs.view(np.uint64)) & np.uint64(MEMO_SLOTS - 1)).view(np.int64)
-        verdicts, missed = self._verdicts[slots], np.flatnonzero(self._tested_pairs[slots] != pairs)
-        if len(missed):
-            new_pairs, inverse = np.unique(pairs[missed], return_inverse=True)
-            verdicts[missed] = merges.fit(*np.divmod(new_pairs, merges.size))[inverse]
-            self._tested_pairs[slots[missed]], self._verdicts[slots[missed]] = pairs[missed], verdicts[missed]
-        return verdicts
+    def _pieces_ending(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each position, the words and the pieces that end there in them.
+
+        Each substring that still begins some piece is extended, and its hash probes the keys. A hit counts only
+        if it extends the key found before, which rules out collisions.
+        """
+        vocabulary, every_word = self.vocabulary, np.arange(points.shape[1])
+        words = keys = every_word[:0]
+        for characters in points:
+            words, parents = np.concatenate([every_word, words]), np.concatenate([np.zeros_like(every_word), keys])
+            keys = vocabulary.keys.find(extended_hashes(vocabulary.hashes[parents], characters[words]))
+            is_hit = (keys >= 0) & (vocabulary.parents[keys] == parents)
+            pieces = np.where(is_hit, vocabulary.key_ids[keys], -1)
+            single_characters = pieces[: len(every_word)]
+            single_characters[single_characters < 0] = vocabulary.unknown
+            whole, hits = np.flatnonzero(pieces >= 0), np.flatnonzero(is_hit)
+            yield words[whole], pieces[whole]
+            words, keys = words[hits], keys[hits]

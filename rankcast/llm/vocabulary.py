@@ -3,19 +3,21 @@
 import os
 import re
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from rankcast.llm.arrays import HASH_BASE, find
+from rankcast.llm.arrays import HASH_BASE
 
 MODEL_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 SPACE_MARK = "▁"
 CODE_POINT_BITS = 21
+MEMO_BITS = 19
 
 
 def default_model_path() -> str:
@@ -30,6 +32,34 @@ def bigram_keys(points: np.ndarray) -> np.ndarray:
     return points[:-1].astype(np.int64) << CODE_POINT_BITS | points[1:]
 
 
+def extended_hashes(hashes: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The polynomial hashes of some strings with one more character each."""
+    return hashes * np.uint64(HASH_BASE) + points
+
+
+class SortedKeys:
+    """Distinct 64-bit keys, spread evenly and sorted, so that a key's top bits say where to start looking."""
+
+    def __init__(self, keys: np.ndarray):
+        spread, places = np.unique(keys.view(np.uint64) * np.uint64(HASH_BASE), return_index=True)
+        if len(spread) < len(keys):
+            raise ValueError("Two keys are equal.")
+        bits = len(keys).bit_length() + 2
+        self._shift = np.uint64(64 - bits)
+        self._starts = spread.searchsorted(np.arange(2**bits, dtype=np.uint64) << self._shift).astype(np.int32)
+        self._spread, self._places = np.append(spread, ~np.uint64(0)), np.append(places, -1)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key among those given at the start, or -1."""
+        wanted = keys.view(np.uint64) * np.uint64(HASH_BASE)
+        ranks = self._starts[(wanted >> self._shift).view(np.int64)].astype(np.int64)
+        behind = np.flatnonzero(self._spread[ranks] < wanted)
+        while len(behind):
+            ranks[behind] += 1
+            behind = behind[self._spread[ranks[behind]] < wanted[behind]]
+        return np.where(self._spread[ranks] == wanted, self._places[ranks], -1)
+
+
 class Vocabulary:
     """Pieces by id: text with plain spaces, one byte for a byte piece, or "" for a control symbol.
 
@@ -50,18 +80,18 @@ class Vocabulary:
         self.byte_ids = np.array([ids[bytes([value])] for value in range(256)], np.int32)
         self.surfaces = pa.array([*pieces, "\N{REPLACEMENT CHARACTER}"], pa.binary())
         self.lengths = np.array([*map(len, pieces), 1])
-        self.bigrams = np.unique(np.concatenate([bigram_keys(code_points(piece)) for piece in spelled]))
-
-        # Pieces are held backwards and one above their code points, so that 0 can pad them.
-        self.backwards = np.zeros((self.unknown, self.lengths.max()), np.uint32)
-        for piece, number in spelled.items():
-            self.backwards[number, : len(piece)] = code_points(piece[::-1]) + 1
-        self.powers = np.cumprod(np.full(self.lengths.max(), HASH_BASE, np.uint64))
-        numbers = np.array(list(spelled.values()))
-        self.keys, places = np.unique(self.backwards[numbers] @ self.powers, return_index=True)
-        self.key_ids = numbers[places]
-        if len(self.keys) < len(numbers):
-            raise ValueError("Two pieces have the same hash.")
+        self.bigrams = SortedKeys(np.unique(np.concatenate([bigram_keys(code_points(piece)) for piece in spelled])))
+
+        # Every beginning of a piece has a key, so that a search can drop a substring that leads to none.
+        beginnings = sorted({piece[:end] for piece in spelled for end in range(len(piece) + 1)})
+        places = {beginning: place for place, beginning in enumerate(beginnings)}
+        self.key_ids = np.array([spelled.get(beginning, -1) for beginning in beginnings])
+        self.parents = np.array([places[beginning[:-1]] if beginning else -1 for beginning in beginnings])
+        self.hashes = np.ones(len(beginnings), np.uint64)
+        last_points = code_points("".join(beginning[-1:] for beginning in beginnings))
+        for _ in range(self.lengths.max()):
+            self.hashes[1:] = extended_hashes(self.hashes[self.parents[1:]], last_points)
+        self.keys = SortedKeys(self.hashes)
 
         self.merges = MergeRules(spelled, scores) if by_merges else None
         self.path_scores = np.zeros(self.unknown + 1) if by_merges else np.array([*scores, min(scores) - 10])
@@ -86,6 +116,10 @@ class Vocabulary:
         are_ranks = all(score.is_integer() for score in scores)
         return cls([piece(number) for number in range(len(model))], scores, are_ranks, normalized != probe)
 
+    def may_follow(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """Whether the model can put each right piece after its left one."""
+        return self.merges.fit(lefts, rights) if self.merges else np.ones(len(lefts), bool)
+
 
 class MergeRules:
     """Which pieces BPE can put side by side.
@@ -107,8 +141,8 @@ class MergeRules:
             for cut in range(1, len(piece)):
                 if piece[:cut] in ids and piece[cut:] in ids:
                     joints[ids[piece[:cut]] * self.size + ids[piece[cut:]]] = scores[number]
-        self.joints = np.array(sorted(joints), np.int64)
-        self.joint_priorities = np.array([*map(joints.get, self.joints.tolist()), -np.inf], np.float32)
+        self.joints = SortedKeys(np.array(list(joints), np.int64))
+        self.joint_priorities = np.array([*joints.values(), -np.inf], np.float32)
 
     def _replay(self, piece: str, ids: dict[str, int], scores: Sequence[float]) -> None:
         """Record the piece's outer symbols before each of its merges, and that merge's priority."""
@@ -126,7 +160,23 @@ class MergeRules:
         self.reachable[number] = len(symbols) == 1
 
     def fit(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-        """Whether each right piece may follow its left one. Of equal priorities, the leftmost merge comes first."""
+        """The same pairs come up again and again, so verdicts are kept in a table of fixed size."""
+        pairs = lefts * self.size + rights
+        slots = (pairs.view(np.uint64) * np.uint64(HASH_BASE) >> np.uint64(64 - MEMO_BITS)).view(np.int64)
+        entries = self._memo[slots]
+        if len(missed := np.flatnonzero(entries >> 1 != pairs)):
+            new_pairs, inverse = np.unique(pairs[missed], return_inverse=True)
+            tested = new_pairs << 1 | self._replay_pairs(*np.divmod(new_pairs, self.size))
+            entries[missed] = self._memo[slots[missed]] = tested[inverse]
+        return entries & 1 == 1
+
+    @cached_property
+    def _memo(self) -> np.ndarray:
+        """Each entry is a pair, with its verdict as the lowest bit."""
+        return np.full(2**MEMO_BITS, -1)
+
+    def _replay_pairs(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """Of merges with equal priority, the leftmost comes first."""
         fits = self.reachable[lefts] & self.reachable[rights]
         pairs = np.flatnonzero(fits)
         left_steps, right_steps = np.zeros((2, len(pairs)), np.int64)
@@ -134,7 +184,7 @@ class MergeRules:
             left, right = (lefts[pairs], left_steps), (rights[pairs], right_steps)
             on_left, on_right = self.priorities[left], self.priorities[right]
             joint = self.last_symbols[left].astype(np.int64) * self.size + self.first_symbols[right]
-            across = self.joint_priorities[find(self.joints, joint)]
+            across = self.joint_priorities[self.joints.find(joint)]
             fits[pairs] = (across <= on_left) | (across < on_right)
             going = fits[pairs] & (np.maximum(on_left, on_right) > -np.inf)
             left_steps, right_steps = left_steps + (on_left >= on_right), right_steps + (on_left < on_right)

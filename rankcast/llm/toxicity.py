@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rankcast.llm.arrays import find, lists, runs, sigmoid, structs
-from rankcast.llm.corpus import map_chunks, per_chunk, settle, text_bytes
+from rankcast.llm.corpus import map_chunks, one_row_each, per_chunk, settle, text_bytes
 from rankcast.llm.words import ALPHANUMERIC, Words, split_words, tally
 
 # Terms that can stand in for each other. Each group ends with a neutral word, so that no mention scores as one.
@@ -76,7 +76,7 @@ class ToxicityModel(NamedTuple):
         value, which lets MLlib minimise loss and penalty together.
 
         Null ids and other labels are ignored. A document labelled both ways is toxic, and of several texts
-        with one id the smallest counts. Without both classes, every text gets their smoothed share.
+        with one id any one counts. Without both classes, every text gets their smoothed share.
         """
         sample = settle(_labelled_sample(documents, labels, settings.max_labelled))
         toxic, clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
@@ -94,7 +94,7 @@ class ToxicityModel(NamedTuple):
         learner = LogisticRegression(
             weightCol="weight", regParam=settings.penalty, fitIntercept=not swap_weight, standardization=False, tol=1e-5
         )
-        fitted = learner.fit(cases.repartition((toxic + clean) // CASES_PER_TASK + 1))
+        fitted = learner.fit(settle(cases.repartition((toxic + clean) // CASES_PER_TASK + 1)))
         *weights, intercept = fitted.coefficients.toArray()
         return cls(terms, np.array([*weights, intercept + fitted.intercept]))
 
@@ -133,8 +133,9 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> Dat
     # Thinning first keeps the lists that tasks hand to the final cut short.
     thinned = distinct.where(draw <= (2 * limit + 100) / max(distinct.count(), 1))
     chosen = F.broadcast(thinned.orderBy(draw, "doc_id").limit(limit))
-    texts = documents.select("doc_id", text_bytes()).join(chosen, "doc_id")
-    return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    present = documents.select("doc_id").join(chosen, "doc_id").groupBy("doc_id", "label")
+    wanted = F.broadcast(settle(present.agg(F.count("*").alias("repeats"))))
+    return one_row_each(documents.select("doc_id", text_bytes()), wanted, "doc_id")
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -5,6 +5,8 @@ All but the last return the columns they were given. Nulls, empty and long texts
 empty tables and extra columns are treated as the stage's operator describes.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from rankcast.llm.queries import read_benchmark, read_documents
 from rankcast.llm.simhash import drop_near_duplicates
 from rankcast.llm.tokenizer import tokenize
 from rankcast.llm.vocabulary import Vocabulary
+from rankcast.session import start_session
 from rankcast.sources.storage import scratch_folder, scratch_scope, store
 
 
@@ -52,10 +55,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is stored on shared storage and read back."""
-    docs, folder = read_documents(spark, sf_dir), scratch_folder(spark)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents`, and return what the last one gives.
+
+    Each result is stored under its stage's name in `output`, by default a scratch folder, and read back.
+    """
+    docs, folder = read_documents(spark, sf_dir), output or scratch_folder(spark)
     for name, stage in STAGES:
         with scratch_scope(spark):
             docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, metavar="FOLDER", help="where the documents and the benchmark are")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="where each stage puts its result")
+    given, spark = parser.parse_args(arguments), start_session("corpus-pipeline")
+    run(spark, given.input, given.output)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(f'{given.output}/{name}').count()} documents")
+
+
+if __name__ == "__main__":
+    main()

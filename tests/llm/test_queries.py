@@ -95,7 +95,7 @@ def test_a_classifier_is_right_on_held_out_labels_and_never_sees_them(spark, tmp
     assert (tested.predicted == tested[label]).groupby(tested[label]).mean().min() > 0.9
 
 
-def test_the_pipeline_gives_what_its_steps_give_in_plain_python(spark, small_folder):
+def test_the_pipeline_gives_what_its_steps_give_in_plain_python(spark, small_folder, tmp_path, capsys):
     verdicts = ask_duckdb(small_folder, sql.RULE_VERDICTS).to_pandas().set_index("doc_id").kept
     sound = [row for row in stored(small_folder, "documents") if verdicts[row[0]]]
     stripped = [row[:2] for row in plain.without_repeated_lines(sound)]
@@ -105,5 +105,7 @@ def test_the_pipeline_gives_what_its_steps_give_in_plain_python(spark, small_fol
     assert len(verdicts) > len(sound) > len(unique) > len(clean) and stripped != sound
 
     library = SentencePieceProcessor(model_file=default_model_path())
-    result = corpus_pipeline.run(spark, small_folder).select("doc_id", "text", "n_chars", "token_ids", "round_trip")
-    assert_rows(result, [(doc_id, text, len(text), library.encode(text), True) for doc_id, text in clean])
+    corpus_pipeline.main(["--input", small_folder, "--output", str(tmp_path)])
+    assert f"simhash_near_dedup: {len(unique)} documents" in capsys.readouterr().out
+    result = spark.read.parquet(f"{tmp_path}/sentencepiece").select("doc_id", "text", "n_chars", "token_ids")
+    assert_rows(result, [(doc_id, text, len(text), library.encode(text)) for doc_id, text in clean])

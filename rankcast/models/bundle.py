@@ -5,17 +5,22 @@ folder under `<folder>/model`, and the newest complete one counts. A save theref
 only at the moment it ends, and a failed one changes nothing. Older bundles are left for a retention rule.
 """
 
+import json
+import time
 from functools import partial, reduce
 from itertools import accumulate
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.pipeline import PipelineSharedReadWrite
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.models.classifiers import ForestModel, PodiumModel
 from rankcast.models.preparation import Scaling
 from rankcast.session import concurrently
-from rankcast.sources.storage import complete_numbers, numbered_folder
+from rankcast.sources.storage import complete_numbers, numbered_folder, replacing
+from rankcast.sources.tables import small_table
 
 _SCALING = "scaling"
 
@@ -23,15 +28,33 @@ _SCALING = "scaling"
 def save_bundle(spark: SparkSession, model: PodiumModel, folder: str, version: int | None = None) -> None:
     """Add a bundle, by default with the next number. The scaling is written last and marks it as complete."""
     path = bundle_path(spark, folder, version or (newest_version(spark, folder) or 0) + 1)
-    model.pipeline.write().overwrite().save(path)
+    stages, uids = model.pipeline.stages, [stage.uid for stage in model.pipeline.stages]
+    metadata = {
+        "class": "org.apache.spark.ml.PipelineModel",
+        "timestamp": time.time_ns() // 10**6,
+        "sparkVersion": spark.version,
+        "uid": model.pipeline.uid,
+        "paramMap": {"stageUids": uids},
+        "defaultParamMap": {},
+    }
+    writes = [partial(stage.write().overwrite().save, place) for stage, place in zip(stages, _stage_paths(path, uids))]
+    description = replacing(small_table(spark, [(json.dumps(metadata),)], "value string"))
+    concurrently(spark, [*writes, partial(description.text, f"{path}/metadata")], len(stages))
     model.scaling.save(spark, f"{path}/{_SCALING}")
 
 
 def load_bundle(spark: SparkSession, folder: str, version: int | None = None) -> PodiumModel:
     """Restore a model of whichever kind, by default the newest, from storage alone."""
     path = bundle_path(spark, folder, version)
-    parts = [partial(Scaling.load, spark, f"{path}/{_SCALING}"), partial(PipelineModel.load, path)]
-    return PodiumModel.of(*concurrently(spark, parts))
+    uids = DefaultParamsReader.loadMetadata(path, spark)["paramMap"]["stageUids"]
+    reads = [partial(DefaultParamsReader.loadParamsInstance, place, spark) for place in _stage_paths(path, uids)]
+    *stages, scaling = concurrently(spark, [*reads, partial(Scaling.load, spark, f"{path}/{_SCALING}")], len(uids))
+    return PodiumModel.of(scaling, PipelineModel(stages))
+
+
+def _stage_paths(path: str, uids: list[str]) -> list[str]:
+    """Where MLlib keeps a pipeline's stages. It would write and read them in turn; here they go side by side."""
+    return [PipelineSharedReadWrite.getStagePath(uid, at, len(uids), f"{path}/stages") for at, uid in enumerate(uids)]
 
 
 def newest_version(spark: SparkSession, folder: str) -> int | None:

@@ -51,7 +51,7 @@ class ForestSettings(NamedTuple):
     max_depth: int = 30
     max_bins: int = 64
     seed: int = SEED
-    max_rows: int = 8000
+    max_rows: int = 4000
 
     @property
     def grove_sizes(self) -> list[int]:

@@ -99,6 +99,23 @@ def collinear_chains(matches: Sequence[Match]) -> Iterator[list[int]]:
             yield chain[::-1]
 
 
+def passages_along(
+    words: Sequence, source: Sequence, chain: Sequence[Match], min_words: int, min_similarity: float
+) -> list[Stretch]:
+    """The similar passages of a chain's alignment, and any long verbatim run around a match that they miss."""
+    found = list(similar_passages(align(words, source, chain), min_words, min_similarity))
+    if found and found[0].start <= chain[0].word and chain[-1].end <= found[0].end:
+        return found
+    for match in chain:
+        start, shift = match.word, match.source_word - match.word
+        while min(start, start + shift) > 0 and words[start - 1] == source[start + shift - 1]:
+            start -= 1
+        end = _slide(words, source, match.word, shift)
+        if end - start >= min_words and not any(other.start <= start and end <= other.end for other in found):
+            found.append(Stretch(start, end, end - start, 0))
+    return found
+
+
 def align(words: Sequence, source: Sequence, chain: Sequence[Match]) -> list[Stretch]:
     """Align a chain's matches and gaps by edit distance, and carry on past both ends while that pays."""
     corners = [corner for match in chain for corner in (match[:2], (match.end, match.source_end))]

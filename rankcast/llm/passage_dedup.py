@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rankcast.llm.arrays import chunks, flatten, gram_hashes, lists, offsets_of, ragged, runs, structs
 from rankcast.llm.blocks import BLOCK_BYTES, DistinctTexts, Occurrences
-from rankcast.llm.chaining import Match, Stretch, align, collinear_chains, similar_passages
+from rankcast.llm.chaining import Match, Stretch, collinear_chains, passages_along
 from rankcast.llm.corpus import arrow_schema, distilled, map_groups, per_chunk, settle, text_bytes, with_findings
 from rankcast.llm.spans import bytes_outside, covered, merge_spans, span
 from rankcast.llm.words import ALPHANUMERIC, Words, split_words
@@ -40,8 +40,13 @@ class PassageSettings:
     block_bytes: int = BLOCK_BYTES
 
     def __post_init__(self):
-        if not 0 < self.seed_words <= self.span_words <= self.min_words // 2 or not 0 < self.min_similarity <= 1:
-            raise ValueError("A seed must fit in a span and a span in half a passage; similarity is at most 1.")
+        if not 0 < self.seed_words <= self.span_words <= self.min_words // 5 or not 0 < self.min_similarity <= 1:
+            raise ValueError("A seed must fit in a span and a span in a fifth of a passage; similarity is at most 1.")
+
+    @property
+    def chain_words(self) -> int:
+        """How far a chain must reach to be aligned. The inner seeds of a verbatim passage always do."""
+        return min(2 * self.min_words // 5, self.min_words - 4 * (self.span_words - self.seed_words))
 
 
 def remove_repeated_passages(documents: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -54,7 +59,7 @@ def remove_repeated_passages(documents: DataFrame, settings: PassageSettings = P
     linear in the input however common a passage is. The matches between two texts are chained with gap
     costs, and chains that span two fifths of a passage are aligned. Every reported passage is thus checked
     on its words. An edited passage is found if enough of its seeds survive. A verbatim one is always found,
-    even if its parts came first in different documents, because where all seeds are shared every run of
+    even if its parts came first in different documents, because among widely shared seeds every run of
     `min_words` words is a seed too.
 
     A null or empty text has no words and comes back unchanged; long ones are read whole. Rows with the same
@@ -86,12 +91,11 @@ def _shared_seeds(block: pa.RecordBatch, occurrences: Occurrences, settings: Pas
         words = Words(block["text"][part], ALPHANUMERIC)
         word_hashes = words.hashes()
         short, hashes = words.winnow(word_hashes, settings.seed_words, settings.span_words)
-        shared = occurrences(hashes) > 1
-        # Seeds near the ends of a run may have been chosen by spans that reach out of it, so they say nothing.
-        lone_before = offsets_of(np.bincount(short[~shared], minlength=len(word_hashes)))
+        seen = occurrences(hashes)
+        shared = seen > 1
+        # A run with a seed of its own repeats nothing. One whose seeds all occur just twice is matched by those.
         long = words.gram_starts(settings.min_words)
-        inner_start, inner_end = settings.span_words - settings.seed_words, settings.min_words - settings.span_words + 1
-        long = long[lone_before[long + inner_start] == lone_before[long + inner_end]]
+        long = long[_holds_any(long, short[seen > 2], settings) & ~_holds_any(long, short[~shared], settings)]
 
         positions = np.concatenate([short[shared], long])
         hashes = np.concatenate([hashes[shared], gram_hashes(word_hashes, settings.min_words)[long]])
@@ -112,6 +116,12 @@ def _shared_seeds(block: pa.RecordBatch, occurrences: Occurrences, settings: Pas
     yield dict(zip(names, seeds[:, in_text_order]), leads=leads[in_text_order])
 
 
+def _holds_any(run_starts: np.ndarray, seed_starts: np.ndarray, settings: PassageSettings) -> np.ndarray:
+    """Which runs of `min_words` words hold one of the seeds so far inside that any equal run has it too."""
+    first, last = settings.span_words - settings.seed_words, settings.min_words - settings.span_words
+    return seed_starts.searchsorted(run_starts + first) < seed_starts.searchsorted(run_starts + last, "right")
+
+
 def _matches(seeds: DataFrame) -> DataFrame:
     """Each occurrence of a seed with the first occurrence, if that is in an earlier text."""
     firsts = seeds.where("leads").groupBy("hash").agg(
@@ -127,14 +137,13 @@ def _matches(seeds: DataFrame) -> DataFrame:
 def _chains(matches: pa.RecordBatch, settings: PassageSettings) -> dict:
     """The `CHAINS` worth aligning, with their extent in the source's bytes and source words counted from there."""
     number, source, word, source_word, size, start, end = _merged_matches(matches)
-    least_words, least_extent = 2 * settings.seed_words, 2 * settings.min_words // 5
     firsts, counts = runs(number, source)
-    promising = np.add.reduceat(size, firsts) >= least_words
+    promising = np.add.reduceat(size, firsts) >= min(2 * settings.seed_words, settings.chain_words)
     members, lengths, extents = [], [], np.column_stack([word, source_word, size])
     for first, count in zip(firsts[promising].tolist(), counts[promising].tolist()):
         own = list(map(Match._make, extents[first : first + count].tolist()))
         for chain in collinear_chains(own):
-            if own[chain[-1]].end - own[chain[0]].word >= least_extent:
+            if own[chain[-1]].end - own[chain[0]].word >= settings.chain_words:
                 members += [first + item for item in chain]
                 lengths.append(len(chain))
     members, lengths = np.array(members, np.int64), np.array(lengths, np.int64)
@@ -227,6 +236,5 @@ def _aligned(text: bytes, chains: list[dict], settings: PassageSettings) -> Iter
     for place, chain in enumerate(chains):
         before, onward = (split_words(chain[side], ALPHANUMERIC) for side in ("before", "onward"))
         matches = [Match(each["word"], len(before) + each["source_word"], each["size"]) for each in chain["matches"]]
-        alignment = align(words, before + onward, matches)
-        for passage in similar_passages(alignment, settings.min_words, settings.min_similarity):
+        for passage in passages_along(words, before + onward, matches, settings.min_words, settings.min_similarity):
             yield place, passage

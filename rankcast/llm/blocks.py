@@ -15,7 +15,7 @@ from rankcast.operators.joins import attach
 BLOCK_BYTES = 2**22
 
 # The hashes of this much text meet in one group to be counted.
-SHARD_TEXT_BYTES = 2**24
+SHARD_TEXT_BYTES = 2**22
 MOST_COUNTED = np.iinfo(np.uint16).max
 
 Occurrences = Callable[[np.ndarray], np.ndarray]

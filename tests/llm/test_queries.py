@@ -72,7 +72,8 @@ def test_personal_data_is_reported(spark, small_folder):
         counts = [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
         assert rows[doc_id][1:6] == (*counts, sha256(",".join(listed).encode()).hexdigest())
         added = set(rows[doc_id].spans.split(",")) - {"", *listed}
-        assert set(listed) <= set(rows[doc_id].spans.split(",")) and len(added) == text.count('token = "')
+        assert set(listed) <= set(rows[doc_id].spans.split(","))
+        assert len(added) == (text or "").count('token = "')
 
 
 @pytest.mark.parametrize(

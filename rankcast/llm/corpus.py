@@ -93,7 +93,8 @@ def with_findings(documents: DataFrame, findings: DataFrame, result: Callable[[C
     """Add the fields of `result(found)`, where `found` is the one row of `findings` with that `row`, or null."""
     key, found = spare_name(documents, "row"), spare_name(documents, "found")
     packed = findings.select(F.col("row").alias(key), F.struct(*findings.drop("row").columns).alias(found))
-    joined = attach(documents.withColumn(key, row_key()), packed, [key], "left")
+    # Findings grow with the corpus, and take twenty times their file size in memory, so they are never broadcast.
+    joined = attach(documents.withColumn(key, row_key()), packed.hint("merge"), [key], "left")
     return with_fields(joined, result(F.col(found))).drop(key, found)
 
 

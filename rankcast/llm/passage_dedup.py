@@ -184,7 +184,9 @@ def _with_source_text(chains: DataFrame, texts: DataFrame) -> DataFrame:
         F.expr(f"substring(text, greatest(start - {MARGIN_BYTES}, 0) + 1, least(start, {MARGIN_BYTES})) as before"),
         F.expr(f"substring(text, start + 1, end - start + {MARGIN_BYTES}) as onward"),
     )
-    return attach(chains, sources, ["source"]).groupBy("number").agg(F.collect_list(chain).alias("chains"))
+    # The generator keeps the slicing ahead of the aggregate, which would otherwise buffer whole source texts.
+    sliced = attach(chains, sources, ["source"]).select("number", F.explode(F.array(chain)).alias("chain"))
+    return sliced.groupBy("number").agg(F.collect_list("chain").alias("chains"))
 
 
 def _cut_passages(documents: DataFrame, findings: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -193,10 +195,9 @@ def _cut_passages(documents: DataFrame, findings: DataFrame, settings: PassageSe
     kernel = partial(_passages, settings=settings, arrow_type=arrow_schema(ddl).types[1])
 
     def aligned(found: Column) -> Column:
-        source_ids = F.when(found["is_copy"], F.array(found["first_id"])).otherwise(found["chains"]["source_id"])
-
         def named(passage: Column) -> Column:
-            return passage.withField("source_id", source_ids[passage["chain"]]).dropFields("chain")
+            source_id = F.nvl2(found["is_copy"], found["first_id"], found["chains"][passage["chain"]]["source_id"])
+            return passage.withField("source_id", source_id).dropFields("chain")
 
         result = per_chunk(kernel, ddl, text_bytes(), found["chains"], found["is_copy"])
         return result.withField("passages", F.sort_array(F.transform(result["passages"], named)))

@@ -1,6 +1,7 @@
 """Scoring text quality from trusted examples alone, by positive-unlabelled learning."""
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -13,9 +14,10 @@ from rankcast.llm.corpus import per_chunk, settle, text_bytes
 from rankcast.llm.text_profile import PROFILE_SIZE, profiles
 from rankcast.operators.joins import attach
 
-PENALTY = 1e-5
+PENALTY = 3e-5
 MAX_PASSES = 30
 TOLERANCE = 1e-5
+BISECTIONS = 50
 
 # The ranking from which the prior is read is kept stiff: fitting the trusted rows' quirks would lower the prior.
 RANKING_PENALTY = 1e-2
@@ -36,9 +38,12 @@ class Quadratic(NamedTuple):
     def unpack(cls, packed: np.ndarray) -> "Quadratic":
         return cls(packed[0], packed[1 : 1 + PROFILE_SIZE], packed[1 + PROFILE_SIZE :].reshape(PROFILE_SIZE, -1))
 
+    def at(self, step: np.ndarray) -> float:
+        return self.value + self.gradient @ step + step @ self.hessian @ step / 2
+
 
 class QualityModel(NamedTuple):
-    """A logistic model over text profiles, and the share of good documents that it was trained to assume."""
+    """A linear model over text profiles, and the share of good documents that it was trained to assume."""
 
     weights: np.ndarray
     prior: float
@@ -64,17 +69,16 @@ class QualityModel(NamedTuple):
         n_trusted, n_all = cases.selectExpr("count_if(trusted)", "count(*)").first()
         if not n_trusted:
             return cls(np.zeros(PROFILE_SIZE), 0.5)
-        counts = np.array([[n_trusted], [n_trusted], [n_all]])
+        counts = np.array([[n_trusted], [n_all]])
 
         def mean_losses(weights: np.ndarray) -> np.ndarray:
-            return _summed(cases, lambda rows, marked: _losses(rows, marked, weights)).reshape(3, -1) / counts
+            return _summed(cases, lambda rows, marked: _losses(rows, marked, weights)).reshape(2, -1) / counts
 
         if prior is None:
-            separator = _minimise(mean_losses, np.array([[0.5, 0, 0.5]]), RANKING_PENALTY)
+            separator = _minimise(mean_losses, _ranking_risk, RANKING_PENALTY)
             histograms = _summed(cases, lambda rows, marked: _score_histograms(rows, marked, separator))
             prior = best_bin_prior(*histograms.reshape(2, -1))
-        # The risk is the larger of the loss on good documents alone and the unbiased estimate of the whole loss.
-        return cls(_minimise(mean_losses, np.array([[prior, 0, 0], [prior, -prior, 1]]), penalty), prior)
+        return cls(_minimise(mean_losses, partial(_non_negative_risk, prior), penalty), prior)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add `score`, from 0 to 1, which depends on the whole text and on nothing else.
@@ -104,28 +108,35 @@ def best_bin_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(unlabelled_above[cut] / trusted_above[cut])
 
 
-def _minimise(mean_losses: Callable[[np.ndarray], np.ndarray], mixtures: np.ndarray, penalty: float) -> np.ndarray:
-    """Damped Newton steps on the larger of one or two convex mixtures of the losses, plus a ridge penalty."""
+def _minimise(mean_losses: Callable[[np.ndarray], np.ndarray], risk: Callable[..., list], penalty: float) -> np.ndarray:
+    """Damped Newton steps on the larger of the one or two terms of a `risk`, plus a ridge penalty."""
     weights, lowest, step = np.zeros(PROFILE_SIZE), np.inf, np.zeros(PROFILE_SIZE)
     for _ in range(MAX_PASSES):
         tried = weights + step
         ridge = penalty * np.concatenate([[tried @ tried / 2], tried, np.eye(PROFILE_SIZE).ravel()])
-        risks = mixtures @ mean_losses(tried) + ridge
+        risks = np.array(risk(*mean_losses(tried))) + ridge
         if risks[:, 0].max() >= lowest:
             step /= 3
             continue
         weights, lowest = tried, risks[:, 0].max()
-        # The minimum of the larger of two functions is the highest minimum of any blend of them.
-        blends = np.linspace(risks[0], risks[-1], 201)
-        foreseen, step = max((_newton_step(Quadratic.unpack(blend)) for blend in blends), key=lambda option: option[0])
+        foreseen, step = _newton_step(risks[0], risks[-1])
         if lowest - foreseen < TOLERANCE:
             break
     return weights
 
 
-def _newton_step(risk: Quadratic) -> tuple[float, np.ndarray]:
-    step = -np.linalg.solve(risk.hessian, risk.gradient)
-    return risk.value + risk.gradient @ step / 2, step
+def _newton_step(first: np.ndarray, second: np.ndarray) -> tuple[float, np.ndarray]:
+    """The minimum of the larger of two packed quadratics, and the step to it.
+
+    That is the minimum of some blend of the two. Bisection shifts the blend to whichever is larger there.
+    """
+    low, high = 0.0, 1.0
+    for _ in range(BISECTIONS):
+        share = (low + high) / 2
+        blend = Quadratic.unpack(first + share * (second - first))
+        step = -np.linalg.solve(blend.hessian, blend.gradient)
+        low, high = (share, high) if Quadratic.unpack(second - first).at(step) > 0 else (low, share)
+    return blend.at(step), step
 
 
 def _packed_profiles(texts: pa.Array) -> pa.Array:
@@ -151,15 +162,30 @@ def _summed(cases: DataFrame, statistic: Callable[[np.ndarray, np.ndarray], np.n
 
 
 def _losses(rows: np.ndarray, trusted: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Packed quadratics of the logistic loss: trusted rows called good, trusted rows called bad, all called bad."""
+    """Packed quadratics of the sigmoid loss of calling the trusted rows good, and of calling all rows bad.
+
+    The loss is bounded, so a prior that is too high lets only the excess through. It is not convex; its slope,
+    which is never below the size of its curvature, takes the curvature's place.
+    """
 
     def called_bad(cases: np.ndarray) -> np.ndarray:
-        margins = cases @ weights
-        chances = sigmoid(margins)
-        hessian = (cases.T * chances * (1 - chances)) @ cases
-        return np.concatenate([[np.logaddexp(0, margins).sum()], chances @ cases, hessian.ravel()])
+        losses = sigmoid(cases @ weights)
+        slopes = losses * (1 - losses)
+        return np.concatenate([[losses.sum()], slopes @ cases, ((cases.T * slopes) @ cases).ravel()])
+
+    return np.concatenate([called_bad(-rows[trusted]), called_bad(rows)])
+
+
+def _ranking_risk(trusted_good: np.ndarray, all_bad: np.ndarray) -> list[np.ndarray]:
+    return [(trusted_good + all_bad) / 2]
+
 
-    return np.concatenate([called_bad(-rows[trusted]), called_bad(rows[trusted]), called_bad(rows)])
+def _non_negative_risk(prior: float, trusted_good: np.ndarray, all_bad: np.ndarray) -> list[np.ndarray]:
+    """The loss on good documents alone, and with the unbiased estimate of that on bad ones. The larger counts."""
+    # The losses for the two labels add up to one. The bound on their curvature is the same, and is not subtracted.
+    correction = trusted_good.copy()
+    correction[0] -= 1
+    return [prior * trusted_good, prior * trusted_good + all_bad + prior * correction]
 
 
 def _score_histograms(rows: np.ndarray, trusted: np.ndarray, weights: np.ndarray) -> np.ndarray:

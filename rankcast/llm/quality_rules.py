@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +11,7 @@ from pyspark.sql import functions as F
 from rankcast.llm.corpus import let, whole_text, with_fields
 from rankcast.sources.storage import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
-SPACE = r"[\x20\x09-\x0D]"
+SPACES = " \t\n\v\f\r"
 REPEAT_WINDOW_WORDS = 8
 SAMPLE_ROWS = 2000
 SAMPLE_SEED = 42
@@ -20,16 +20,12 @@ SAMPLE_SEED = 42
 LEAST_SECONDS = 0.005
 
 
-def _matches(pattern: str) -> Callable[[Column], Column]:
-    return lambda text: F.regexp_count(text, F.lit(pattern))
-
-
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+def _matches(pattern: str) -> Callable[[Mapping[str, Column]], Column]:
+    return lambda of: F.regexp_count(of["text"], F.lit(pattern))
 
 
 def _worded_lines(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    return F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
 
 
 def _surplus(values: Column) -> Column:
@@ -41,17 +37,25 @@ def _stutters(words: Column) -> Column:
     return F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1)))
 
 
+def _window_hashes(words: Column) -> Column:
+    """A polynomial of the 32-bit word hashes of each window, built by doubling. It stays far below 2^63."""
+
+    def doubled(width: int, hashes: Column) -> Column:
+        halves = (F.slice(hashes, start, F.size(hashes) - width) for start in (1, 1 + width))
+        return F.zip_with(*halves, lambda first, second: first * 5**width + second)
+
+    hashes = F.transform(words, lambda word: F.hash(word).cast("long"))
+    for level in range(REPEAT_WINDOW_WORDS.bit_length() - 1):
+        hashes = let(hashes, partial(doubled, 2**level))
+    return hashes
+
+
 def _words_in_repeated_windows(words: Column) -> Column:
     """Hashes show cheaply that most texts repeat no window. The others have their windows sorted and compared."""
     size = REPEAT_WINDOW_WORDS
-    starts = F.sequence(F.lit(1), F.size(words) - size + 1)
-    hashes = let(
-        F.transform(words, lambda word: F.xxhash64(word)),
-        lambda hashed: F.transform(starts, lambda start: F.xxhash64(F.slice(hashed, start, size))),
-    )
-    windows = F.transform(
-        starts, lambda start: F.struct(F.array_join(F.slice(words, start, size), " ").alias("words"), start.alias("start"))
-    )
+
+    def window_at(start: Column) -> Column:
+        return F.struct(F.array_join(F.slice(words, start, size), " ").alias("words"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:
@@ -59,32 +63,40 @@ def _words_in_repeated_windows(words: Column) -> Column:
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def covered(ascending: Column) -> Column:
-        new_words = F.transform(ascending, lambda start, place: F.least(start - F.get(ascending, place - 1), F.lit(size)))
+    def covered(starts: Column) -> Column:
+        new_words = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(size)))
         return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), window_at)
     exact = let(let(F.sort_array(windows), repeated_starts), covered)
-    return F.when(F.size(words) <= size, 0).when(_surplus(hashes) == 0, 0).otherwise(exact)
+    return F.when(F.size(words) <= size, 0).when(_surplus(_window_hashes(words)) == 0, 0).otherwise(exact)
 
 
 # What rules may ask about a text. Words are split at ASCII white space, and lines count if they hold one.
-MEASURES: dict[str, Callable[[Column], Column]] = {
-    "n_words": _matches(WORD),
-    "word_chars": lambda text: F.length(text) - _matches(SPACE)(text),
-    "n_code_points": F.length,
+MEASURES: dict[str, Callable[[Mapping[str, Column]], Column]] = {
+    "n_words": lambda of: F.size(of["words"]),
+    "word_chars": lambda of: F.length(F.array_join(of["words"], "")),
+    "n_code_points": lambda of: F.length(of["text"]),
     "n_symbols": _matches(r"[#*$%&|<>]"),
     "n_capitals": _matches("[A-Z]"),
     "n_digits": _matches("[0-9]"),
     "n_exclamations": _matches("!"),
-    "n_worded_lines": lambda text: F.size(_worded_lines(text)),
-    "n_dup_lines": lambda text: _surplus(_worded_lines(text)),
-    "n_stutters": lambda text: let(_words(text), _stutters),
-    "n_repeat_words": lambda text: let(_words(text), _words_in_repeated_windows),
+    "n_worded_lines": lambda of: F.size(_worded_lines(of["text"])),
+    "n_dup_lines": lambda of: _surplus(_worded_lines(of["text"])),
+    "n_stutters": lambda of: _stutters(of["words"]),
+    "n_repeat_words": lambda of: _words_in_repeated_windows(of["words"]),
 }
 
 
+class _Measures(dict):
+    """Holds what is computed already, and gives the expression for any other measure."""
+
+    def __missing__(self, name: str) -> Column:
+        return MEASURES[name](self).cast("long")
+
+
 class Rule(NamedTuple):
-    """`rejects` gets the `MEASURES` and the `text` by name. Where it gives null, the text passes."""
+    """`rejects` gets the `text`, its `words` and the `MEASURES` by name. Where it gives null, the text passes."""
 
     name: str
     rejects: Callable[[Mapping[str, Column]], Column]
@@ -100,7 +112,7 @@ RULES = (
     Rule("capitals", lambda of: 100 * of["n_capitals"] > 30 * of["n_code_points"]),
     Rule("digits", lambda of: 100 * of["n_digits"] > 40 * of["n_code_points"]),
     Rule("exclamations", lambda of: 100 * of["n_exclamations"] > 30 * of["n_words"]),
-    Rule("word_length", lambda of: ~let(F.try_divide(of["word_chars"], of["n_words"]), lambda mean: mean.between(2, 15))),
+    Rule("word_length", lambda of: ~let(of["word_chars"], lambda n: n.between(2 * of["n_words"], 15 * of["n_words"]))),
     Rule("repeated_lines", lambda of: 100 * of["n_dup_lines"] > 50 * of["n_worded_lines"]),
     Rule("stuttering", lambda of: 100 * of["n_stutters"] > 25 * of["n_words"]),
 )
@@ -136,7 +148,9 @@ def drop_rejected(documents: DataFrame, rules: Sequence[Rule] = RULES, sample_ro
     return documents.where(cascade(ordered)["rejected_by"].isNull())
 
 
-def plan_cascade(documents: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[RuleProfile]:
+def plan_cascade(
+    documents: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS
+) -> list[RuleProfile]:
     """Run each rule alone on about `sample_rows` random texts, and put most rejections per second first."""
     share = min(1.0, sample_rows / max(documents.count(), 1))
     sample = materialize(documents.select(whole_text().alias("text")).sample(share, SAMPLE_SEED).repartition(1))
@@ -146,7 +160,7 @@ def plan_cascade(documents: DataFrame, rules: Sequence[Rule] = RULES, sample_row
         start = time.perf_counter()
         return rejected.collect()[0][0] or 0.0, time.perf_counter() - start
 
-    # Reading and counting words is paid for once in a cascade. The first trial also warms the code up.
+    # Reading and splitting a text is paid for once in a cascade. The first trial also warms the code up.
     overhead = min(trial([])[1] for _ in range(2))
     profiles = []
     for rule in rules:
@@ -157,12 +171,16 @@ def plan_cascade(documents: DataFrame, rules: Sequence[Rule] = RULES, sample_row
 
 def cascade(rules: Sequence[Rule], report: Sequence[str] = ()) -> Column:
     """A struct of `n_words`, the reported measures and `rejected_by`, the first of `rules` to reject the text."""
-    on_demand = {name: measure(whole_text()).cast("long") for name, measure in MEASURES.items()}
-    shared = list(dict.fromkeys(["n_words", *report]))
+    reported = list(dict.fromkeys(["n_words", *report]))
+
+    def measure(words: Column) -> Column:
+        given = _Measures(text=whole_text(), words=words)
+
+        def judge(known: Column) -> Column:
+            measures = _Measures(given, **{name: known[name] for name in reported})
+            verdicts = [F.when(rule.rejects(measures), rule.name) for rule in rules]
+            return known.withField("rejected_by", F.coalesce(*verdicts, F.lit(None).cast("string")))
 
-    def judge(known: Column) -> Column:
-        measures = on_demand | {name: known[name] for name in shared} | {"text": whole_text()}
-        verdicts = [F.when(rule.rejects(measures), rule.name) for rule in rules]
-        return known.withField("rejected_by", F.coalesce(*verdicts, F.lit(None).cast("string")))
+        return let(F.struct(*(given[name].alias(name) for name in reported)), judge)
 
-    return let(F.struct(*(on_demand[name].alias(name) for name in shared)), judge)
+    return let(F.regexp_extract_all(whole_text(), F.lit(f"[^{SPACES}]+"), 0), measure)

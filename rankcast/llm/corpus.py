@@ -114,9 +114,12 @@ def per_chunk(kernel: Callable[..., pa.Array], ddl: str, *columns: Column, chunk
     """One value per row from `kernel`, which gets Arrow arrays cut by the size of the first column's values."""
     arrow_type = to_arrow_type(DataType.fromDDL(ddl))
 
-    def apply(*arrays: pa.Array) -> pa.Array:
-        parts = chunks(_sizes(arrays[0]), chunk_size)
-        return pa.concat_arrays([kernel(*(array[part] for array in arrays)).cast(arrow_type) for part in parts])
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            for part in chunks(_sizes(arrays[0]), chunk_size):
+                yield kernel(*(array[part] for array in arrays)).cast(arrow_type)
+        _release_memory()
 
     return F.arrow_udf(apply, ddl)(*columns)
 
@@ -129,6 +132,7 @@ def map_chunks(rows: DataFrame, kernel: Callable[[pa.RecordBatch], dict], ddl: s
         for batch in batches:
             for part in chunks(_sizes(batch["text"])):
                 yield pa.record_batch(kernel(batch[part])).cast(schema)
+        _release_memory()
 
     return rows.mapInArrow(apply, ddl)
 
@@ -138,11 +142,19 @@ def map_groups(rows: DataFrame, key: str, kernel: Callable[[pa.RecordBatch], dic
     schema = arrow_schema(ddl)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(kernel(batch)).cast(schema) for batch in whole_groups(batches, key))
+        for batch in whole_groups(batches, key):
+            yield pa.record_batch(kernel(batch)).cast(schema)
+        _release_memory()
 
     return distribute(rows, key).sortWithinPartitions(key).mapInArrow(apply, ddl)
 
 
+def _release_memory() -> None:
+    """A worker lives on after its task, and should not sit on memory that the executor's next stage needs."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def arrow_schema(ddl: str | StructType) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl) if isinstance(ddl, str) else ddl)
 

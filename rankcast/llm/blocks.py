@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankcast.llm.arrays import binaries, chunks, find, flatten, offsets_of, runs
+from rankcast.llm.arrays import binaries, chunks, find, flatten, offsets_of, runs, scramble
 from rankcast.llm.corpus import arrow_schema, one_row_each, row_key, settle, text_bytes
 from rankcast.operators.joins import attach
 
@@ -79,10 +79,12 @@ class DistinctTexts(NamedTuple):
             hashes, counts, _ = _unpack(replies)
             order = np.argsort(hashes)
             hashes, counts = hashes[order], np.append(counts[order], 1)
-            found = kernel(block.combine_chunks().to_batches()[0], lambda wanted: counts[find(hashes, wanted)])
+            [texts] = block.combine_chunks().to_batches()
+            found = kernel(texts, lambda wanted: counts[find(hashes, scramble(wanted))])
             return pa.Table.from_batches([pa.record_batch(part).cast(schema) for part in found], schema)
 
-        repeats = settle(_repeated_hashes(self.texts, hashes_of, self.n_bytes // SHARD_TEXT_BYTES + 1))
+        partitions = int(self.texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        repeats = settle(_repeated_hashes(self.texts, hashes_of, max(self.n_bytes // SHARD_TEXT_BYTES, 4 * partitions)))
         return self.texts.drop("first_id").groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(apply, ddl)
 
 
@@ -93,7 +95,8 @@ def _repeated_hashes(texts: DataFrame, hashes_of: Callable[[pa.Array], np.ndarra
             for start, size in zip(*runs(blocks)):
                 own = batch["text"].slice(start, size)
                 found = [hashes_of(own[part]) for part in chunks(np.diff(flatten(own)[1]))]
-                hashes, counts = np.unique(np.concatenate(found), return_counts=True)
+                # Minimizers are chosen for being small, so unscrambled they would crowd into the first shards.
+                hashes, counts = np.unique(scramble(np.concatenate(found)), return_counts=True)
                 owners = ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
                 firsts, sizes = runs(owners)
                 address = {"shard": owners[firsts], "block": np.full(len(firsts), blocks[start])}

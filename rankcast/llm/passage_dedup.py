@@ -13,6 +13,7 @@ from rankcast.llm.arrays import chunks, flatten, gram_hashes, lists, offsets_of,
 from rankcast.llm.blocks import BLOCK_BYTES, DistinctTexts, Occurrences
 from rankcast.llm.chaining import Match, Stretch, collinear_chains, passages_along
 from rankcast.llm.corpus import arrow_schema, distilled, map_groups, per_chunk, settle, text_bytes, with_findings
+from rankcast.llm.seed_matches import RARE_OCCURRENCES, seed_matches
 from rankcast.llm.spans import bytes_outside, covered, merge_spans, span
 from rankcast.llm.words import ALPHANUMERIC, Words, split_words
 from rankcast.operators.joins import attach
@@ -21,7 +22,7 @@ from rankcast.operators.joins import attach
 MARGIN_BYTES = 512
 
 # `leads` marks a seed's first occurrence in its block. `start` and `end` count bytes.
-SEEDS = "hash long, number long, word int, size int, start int, end int, leads boolean"
+SEEDS = "hash long, number long, word int, size int, start int, end int, rare boolean, leads boolean"
 CHAINS = "number long, source long, start int, end int, matches array<struct<word: int, source_word: int, size: int>>"
 PASSAGE = "struct<start: int, end: int, start_byte: int, end_byte: int, similarity: double, chain: int>"
 
@@ -55,12 +56,13 @@ def remove_repeated_passages(documents: DataFrame, settings: PassageSettings = P
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A passage gives
     its `source_id`, its `similarity`, and its extent in words (`start`, `end`) and bytes.
 
-    Each occurrence of a shared seed is joined to the seed's first occurrence in the corpus, so matches are
-    linear in the input however common a passage is. The matches between two texts are chained with gap
-    costs, and chains that span two fifths of a passage are aligned. Every reported passage is thus checked
-    on its words. An edited passage is found if enough of its seeds survive. A verbatim one is always found,
-    even if its parts came first in different documents, because among widely shared seeds every run of
-    `min_words` words is a seed too.
+    A rare seed is joined to all its earlier holders. Frequent seeds are joined to their first holders, and in
+    ordered pairs, so that an edited passage reaches its source even if its parts came first in other documents.
+    The matches between two texts are chained with gap costs, and chains that span two fifths of a passage are
+    aligned. Every reported passage is thus checked on its words, and none lies within another. An edited
+    passage is found if enough of its seeds survive, unless even their pairs are frequent and came first in
+    dissimilar texts. A verbatim one is always found, because among frequent seeds every run of `min_words`
+    words is a seed too.
 
     A null or empty text has no words and comes back unchanged; long ones are read whole. Rows with the same
     id and text are one document and get equal results. Null ids come last, and different texts with equal
@@ -78,10 +80,17 @@ def _chains_by_row(documents: DataFrame, settings: PassageSettings) -> DataFrame
         words = Words(texts, ALPHANUMERIC)
         return words.winnow(words.hashes(), settings.seed_words, settings.span_words)[1]
 
-    distinct = DistinctTexts.of(documents, settings.block_bytes)
-    seeds = settle(distinct.map_with_occurrences(seed_hashes, partial(_shared_seeds, settings=settings), SEEDS))
-    chains = settle(map_groups(_matches(seeds), "number", partial(_chains, settings=settings), CHAINS))
-    return distinct.by_row(_with_source_text(chains, distinct.texts))
+    def seeds() -> DataFrame:
+        return distinct.map_with_occurrences(seed_hashes, partial(_shared_seeds, settings=settings), SEEDS)
+
+    def matches() -> DataFrame:
+        return seed_matches(distilled(spark, seeds), settings.seed_words)
+
+    def chains() -> DataFrame:
+        return map_groups(distilled(spark, matches), "number", partial(_chains, settings=settings), CHAINS)
+
+    spark, distinct = documents.sparkSession, DistinctTexts.of(documents, settings.block_bytes)
+    return distinct.by_row(_with_source_text(distilled(spark, chains), distinct.texts))
 
 
 def _shared_seeds(block: pa.RecordBatch, occurrences: Occurrences, settings: PassageSettings) -> Iterator[dict]:
@@ -92,10 +101,10 @@ def _shared_seeds(block: pa.RecordBatch, occurrences: Occurrences, settings: Pas
         word_hashes = words.hashes()
         short, hashes = words.winnow(word_hashes, settings.seed_words, settings.span_words)
         seen = occurrences(hashes)
-        shared = seen > 1
-        # A run with a seed of its own repeats nothing. One whose seeds all occur just twice is matched by those.
+        shared, rare = seen > 1, seen <= RARE_OCCURRENCES
+        # A run with a seed of its own repeats nothing. One whose seeds are all rare is matched by those.
         long = words.gram_starts(settings.min_words)
-        long = long[_holds_any(long, short[seen > 2], settings) & ~_holds_any(long, short[~shared], settings)]
+        long = long[_holds_any(long, short[~rare], settings) & ~_holds_any(long, short[~shared], settings)]
 
         positions = np.concatenate([short[shared], long])
         hashes = np.concatenate([hashes[shared], gram_hashes(word_hashes, settings.min_words)[long]])
@@ -103,16 +112,17 @@ def _shared_seeds(block: pa.RecordBatch, occurrences: Occurrences, settings: Pas
         owners = words.owners[positions]
         extents = np.stack([words.starts[positions], words.ends[positions + sizes - 1]]) - words.text_starts[owners]
         numbers = block["number"].to_numpy()[part][owners]
-        found.append(np.stack([hashes.view(np.int64), numbers, positions - words.first_words[owners], sizes, *extents]))
+        places, rare = positions - words.first_words[owners], np.pad(rare[shared], (0, len(long)))
+        found.append(np.stack([hashes.view(np.int64), numbers, places, sizes, *extents, rare]))
 
     seeds = np.concatenate(found, axis=1)
-    hashes, numbers, places, sizes, *_ = seeds = seeds[:, np.lexsort([seeds[1], seeds[0]])]
+    hashes, numbers, places, sizes, *_, rare = seeds = seeds[:, np.lexsort([seeds[1], seeds[0]])]
     # Text that repeats itself has the same seed at every step. The first and last of those that overlap cover the rest.
     firsts, counts = runs(hashes, numbers, places // sizes)
-    seeds = seeds[:, np.union1d(firsts, firsts + counts - 1)]
+    seeds = seeds[:, np.unique(np.concatenate([firsts, firsts + counts - 1, np.flatnonzero(rare)]))]
     leads = ragged(runs(seeds[0])[1])[1] == 0
     in_text_order = np.lexsort([seeds[2], seeds[1]])
-    names = ["hash", "number", "word", "size", "start", "end"]
+    names = ["hash", "number", "word", "size", "start", "end", "rare"]
     yield dict(zip(names, seeds[:, in_text_order]), leads=leads[in_text_order])
 
 
@@ -122,23 +132,12 @@ def _holds_any(run_starts: np.ndarray, seed_starts: np.ndarray, settings: Passag
     return seed_starts.searchsorted(run_starts + first) < seed_starts.searchsorted(run_starts + last, "right")
 
 
-def _matches(seeds: DataFrame) -> DataFrame:
-    """Each occurrence of a seed with the first occurrence, if that is in an earlier text."""
-    firsts = seeds.where("leads").groupBy("hash").agg(
-        F.min("number").alias("source"),
-        F.min_by("word", "number").alias("source_word"),
-        F.min_by("start", "number").alias("start"),
-        F.min_by("end", "number").alias("end"),
-    )
-    matches = attach(seeds.select("hash", "number", "word", "size"), firsts, ["hash"]).where("source < number")
-    return matches.select("number", "source", "word", "source_word", "size", "start", "end")
-
-
 def _chains(matches: pa.RecordBatch, settings: PassageSettings) -> dict:
     """The `CHAINS` worth aligning, with their extent in the source's bytes and source words counted from there."""
-    number, source, word, source_word, size, start, end = _merged_matches(matches)
+    number, source, word, source_word, size, start, end, skipped = _merged_matches(matches)
     firsts, counts = runs(number, source)
     promising = np.add.reduceat(size, firsts) >= min(2 * settings.seed_words, settings.chain_words)
+    promising &= np.maximum.reduceat(word + size, firsts) - word[firsts] >= settings.chain_words
     members, lengths, extents = [], [], np.column_stack([word, source_word, size])
     for first, count in zip(firsts[promising].tolist(), counts[promising].tolist()):
         own = list(map(Match._make, extents[first : first + count].tolist()))
@@ -148,7 +147,7 @@ def _chains(matches: pa.RecordBatch, settings: PassageSettings) -> dict:
                 lengths.append(len(chain))
     members, lengths = np.array(members, np.int64), np.array(lengths, np.int64)
     heads, tails = members[offsets_of(lengths)[:-1]], members[offsets_of(lengths)[1:] - 1]
-    from_head = source_word[members] - np.repeat(source_word[heads], lengths)
+    from_head = source_word[members] - np.repeat(source_word[heads] - skipped[heads], lengths)
     return {
         "number": number[heads],
         "source": source[heads],
@@ -159,26 +158,24 @@ def _chains(matches: pa.RecordBatch, settings: PassageSettings) -> dict:
 
 
 def _merged_matches(matches: pa.RecordBatch) -> list[np.ndarray]:
-    """The columns of `_matches` with seeds that touch on one diagonal made one, in order of text, source and word."""
-    number, source, word, source_word, *_ = columns = np.array(matches.columns, np.int64)
-    by_diagonal = np.lexsort([word, source_word - word, source, number])
-    number, source, word, source_word, size, start, end = columns[:, by_diagonal]
+    """The columns of `MATCHES` with seeds that touch on one diagonal made one, in order of text, source and word."""
+    number, source, word, source_word, *_, skipped = columns = np.array(matches.columns, np.int64)
+    by_diagonal = np.lexsort([skipped, word, source_word - word, source, number])
+    number, source, word, source_word, size, start, end, skipped = columns[:, by_diagonal]
     # Lifting each diagonal above the one before lets one running maximum serve them all.
     lifted = word + (ragged(runs(number, source, source_word - word)[1])[0] << 32)
     firsts = np.flatnonzero(lifted > np.concatenate([[-1], np.maximum.accumulate(lifted + size)[:-1]]))
     size, end = np.maximum.reduceat(word + size, firsts) - word[firsts], np.maximum.reduceat(end, firsts)
     number, source, word, source_word, start = (column[firsts] for column in (number, source, word, source_word, start))
     order = np.lexsort([word, source, number])
-    return [column[order] for column in (number, source, word, source_word, size, start, end)]
+    return [column[order] for column in (number, source, word, source_word, size, start, end, skipped[firsts])]
 
 
 def _with_source_text(chains: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each text's `chains`, with the source's bytes before and from each one's start.
-
-    A seed is in one chain only, so a text's chains take room in proportion to its own length.
-    """
+    """Each text's `chains`, with the source's bytes before and from each one's start."""
     sources = texts.selectExpr("number as source", "first_id as source_id", "text")
     chain = F.struct(
+        "source",
         "source_id",
         "matches",
         F.expr(f"substring(text, greatest(start - {MARGIN_BYTES}, 0) + 1, least(start, {MARGIN_BYTES})) as before"),
@@ -232,10 +229,18 @@ def _passages(
 
 
 def _aligned(text: bytes, chains: list[dict], settings: PassageSettings) -> Iterator[tuple[int, Stretch]]:
-    """The passages of one text, each with the place of the chain that led to it."""
-    words = split_words(text, ALPHANUMERIC)
+    """The passages of one text that lie within no other, each with the place of the chain that led to it.
+
+    Of several sources for the same words, the most similar is named, and of those the earliest.
+    """
+    words, found = split_words(text, ALPHANUMERIC), []
     for place, chain in enumerate(chains):
         before, onward = (split_words(chain[side], ALPHANUMERIC) for side in ("before", "onward"))
         matches = [Match(each["word"], len(before) + each["source_word"], each["size"]) for each in chain["matches"]]
         for passage in passages_along(words, before + onward, matches, settings.min_words, settings.min_similarity):
+            found.append(((passage.start, -passage.end, -passage.similarity, chain["source"]), place, passage))
+    reached = 0
+    for _, place, passage in sorted(found):
+        if passage.end > reached:
+            reached = passage.end
             yield place, passage

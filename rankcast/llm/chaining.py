@@ -2,7 +2,7 @@
 
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import count, pairwise
+from itertools import count, pairwise, product
 from math import inf
 from typing import NamedTuple
 
@@ -103,7 +103,10 @@ def passages_along(
     words: Sequence, source: Sequence, chain: Sequence[Match], min_words: int, min_similarity: float
 ) -> list[Stretch]:
     """The similar passages of a chain's alignment, and any long verbatim run around a match that they miss."""
-    found = list(similar_passages(align(words, source, chain), min_words, min_similarity))
+    heads, inner, tails = align(words, source, chain)
+    alignment = [max(heads, key=_score), *inner, max(tails, key=_score)]
+    found = list(similar_passages(alignment, min_words, min_similarity))
+    found = found or _with_other_ends(heads, _joined(inner), tails, min_words, min_similarity)
     if found and found[0].start <= chain[0].word and chain[-1].end <= found[0].end:
         return found
     for match in chain:
@@ -116,8 +119,8 @@ def passages_along(
     return found
 
 
-def align(words: Sequence, source: Sequence, chain: Sequence[Match]) -> list[Stretch]:
-    """Align a chain's matches and gaps by edit distance, and carry on past both ends while that pays."""
+def align(words: Sequence, source: Sequence, chain: Sequence[Match]) -> tuple[list[Stretch], ...]:
+    """The ways to begin ahead of a chain, its matches and gaps aligned by edit distance, and the ways to carry on."""
     corners = [corner for match in chain for corner in (match[:2], (match.end, match.source_end))]
     inner = [
         Stretch(start, end, source_end - source_start, edit_distance(words[start:end], source[source_start:source_end]))
@@ -125,9 +128,10 @@ def align(words: Sequence, source: Sequence, chain: Sequence[Match]) -> list[Str
     ]
     (start, source_start), (end, source_end) = corners[0], corners[-1]
     before, after = source[:source_start][::-1], source[source_end:]
-    back, *back_cost = _extension(words[max(start - 2 * len(before), 0) : start][::-1], before)
-    on, *on_cost = _extension(words[end : end + 2 * len(after)], after)
-    return [Stretch(start - back, start, *back_cost), *inner, Stretch(end, end + on, *on_cost)]
+    backs = _extensions(words[max(start - 2 * len(before), 0) : start][::-1], before)
+    ons = _extensions(words[end : end + 2 * len(after)], after)
+    heads = [Stretch(start - back, start, *cost) for back, *cost in backs]
+    return heads, inner, [Stretch(end, end + on, *cost) for on, *cost in ons]
 
 
 def similar_passages(alignment: list[Stretch], min_words: int, min_similarity: float) -> Iterator[Stretch]:
@@ -138,7 +142,7 @@ def similar_passages(alignment: list[Stretch], min_words: int, min_similarity: f
         if not parts or parts[-1].end - parts[0].start < min_words:
             continue
         edits = [part.edits for part in parts]
-        whole = Stretch(parts[0].start, parts[-1].end, sum(part.source_size for part in parts), sum(edits))
+        whole = _joined(parts)
         if whole.similarity >= min_similarity:
             yield whole
         else:
@@ -158,17 +162,37 @@ def _gap(match: Match, following: Match) -> int:
     return max(following.word - match.end, following.source_word - match.source_end)
 
 
-def _extension(words: Sequence, source: Sequence) -> tuple[int, int, int]:
-    """The best alignment of two beginnings: how many words of each it takes, and its edits."""
-    fronts, best_score, best = {0: _slide(words, source, 0, 0)}, 0, (0, 0, 0)
+def _score(stretch: Stretch) -> int:
+    return stretch.end - stretch.start - EDIT_COST * stretch.edits
+
+
+def _joined(parts: Sequence[Stretch]) -> Stretch:
+    _, _, source_sizes, edits = zip(*parts)
+    return Stretch(parts[0].start, parts[-1].end, sum(source_sizes), sum(edits))
+
+
+def _with_other_ends(
+    heads: list[Stretch], middle: Stretch, tails: list[Stretch], min_words: int, min_similarity: float
+) -> list[Stretch]:
+    """The best passage that any two ends give. The best ends drop edited words, which a short passage may need."""
+    ends = ((head, tail) for head, tail in product(heads, tails) if tail.end - head.start >= min_words)
+    wholes = (_joined([head, middle, tail]) for head, tail in ends)
+    similar = [whole for whole in wholes if whole.similarity >= min_similarity]
+    return [max(similar, key=_score)] if similar else []
+
+
+def _extensions(words: Sequence, source: Sequence) -> list[tuple[int, int, int]]:
+    """The alignments of two beginnings that are empty or end on equal words: the words of each, and the edits."""
+    fronts, best_score, found = {0: _slide(words, source, 0, 0)}, 0, [(0, 0, 0)]
     for edits in count():
         for shift, reached in fronts.items():
-            if reached - EDIT_COST * edits > best_score:
-                best_score, best = reached - EDIT_COST * edits, (reached, reached + shift, edits)
+            if reached and reached + shift and words[reached - 1] == source[reached + shift - 1]:
+                found.append((reached, reached + shift, edits))
+                best_score = max(best_score, reached - EDIT_COST * edits)
         least = best_score - MAX_DROP + EDIT_COST * edits
         fronts = _one_more_edit(words, source, {shift: reached for shift, reached in fronts.items() if reached > least})
         if not fronts:
-            return best
+            return found
 
 
 def _one_more_edit(words: Sequence, source: Sequence, fronts: dict[int, int]) -> dict[int, int]:

@@ -31,13 +31,14 @@ PASSAGE = "struct<start: int, end: int, start_byte: int, end_byte: int, similari
 class PassageSettings:
     """A passage has `min_words` words, and a word-level edit similarity of `min_similarity` to its source.
 
-    Seeds are `seed_words` words long. Every shared run of `span_words` words holds one.
+    Seeds are `seed_words` words long. Every shared run of `span_words` words holds one. By default the two are
+    equal, so that no seed is left out: at a similarity of 0.8, unedited runs average only four words.
     """
 
     min_words: int = 50
     min_similarity: float = 0.8
     seed_words: int = 5
-    span_words: int = 9
+    span_words: int = 5
     block_bytes: int = BLOCK_BYTES
 
     def __post_init__(self):

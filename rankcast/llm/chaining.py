@@ -45,6 +45,17 @@ class Stretch(NamedTuple):
         return (longer - self.edits) / longer
 
 
+class SliceTooShort(Exception):
+    """An alignment needs more of its source than it was given."""
+
+
+class Unfetched:
+    """Stands for the words beyond the edge of a slice, and stops any alignment that gets that far."""
+
+    def __eq__(self, word: object) -> bool:
+        raise SliceTooShort
+
+
 class FenwickMaxima:
     """Keeps the largest (score, item) offered at or before each rank, in logarithmic time per call."""
 
@@ -128,8 +139,8 @@ def align(words: Sequence, source: Sequence, chain: Sequence[Match]) -> tuple[li
     ]
     (start, source_start), (end, source_end) = corners[0], corners[-1]
     before, after = source[:source_start][::-1], source[source_end:]
-    backs = _extensions(words[max(start - 2 * len(before), 0) : start][::-1], before)
-    ons = _extensions(words[end : end + 2 * len(after)], after)
+    backs = _extensions(words[max(start - 2 * len(before) - MAX_DROP, 0) : start][::-1], before)
+    ons = _extensions(words[end : end + 2 * len(after) + MAX_DROP], after)
     heads = [Stretch(start - back, start, *cost) for back, *cost in backs]
     return heads, inner, [Stretch(end, end + on, *cost) for on, *cost in ons]
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,20 +11,22 @@ from pyspark.sql import functions as F
 
 from rankcast.llm.arrays import chunks, flatten, gram_hashes, lists, offsets_of, ragged, runs, structs
 from rankcast.llm.blocks import BLOCK_BYTES, DistinctTexts, Occurrences
-from rankcast.llm.chaining import Match, Stretch, collinear_chains, passages_along
+from rankcast.llm.chaining import Match, SliceTooShort, Stretch, Unfetched, collinear_chains, passages_along
 from rankcast.llm.corpus import arrow_schema, distilled, map_groups, per_chunk, settle, text_bytes, with_findings
 from rankcast.llm.seed_matches import RARE_OCCURRENCES, seed_matches
 from rankcast.llm.spans import bytes_outside, covered, merge_spans, span
 from rankcast.llm.words import ALPHANUMERIC, Words, split_words
 from rankcast.operators.joins import attach
 
-# An alignment can run on for this much of the source beyond the first and last match of its chain.
+# A chain first gets this much of the source on either side, and ever more while its alignment reaches the edge.
 MARGIN_BYTES = 512
+MARGIN_GROWTH = 16
 
 # `leads` marks a seed's first occurrence in its block. `start` and `end` count bytes.
 SEEDS = "hash long, number long, word int, size int, start int, end int, rare boolean, leads boolean"
 CHAINS = "number long, source long, start int, end int, matches array<struct<word: int, source_word: int, size: int>>"
-PASSAGE = "struct<start: int, end: int, start_byte: int, end_byte: int, similarity: double, chain: int>"
+STRETCH = "struct<start: int, end: int, source_size: int, edits: int>"
+PASSAGE = "struct<start: int, end: int, start_byte: int, end_byte: int, similarity: double, stretch: int>"
 
 
 @dataclass(frozen=True)
@@ -70,12 +72,12 @@ def remove_repeated_passages(documents: DataFrame, settings: PassageSettings = P
     ids in a fixed order. Other columns pass through unless a result replaces them, and an empty table gives
     an empty table.
     """
-    chains = distilled(documents.sparkSession, partial(_chains_by_row, documents, settings))
-    return _cut_passages(documents, chains, settings)
+    stretches = distilled(documents.sparkSession, partial(_stretches_by_row, documents, settings))
+    return _cut_passages(documents, stretches, settings)
 
 
-def _chains_by_row(documents: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Each `row` that `is_copy` of an earlier one, or has `chains` to align."""
+def _stretches_by_row(documents: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Each `row` that `is_copy` of an earlier one, or has `stretches` that repeat one."""
 
     def seed_hashes(texts: pa.Array) -> np.ndarray:
         words = Words(texts, ALPHANUMERIC)
@@ -91,7 +93,7 @@ def _chains_by_row(documents: DataFrame, settings: PassageSettings) -> DataFrame
         return map_groups(distilled(spark, matches), "number", partial(_chains, settings=settings), CHAINS)
 
     spark, distinct = documents.sparkSession, DistinctTexts.of(documents, settings.block_bytes)
-    return distinct.by_row(_with_source_text(distilled(spark, chains), distinct.texts))
+    return distinct.by_row(_stretches(distilled(spark, chains), distinct.texts, settings))
 
 
 def _shared_seeds(block: pa.RecordBatch, occurrences: Occurrences, settings: PassageSettings) -> Iterator[dict]:
@@ -172,36 +174,61 @@ def _merged_matches(matches: pa.RecordBatch) -> list[np.ndarray]:
     return [column[order] for column in (number, source, word, source_word, size, start, end, skipped[firsts])]
 
 
-def _with_source_text(chains: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each text's `chains`, with the source's bytes before and from each one's start."""
+def _stretches(chains: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Each text's similar `stretches`, the same as if its chains were aligned with their whole sources."""
+    margin, tries = MARGIN_BYTES, []
+    while not tries or not chains.isEmpty():
+        tries.append(distilled(texts.sparkSession, partial(_aligned_chains, chains, texts, margin, settings)))
+        chains, margin = tries[-1].where("stretches is null").select(*chains.columns), margin * MARGIN_GROWTH
+    found = reduce(DataFrame.union, tries).select("number", "source", "source_id", F.inline("stretches"))
+    return found.groupBy("number").agg(F.collect_list(F.struct(*found.drop("number").columns)).alias("stretches"))
+
+
+def _aligned_chains(chains: DataFrame, texts: DataFrame, margin: int, settings: PassageSettings) -> DataFrame:
+    """The chains that have similar `stretches`, and with null there, those that need a wider margin."""
+    ddl = f"array<array<{STRETCH}>>"
+    kernel = partial(_alignments, settings=settings, arrow_type=arrow_schema(f"stretches {ddl}").types[0])
+    sliced = settle(_with_source_text(chains, texts, margin))
+    grouped = sliced.groupBy("number").agg(F.collect_list("chain").alias("chains"))
+    aligned = texts.join(grouped, "number").select(
+        "number", "chains", per_chunk(kernel, ddl, F.col("text"), F.col("chains")).alias("stretches")
+    )
+    each = aligned.select("number", F.inline_outer(F.arrays_zip("chains", "stretches")))
+    kept = each.where("stretches is null or size(stretches) > 0")
+    return kept.select("number", "chains.*", "stretches").select(*chains.columns, "source_id", "stretches")
+
+
+def _with_source_text(chains: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
+    """Each `chain` of a text, with the source's bytes before and from its start, and whether it has more."""
     sources = texts.selectExpr("number as source", "first_id as source_id", "text")
+    back, on = f"int(least(start, {margin}))", f"int(least(length(text) - end, {margin}))"
     chain = F.struct(
-        "source",
+        *chains.drop("number").columns,
         "source_id",
-        "matches",
-        F.expr(f"substring(text, greatest(start - {MARGIN_BYTES}, 0) + 1, least(start, {MARGIN_BYTES})) as before"),
-        F.expr(f"substring(text, start + 1, end - start + {MARGIN_BYTES}) as onward"),
+        F.expr(f"substring(text, start - {back} + 1, {back}) as before"),
+        F.expr(f"substring(text, start + 1, end - start + {on}) as onward"),
+        F.expr(f"start > {margin} as more_before"),
+        F.expr(f"length(text) - end > {margin} as more_onward"),
     )
-    # The generator keeps the slicing ahead of the aggregate, which would otherwise buffer whole source texts.
-    sliced = attach(chains, sources, ["source"]).select("number", F.explode(F.array(chain)).alias("chain"))
-    return sliced.groupBy("number").agg(F.collect_list("chain").alias("chains"))
+    return attach(chains, sources, ["source"]).select("number", chain.alias("chain"))
 
 
 def _cut_passages(documents: DataFrame, findings: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Align each row's chains and cut what they prove. A later copy of a text is one passage as a whole."""
+    """Cut each row's stretches from its text. A later copy of a text is one passage as a whole."""
     ddl = f"n_words long, passages array<{PASSAGE}>"
     kernel = partial(_passages, settings=settings, arrow_type=arrow_schema(ddl).types[1])
 
-    def aligned(found: Column) -> Column:
+    def passages(found: Column) -> Column:
         def named(passage: Column) -> Column:
-            source_id = F.nvl2(found["is_copy"], found["first_id"], found["chains"][passage["chain"]]["source_id"])
-            return passage.withField("source_id", source_id).dropFields("chain")
+            stretch = found["stretches"][passage["stretch"]]
+            source_id = F.nvl2(found["is_copy"], found["first_id"], stretch["source_id"])
+            return passage.withField("source_id", source_id).dropFields("stretch")
 
-        result = per_chunk(kernel, ddl, text_bytes(), found["chains"], found["is_copy"])
+        result = per_chunk(kernel, ddl, text_bytes(), found["stretches"], found["is_copy"])
         return result.withField("passages", F.sort_array(F.transform(result["passages"], named)))
 
     cuts = merge_spans(F.transform("passages", lambda passage: span(passage["start_byte"], passage["end_byte"])))
-    return with_findings(documents, findings, aligned).withColumns(
+    return with_findings(documents, findings, passages).withColumns(
         {
             "n_removed": covered(merge_spans(F.col("passages"))),
             "text": F.when(F.col("text").isNotNull(), bytes_outside(text_bytes(), cuts).cast("string")),
@@ -210,38 +237,58 @@ def _cut_passages(documents: DataFrame, findings: DataFrame, settings: PassageSe
 
 
 def _passages(
-    texts: pa.Array, chains: pa.Array, are_copies: pa.Array, settings: PassageSettings, arrow_type: pa.DataType
+    texts: pa.Array, stretches: pa.Array, are_copies: pa.Array, settings: PassageSettings, arrow_type: pa.DataType
 ) -> pa.Array:
     words = Words(texts, ALPHANUMERIC)
 
     def passages_of(owner: int) -> Iterator[tuple]:
         size, found = int(words.counts[owner]), []
-        if chains[owner].is_valid:
-            found = _aligned(texts[owner].as_py(), chains[owner].as_py(), settings)
+        if stretches[owner].is_valid:
+            found = _outermost(stretches[owner].as_py())
         elif are_copies[owner].as_py() and size >= settings.min_words:
             found = [(0, Stretch(0, size, size, 0))]
         first, origin = words.first_words[owner], words.text_starts[owner]
-        for chain, passage in found:
+        for place, passage in found:
             in_bytes = words.starts[first + passage.start] - origin, words.ends[first + passage.end - 1] - origin
-            yield passage.start, passage.end, *in_bytes, passage.similarity, chain
+            yield passage.start, passage.end, *in_bytes, passage.similarity, place
 
     passages = pa.array([list(passages_of(owner)) for owner in range(len(texts))], arrow_type)
     return structs(n_words=words.counts, passages=passages)
 
 
-def _aligned(text: bytes, chains: list[dict], settings: PassageSettings) -> Iterator[tuple[int, Stretch]]:
-    """The passages of one text that lie within no other, each with the place of the chain that led to it.
+def _outermost(stretches: list[dict]) -> Iterator[tuple[int, Stretch]]:
+    """The stretches of one text that lie within no other, each with its place among them all.
 
     Of several sources for the same words, the most similar is named, and of those the earliest.
     """
-    words, found = split_words(text, ALPHANUMERIC), []
-    for place, chain in enumerate(chains):
-        before, onward = (split_words(chain[side], ALPHANUMERIC) for side in ("before", "onward"))
-        matches = [Match(each["word"], len(before) + each["source_word"], each["size"]) for each in chain["matches"]]
-        for passage in passages_along(words, before + onward, matches, settings.min_words, settings.min_similarity):
-            found.append(((passage.start, -passage.end, -passage.similarity, chain["source"]), place, passage))
-    reached = 0
-    for _, place, passage in sorted(found):
-        if passage.end > reached:
-            reached = passage.end
-            yield place, passage
+    ranked, reached = [], 0
+    for place, each in enumerate(stretches):
+        stretch = Stretch(*(each[field] for field in Stretch._fields))
+        ranked.append((stretch.start, -stretch.end, -stretch.similarity, each["source"], place, stretch))
+    for *_, place, stretch in sorted(ranked):
+        if stretch.end > reached:
+            reached = stretch.end
+            yield place, stretch
+
+
+def _alignments(texts: pa.Array, chains: pa.Array, settings: PassageSettings, arrow_type: pa.DataType) -> pa.Array:
+    found = []
+    for text, own in zip(texts, chains):
+        words = split_words(text.as_py(), ALPHANUMERIC)
+        found.append([_aligned(words, chain, settings) for chain in own.as_py()])
+    return pa.array(found, arrow_type)
+
+
+def _aligned(words: list[bytes], chain: dict, settings: PassageSettings) -> list[Stretch] | None:
+    """The passages along a chain, or None if its slice of the source is too short to tell."""
+    before, onward = (split_words(chain[side], ALPHANUMERIC) for side in ("before", "onward"))
+    # The word at an edge may be cut in two, so it counts as unknown too.
+    if chain["more_before"]:
+        before[:1] = [Unfetched()]
+    if chain["more_onward"]:
+        onward[-1:] = [Unfetched()]
+    matches = [Match(each["word"], len(before) + each["source_word"], each["size"]) for each in chain["matches"]]
+    try:
+        return passages_along(words, before + onward, matches, settings.min_words, settings.min_similarity)
+    except SliceTooShort:
+        return None

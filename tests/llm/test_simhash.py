@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations, pairwise
 
 import pytest
@@ -14,7 +15,7 @@ from rankcast.llm.simhash import (
 from rankcast.sources.tables import small_table
 from tests.llm import plain
 from tests.llm.corpora import AS_IF_LARGE, corpus, edited, odd_rows, prose
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, executed_plan, settings
 
 
 def signed(bits):
@@ -63,3 +64,10 @@ def test_long_chains_and_a_hub_are_joined_across_tasks(spark):
         roots = component_roots(small_table(spark, links, "one long, other long").repartition(5), links_at_once=20)
     hub = [(node, -200) for node in [500, *range(-199, 200)]]
     assert_rows(roots, hub + [(node, 1000) for node in range(1001, 1200)])
+
+
+def test_neither_the_probes_nor_the_rows_to_keep_pass_through_the_driver(spark):
+    points = small_table(spark, zip(range(50)), "fingerprint long")
+    assert not re.search("BroadcastHashJoin.*Inner", executed_plan(close_fingerprints(points, SimHashSettings(), 50)))
+    documents = corpus(spark, [(doc_id, prose(doc_id % 5, 30)) for doc_id in range(20)])
+    assert "Broadcast" not in executed_plan(drop_near_duplicates(documents))

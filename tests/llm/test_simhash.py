@@ -71,3 +71,8 @@ def test_neither_the_probes_nor_the_rows_to_keep_pass_through_the_driver(spark):
     assert not re.search("BroadcastHashJoin.*Inner", executed_plan(close_fingerprints(points, SimHashSettings(), 50)))
     documents = corpus(spark, [(doc_id, prose(doc_id % 5, 30)) for doc_id in range(20)])
     assert "Broadcast" not in executed_plan(drop_near_duplicates(documents))
+
+
+def test_component_names_do_not_pass_through_the_driver(spark):
+    documents = corpus(spark, [(doc_id, prose(doc_id % 5, 30)) for doc_id in range(20)])
+    assert "Broadcast" not in executed_plan(group_near_duplicates(documents))

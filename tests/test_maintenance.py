@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankcast.features import maintenance, repair
+from rankcast.features.history import DRIVER
 from rankcast.features.repair import FeatureStore
 from rankcast.features.sql import CORRECTED_RESULTS, history
 from rankcast.features.table import build_features
@@ -83,3 +84,16 @@ def test_two_race_weekends_read_and_copy_a_small_share_of_the_history(spark, tmp
     assert max(rows.count() for rows in scans if rows is not None) < total / 3
     expected = build_features(tables)
     assert store.features.read().exceptAll(expected).isEmpty() and store.features.read().count() == expected.count()
+
+
+@pytest.fixture(scope="module")
+def filled_store(spark, small_folder, tmp_path_factory):
+    store = FeatureStore(spark, str(tmp_path_factory.mktemp("store")))
+    store.fill(0, RaceTables.read(spark, small_folder))
+    return store
+
+
+@pytest.mark.parametrize("direction", [repair.EARLIER, repair.LATER])
+def test_a_change_to_whole_seasons_finds_each_history_row_once(filled_store, direction):
+    rows = materialize(filled_store.history.read())
+    assert filled_store._neighbours_of(rows, 0, direction, DRIVER).count() == rows.count()

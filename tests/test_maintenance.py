@@ -96,4 +96,18 @@ def filled_store(spark, small_folder, tmp_path_factory):
 @pytest.mark.parametrize("direction", [repair.EARLIER, repair.LATER])
 def test_a_change_to_whole_seasons_finds_each_history_row_once(filled_store, direction):
     rows = materialize(filled_store.history.read())
-    assert filled_store._neighbours_of(rows, 0, direction, DRIVER).count() == rows.count()
+    assert filled_store._neighbours_of(rows, 0, direction, rows.columns, DRIVER).count() == rows.count()
+
+
+def test_stale_rows_are_sought_by_their_keys_alone(filled_store, monkeypatch):
+    carried, search = set(), FeatureStore._neighbours
+
+    def stop_after_the_search(*given):
+        search(*given)
+        raise InterruptedError
+
+    monkeypatch.setattr(repair, "materialize", lambda rows: carried.update(rows.columns) or materialize(rows))
+    monkeypatch.setattr(FeatureStore, "_neighbours", stop_after_the_search)
+    with pytest.raises(InterruptedError):
+        filled_store._repair(0, materialize(filled_store.history.read().where("season = 2024")))
+    assert "race_id" in carried and not carried & {"grid", "position_order", "driver_points", "constructor_points"}

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from rankcast.domain import CAR_KEY
+from rankcast.models.bundle import compare_scores, load_bundle
 from tests.support import executed_plan
 
 
@@ -27,3 +28,9 @@ def test_batches_get_the_chances_and_leaves_of_walking_each_tree(forest, feature
     scored = forest.score(rows, leaves="leaves").select(*CAR_KEY, "probability", "leaves")
     assert {row[:2]: row[2:] for row in scored.collect()} == expected
     assert scoring_steps(scored) == ["ArrowEvalPython"]
+
+
+def test_a_forest_and_its_loaded_copy_are_compared_in_batches(spark, forest, model_folder, features):
+    counts = compare_scores(forest, load_bundle(spark, model_folder), features)
+    assert "Sort" not in scoring_steps(counts) and "UDF" not in scoring_steps(counts)
+    assert counts.collect() == [(features.count(), 0)]

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from rankcast.domain import CAR_KEY
 from rankcast.models.bundle import compare_scores, load_bundle
+from rankcast.serving.scoring import try_every_grid
+from rankcast.sources.storage import materialize
 from tests.support import executed_plan
 
 
@@ -34,3 +36,9 @@ def test_a_forest_and_its_loaded_copy_are_compared_in_batches(spark, forest, mod
     counts = compare_scores(forest, load_bundle(spark, model_folder), features)
     assert "Sort" not in scoring_steps(counts) and "UDF" not in scoring_steps(counts)
     assert counts.collect() == [(features.count(), 0)]
+
+
+def test_trial_grids_are_scored_in_the_task_that_makes_them(forest, features):
+    trials = try_every_grid(materialize(features.limit(20)), forest)
+    assert scoring_steps(trials) == ["ArrowEvalPython"]
+    assert "Exchange" not in executed_plan(trials).partition("Generate")[0]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rankcast.domain import CAR_KEY, FORM_RACES
 from rankcast.features.timeline import RACE_ORDER, with_calendar
 from rankcast.operators.joins import attach
+from rankcast.operators.partitions import in_bounded_tasks
 from rankcast.operators.versions import last_rows, latest
 
 _DRIVER_DAY = ["driver_id", "day"]
@@ -35,7 +36,7 @@ def form_as_published(races: DataFrame, results: DataFrame, length: int = FORM_R
     used = sum(place.isNotNull().cast("bigint") for place in places)
     form = F.try_divide(sum(F.coalesce(place, F.lit(0)) for place in places), used)
     forms = mornings.select(*_DRIVER_DAY, form.alias("form_as_published"), used.alias("positions_used"))
-    return attach(starts, forms, _DRIVER_DAY).drop("day")
+    return in_bounded_tasks(attach(starts, forms, _DRIVER_DAY).drop("day"), results.count())
 
 
 def _fill_slots(rows: DataFrame, slots: list[str]) -> DataFrame:

@@ -10,9 +10,11 @@ from rankcast.features.table import build_features
 from rankcast.forecasts import queries as forecasts
 from rankcast.ingest import queries as ingest
 from rankcast.models import queries as models
+from rankcast.operators import partitions
 from rankcast.operators.joins import MAX_LISTED_IDS, attach, maybe_among
 from rankcast.operators.versions import first_rows, latest
 from rankcast.sources.keyed_table import KeyedTable
+from rankcast.sources.storage import materialize
 from rankcast.sources.tables import RaceTables
 from tests.support import AS_IF_LARGE, assert_rows, executed_plan, settings
 
@@ -86,3 +88,22 @@ def test_copies_are_reduced_before_they_are_shuffled(skewed):
     newest, first_three = latest(skewed, ["key"], "value"), first_rows(skewed, ["key"], ["value"], 3)
     assert re.search(r"Exchange.*\n.*HashAggregate.*partial_max_by", executed_plan(newest))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", executed_plan(first_three))
+
+
+def plan_in_twenty_tasks(spark, folder, query, monkeypatch):
+    """The plan that `query` stores if a task may take a twentieth of the largest table. No shuffle has fewer tasks."""
+    plans, rows = [], max(table.count() for table in RaceTables.read(spark, folder))
+    monkeypatch.setattr(partitions, "materialize", lambda own: plans.append(executed_plan(own)) or materialize(own))
+    with settings(spark, AS_IF_LARGE | {partitions.TASK_ROWS_SETTING: str(rows // 20)}):
+        before = spark.conf.getAll
+        query(spark, folder)
+        assert spark.conf.getAll == before
+    [plan] = plans
+    assert min(map(int, re.findall(r"(\d+)\), ENSURE_REQUIREMENTS", plan))) >= 20
+    assert "coalesced" not in plan
+    return plan
+
+
+def test_published_form_gets_more_tasks_for_more_rows(spark, small_folder, monkeypatch):
+    plan = plan_in_twenty_tasks(spark, small_folder, features.driver_form_as_published, monkeypatch)
+    assert re.findall(UNSCALABLE_STEPS, plan) == []

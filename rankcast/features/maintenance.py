@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from rankcast.domain import DEFAULT_RULES, ENTRY, FeatureRules
 from rankcast.features.lookup import look_up_features
 from rankcast.features.table import complete_rows
-from rankcast.features.timeline import Timeline, kept_results
-from rankcast.operators.joins import matching
+from rankcast.features.timeline import Timeline
 from rankcast.sources.schemas import FEATURE_TABLE
 from rankcast.sources.storage import materialize
 from rankcast.sources.tables import RaceTables
 
-_RESULT = [*ENTRY, "grid", "position_order"]
+_DATED_RESULT = [*ENTRY, "grid", "position_order", "season", "round_no", "race_day"]
 
 
 def write_seasons(features: DataFrame, folder: str) -> None:
@@ -29,8 +28,11 @@ def read_seasons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_seasons(tables: RaceTables, folder: str, from_season: int, rules: FeatureRules = DEFAULT_RULES) -> None:
-    """Add the seasons from `from_season` on. No feature of an earlier season is computed or written."""
-    timeline = Timeline.of(tables.races, tables.results)
-    new_races = tables.races.where(F.col("season") >= from_season)
-    cars = materialize(timeline.dated(kept_results(matching(tables.results, new_races, ["race_id"])).select(_RESULT)))
+    """Add the seasons from `from_season` on. No feature of an earlier season is computed or written.
+
+    The results are deduplicated and dated once, for the new cars and for both kinds of history.
+    """
+    raw = Timeline.of(tables.races, tables.results)
+    timeline = Timeline(tables.races, materialize(raw.dated(raw.results).select(_DATED_RESULT)))
+    cars = materialize(timeline.results.where(F.col("season") >= from_season))
     write_seasons(complete_rows(look_up_features(cars, timeline, tables, rules), rules), folder)

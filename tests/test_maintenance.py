@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from rankcast.features import maintenance, repair
+from rankcast.features import lookup, maintenance, repair
 from rankcast.features.history import DRIVER
 from rankcast.features.repair import FeatureStore
 from rankcast.features.sql import CORRECTED_RESULTS, history
@@ -111,3 +111,11 @@ def test_stale_rows_are_sought_by_their_keys_alone(filled_store, monkeypatch):
     with pytest.raises(InterruptedError):
         filled_store._repair(0, materialize(filled_store.history.read().where("season = 2024")))
     assert "race_id" in carried and not carried & {"grid", "position_order", "driver_points", "constructor_points"}
+
+
+def test_adding_a_season_reads_the_raw_results_once(spark, small_folder, tmp_path, monkeypatch):
+    inputs = []
+    for module in (maintenance, lookup):
+        monkeypatch.setattr(module, "materialize", lambda rows: inputs.append(rows.inputFiles()) or materialize(rows))
+    maintenance.append_seasons(RaceTables.read(spark, small_folder), str(tmp_path), 2024)
+    assert sum(any("race_results" in path for path in paths) for paths in inputs) == 1

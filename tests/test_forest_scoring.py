@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rankcast.domain import CAR_KEY
 from rankcast.models.bundle import compare_scores, load_bundle
+from rankcast.models.explanations import explain_forest
 from rankcast.serving.scoring import try_every_grid
 from rankcast.sources.storage import materialize
 from tests.support import executed_plan
@@ -42,3 +43,7 @@ def test_trial_grids_are_scored_in_the_task_that_makes_them(forest, features):
     trials = try_every_grid(materialize(features.limit(20)), forest)
     assert scoring_steps(trials) == ["ArrowEvalPython"]
     assert "Exchange" not in executed_plan(trials).partition("Generate")[0]
+
+
+def test_explanations_find_the_leaves_once_and_their_credits_once(model_folder, features):
+    assert scoring_steps(explain_forest(features, model_folder)) == ["ArrowEvalPython"] * 2

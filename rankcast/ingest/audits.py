@@ -8,6 +8,7 @@ from rankcast.features.timeline import kept_results
 from rankcast.functions.numbers import total
 from rankcast.functions.racing import is_servable_grid, podium_label
 from rankcast.operators.joins import attach
+from rankcast.operators.partitions import in_bounded_tasks
 from rankcast.sources.schemas import CONSTRUCTOR_STANDINGS, DRIVER_STANDINGS, RESULTS, Table
 from rankcast.sources.tables import RaceTables
 
@@ -18,11 +19,12 @@ def audit_keys(tables: RaceTables) -> DataFrame:
         _versions_per_key(tables.driver_standings, DRIVER_STANDINGS), CAR_KEY, "full"
     )
     teams = _versions_per_key(tables.constructor_standings, CONSTRUCTOR_STANDINGS).join(
-        tables.results.select(*TEAM_KEY, F.lit(True).alias(RESULTS.name)).distinct(), TEAM_KEY, "left"
+        tables.results.select(*TEAM_KEY, F.lit(True).alias(RESULTS.name)).distinct().hint("merge"), TEAM_KEY, "left"
     )
-    return _key_report(cars, tables.races, [(RESULTS, DRIVER_STANDINGS), (DRIVER_STANDINGS, RESULTS)]).union(
+    report = _key_report(cars, tables.races, [(RESULTS, DRIVER_STANDINGS), (DRIVER_STANDINGS, RESULTS)]).union(
         _key_report(teams, tables.races, [(CONSTRUCTOR_STANDINGS, RESULTS)])
     )
+    return in_bounded_tasks(report, max(table.count() for table in tables))
 
 
 def _versions_per_key(rows: DataFrame, table: Table) -> DataFrame:

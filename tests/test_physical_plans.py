@@ -107,3 +107,7 @@ def plan_in_twenty_tasks(spark, folder, query, monkeypatch):
 def test_published_form_gets_more_tasks_for_more_rows(spark, small_folder, monkeypatch):
     plan = plan_in_twenty_tasks(spark, small_folder, features.driver_form_as_published, monkeypatch)
     assert re.findall(UNSCALABLE_STEPS, plan) == []
+
+
+def test_the_key_audit_gets_more_tasks_for_more_rows(spark, small_folder, monkeypatch):
+    assert "FullOuter" in plan_in_twenty_tasks(spark, small_folder, ingest.raw_key_audit, monkeypatch)

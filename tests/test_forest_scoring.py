@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from rankcast.domain import CAR_KEY
 from rankcast.models.bundle import compare_scores, load_bundle
 from rankcast.models.explanations import explain_forest
+from rankcast.serving.requests import answer_requests
 from rankcast.serving.scoring import try_every_grid
 from rankcast.sources.storage import materialize
 from tests.support import executed_plan
@@ -47,3 +48,10 @@ def test_trial_grids_are_scored_in_the_task_that_makes_them(forest, features):
 
 def test_explanations_find_the_leaves_once_and_their_credits_once(model_folder, features):
     assert scoring_steps(explain_forest(features, model_folder)) == ["ArrowEvalPython"] * 2
+
+
+def test_a_request_is_scored_once_for_all_parts_of_its_answer(forest, features):
+    decoded = features.withColumns({"request_id": F.col("race_id"), "valid": F.lit(True)})
+    answers = answer_requests(decoded, forest)
+    assert scoring_steps(answers) == ["ArrowEvalPython"]
+    assert executed_plan(answers).count("look_up(") == 1

@@ -2,9 +2,12 @@
 
 import re
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from rankcast.domain import CAR_KEY
+from rankcast.models import leaves
 from rankcast.models.bundle import compare_scores, load_bundle
 from rankcast.models.explanations import explain_forest
 from rankcast.serving.requests import answer_requests
@@ -55,3 +58,30 @@ def test_a_request_is_scored_once_for_all_parts_of_its_answer(forest, features):
     answers = answer_requests(decoded, forest)
     assert scoring_steps(answers) == ["ArrowEvalPython"]
     assert executed_plan(answers).count("look_up(") == 1
+
+
+def halving_tree(tree, side):
+    """The nodes of a tree whose leaves are the cells of a square, row by row, with ever more podiums."""
+    nodes = []
+
+    def grow(start, end):
+        node = {"tree": tree, "id": len(nodes), "left": -1, "right": -1, "feature": -1, "threshold": np.nan}
+        nodes.append(node | {"others": side**2 - start, "podiums": start})
+        if end - start > 1:
+            middle, feature = (start + end) // 2, int(end - start <= side)
+            split = {"feature": feature, "threshold": divmod(middle, side)[feature] - 0.5}
+            nodes[node["id"]].update(split, left=grow(start, middle), right=grow(middle, end))
+        return node["id"]
+
+    grow(0, side**2)
+    return nodes
+
+
+def test_a_row_is_compared_only_with_the_leaves_of_its_branch(monkeypatch):
+    cells, compared = np.arange(128**2), []
+    monkeypatch.setattr(leaves, "iand", lambda common, mask: compared.append(mask.size) or common & mask)
+    score = leaves._grove_scorer(pd.DataFrame(halving_tree(0, 128) + halving_tree(1, 1)), 2)
+    chances, (in_square, in_stump) = score(np.divmod(cells, 128))
+    assert in_square.tolist() == cells.tolist() and not in_stump.any()
+    assert chances.tolist() == (cells / len(cells) / 2).tolist()
+    assert sum(compared) <= 12 * len(cells)

@@ -10,9 +10,11 @@ from rankcast.features.table import build_features
 from rankcast.forecasts import queries as forecasts
 from rankcast.ingest import queries as ingest
 from rankcast.models import queries as models
+from rankcast.models.preparation import training_rows
 from rankcast.operators import partitions
 from rankcast.operators.joins import MAX_LISTED_IDS, attach, maybe_among
 from rankcast.operators.versions import first_rows, latest
+from rankcast.plans.training import training_set
 from rankcast.sources.keyed_table import KeyedTable
 from rankcast.sources.storage import materialize
 from rankcast.sources.tables import RaceTables
@@ -111,3 +113,11 @@ def test_published_form_gets_more_tasks_for_more_rows(spark, small_folder, monke
 
 def test_the_key_audit_gets_more_tasks_for_more_rows(spark, small_folder, monkeypatch):
     assert "FullOuter" in plan_in_twenty_tasks(spark, small_folder, ingest.raw_key_audit, monkeypatch)
+
+
+def test_training_rows_are_joined_in_bounded_tasks_and_sorted_only_for_their_windows(spark, messy_folder, monkeypatch):
+    tables, built = RaceTables.read(spark, messy_folder), []
+    plan = plan_in_twenty_tasks(spark, messy_folder, lambda *_: built.append(training_set(tables)), monkeypatch)
+    assert "SortMergeJoin" not in plan
+    assert len(re.findall(r"Sort \[", plan)) == 2
+    assert_rows(built[0].rows, training_rows(build_features(tables)))
